@@ -1 +1,8 @@
 """A marketplace warehouse on Spark: from CSV deliveries to tested marts and the analyses built on them."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run in Python workers travel with their tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -80,7 +80,8 @@ def heavy_hitters(lines: DataFrame, dimensions: Mapping[str, str], share: float
         F.count("*").alias("lines"),
         *(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias(name) for name, column in dimensions.items()),
     )
-    merged = partial.agg(
+    # The constant key leaves no group on empty input, where combining no sketches at all would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("lines").alias("total_lines"),
         *(
             F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported})").alias(name)

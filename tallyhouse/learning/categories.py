@@ -45,7 +45,7 @@ def suggest_categories(products: DataFrame, items: DataFrame, folds: int = 5) ->
     """Each product's ``known_category`` and a ``predicted_category`` that was found without looking at it."""
     described = checkpoint(_describe(products, items, folds))
     labelled = described.where(F.col("known_category").isNotNull())
-    shared_sums = products.sparkSession.sparkContext.broadcast(_sum_by_fold(labelled, folds))
+    shared_sums = products.sparkSession.sparkContext.broadcast(tuple(_sum_by_fold(labelled, folds)))
 
     other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
     seller_mix = (
@@ -58,7 +58,7 @@ def suggest_categories(products: DataFrame, items: DataFrame, folds: int = 5) ->
     )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = shared_sums.value
+        sums = _Sums(*shared_sums.value)
         chunk = _MAX_SCORES // (len(sums.names) + 1)
         for batch in batches:
             for fold in range(folds):

@@ -4,6 +4,8 @@ import time
 import pytest
 
 from tallyhouse.session import start_session
+from tests.messy import messy_tables
+from tests.support import write_tables
 
 # Spark hands timestamps to Python in the process's own zone.
 os.environ["TZ"] = "UTC"
@@ -23,8 +25,14 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def messy_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(params=["sample_dir", "messy_dir"])
+def any_dir(request):
+    """Runs a test on the sample tables and on the messy ones."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

@@ -131,3 +131,15 @@ def assert_matches_sql(df, data_dir, sql):
     found = [(name, SQL_TYPES.get(kind, kind.upper())) for name, kind in df.dtypes]
     assert found == columns, f"{found} != {columns}"
     assert_same_rows(df.collect(), rows)
+
+
+def components_by_hand(linked_sets):
+    """Each member of any set, with the smallest member and the size of the union of all sets chained to it."""
+    group_of = {}
+    for members in linked_sets:
+        groups = sorted((group_of.setdefault(member, {member}) for member in members), key=len)
+        for group in groups[:-1]:
+            if group is not groups[-1]:
+                groups[-1] |= group
+                group_of.update(dict.fromkeys(group, groups[-1]))
+    return sorted((member, min(group), len(group)) for member, group in group_of.items())

@@ -3,7 +3,6 @@
 import pytest
 
 from tallyhouse import catalog
-from tests.messy import messy_tables
 from tests.support import assert_matches_sql, write_tables
 
 JOBS = catalog.jobs()
@@ -13,11 +12,6 @@ STATED = [name for name in JOBS if catalog.plain_sql(name)]
 RULE_COUNTS = {"staging_quality_suite": 47, "quality_suite": 88}
 
 
-@pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
