@@ -1,12 +1,13 @@
 """Repeat buying: how common it is, where, how soon, and whether the first order's review foretells it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stats import ratio
 from tallyhouse.functions.times import elapsed_seconds, month_start
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import rank_labels, total_over_labels
+from tallyhouse.operators.reuse import shared
 from tallyhouse.operators.summaries import whole_number_distribution
 from tallyhouse.quality.declarations import REVIEW_SCORES
 
@@ -78,7 +79,7 @@ def same_day_reorder_causes(time_between_orders: DataFrame, items: DataFrame) ->
     Anything else is a ``rebuy``, unless an order has ``no_lines``. The sets are compared by grouping, level by level,
     so an order may have any number of lines.
     """
-    pairs = time_between_orders.where(F.col("days_between_orders") == 0)
+    pairs = shared(time_between_orders.where(F.col("days_between_orders") == 0))
     sides = pairs.select("customer_unique_id", F.posexplode(F.array("first_order_id", "second_order_id")).alias("side", "order_id"))
     presence = [F.bool_or(name).alias(name) for name in ("in_first", "in_second")]
     in_both = F.col("in_first") & F.col("in_second")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analyses import bootstrap, categories, customers, delivery, estimates, findings, sellers
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts
 from tallyhouse.plans.models import Models
 from tallyhouse.sources.scratch import scratch_folder
@@ -13,7 +14,7 @@ from tallyhouse.sources.tables import Table
 
 def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for all six business questions."""
-    return findings.findings_report(Models.open(spark, data_dir))
+    return findings.findings_report(Models.open(spark, data_dir, shared))
 
 
 def repeat_rate_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def same_day_reorder_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_day_reorder_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each same-day reorder is a duplicate, a split cart or a real second purchase."""
     models = Models.open(spark, data_dir)
-    return customers.same_day_reorder_causes(models.time_between_orders, models.staged("order_items"))
+    return customers.same_day_reorder_causes(models.time_between_orders, models.keyed("order_items", "order_id"))
 
 
 def retention_by_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +201,7 @@ def approx_distinct_orders_buyers(spark: SparkSession, data_dir: str, target: st
     """Store a sketch of orders and buyers per category and month, and estimate all levels from the stored sketches."""
     models = Models.open(spark, data_dir)
     orders = facts.with_buyer(models.delivered_orders, models.staged("customers"), "left")
-    sketches = estimates.monthly_reach_sketches(facts.with_order(models.order_categories, orders))
+    sketches = estimates.monthly_reach_sketches(models.order_categories.join(orders, "order_id"))
     stored = Table(spark, target or scratch_folder(spark, "reach_sketches")).replace(sketches)
     return estimates.reach_estimates(stored.read())
 

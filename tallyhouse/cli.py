@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +14,17 @@ from tallyhouse import catalog
 from tallyhouse.landing.ingest import DeliveryError
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.rules import QualityError
+from tallyhouse.schemas import MANIFEST
 from tallyhouse.session import start_session
 
 
+def _read_json(path: str) -> dict:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="A marketplace warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -25,6 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (ingest, refresh):
         command.add_argument("landing_dir", help="the folder with the nine CSV inputs")
         command.add_argument("warehouse", help="the warehouse folder")
+        command.add_argument("--manifest", type=_read_json, default=MANIFEST, help="a JSON file of file name to table")
+    refresh.add_argument("--database", help="also register the tables as views in this catalog database")
     refresh.add_argument("--strict", action="store_true", help="exit with status 1 if a rule fails")
 
     run = commands.add_parser("run", help="run one job and show or store its result")
@@ -70,19 +82,27 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if options.command == "run":
             _run(parser, options)
-        elif options.command == "ingest":
-            Warehouse(start_session(), options.warehouse).ingest(options.landing_dir)
         else:
-            outcome = Warehouse(start_session(), options.warehouse).refresh(options.landing_dir)
-            outcome.relations.show(100, truncate=False)
-            if options.strict:
-                outcome.verdict.raise_if_failed()
+            _load(options)
     except (DeliveryError, QualityError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
 
 
+def _load(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(start_session(), options.warehouse, options.manifest)
+    if options.command == "ingest":
+        warehouse.ingest(options.landing_dir)
+        return
+    outcome = warehouse.refresh(options.landing_dir)
+    outcome.relations.show(100, truncate=False)
+    if options.database:
+        warehouse.register(options.database)
+    if options.strict:
+        outcome.verdict.raise_if_failed()
+
+
 def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
     try:

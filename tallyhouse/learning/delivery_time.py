@@ -11,6 +11,7 @@ from tallyhouse.functions.stats import clamp
 from tallyhouse.functions.times import fractional_days
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import places
+from tallyhouse.plans.models import Models
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.versions import VersionedFolder
@@ -27,21 +28,20 @@ _PRIOR_ORDERS = 10
 _MAX_LOG_DAYS = 10.0
 
 
-def order_features(
-    buyer_orders: DataFrame, items: DataFrame, products: DataFrame, sellers: DataFrame, locations: DataFrame
-) -> DataFrame:
+def order_features(buyer_orders: DataFrame, models: Models) -> DataFrame:
     """Add the model's features to orders that have their customer's address. Unknown features are null.
 
     An order is as slow as its slowest parcel, so its most distant seller stands for it. Nothing that happens after the
     purchase is used.
     """
+    items = models.keyed("order_items", "order_id", "product_id", "seller_id")
     parcels = (
-        lookup(items, products.select("product_id", "product_weight_g"), "product_id")
+        lookup(items, models.staged("products").select("product_id", "product_weight_g"), "product_id")
         .groupBy("order_id", "seller_id")
         .agg(F.max("product_weight_g").alias("weight"))
     )
     routes = (
-        places.shipments(parcels, buyer_orders, sellers, locations)
+        places.shipments(parcels, buyer_orders, models.staged("sellers"), models.zip_locations)
         .groupBy("order_id")
         .agg(
             F.max(F.struct("distance_km", "seller_id"))["seller_id"].alias("seller_id"),

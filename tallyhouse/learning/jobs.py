@@ -9,7 +9,7 @@ from tallyhouse.learning.categories import suggest_categories
 from tallyhouse.learning.delivery_time import MEASURES, PARTIES, DeliveryTimeModel, order_features
 from tallyhouse.learning.seller_scores import attribute_scores
 from tallyhouse.operators.geometric_median import geometric_medians
-from tallyhouse.plans import facts, places
+from tallyhouse.plans import places
 from tallyhouse.plans.models import Models
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.scratch import checkpoint, scratch_folder
@@ -24,7 +24,7 @@ def seller_score_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_geometric_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of each zip prefix that has the least total distance to its points."""
-    points = places.zip_points(Models.open(spark, data_dir).staged("geolocation"))
+    points = places.zip_points(Models.open(spark, data_dir).keyed("geolocation", "geolocation_zip_code_prefix"))
     return geometric_medians(points, "zip_code_prefix", "lat", "lng")
 
 
@@ -37,7 +37,7 @@ def shipping_region_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_propensity_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fit and save a logistic model of reordering, and give each buyer's probability."""
     models = Models.open(spark, data_dir)
-    buyers = checkpoint(reorder.first_experiences(models.opening_orders, models.staged("order_reviews")))
+    buyers = checkpoint(reorder.first_experiences(models.buyer_orders, models.review_scores))
     coefficients = reorder.fit_logistic(buyers, "reordered", reorder.FEATURES)
     saved = Table(spark, target or scratch_folder(spark, "reorder_model"))
     saved.replace(literal_frame(spark, coefficients.items(), "term string, coefficient double").coalesce(1))
@@ -49,8 +49,7 @@ def delivery_time_forecast(
 ) -> DataFrame:
     """Learn from the deliveries finished before ``cutoff``, save the model, and forecast the orders bought since."""
     models = Models.open(spark, data_dir)
-    orders = facts.with_buyer(models.dated_deliveries, models.staged("customers"), "left")
-    features = order_features(orders, *map(models.staged, ("order_items", "products", "sellers")), models.zip_locations)
+    features = order_features(models.addressed_deliveries, models)
     bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     split = F.lit(cutoff).cast("timestamp")
     history = checkpoint(
@@ -78,5 +77,5 @@ def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of low-scoring comments, each marked as being about the delivery or the product."""
     models = Models.open(spark, data_dir)
-    sentences = complaints.complaint_sentences(models.staged("order_reviews"), models.staged("orders"))
+    sentences = complaints.complaint_sentences(models.keyed("order_reviews", "order_id"), models.staged("orders"))
     return complaints.describe_topics(complaints.cluster_sentences(sentences))

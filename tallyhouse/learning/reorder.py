@@ -12,10 +12,10 @@ from tallyhouse.sources.scratch import checkpoint
 FEATURES = ("review_score", "delivery_time_days", "was_late")
 
 
-def first_experiences(opening_orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def first_experiences(buyer_orders: DataFrame, scores: DataFrame) -> DataFrame:
     """The features and ``reordered`` flag of each person whose first order was delivered, dated and reviewed."""
     return (
-        facts.with_review_score(facts.dated_deliveries(opening_orders), reviews)
+        facts.with_review_score(facts.dated_deliveries(facts.opening_orders(buyer_orders)), scores)
         .where(F.col("review_score").isNotNull())
         .withColumn("was_late", 1 - F.col("on_time_flag"))
         .select("customer_unique_id", "reordered", *FEATURES)

@@ -1,22 +1,80 @@
-"""Ways to combine DataFrames."""
+"""Joins that stay balanced when a few keys hold most of the rows, and other ways to combine DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.files import estimated_bytes
+
+# A key is hot from about this many rows on. Fewer are no burden to the task that receives them.
+HOT_KEY_ROWS = 100_000
+
+# An input smaller than this on disk is not searched for hot keys, because one task could join all of it.
+SMALL_INPUT_BYTES = 8 * 2**20
+
+# Of a larger input than this, only about this much is searched, so the search costs the same at any scale.
+SEARCHED_BYTES = 64 * 2**30
+
+# Keys beyond the hottest 500 each hold under 0.2% of the rows, and are left to adaptive execution.
+_MAX_HOT_KEYS = 500
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+_HOT_KEYS = "hot_keys"
+
+
+def mark_hot_keys(df: DataFrame, *columns: str) -> DataFrame:
+    """Find the dominant values of key columns, and note them in the columns' metadata for :func:`lookup`.
+
+    The note follows a column through projections, groupings and joins, so mark a table where it is read, when the
+    search is a narrow scan. The columns must share a type. Sampling decides how a join runs, never what it returns.
+    """
+    size = estimated_bytes(df)
+    if size < SMALL_INPUT_BYTES:
+        return df
+    searched = _some_files(df, one_in=size // SEARCHED_BYTES) if size > SEARCHED_BYTES else df
+    sample = searched.select(*columns).sample(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
+    counts = sample.unpivot([], None, "column", "value").dropna().groupBy("column", "value").count()
+    found = counts.where(F.col("count") >= _SAMPLED_ROWS_PER_HOT_KEY).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    for name in {row.column for row in found}:
+        df = df.withMetadata(name, {_HOT_KEYS: sorted(row.value for row in found if row.column == name)})
+    return df
+
+
+def _some_files(df: DataFrame, one_in: int) -> DataFrame:
+    """The rows from one in so many of a scan's files. The other files are not opened."""
+    try:
+        file_path = df.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return df
+    return df.where(F.xxhash64(file_path) % one_in == 0)
+
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a ``table`` with one row per key, even if one key holds most of the facts.
+    """Join ``facts`` to a ``table`` with one row per key. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
-    No broadcast is forced: Spark broadcasts ``table`` while its measured size allows. Beyond that, adaptive execution
-    splits an oversized partition of ``facts`` over many tasks, but only if both sides come straight from a shuffle.
-    A table that was just grouped or joined by the key would skip its shuffle and so rule the split out. Passing the
-    key through ``greatest`` leaves its value alone and hides that partitioning.
+    No broadcast is forced: Spark broadcasts ``table`` while its measured size allows. Beyond that, there are two guards
+    against a dominant key.
+
+    Keys noted by :func:`mark_hot_keys` are salted. Their facts are spread by the number of the task that produced them,
+    which also parts identical rows and is the same when a lost task is rerun, and their row of ``table`` is repeated
+    once per salt.
+
+    Any other oversized partition is split by adaptive execution, but only if both sides come straight from a shuffle.
+    A table that was just grouped by the key would skip its shuffle, so its key is passed through ``greatest``, which
+    leaves the value alone and hides the partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return facts.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    hot_keys = facts.schema[keys[0]].metadata.get(_HOT_KEYS)
+    if not hot_keys:
+        return facts.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt_count = F.when(F.col(keys[0]).isin(hot_keys), salts).otherwise(1)
+    spread = facts.withColumn("_salt", F.spark_partition_id() % salt_count)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,11 +6,12 @@ the window inside each piece, and add the number of rows in the pieces before it
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reuse import shared
 from tallyhouse.sources.scratch import checkpoint
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits, below the partition's number.
@@ -27,11 +28,8 @@ def number_rows(
 
     This equals ``row_number``, ``count`` and ``lag`` over a window, but a large group is spread over many tasks.
     ``order`` should leave no ties within a group. Without ``group`` columns, all rows are numbered as one group.
-    The sorted rows are checkpointed, because the cuts between slices come from sampling and must not move.
     """
-    ordered = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    rows = checkpoint(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    rows = rows.withColumn("_slice", F.shiftright("_row", _ROW_BITS))
+    rows = _sorted_slices(df, [*group, *order])
     group_key = F.struct(*group) if group else F.lit(0)
 
     # Only a group that is found on a slice's first row can span slices, so there are at most two pieces per slice.
@@ -42,12 +40,12 @@ def number_rows(
     pieces_of_group = Window.partitionBy("_group").orderBy("_slice")
     pieces = (
         spanning.groupBy("_group", "_slice")
-        .agg(F.count("*").alias("_rows"), *(F.max_by(name, "_row").alias(name) for name in previous))
+        .agg(F.count("*").alias("count"), *(F.max_by(name, "_row").alias(name) for name in previous))
         .select(
             "_group",
             "_slice",
-            (F.sum("_rows").over(pieces_of_group) - F.col("_rows")).alias("_rows_before"),
-            F.sum("_rows").over(Window.partitionBy("_group")).alias("_group_size"),
+            _rows_before(pieces_of_group).alias("_rows_before"),
+            F.sum("count").over(Window.partitionBy("_group")).alias("_group_size"),
             *(F.lag(name).over(pieces_of_group).alias(f"_carried_{name}") for name in previous),
         )
     )
@@ -74,6 +72,21 @@ def number_rows(
     )
 
 
+def middle_rows(df: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The middle row of each group in the given order, or the middle two, with the ``group_size``."""
+    rows = _sorted_slices(df, [*group, *order])
+    pieces = rows.groupBy(*group, "_slice").agg(F.count("*").alias("count"), F.min("_row").alias("_first_row"))
+    whole_group = Window.partitionBy(*group)
+    placed = pieces.withColumns(
+        {"group_size": F.sum("count").over(whole_group), "_before": _rows_before(whole_group.orderBy("_slice"))}
+    )
+    middle = F.sequence(F.shiftright(F.col("group_size") - 1, 1), F.shiftright("group_size", 1))
+    offset = F.col("_index") - F.col("_before")
+    wanted = placed.withColumn("_index", F.explode(middle)).where((offset >= 0) & (offset < F.col("count")))
+    found = rows.join(wanted.select((F.col("_first_row") + offset).alias("_row"), "group_size"), "_row")
+    return found.select(*df.columns, "group_size")
+
+
 def assign_tiles(df: DataFrame, order: Sequence[ColumnOrName], tiles: int, name: str) -> DataFrame:
     """Cut all rows into consecutive groups of equal count, larger groups first, as ``ntile`` does."""
     index, rows = F.col("position") - 1, F.col("group_size")
@@ -87,8 +100,9 @@ def rank_descending(df: DataFrame, measure: str, name: str) -> DataFrame:
     """Rank all rows by a numeric ``measure``, highest first. Ties share a rank and leave a gap; nulls get no rank.
 
     Equal values are counted first, so a huge tie is one row. Distinct values are then ranked within narrow logarithmic
-    bands, and only the bands' totals meet in one task. The result is lazy, and reads ``df`` twice.
+    bands, and only the bands' totals meet in one task. The result is lazy, so it can stand behind a view.
     """
+    df = shared(df)
     band = F.floor(F.signum(measure) * F.log1p(F.abs(measure)) * _BANDS_PER_LOG_UNIT)
     values = df.where(F.col(measure).isNotNull()).groupBy(measure).count().withColumn("_band", band)
     bands = values.groupBy("_band").agg(F.sum("count").alias("count"))
@@ -114,5 +128,15 @@ def total_over_labels(measure: ColumnOrName) -> Column:
     return F.sum(measure).over(Window.partitionBy())
 
 
-def _rows_before(window) -> Column:
+def _sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort into slices of similar size, adding ``_slice`` and a ``_row`` that rises by one within each slice.
+
+    The result is checkpointed, because the cuts between slices come from sampling and must not move between reads.
+    """
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = checkpoint(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    return rows.withColumn("_slice", F.shiftright("_row", _ROW_BITS))
+
+
+def _rows_before(window: WindowSpec) -> Column:
     return F.sum("count").over(window) - F.col("count")

@@ -6,19 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stats import ratio
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.ordering import middle_rows
 
 
 def group_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key, the exact median of each of some non-null numeric ``columns``, and the number of ``rows``.
 
-    Spark's ``median`` holds all distinct values of a group in memory. Here values are numbered instead, and only the
-    middle one or two are kept.
+    Spark's ``median`` holds all distinct values of a group in memory. Here values are sorted across tasks instead,
+    and only the middle one or two are kept.
     """
     spread = df.withColumn("_tiebreak", F.hash(*columns))
     values = spread.unpivot([key, "_tiebreak"], list(columns), "_column", "_value")
-    numbered = number_rows(values, [key, "_column"], ["_value", "_tiebreak"])
-    middle = numbered.where((2 * F.col("position") - F.col("group_size")).between(0, 2))
+    middle = middle_rows(values, [key, "_column"], ["_value", "_tiebreak"])
     return middle.groupBy(key).agg(
         F.max("group_size").alias("rows"),
         *(F.avg(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in columns),

@@ -90,8 +90,7 @@ def join_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with the category that it is counted under."""
-    models = Models.open(spark, data_dir)
-    lines = facts.with_category(models.staged("order_items"), models.catalogue)
+    lines = Models.open(spark, data_dir).categorized_lines
     return lines.select("order_id", "order_item_id", "product_id", "price", "category")
 
 
@@ -106,7 +105,7 @@ def category_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the one score that counts for it, null without a review."""
     models = Models.open(spark, data_dir)
-    scored = facts.with_review_score(models.staged("orders"), models.staged("order_reviews"))
+    scored = facts.with_review_score(models.staged("orders"), models.review_scores)
     return scored.select("order_id", "order_status", "review_score")
 
 
@@ -124,9 +123,9 @@ def nth_order(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
 
 
 def pair_first_second(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each repeat buyer's first order, with its state and status, beside their second."""
+    """Each repeat buyer's first order, with its state, beside their second."""
     pairs = Models.open(spark, data_dir).opening_orders.where("reordered")
-    return pairs.select(*_BUYER_ORDER, "order_status", "second_order_id", "second_order_timestamp")
+    return pairs.select(*_BUYER_ORDER, "second_order_id", "second_order_timestamp")
 
 
 def order_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

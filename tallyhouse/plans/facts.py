@@ -63,9 +63,14 @@ def review_submissions(reviews: DataFrame) -> DataFrame:
     )
 
 
-def with_review_score(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add the latest ``review_score``, or null, to a DataFrame that has one row per order."""
-    return orders.join(latest_reviews(reviews).select("order_id", "review_score"), "order_id", "left")
+def review_scores(reviews: DataFrame) -> DataFrame:
+    """The one ``review_score`` that counts for each reviewed order."""
+    return latest_reviews(reviews).select("order_id", "review_score")
+
+
+def with_review_score(orders: DataFrame, scores: DataFrame) -> DataFrame:
+    """Add one of :func:`review_scores`, or null, to a DataFrame that has one row per order."""
+    return orders.join(scores, "order_id", "left")
 
 
 def with_buyer(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:

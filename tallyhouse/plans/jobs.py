@@ -149,8 +149,10 @@ def order_seller_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_fact_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store one wide row per order, with its buyer, totals, payment balance and score."""
-    inputs = map(Models.open(spark, data_dir).staged, ("orders", "customers", "order_items", "order_payments", "order_reviews"))
-    return Table(spark, target or scratch_folder(spark, "order_facts")).replace(marts.order_facts(*inputs)).read()
+    models = Models.open(spark, data_dir)
+    inputs = map(models.staged, ("orders", "customers", "order_items", "order_payments"))
+    order_facts = marts.order_facts(*inputs, models.review_scores)
+    return Table(spark, target or scratch_folder(spark, "order_facts")).replace(order_facts).read()
 
 
 def geolocation_zip_collapse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -173,7 +175,8 @@ def category_revenue_incremental_refresh(spark: SparkSession, data_dir: str, tar
     models = Models.open(spark, data_dir)
     target = target or scratch_folder(spark, "category_revenue")
     orders = StoredOrders(spark, f"{target}/orders")
-    totals = StoredCategoryRevenue(f"{target}/totals", orders, models.staged("order_items"), models.catalogue)
+    items = models.keyed("order_items", "order_id", "product_id")
+    totals = StoredCategoryRevenue(f"{target}/totals", orders, items, models.catalogue)
     orders.seed(models.staged("orders"))
     totals.refresh()
     orders.merge(models.staged("order_updates"))

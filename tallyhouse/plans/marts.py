@@ -38,9 +38,9 @@ def time_between_orders(opening_orders: DataFrame) -> DataFrame:
     )
 
 
-def first_order_retention(opening_orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def first_order_retention(opening_orders: DataFrame, scores: DataFrame) -> DataFrame:
     """Does a good first order bring people back? One row per person; the score is null without a review."""
-    return facts.with_review_score(opening_orders, reviews).select(
+    return facts.with_review_score(opening_orders, scores).select(
         "customer_unique_id", "reordered", F.col("review_score").alias("first_order_review_score")
     )
 
@@ -92,13 +92,13 @@ def seller_performance(scorecards: DataFrame) -> DataFrame:
 
 def delivery_time_review_score(order_categories: DataFrame, scored_deliveries: DataFrame) -> DataFrame:
     """Does a longer wait cost review points? One row per dated delivery and category of its lines."""
-    return facts.with_order(order_categories, scored_deliveries).select(
+    return order_categories.join(scored_deliveries, "order_id").select(
         "order_id", F.col("category").alias("product_category"), "delivery_time_days", "review_score"
     )
 
 
 def order_facts(
-    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
+    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, scores: DataFrame
 ) -> DataFrame:
     """One wide row per order. ``balance`` is what was paid beyond prices and freight, so 0 means settled."""
     charged = (
@@ -117,7 +117,7 @@ def order_facts(
     paid = payments.groupBy("order_id").agg(F.sum(exact("payment_value")).alias("paid_total"))
     totals = {name: F.zeroifnull(name) for name in ("item_total", "freight_total", "paid_total")}
     wide = facts.with_buyer(orders, customers, "left").join(charged, "order_id", "left").join(paid, "order_id", "left")
-    return facts.with_review_score(wide, reviews).select(
+    return facts.with_review_score(wide, scores).select(
         "order_id",
         "order_status",
         F.to_date("order_purchase_timestamp").alias("purchase_date"),

@@ -5,7 +5,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, mark_hot_keys
 from tallyhouse.plans import facts, marts, places
 from tallyhouse.plans.staging import publish_staging_view, stage
 from tallyhouse.schemas import SOURCE_TABLES
@@ -13,6 +13,8 @@ from tallyhouse.session import configure
 from tallyhouse.sources.raw import raw_name, read_raw
 from tallyhouse.sources.scratch import checkpoint
 
+Reuse = Callable[[DataFrame], DataFrame]
+
 MART_NAMES = (
     "customer_repeat_rate",
     "time_between_orders",
@@ -26,18 +28,25 @@ MART_NAMES = (
 class Models:
     """Every relation of the warehouse over one raw load, as DataFrames that are built on first use.
 
-    Each raw table is opened once, so all relations taken from one instance see the same files.
+    Each raw table is opened once, so all relations taken from one instance see the same files. ``reuse`` is applied to
+    the facts that several marts share: pass ``shared`` when one query reads all the marts, and ``checkpoint`` when
+    separate actions do.
     """
 
-    def __init__(self, open_raw: Callable[[str], DataFrame]):
+    def __init__(self, open_raw: Callable[[str], DataFrame], reuse: Reuse | None = None):
         self.raw = cache(open_raw)
         self.staged = cache(lambda table: stage(self.raw(table), table))
+        self._reuse = reuse or (lambda df: df)
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Models":
+    def open(cls, spark: SparkSession, data_dir: str, reuse: Reuse | None = None) -> "Models":
         """The models over a folder of ``raw_<table>.parquet`` files or folders."""
         configure(spark)
-        return cls(lambda table: read_raw(spark, data_dir, table))
+        return cls(lambda table: read_raw(spark, data_dir, table), reuse)
+
+    def keyed(self, table: str, *keys: str) -> DataFrame:
+        """A staging model that is about to be joined on ``keys``, with their dominant values marked for salting."""
+        return mark_hot_keys(self.staged(table), *keys)
 
     def staging_models(self) -> dict[str, DataFrame]:
         """The nine staging models by table."""
@@ -70,10 +79,22 @@ class Models:
         """Orders of every status with their person. Orders without a customer row are left out."""
         return facts.with_buyer(self.staged("orders"), self.staged("customers"))
 
+    @cached_property
+    def pooled_opening_orders(self) -> DataFrame:
+        """Each person's first two orders, where orders without a customer row are those of one null person."""
+        orders = facts.with_buyer(self.staged("orders"), self.staged("customers"), "left")
+        histories = orders.select("customer_unique_id", *facts.PURCHASE_ORDER, "customer_state")
+        return self._reuse(facts.opening_orders(histories))
+
     @cached_property
     def opening_orders(self) -> DataFrame:
-        """Each person's first order, with the id and time of their second."""
-        return facts.opening_orders(self.buyer_orders)
+        """Each known person's first order, with the id and time of their second."""
+        return self.pooled_opening_orders.where("customer_unique_id IS NOT NULL")
+
+    @cached_property
+    def review_scores(self) -> DataFrame:
+        """The score of each order's latest review."""
+        return self._reuse(facts.review_scores(self.staged("order_reviews")))
 
     @cached_property
     def delivered_orders(self) -> DataFrame:
@@ -83,12 +104,12 @@ class Models:
     @cached_property
     def order_outcomes(self) -> DataFrame:
         """Delivered orders with their delivery outcome and review score, null without a review."""
-        return facts.with_review_score(self.delivered_orders, self.staged("order_reviews"))
+        return facts.with_review_score(self.delivered_orders, self.review_scores)
 
     @cached_property
     def delivered_lines(self) -> DataFrame:
         """The lines of delivered orders."""
-        return lookup(self.staged("order_items"), self.delivered_orders, "order_id", "semi")
+        return lookup(self.keyed("order_items", "order_id"), self.delivered_orders, "order_id", "semi")
 
     @cached_property
     def dated_deliveries(self) -> DataFrame:
@@ -98,38 +119,47 @@ class Models:
     @cached_property
     def scored_deliveries(self) -> DataFrame:
         """Dated deliveries with their review score, null without a review."""
-        return facts.with_review_score(self.dated_deliveries, self.staged("order_reviews"))
+        return facts.with_review_score(self.dated_deliveries, self.review_scores)
+
+    @cached_property
+    def addressed_deliveries(self) -> DataFrame:
+        """Dated deliveries with their person and address, null without a customer row."""
+        return facts.with_buyer(self.dated_deliveries, self.keyed("customers", "customer_zip_code_prefix"), "left")
 
     @cached_property
     def buyer_deliveries(self) -> DataFrame:
-        """Scored deliveries with their person and address, null without a customer row."""
-        addressed = facts.with_buyer(self.dated_deliveries, self.staged("customers"), "left")
-        return facts.with_review_score(addressed, self.staged("order_reviews"))
+        """Addressed deliveries with their review score."""
+        return facts.with_review_score(self.addressed_deliveries, self.review_scores)
 
     @cached_property
     def catalogue(self) -> DataFrame:
         """Each product's category name and its translation."""
         return facts.product_catalogue(self.staged("products"), self.staged("category_translation"))
 
+    @cached_property
+    def categorized_lines(self) -> DataFrame:
+        """Every line with its category."""
+        return facts.with_category(self.keyed("order_items", "product_id"), self.catalogue)
+
     @cached_property
     def order_categories(self) -> DataFrame:
-        """Lines and revenue per order and category, for orders of every status."""
-        return facts.order_shares(facts.with_category(self.staged("order_items"), self.catalogue), "category")
+        """Lines and revenue per order and category, of every status. However large an order is, it has few rows here."""
+        return self._reuse(facts.order_shares(self.categorized_lines, "category"))
 
     @cached_property
     def order_sellers(self) -> DataFrame:
         """Lines and revenue per order and seller, for orders of every status."""
-        return facts.order_shares(self.staged("order_items"), "seller_id")
+        return facts.order_shares(self.keyed("order_items", "order_id", "seller_id"), "seller_id")
 
     @cached_property
     def category_sales(self) -> DataFrame:
         """One row per delivered order and category."""
-        return facts.with_order(self.order_categories, self.delivered_orders)
+        return self.order_categories.join(self.delivered_orders, "order_id")
 
     @cached_property
     def category_deliveries(self) -> DataFrame:
         """One row per dated delivery and category: the delivery mart's rows, for uses that need no reviews."""
-        return facts.with_order(self.order_categories, self.dated_deliveries)
+        return self.order_categories.join(self.dated_deliveries, "order_id")
 
     @cached_property
     def seller_sales(self) -> DataFrame:
@@ -169,8 +199,7 @@ class Models:
     @cached_property
     def first_order_retention(self) -> DataFrame:
         """Mart: one row per person. Orders without a customer row form one null person, whom the rules then expose."""
-        all_orders = facts.with_buyer(self.staged("orders"), self.staged("customers"), "left")
-        return marts.first_order_retention(facts.opening_orders(all_orders), self.staged("order_reviews"))
+        return marts.first_order_retention(self.pooled_opening_orders, self.review_scores)
 
     @cached_property
     def category_revenue_and_volume(self) -> DataFrame:

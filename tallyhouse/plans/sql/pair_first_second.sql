@@ -4,7 +4,6 @@ SELECT
     first(order_id ORDER BY order_sequence) AS order_id,
     min(order_purchase_timestamp) AS order_purchase_timestamp,
     first(customer_state ORDER BY order_sequence) AS customer_state,
-    first(order_status ORDER BY order_sequence) AS order_status,
     last(order_id ORDER BY order_sequence) AS second_order_id,
     max(order_purchase_timestamp) AS second_order_timestamp
 FROM order_histories

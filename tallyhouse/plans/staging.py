@@ -22,7 +22,12 @@ COMMENTS = ("review_comment_title", "review_comment_message")
 DATES = ("review_creation_date",)
 
 # The code points with the Unicode property White_Space.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
+)
 
 # Stands for a null in a surrogate key, so that a null and an empty string give different keys.
 NULL_KEY_PART = "<null>"
@@ -84,7 +89,11 @@ def staging_name(table: str) -> str:
     return f"staged_{table}"
 
 
+def staging_query(table: str, source: str) -> str:
+    """The SQL of a table's staging model over the table or view ``source``."""
+    return f"SELECT {', '.join(staged_columns(table))} FROM {source}"
+
+
 def publish_staging_view(spark: SparkSession, table: str) -> None:
     """Publish a staging model over whatever is, now or later, published as its raw table. No data is copied."""
-    select = f"SELECT {', '.join(staged_columns(table))} FROM {raw_name(table)}"
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {staging_name(table)} AS {select}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {staging_name(table)} AS {staging_query(table, raw_name(table))}")

@@ -2,16 +2,21 @@
 
 import logging
 from collections import Counter
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.landing.ingest import TableLoad, check_delivery, load_delivery
 from tallyhouse.plans.models import MART_NAMES, Models
+from tallyhouse.plans.staging import staging_name, staging_query
 from tallyhouse.quality.declarations import ALL_RULES
 from tallyhouse.quality.rules import Verdict, evaluate, verdict
+from tallyhouse.schemas import MANIFEST, SOURCE_TABLES
 from tallyhouse.session import configure, literal_frame, run_for_each
 from tallyhouse.sources.files import list_entries
+from tallyhouse.sources.raw import raw_name
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -29,11 +34,15 @@ class Warehouse:
 
     Each load is one version of the folder, holding all nine raw tables and any marts built from them. It is published
     only when complete, so a reader never meets a mix of old and new tables, and a stopped run can simply be repeated.
+    ``manifest`` maps the file names of a delivery to tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, manifest: Mapping[str, str] = MANIFEST):
         self.spark = configure(spark)
         self.folder = VersionedFolder(spark, root)
+        self.manifest = manifest
+        if sorted(manifest.values()) != sorted(SOURCE_TABLES):
+            raise ValueError(f"A manifest must map exactly one file to each of: {', '.join(SOURCE_TABLES)}")
 
     def data_dir(self) -> str:
         """The folder of the latest load, which every job accepts as its input."""
@@ -48,9 +57,9 @@ class Warehouse:
 
         The marts are published as views that compute on every read. Use :meth:`refresh` to store them.
         """
-        check_delivery(self.spark, landing_dir)
+        check_delivery(self.spark, landing_dir, self.manifest)
         with self.folder.new_version() as data_dir:
-            loads = load_delivery(self.spark, landing_dir, data_dir)
+            loads = load_delivery(self.spark, landing_dir, data_dir, self.manifest)
             models = Models.open(self.spark, data_dir)
             # A load that lacks a column of a staging model fails here, before it replaces a usable one.
             models.staging_models()
@@ -63,10 +72,10 @@ class Warehouse:
         Failed rules are reported, and stored as ``rule_outcomes``, but they withhold neither rows nor relations.
         """
         spark = self.spark
-        check_delivery(spark, landing_dir)
+        check_delivery(spark, landing_dir, self.manifest)
         with self.folder.new_version() as data_dir:
-            loads = load_delivery(spark, landing_dir, data_dir)
-            models = Models.open(spark, data_dir)
+            loads = load_delivery(spark, landing_dir, data_dir, self.manifest)
+            models = Models.open(spark, data_dir, reuse=checkpoint)
             planned = models.marts()
             marts = run_for_each(spark, MART_NAMES, lambda name: _store(planned[name], data_dir, name))
             outcomes = evaluate({**models.staging_models(), **marts}, ALL_RULES)
@@ -89,6 +98,21 @@ class Warehouse:
         data_dir = self.data_dir()
         self._publish(Models.open(self.spark, data_dir), data_dir)
 
+    def register(self, database: str) -> None:
+        """Show the latest load to other sessions and tools, as views in a database of Spark's catalog.
+
+        All stored tables get a view, and so do the staging models. The catalog switches views one at a time, so readers
+        who must never see two loads at once should go through :meth:`publish` or :meth:`models` instead.
+        """
+        stored = {entry.name.removesuffix(".parquet"): entry.path for entry in list_entries(self.spark, self.data_dir())}
+        if not stored.keys() >= set(MART_NAMES):
+            raise ValueError("The latest load has no stored marts; refresh the warehouse before registering it.")
+        views = {name: f"SELECT * FROM parquet.`{path}`" for name, path in stored.items()}
+        views |= {staging_name(table): staging_query(table, f"{database}.{raw_name(table)}") for table in SOURCE_TABLES}
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name, query in views.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+
     def _publish(self, models: Models, data_dir: str) -> None:
         models.publish_staging()
         for name in MART_NAMES:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.reuse import shared
+from tallyhouse.plans import facts
 from tallyhouse.plans.models import Models
 from tallyhouse.quality import declarations, profiles
 from tallyhouse.quality.rules import AcceptedValues, Expression, NotNull, Rule, Unique, evaluate, verdict
@@ -38,12 +40,12 @@ def staging_quality_suite(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 def mart_quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Evaluate all 41 rules on the marts and log one verdict, or raise it if ``strict``."""
-    return _run_suite(Models.open(spark, data_dir).marts(), declarations.MART_RULES, strict)
+    return _run_suite(Models.open(spark, data_dir, shared).marts(), declarations.MART_RULES, strict)
 
 
 def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Evaluate all 88 rules on staging and marts and log one verdict, or raise it if ``strict``."""
-    models = Models.open(spark, data_dir)
+    models = Models.open(spark, data_dir, shared)
     return _run_suite({**models.staging_models(), **models.marts()}, declarations.ALL_RULES, strict)
 
 
@@ -78,13 +80,13 @@ def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows that lack a required value."""
-    marts = Models.open(spark, data_dir).marts()
+    marts = Models.open(spark, data_dir, shared).marts()
     return offending_rows(marts, declarations.MART_RULES, NotNull, declarations.MART_KEYS).drop("value")
 
 
 def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows with a measure out of its bounds, and that measure's value."""
-    marts = Models.open(spark, data_dir).marts()
+    marts = Models.open(spark, data_dir, shared).marts()
     return offending_rows(marts, declarations.MART_RULES, Expression, declarations.MART_KEYS)
 
 
@@ -163,5 +165,7 @@ def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the category and seller marts neither lose nor repeat any delivered revenue."""
     models = Models.open(spark, data_dir)
-    marts = {name: models.mart(name) for name in ("category_revenue_and_volume", "seller_performance")}
-    return profiles.revenue_reconciliation(models.delivered_lines, marts)
+    delivered = facts.order_shares(models.staged("order_items")).join(models.delivered_orders, "order_id", "semi")
+    # The scorecards are the seller mart's rows before they are ranked, which has no bearing on their sum.
+    marts = {"category_revenue_and_volume": models.category_revenue_and_volume, "seller_performance": models.seller_scorecards}
+    return profiles.revenue_reconciliation(delivered, marts)

@@ -103,9 +103,9 @@ def orphan_profile(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
-def revenue_reconciliation(lines: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
-    """Per mart, whether its ``total_revenue`` column adds up to the prices of ``lines``, to the cent."""
-    source = lines.select(F.lit(None).cast("string").alias("mart"), exact("price").alias("amount"))
+def revenue_reconciliation(orders: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per mart, whether its ``total_revenue`` column adds up to the exact ``revenue`` of ``orders``, to the cent."""
+    source = orders.select(F.lit(None).cast("string").alias("mart"), F.col("revenue").alias("amount"))
     reported = [mart.select(F.lit(name).alias("mart"), exact("total_revenue").alias("amount")) for name, mart in marts.items()]
     expected = F.round(_total(F.when(F.col("mart").isNull(), F.col("amount"))), 2)
 

@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike INT96, this encoding carries statistics, so filters on times can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -29,7 +31,13 @@ DEFAULT_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Have Spark clear away each checkpoint once nothing uses it, which a long-running stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Above 2,000 shuffle partitions Spark reports only average block sizes, which would hide skew from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A refresh generates several hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

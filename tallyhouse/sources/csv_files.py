@@ -5,7 +5,7 @@ scanned as plain lines. If every line is a whole record, Spark's ordinary CSV re
 joined into records by counting quotes, which works block by block on a file of any size.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -56,17 +56,17 @@ def detect_types(text: DataFrame, preferred: Mapping[str, str]) -> dict[str, str
     The preference keeps an id such as ``007`` from becoming a number, and gives a column without values its usual type.
     """
     notation = csv_text.FULL_PRECISION_NOTATION
+    types = {name: preferred.get(name) for name in text.columns}
 
-    def detected(name: str) -> Column:
-        value, usual = F.col(_quoted(name)), preferred.get(name)
-        if usual == "string":
-            return F.lit(usual)
-        narrowest = csv_text.narrowest_type(value, notation)
-        if usual is None:
-            return narrowest
-        return F.when(F.bool_or(~csv_text.fits(value, usual, notation)), narrowest).otherwise(usual)
+    def aggregate(names: Sequence[str], measure: Callable[[Column, str], Column]) -> dict:
+        row = text.agg(*(measure(F.col(_quoted(name)), types[name]) for name in names)).first() if names else ()
+        return dict(zip(names, row))
 
-    return dict(zip(text.columns, text.agg(*map(detected, text.columns)).first()))
+    # Confirming one type is much cheaper than trying all, and is usually the end of the matter.
+    to_confirm = [name for name in types if types[name] not in (None, "string")]
+    misfits = aggregate(to_confirm, lambda value, usual: F.bool_or(~csv_text.fits(value, usual, notation)))
+    undecided = [name for name in types if types[name] is None or misfits.get(name)]
+    return types | aggregate(undecided, lambda value, _: csv_text.narrowest_type(value, notation))
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:

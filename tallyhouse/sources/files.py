@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -27,6 +27,11 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(Entry(full_path.rpartition("/")[2], full_path, size) for full_path, size in found)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of the size of ``df``, which for a scan comes from the sizes of its files."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. This is atomic on object stores too, which renaming a folder is not."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact
+from tallyhouse.operators.joins import mark_hot_keys
 from tallyhouse.plans import facts
 from tallyhouse.streaming.runner import MaintainedTable, matching
 
@@ -25,7 +26,7 @@ class DailyCategoryRevenue(MaintainedTable):
         unseen = batch.select(*_LINE_KEY, "product_id", "price").distinct()
         if version > 0:
             unseen = unseen.join(matching(seen.read(as_of=version - 1), unseen, _LINE_KEY), _LINE_KEY, "anti")
-        lines = seen.add(unseen, version).changed_since(version - 1)
+        lines = mark_hot_keys(seen.add(unseen, version).changed_since(version - 1), "order_id", "product_id")
         arrived = (
             facts.with_category(facts.with_order(lines, self.orders), self.catalogue)
             .groupBy(*self.key)

@@ -7,7 +7,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, mark_hot_keys
+from tallyhouse.operators.reuse import shared
 from tallyhouse.sources.tables import Table
 
 
@@ -51,6 +52,7 @@ class MaintainedTable(ABC):
         """``rows`` together with the table's rows for the same keys."""
         if self.table.version() < 0:
             return rows
+        rows = shared(rows)
         return rows.unionByName(matching(self.table.read(), rows, self.key).select(*rows.columns))
 
     def ledger(self, name: str) -> Table:
@@ -60,9 +62,8 @@ class MaintainedTable(ABC):
     def remember(self, name: str, rows: DataFrame, version: int) -> DataFrame:
         """Append ``rows`` to a ledger, and return all that it has ever received for their keys."""
         ledger = self.ledger(name).add(rows, version)
-        if version == 0:
-            return ledger.read()
-        return matching(ledger.read(), ledger.changed_since(version - 1), self.key)
+        received = mark_hot_keys(ledger.read(), *self.key)
+        return matching(received, ledger.changed_since(version - 1), self.key) if version else received
 
 
 def matching(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:

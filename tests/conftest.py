@@ -1,11 +1,12 @@
 import os
 import time
+from contextlib import ExitStack
 
 import pytest
 
 from tallyhouse.session import start_session
 from tests.messy import messy_tables
-from tests.support import write_tables
+from tests.support import SPREAD_OUT, changed_settings, write_tables
 
 # Spark hands timestamps to Python in the process's own zone.
 os.environ["TZ"] = "UTC"
@@ -13,8 +14,13 @@ time.tzset()
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = start_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    options = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = start_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -38,19 +44,10 @@ def any_dir(request):
 @pytest.fixture
 def settings(spark):
     """A function that changes SQL settings for the length of one test."""
-    before = {}
-
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
 def spread_out(settings):
-    """Make small inputs run as large ones do: in many tasks, and with nothing broadcast unless it is asked for."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(SPREAD_OUT)

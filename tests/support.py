@@ -1,6 +1,7 @@
 """Builders for small made-up marketplaces, and comparisons of results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +17,21 @@ START = datetime(2023, 3, 1)
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp": pa.timestamp("us")}
 SQL_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 
+# Makes small inputs run as large ones do: in many tasks, and with nothing broadcast unless it is asked for.
+SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def changed_settings(spark, values):
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
 
 def at(days=0, **more):
     """A time relative to the start of a made-up marketplace."""

@@ -1,9 +1,12 @@
 """Every job whose result SQL can state is held to that SQL, on ordinary, messy and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse import catalog
-from tests.support import assert_matches_sql, write_tables
+from tallyhouse.operators import joins
+from tests.support import SPREAD_OUT, assert_matches_sql, changed_settings, write_tables
 
 JOBS = catalog.jobs()
 STATED = [name for name in JOBS if catalog.plain_sql(name)]
@@ -12,27 +15,60 @@ STATED = [name for name in JOBS if catalog.plain_sql(name)]
 RULE_COUNTS = {"staging_quality_suite": 47, "quality_suite": 88}
 
 
+def run_side_by_side(request, check):
+    """Run ``check`` for the job of every selected test that uses the requesting fixture.
+
+    On tables this small a job spends its time planning, on one core, so running several at once is much faster.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def check_against_sql(spark, data_dir, name):
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, catalog.plain_sql(name))
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_dir):
+    return run_side_by_side(request, lambda name: check_against_sql(spark, sample_dir, name))
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def on_messy_tables(request, spark, messy_dir):
+    """Here the jobs take their large-scale paths: many tasks, shuffled joins, and salt on the dominant keys."""
+    with changed_settings(spark, SPREAD_OUT), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+        patch.setattr(joins, "HOT_KEY_ROWS", 100)
+        return run_side_by_side(request, lambda name: check_against_sql(spark, messy_dir, name))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+
+    def check(name):
+        if name in RULE_COUNTS:
+            assert [row.passed for row in JOBS[name](spark, empty_dir).collect()] == [True] * RULE_COUNTS[name]
+        elif name in STATED:
+            check_against_sql(spark, empty_dir, name)
+        else:
+            expected = [(0, None, None, None)] if name == "delivery_review_corr_interval" else []
+            assert JOBS[name](spark, empty_dir).collect() == expected
+
+    return run_side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, catalog.plain_sql(name))
+def test_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_messy_tables(spark, messy_dir, spread_out, name):
-    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, catalog.plain_sql(name))
+def test_messy_tables(on_messy_tables, name):
+    on_messy_tables[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if name in RULE_COUNTS:
-        assert [row.passed for row in result.collect()] == [True] * RULE_COUNTS[name]
-    elif name in STATED:
-        assert_matches_sql(result, empty_dir, catalog.plain_sql(name))
-    else:
-        assert result.collect() == ([(0, None, None, None)] if name == "delivery_review_corr_interval" else [])
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

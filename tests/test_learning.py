@@ -102,7 +102,7 @@ def test_a_saved_forecast_model_scores_any_new_order(spark, messy_dir, tmp_path)
     jobs.delivery_time_forecast(spark, messy_dir, str(tmp_path))
     models = Models.open(spark, messy_dir)
     orders = facts.with_buyer(models.staged("orders"), models.staged("customers"), "left")
-    features = order_features(orders, *map(models.staged, ("order_items", "products", "sellers")), models.zip_locations)
+    features = order_features(orders, models)
     predicted = rows_of(DeliveryTimeModel.load(spark, str(tmp_path)).predict(features), "predicted_days")
     assert len(predicted) == orders.count() and all(0 <= days < 100 for (days,) in predicted)
 

@@ -1,4 +1,5 @@
 import csv
+import json
 
 import pytest
 
@@ -104,6 +105,21 @@ def test_failed_loads_leave_the_last_good_one_in_place(spark, tmp_path, warehous
     assert published_persons() == [[("new",)]] * 2
 
 
+def test_other_file_names_and_catalog_views(spark, tmp_path):
+    landing = land(tmp_path / "landing", orders=[order("a")], order_items=[line("a")])
+    manifest = {f"shop_{table}.csv": table for table in SOURCE_TABLES}
+    for name, table in manifest.items():
+        (landing / f"{table}.csv").rename(landing / name)
+    (tmp_path / "manifest.json").write_text(json.dumps(manifest))
+
+    options = ["--manifest", str(tmp_path / "manifest.json"), "--database", "shop"]
+    assert cli.main(["refresh", str(landing), str(tmp_path / "a warehouse"), *options]) == 0
+
+    other_session = spark.newSession()
+    assert rows_of(other_session.table("shop.seller_performance"), "seller_id", "total_revenue") == [("s", 10.0)]
+    assert rows_of(other_session.table("shop.staged_orders"), "order_id") == [("a",)]
+
+
 def test_command_line(spark, tmp_path, capsys):
     landing = land(tmp_path / "landing", orders=[order("a")], order_items=[line("a", price=12.5)])
     folder, output = str(tmp_path / "warehouse"), str(tmp_path / "result")
