@@ -11,6 +11,11 @@ from tallyhouse.plans import facts
 from tallyhouse.session import literal_frame
 
 
+def _with_revenue_share(totals: DataFrame) -> DataFrame:
+    share = ratio("revenue", total_over_labels("revenue"))
+    return totals.withColumns({"revenue": F.col("revenue").cast("double"), "revenue_share": share})
+
+
 def revenue_share_by_status(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Item revenue per order status, which shows how much the delivered-only marts leave out."""
     return (
@@ -18,9 +23,7 @@ def revenue_share_by_status(items: DataFrame, orders: DataFrame) -> DataFrame:
         .join(orders, "order_id")
         .groupBy("order_status")
         .agg(F.count("*").alias("order_count"), F.sum("revenue").alias("revenue"))
-        .withColumns(
-            {"revenue": F.col("revenue").cast("double"), "revenue_share": ratio("revenue", total_over_labels("revenue"))}
-        )
+        .transform(_with_revenue_share)
     )
 
 
@@ -68,9 +71,7 @@ def category_coverage_gaps(delivered_lines: DataFrame, catalogue: DataFrame) ->
         products.unionByName(blank, allowMissingColumns=True)
         .groupBy(gap.alias("gap"), F.coalesce(name, F.lit(facts.UNCATEGORIZED)).alias("category"))
         .agg(F.count_if("listed").alias("product_count"), F.zeroifnull(F.sum("revenue")).alias("revenue"))
-        .withColumns(
-            {"revenue": F.col("revenue").cast("double"), "revenue_share": ratio("revenue", total_over_labels("revenue"))}
-        )
+        .transform(_with_revenue_share)
         .where(F.col("gap").isNotNull())
     )
 

@@ -22,7 +22,9 @@ def repeat_rates(persons: DataFrame, *by: str) -> DataFrame:
     """Persons, repeat buyers and their ratio, overall or per group, from a mart with a ``reordered`` flag."""
     customers, repeaters = F.count("*"), F.count_if("reordered")
     return persons.groupBy(*by).agg(
-        customers.alias("customers"), repeaters.alias("repeat_customers"), ratio(repeaters, customers).alias("repeat_rate")
+        customers.alias("customers"),
+        repeaters.alias("repeat_customers"),
+        ratio(repeaters, customers).alias("repeat_rate"),
     )
 
 
@@ -73,14 +75,15 @@ def same_day_reorder_share(time_between_orders: DataFrame) -> DataFrame:
 
 
 def same_day_reorder_causes(time_between_orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Why a second order followed within 24 hours, judged by comparing the lines of both orders.
+    """Why a second order followed within 24 hours, found by comparing the lines of both orders.
 
     The same products from the same sellers make a ``duplicate_submission``, and no seller in common a ``split_cart``.
     Anything else is a ``rebuy``, unless an order has ``no_lines``. The sets are compared by grouping, level by level,
     so an order may have any number of lines.
     """
     pairs = shared(time_between_orders.where(F.col("days_between_orders") == 0))
-    sides = pairs.select("customer_unique_id", F.posexplode(F.array("first_order_id", "second_order_id")).alias("side", "order_id"))
+    both_orders = F.array("first_order_id", "second_order_id")
+    sides = pairs.select("customer_unique_id", F.posexplode(both_orders).alias("side", "order_id"))
     presence = [F.bool_or(name).alias(name) for name in ("in_first", "in_second")]
     in_both = F.col("in_first") & F.col("in_second")
     compared = (
@@ -109,7 +112,8 @@ def same_day_reorder_causes(time_between_orders: DataFrame, items: DataFrame) ->
 
 def retention_by_review_score(first_order_retention: DataFrame) -> DataFrame:
     """The reorder rate per first-order score. Persons whose first order has no review form the null row."""
-    return repeat_rates(first_order_retention, "first_order_review_score").withColumnRenamed("repeat_rate", "reorder_rate")
+    per_score = repeat_rates(first_order_retention, "first_order_review_score")
+    return per_score.withColumnRenamed("repeat_rate", "reorder_rate")
 
 
 def retention_score_chi_square(first_order_retention: DataFrame) -> DataFrame:
@@ -133,9 +137,10 @@ def retention_score_chi_square(first_order_retention: DataFrame) -> DataFrame:
 def cohort_retention(buyer_orders: DataFrame) -> DataFrame:
     """For each month of first purchase, the share of its persons who order in each later month."""
     # Reducing to months first bounds a person's rows by the calendar.
-    active = buyer_orders.select("customer_unique_id", month_start("order_purchase_timestamp").alias("month")).distinct()
+    active = buyer_orders.select("customer_unique_id", month_start("order_purchase_timestamp").alias("month"))
     cells = (
-        active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
+        active.distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("bigint").alias("month_offset"))
         .agg(F.count("*").alias("active_customers"))
     )

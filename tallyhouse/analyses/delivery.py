@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.stats import Scatter, correlation, ratio, scatter
 from tallyhouse.operators.ordering import total_over_labels
-from tallyhouse.operators.summaries import threshold_coverage
+from tallyhouse.operators.summaries import aggregate_to_rows, threshold_coverage
 
 # With fewer orders than this, a category's correlation is mostly noise.
 MIN_CATEGORY_ORDERS = 30
@@ -112,7 +112,9 @@ def delivery_review_corr_controlled(buyer_deliveries: DataFrame, items: DataFram
     )
     sums = _wait_and_score()._asdict()
     groups = orders.cube("seller_id", "customer_state").agg(
-        F.grouping_id().alias("level"), F.count("*").alias("orders"), *(value.alias(name) for name, value in sums.items())
+        F.grouping_id().alias("level"),
+        F.count("*").alias("orders"),
+        *(value.alias(name) for name, value in sums.items()),
     )
 
     def pooled(level: int, control: str) -> Column:
@@ -126,7 +128,7 @@ def delivery_review_corr_controlled(buyer_deliveries: DataFrame, items: DataFram
         )
 
     controls = [pooled(level, control) for level, control in enumerate(["seller_state", "seller", "state", "none"])]
-    return groups.agg(F.array(*controls).alias("controls")).select(F.inline("controls"))
+    return aggregate_to_rows(groups, controls)
 
 
 def shipping_distance_profile(shipments: DataFrame, band_km: int = 250) -> DataFrame:

@@ -14,7 +14,10 @@ from tallyhouse.operators.summaries import threshold_coverage, whole_number_dist
 
 def seller_order_distribution(scorecards: DataFrame) -> DataFrame:
     """The typical number of delivered orders per seller, and how many sellers have one order or no review."""
-    counts = {"single_order": F.col("delivered_order_count") == 1, "unreviewed_sellers": F.col("reviewed_order_count") == 0}
+    counts = {
+        "single_order": F.col("delivered_order_count") == 1,
+        "unreviewed_sellers": F.col("reviewed_order_count") == 0,
+    }
     return whole_number_distribution(scorecards, "delivered_order_count", counts).select(
         F.col("rows").alias("sellers"),
         F.col("median").alias("median_orders"),

@@ -1,6 +1,8 @@
 -- uses: project_columns, join_delivered
 WITH lines AS (
-    SELECT source_category, price::DECIMAL(24, 6) AS price FROM join_delivered LEFT JOIN project_columns USING (product_id)
+    SELECT source_category, price::DECIMAL(24, 6) AS price
+    FROM join_delivered
+    LEFT JOIN project_columns USING (product_id)
 ),
 gaps(gap, name, product_count) AS (
     SELECT 'untranslated', source_category, count(*)

@@ -1,7 +1,7 @@
 """Suggesting a product's category from its size, its price and what else its seller sells.
 
-The model is naive Bayes. Products are dealt into folds by a hash of their id, and each is scored by a model of the other
-folds. Suggestions for categorized products are therefore an honest measure of those for the uncategorized ones.
+The model is naive Bayes. Products are dealt into folds by a hash of their id, and each is scored by a model of the
+other folds. Suggestions for categorized products are therefore an honest measure of those for the uncategorized ones.
 """
 
 from collections.abc import Iterator
@@ -94,10 +94,8 @@ def _describe(products: DataFrame, items: DataFrame, folds: int) -> DataFrame:
 
 def _sum_by_fold(labelled: DataFrame, folds: int) -> _Sums:
     measures = [F.col(name).cast("double") for name in MEASURES]
-    totals = labelled.groupBy("fold", "known_category").agg(
-        F.count("*").alias("products"),
-        F.array(*(F.array(*(F.zeroifnull(F.sum(value**power)) for value in measures)) for power in range(3))).alias("sums"),
-    )
+    powers = F.array(*(F.array(*(F.zeroifnull(F.sum(value**power)) for value in measures)) for power in range(3)))
+    totals = labelled.groupBy("fold", "known_category").agg(F.count("*").alias("products"), powers.alias("sums"))
     rows = totals.take(folds * MAX_CATEGORIES + 1)
     place = {name: index for index, name in enumerate(sorted({row.known_category for row in rows}))}
     if len(place) > MAX_CATEGORIES:
@@ -142,4 +140,5 @@ def _commonest_among_others(sums: _Sums, own_categories: pa.Array) -> pa.Array:
         return max(others, key=others.get, default=None)
 
     distinct = own_categories.unique()
-    return pa.array(map(commonest_without, distinct.to_pylist()), pa.string()).take(pc.index_in(own_categories, distinct))
+    answers = pa.array(map(commonest_without, distinct.to_pylist()), pa.string())
+    return answers.take(pc.index_in(own_categories, distinct))

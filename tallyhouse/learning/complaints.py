@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.stats import ratio
@@ -32,7 +32,7 @@ def complaint_sentences(reviews: DataFrame, orders: DataFrame, stop_words: Seque
     """The sentences of all low-scoring comments, one row per set of ``terms``, with how their orders fared.
 
     ``reviews`` adds up fractions: a review of three sentences gives a third to each, so that a long rant counts once.
-    An order ``was late`` unless it was delivered by its estimate. Stop words default to Spark's English list.
+    An order counts as ``late`` unless it was delivered by its estimate. Stop words default to Spark's English list.
     """
     stop_words = StopWordsRemover.loadDefaultStopWords("english") if stop_words is None else list(stop_words)
     complaints = (
@@ -42,19 +42,19 @@ def complaint_sentences(reviews: DataFrame, orders: DataFrame, stop_words: Seque
     )
     lateness = orders.select("order_id", (1 - facts.on_time_flag()).alias("was_late"))
 
-    def analysed(sentence):
+    def analysed(sentence: Column) -> Column:
         words = F.regexp_extract_all(F.lower(sentence), F.lit(_WORD), 0)
-        return F.struct(F.trim(sentence).alias("text"), F.sort_array(F.array_except(words, F.lit(stop_words))).alias("terms"))
+        terms = F.sort_array(F.array_distinct(F.filter(words, lambda word: ~word.isin(stop_words))))
+        return F.struct(F.trim(sentence).alias("text"), terms.alias("terms"))
 
     sentences = F.transform(F.split("review_comment_message", _SENTENCE_END), analysed)
     part = F.col("part")
     return (
         lookup(complaints, lateness, "order_id")
         .withColumn("sentences", F.filter(sentences, lambda sentence: F.size(sentence["terms"]) > 0))
-        .select("review_score", "was_late", ratio(F.lit(1), F.size("sentences")).alias("part"), "sentences")
+        .withColumn("part", ratio(F.lit(1), F.size("sentences")).cast("decimal(13, 12)"))
         .select("*", F.inline_outer("sentences"))
         .where(F.col("terms").isNotNull())
-        .withColumn("part", part.cast("decimal(13, 12)"))
         .groupBy("terms")
         .agg(
             F.count("*").alias("mentions"),

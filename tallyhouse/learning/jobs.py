@@ -41,7 +41,8 @@ def reorder_propensity_model(spark: SparkSession, data_dir: str, target: str | N
     coefficients = reorder.fit_logistic(buyers, "reordered", reorder.FEATURES)
     saved = Table(spark, target or scratch_folder(spark, "reorder_model"))
     saved.replace(literal_frame(spark, coefficients.items(), "term string, coefficient double").coalesce(1))
-    return buyers.select("customer_unique_id", "reordered", reorder.probability(coefficients).alias("reorder_probability"))
+    chance = reorder.probability(coefficients)
+    return buyers.select("customer_unique_id", "reordered", chance.alias("reorder_probability"))
 
 
 def delivery_time_forecast(

@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, source: str, target: str, edges_per_t
             .withColumns(priorities)
             .mapInArrow(_local_leaders, f"node {node_type}, priority bigint, leader {node_type}")
         )
-        leaders = checkpoint(offers.groupBy("node").agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader")))
+        best_offer = F.min(F.struct("priority", "leader"))["leader"]
+        leaders = checkpoint(offers.groupBy("node").agg(best_offer.alias("leader")))
         merges.append(leaders)
         if tasks == 1:
             break

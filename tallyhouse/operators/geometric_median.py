@@ -47,10 +47,11 @@ def _summarise(points: DataFrame, centres: DataFrame, key: str) -> DataFrame:
     """Per occupied cell: its points, their mean offset from the centre, their variance and their total distance."""
     dx, dy = F.col("x") - F.col("centre_x"), F.col("y") - F.col("centre_y")
     distance = F.sqrt(dx * dx + dy * dy)
-    ring, sector = F.log(F.greatest(distance, F.lit(_INNER_RADIUS))), F.atan2(dy, dx)
+    ring = F.floor(F.log(F.greatest(distance, F.lit(_INNER_RADIUS))) / _CELL_SIZE)
+    sector = F.floor(F.atan2(dy, dx) / _CELL_SIZE)
     return (
         lookup(points, centres, key, "inner")
-        .groupBy(key, "centre_x", "centre_y", F.floor(ring / _CELL_SIZE).alias("ring"), F.floor(sector / _CELL_SIZE).alias("sector"))
+        .groupBy(key, "centre_x", "centre_y", ring.alias("ring"), sector.alias("sector"))
         .agg(
             F.count("*").alias("points"),
             F.avg(dx).alias("dx"),

@@ -77,6 +77,11 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def labelled(df: DataFrame, **labels: str) -> DataFrame:
+    """Put constant columns in front, to tell the parts of a union apart."""
+    return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames that have the same columns."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)

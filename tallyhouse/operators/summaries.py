@@ -1,6 +1,6 @@
 """Exact summaries that never gather the rows of a group in one place."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ from tallyhouse.functions.stats import ratio
 from tallyhouse.operators.ordering import middle_rows
 
 
+def aggregate_to_rows(df: DataFrame, rows: Iterable[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Aggregate once into several result rows per group. Each of ``rows`` is a struct of aggregates."""
+    return df.groupBy(*by).agg(F.array(*rows).alias("_rows")).select(*by, F.inline("_rows"))
+
+
 def group_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key, the exact median of each of some non-null numeric ``columns``, and the number of ``rows``.
 
@@ -25,7 +30,7 @@ def group_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
 
 def group_modes(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key, the most frequent non-null value of each text column (ties: the smallest), and the number of ``rows``."""
+    """Per key, the commonest non-null value of each text column (ties: the smallest), and the number of ``rows``."""
     counts = df.unpivot(key, list(columns), "_column", "_value").groupBy(key, "_column", "_value").count()
     preference = F.when(F.col("_value").isNotNull(), F.struct(-F.col("count"), "_value"))
     return counts.groupBy(key).agg(
@@ -68,4 +73,4 @@ def threshold_coverage(groups: DataFrame, size: str, weight: str, floors: Sequen
             ratio(F.zeroifnull(F.sum(F.when(kept, F.col(weight)))), F.sum(weight)).alias("weight_share"),
         )
 
-    return groups.agg(F.array(*map(coverage, floors)).alias("floors")).select(F.inline("floors"))
+    return aggregate_to_rows(groups, map(coverage, floors))

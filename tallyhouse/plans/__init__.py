@@ -1 +1 @@
-"""The warehouse itself: staging models, the facts that marts share, the marts, and how they are stored and refreshed."""
+"""The warehouse: staging models, the facts that marts share, the marts, and how they are stored and refreshed."""

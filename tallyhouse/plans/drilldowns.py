@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.summaries import aggregate_to_rows
 from tallyhouse.plans import facts, marts, staging
 from tallyhouse.plans.models import Models
 from tallyhouse.schemas import COMPOSITE_KEYS, SOURCE_TABLES
@@ -111,7 +112,8 @@ def join_latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lifetime_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the number of orders that its buyer has placed in all."""
-    orders = Models.open(spark, data_dir).buyer_orders
+    models = Models.open(spark, data_dir)
+    orders = facts.with_buyer(models.staged("orders"), models.keyed("customers", "customer_unique_id"))
     totals = orders.groupBy("customer_unique_id").agg(F.count("*").alias("total_orders"))
     return lookup(orders, totals, "customer_unique_id").select("order_id", "customer_unique_id", "total_orders")
 
@@ -159,11 +161,11 @@ def rounded_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's averages before and after rounding, one row per measure."""
     sales = Models.open(spark, data_dir).seller_sales
-    measures = [
-        F.struct(F.lit(name).alias("measure"), F.avg(column).alias("exact"), F.round(F.avg(column), places).alias("rounded"))
-        for name, (column, places) in marts.SELLER_AVERAGES.items()
-    ]
-    return sales.groupBy("seller_id").agg(F.array(*measures).alias("measures")).select("seller_id", F.inline("measures"))
+    measures = (
+        F.struct(F.lit(name).alias("measure"), F.avg(of).alias("exact"), F.round(F.avg(of), places).alias("rounded"))
+        for name, (of, places) in marts.SELLER_AVERAGES.items()
+    )
+    return aggregate_to_rows(sales, measures, by=["seller_id"])
 
 
 def non_null_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ class StoredOrders:
 
     def seed(self, orders: DataFrame) -> None:
         """Store a full load as the starting point. A table that already has one keeps what it holds."""
-        no_extract = F.lit(None).cast("timestamp")
-        nothing_replaced = F.when(F.lit(False), F.struct(*_ORDER_VALUES))
-        self.table.add(orders.select(*_ORDER_COLUMNS, no_extract.alias("extracted_at"), nothing_replaced.alias("seeded")), 0)
+        no_extract = F.lit(None).cast("timestamp").alias("extracted_at")
+        nothing_replaced = F.when(F.lit(False), F.struct(*_ORDER_VALUES)).alias("seeded")
+        self.table.add(orders.select(*_ORDER_COLUMNS, no_extract, nothing_replaced), version=0)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert the versions that are newer than the stored ones. Repeats, order and batching make no difference.

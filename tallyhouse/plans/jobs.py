@@ -79,9 +79,7 @@ def staging_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all nine staging models and profile each of their columns."""
     models = Models.open(spark, data_dir)
     models.publish_staging()
-    return union_all(
-        column_profile(model).select(F.lit(table).alias("model"), "*") for table, model in models.staging_models().items()
-    )
+    return union_all(labelled(column_profile(model), model=table) for table, model in models.staging_models().items())
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,7 +143,7 @@ class Models:
 
     @cached_property
     def order_categories(self) -> DataFrame:
-        """Lines and revenue per order and category, of every status. However large an order is, it has few rows here."""
+        """Lines and revenue per order and category, of every status. Even the largest order has few rows here."""
         return self._reuse(facts.order_shares(self.categorized_lines, "category"))
 
     @cached_property

@@ -104,7 +104,8 @@ class Warehouse:
         All stored tables get a view, and so do the staging models. The catalog switches views one at a time, so readers
         who must never see two loads at once should go through :meth:`publish` or :meth:`models` instead.
         """
-        stored = {entry.name.removesuffix(".parquet"): entry.path for entry in list_entries(self.spark, self.data_dir())}
+        entries = list_entries(self.spark, self.data_dir())
+        stored = {entry.name.removesuffix(".parquet"): entry.path for entry in entries}
         if not stored.keys() >= set(MART_NAMES):
             raise ValueError("The latest load has no stored marts; refresh the warehouse before registering it.")
         views = {name: f"SELECT * FROM parquet.`{path}`" for name, path in stored.items()}

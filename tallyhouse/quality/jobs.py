@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import labelled, union_all
 from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts
 from tallyhouse.plans.models import Models
@@ -20,10 +19,6 @@ from tallyhouse.sources.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 
-def _labelled(df: DataFrame, **labels: str) -> DataFrame:
-    return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
-
-
 def _run_suite(models: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]], strict: bool) -> DataFrame:
     outcomes = checkpoint(evaluate(models, rules))
     overall = verdict(outcomes)
@@ -61,7 +56,7 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def repeated_keys(table: str) -> DataFrame:
         keys = models.staged(table).select(readable_key(ROW_KEYS[table]).alias("key"))
-        return _labelled(Unique("key").violations(keys), model=table).toDF("model", "key_value", "occurrences")
+        return labelled(Unique("key").violations(keys), model=table).toDF("model", "key_value", "occurrences")
 
     keyed = [table for table, rules in declarations.STAGING_RULES.items() if Unique in map(type, rules)]
     return union_all(map(repeated_keys, keyed))
@@ -112,7 +107,7 @@ def grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test which candidate keys really identify the rows of the raw tables."""
     models = Models.open(spark, data_dir)
     return union_all(
-        _labelled(profiles.grain_profile(models.raw(table), key), table_name=table)
+        labelled(profiles.grain_profile(models.raw(table), key), table_name=table)
         for table, keys in declarations.CANDIDATE_KEYS.items()
         for key in keys
     )
@@ -121,7 +116,7 @@ def grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of nulls in every staged column."""
     return union_all(
-        _labelled(profiles.null_profile(model, model.columns), model=table)
+        labelled(profiles.null_profile(model, model.columns), model=table)
         for table, model in Models.open(spark, data_dir).staging_models().items()
     )
 
@@ -142,7 +137,7 @@ def key_fanout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far reviews and geolocation would multiply rows if they were joined as delivered."""
     models = Models.open(spark, data_dir)
     return union_all(
-        _labelled(profiles.key_fanout_profile(models.raw(table), key), table_name=table)
+        labelled(profiles.key_fanout_profile(models.raw(table), key), table_name=table)
         for table, keys in declarations.REPEATING_KEYS.items()
         for key in keys
     )
@@ -152,7 +147,7 @@ def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows whose foreign key matches nothing, which the marts would drop or pool."""
     models = Models.open(spark, data_dir)
     return union_all(
-        _labelled(
+        labelled(
             profiles.orphan_profile(models.raw(child), models.raw(parent), key),
             child_table=child,
             child_column=key,
@@ -167,5 +162,8 @@ def revenue_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     models = Models.open(spark, data_dir)
     delivered = facts.order_shares(models.staged("order_items")).join(models.delivered_orders, "order_id", "semi")
     # The scorecards are the seller mart's rows before they are ranked, which has no bearing on their sum.
-    marts = {"category_revenue_and_volume": models.category_revenue_and_volume, "seller_performance": models.seller_scorecards}
+    marts = {
+        "category_revenue_and_volume": models.category_revenue_and_volume,
+        "seller_performance": models.seller_scorecards,
+    }
     return profiles.revenue_reconciliation(delivered, marts)

@@ -1,4 +1,4 @@
-"""Exact profiles of any table. Each one counts before it shuffles, so a dominant value costs no more than a rare one."""
+"""Exact profiles of any table. Each counts before it shuffles, so a dominant value costs no more than a rare one."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact
 from tallyhouse.functions.stats import ratio
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import labelled, union_all
 from tallyhouse.operators.ordering import total_over_labels
+from tallyhouse.operators.summaries import aggregate_to_rows
 
 
 def _total(value: Column | str) -> Column:
@@ -28,7 +29,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         )
         for position, (name, data_type) in enumerate(df.dtypes, start=1)
     ]
-    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return aggregate_to_rows(df, columns)
 
 
 def grain_profile(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -58,7 +59,7 @@ def null_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
         )
         for name in columns
     ]
-    return df.groupBy(*by).agg(F.array(*entries).alias("columns")).select(*by, F.inline("columns"))
+    return aggregate_to_rows(df, entries, by)
 
 
 def null_patterns(df: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def key_fanout_profile(df: DataFrame, key: str) -> DataFrame:
 
 def orphan_profile(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row that counts the rows of ``child``, and the rows and keys among them that ``parent`` does not know."""
-    sides = child.select(key, F.lit(True).alias("is_child")).unionByName(parent.select(key, F.lit(False).alias("is_child")))
+    sides = child.select(key, F.lit(True).alias("is_child")).union(parent.select(key, F.lit(False)))
     is_orphan = F.bool_and("is_child") & F.col(key).isNotNull()
     per_key = sides.groupBy(key).agg(F.count_if("is_child").alias("rows"), is_orphan.alias("is_orphan"))
     return per_key.agg(
@@ -106,7 +107,7 @@ def orphan_profile(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 def revenue_reconciliation(orders: DataFrame, marts: Mapping[str, DataFrame]) -> DataFrame:
     """Per mart, whether its ``total_revenue`` column adds up to the exact ``revenue`` of ``orders``, to the cent."""
     source = orders.select(F.lit(None).cast("string").alias("mart"), F.col("revenue").alias("amount"))
-    reported = [mart.select(F.lit(name).alias("mart"), exact("total_revenue").alias("amount")) for name, mart in marts.items()]
+    reported = [labelled(df.select(exact("total_revenue").alias("amount")), mart=name) for name, df in marts.items()]
     expected = F.round(_total(F.when(F.col("mart").isNull(), F.col("amount"))), 2)
 
     def comparison(name: str) -> Column:
@@ -119,4 +120,4 @@ def revenue_reconciliation(orders: DataFrame, marts: Mapping[str, DataFrame]) ->
             (found == expected).alias("reconciled"),
         )
 
-    return union_all([source, *reported]).agg(F.array(*map(comparison, marts)).alias("marts")).select(F.inline("marts"))
+    return aggregate_to_rows(union_all([source, *reported]), map(comparison, marts))

@@ -17,5 +17,8 @@ WITH counts(child_table, child_column, parent_table, child_rows, orphans) AS (
     SELECT 'order_items', 'seller_id', 'sellers', count(*), list(seller_id) FILTER (parent.seller_id IS NULL)
     FROM raw_order_items LEFT JOIN raw_sellers AS parent USING (seller_id)
 )
-SELECT * EXCLUDE (orphans), coalesce(len(orphans), 0) AS orphan_rows, coalesce(len(list_distinct(orphans)), 0) AS orphan_keys
+SELECT
+    * EXCLUDE (orphans),
+    coalesce(len(orphans), 0) AS orphan_rows,
+    coalesce(len(list_distinct(orphans)), 0) AS orphan_keys
 FROM counts

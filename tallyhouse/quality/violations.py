@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import labelled, union_all
 from tallyhouse.quality.rules import AcceptedValues, Expression, NotNull, Rule, Unique
 
 
@@ -45,7 +45,7 @@ def offending_values(
 ) -> DataFrame:
     """Every failure of the rules of one kind, as ``model``, ``column_name``, ``value`` and ``row_count``."""
     return union_all(
-        rule.violations(open_model(model)).select(F.lit(model).alias("model"), F.lit(rule.column).alias("column_name"), "*")
+        labelled(rule.violations(open_model(model)), model=model, column_name=rule.column)
         for model, own_rules in rules.items()
         for rule in own_rules
         if isinstance(rule, kind)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROS_PER_DAY, elapsed_days, elapsed_micros
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts
 from tallyhouse.streaming.runner import MaintainedTable
 
@@ -44,11 +45,12 @@ class ReviewMatches(MaintainedTable):
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
         events = self.remember("events", batch.distinct(), version)
         is_order = F.col("review_id").isNull()
-        orders = events.where(is_order).groupBy("order_id").agg(F.min("time").alias("purchased_at"))
-        matches = (
+        orders = shared(events.where(is_order).groupBy("order_id").agg(F.min("time").alias("purchased_at")))
+        days_to_answer = elapsed_days("purchased_at", "time").alias("days_to_answer")
+        matches = shared(
             lookup(events.where(~is_order).distinct(), orders, "order_id", "inner")
             .where(elapsed_micros("purchased_at", "time").between(0, self.window_days * MICROS_PER_DAY))
-            .select("order_id", "review_id", "review_score", elapsed_days("purchased_at", "time").alias("days_to_answer"))
+            .select("order_id", "review_id", "review_score", days_to_answer)
         )
         unmatched = orders.select("order_id").join(matches.select("order_id").distinct(), "order_id", "anti")
         return matches.unionByName(unmatched, allowMissingColumns=True)

@@ -7,7 +7,8 @@ SELECT
 FROM (
     SELECT
         *,
-        count(*) FILTER (days_since_previous > 0) OVER (PARTITION BY customer_unique_id ORDER BY order_sequence) AS burst
+        count(*) FILTER (days_since_previous > 0) OVER (PARTITION BY customer_unique_id ORDER BY order_sequence)
+            AS burst
     FROM order_histories
     WHERE customer_unique_id IS NOT NULL
 )

@@ -3,7 +3,7 @@
 import random
 
 from tallyhouse.schemas import MANIFEST, SOURCE_TABLES
-from tests.support import at, buyer, line, order, point, product, review
+from tests.support import at, buyer, line, order, point, product, review, translation
 
 # Made-up comments that exercise quoting and white space.
 COMMENTS = [
@@ -54,11 +54,12 @@ def messy_tables(seed, orders=400):
 
     placed = [any_order(number) for number in range(orders)]
     versions = {(int(skewed("", 30)) * 15, rng.randrange(40)) for _ in range(150)}
+    states, answer_times = ["AA", "BB", "aa"], [at(days) for days in (0, 1, 60, 61, 90)]
     categories = ["toys", "Toys", "toys ", "tools", "games", "uncategorized", "\N{GRINNING FACE}", "￮", ""]
     return {
         "orders": placed,
         "customers": [
-            buyer(f"o{number}", skewed("u", orders // 3), maybe(rng.choice(["AA", "BB", "aa"])), maybe(rng.randrange(25)))
+            buyer(f"o{number}", skewed("u", orders // 3), maybe(rng.choice(states)), maybe(rng.randrange(25)))
             for number in range(orders + 10)
             if number % 17
         ],
@@ -91,7 +92,7 @@ def messy_tables(seed, orders=400):
         "order_reviews": with_copies(
             [
                 {
-                    **review(order_id, rng.randrange(7), review_id, at(rng.choice([0, 1, 60, 61, 90])), rng.choice(COMMENTS)),
+                    **review(order_id, rng.randrange(7), review_id, rng.choice(answer_times), rng.choice(COMMENTS)),
                     "review_comment_title": rng.choice(COMMENTS),
                     "review_creation_date": maybe(moment(90)),
                 }
@@ -121,8 +122,9 @@ def messy_tables(seed, orders=400):
             ]
         ),
         "category_translation": [
-            {"product_category_name": name, "product_category_name_english": english}
-            for name, english in [("toys", "play"), ("games", "play"), ("unused", "tools")]
+            translation("toys", "play"),
+            translation("games", "play"),
+            translation("unused", "tools"),
         ],
         "order_updates": with_copies(
             [any_order(number, extracted_at=at(300 + day)) for number, day in sorted(versions)]

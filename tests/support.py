@@ -84,13 +84,18 @@ def product(product_id, category, **more):
     return {"product_id": product_id, "product_category_name": category, **more}
 
 
+def translation(name, english):
+    return {"product_category_name": name, "product_category_name_english": english}
+
+
 def point(prefix, lat, lng, city=None, state=None):
     return dict(zip(RAW_COLUMNS["geolocation"], (prefix, lat, lng, city, state)))
 
 
 def arrow_table(table, rows):
     """Rows given as dictionaries, with null for every column that they leave out."""
-    return pa.Table.from_pylist(list(rows), pa.schema((name, ARROW_TYPES[kind]) for name, kind in RAW_COLUMNS[table].items()))
+    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in RAW_COLUMNS[table].items())
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def write_tables(folder, **rows):

@@ -36,7 +36,8 @@ def test_reorder_gap_quantiles_are_within_their_rank_error(spark, any_dir):
 
 
 def test_delivery_time_quantiles_are_within_their_rank_error(spark, any_dir):
-    sql = f"SELECT product_category, list(delivery_time_days) FROM ({plain_sql('delivery_time_review_score')}) GROUP BY 1"
+    mart = plain_sql("delivery_time_review_score")
+    sql = f"SELECT product_category, list(delivery_time_days) FROM ({mart}) GROUP BY 1"
     days = dict(query(any_dir, sql)[1])
     rows = rows_of(jobs.approx_delivery_time_quantiles(spark, any_dir))
     assert {row[0]: row[1] for row in rows} == {category: len(values) for category, values in days.items()}
@@ -45,7 +46,8 @@ def test_delivery_time_quantiles_are_within_their_rank_error(spark, any_dir):
 
 
 def test_quantile_sketches_stay_accurate_when_many_are_merged(spark):
-    deliveries = spark.range(0, 300_007, 1, 40).selectExpr("'c' AS category", "id * 7919 % 300007 AS delivery_time_days")
+    numbers = spark.range(0, 300_007, 1, 40)
+    deliveries = numbers.selectExpr("'c' AS category", "id * 7919 % 300007 AS delivery_time_days")
     (row,) = rows_of(estimates.delivery_time_quantiles(deliveries))
     assert_near_quantiles(row[2:], range(300_007), (0.5, 0.9, 0.99), 0.001)
 

@@ -97,7 +97,8 @@ def test_reloading_a_delivery_replaces_only_its_own_rows(spark, tmp_path):
 
     table = DeliveryTable(spark, str(tmp_path), "category_translation")
     load({1: "a,b\nx,1\nx,1", 2: "a,b\ny,2", 3: "a,b\nz,3", 4: "", 5: "a,b\ntoo,many,fields"})
-    assert rows_of(table.refused_files(), "delivery_id", "defect") == [(4, "empty file"), (5, "record of the wrong width")]
+    refused = rows_of(table.refused_files(), "delivery_id", "defect")
+    assert refused == [(4, "empty file"), (5, "record of the wrong width")]
 
     load({2: "a,b\nnew,", 3: "a,b\n", 5: "a,b\nmended,5"})
     assert rows_of(table.rows()) == [(1, "x", "1"), (1, "x", "1"), (2, "new", None), (5, "mended", "5")]

@@ -176,7 +176,7 @@ def test_complaint_topics_separate_delivery_from_product(spark, tmp_path):
         is_late = rng.random() < (0.85 if theme == "delivery" else 0.1)
         orders.append(order(f"o{number}", delivered=at(15 if is_late else 5)))
         reviews.append(review(f"o{number}", 1, message=" ".join(rng.sample(complaints[theme], 2))))
-    ignored = [review("o1", 5, "happy", message="Lovely!"), review("o1", 1, "wordless", message="?!"), review("o2", 2, "mute")]
+    ignored = [review("o1", 5, "a", message="Lovely!"), review("o1", 1, "b", message="?!"), review("o2", 2, "c")]
     data_dir = write_tables(tmp_path, orders=orders, order_reviews=reviews + ignored + reviews[:1] * 500)
 
     topics = jobs.review_complaint_topics(spark, data_dir).collect()

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.plans.models import Models
-from tests.support import at, buyer, line, order, product, review, rows_of, write_tables
+from tests.support import at, buyer, line, order, product, review, rows_of, translation, write_tables
 
 
 @pytest.fixture
@@ -82,8 +82,8 @@ def test_category_names_fall_back_and_rows_come_by_revenue(market):
     models = market(
         orders=[order("a")],
         order_items=[line("a", position, name, price=price) for position, (name, price) in enumerate(prices.items())],
-        products=[product("translated", "x"), product("merged", "y"), product("untranslated", "X"), product("blank", None)],
-        category_translation=[{"product_category_name": name, "product_category_name_english": "toys"} for name in "xy"],
+        products=[product(name, category) for name, category in zip(prices, ["x", "y", "X", None])],
+        category_translation=[translation(name, "toys") for name in "xy"],
     )
     assert list(map(tuple, models.category_revenue_and_volume.collect())) == [
         ("X", 1, 30.0, 1, 1),

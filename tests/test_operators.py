@@ -63,7 +63,8 @@ def test_group_medians_are_exact(skewed):
 
 
 def test_correlation_is_null_where_undefined(spark):
-    rows = spark.range(0, 1000, 1, 7).selectExpr("id", "0.1D AS constant", "IF(id = 0, 1, NULL) AS once", "-id AS minus")
+    numbers = spark.range(0, 1000, 1, 7)
+    rows = numbers.selectExpr("id", "0.1D AS constant", "IF(id = 0, 1, NULL) AS once", "-id AS minus")
     assert rows_of(rows.agg(*(correlation("id", name) for name in ("constant", "once")))) == [(None, None)]
     assert rows.agg(correlation("id", "minus")).first()[0] == pytest.approx(-1)
 

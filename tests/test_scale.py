@@ -98,4 +98,5 @@ def test_staging_lets_filters_and_column_choices_reach_the_scan(spark, sample_di
 
 
 def test_a_persons_orders_are_cut_to_two_before_the_shuffle(spark, sample_dir, executed_plan):
-    assert re.search(r"WindowGroupLimit .* 2, Partial", executed_plan(Models.open(spark, sample_dir).time_between_orders))
+    plan = executed_plan(Models.open(spark, sample_dir).time_between_orders)
+    assert re.search(r"WindowGroupLimit .* 2, Partial", plan)

@@ -6,13 +6,12 @@ import pytest
 
 from tallyhouse.plans import jobs
 from tallyhouse.plans.staging import stage
+from tallyhouse.schemas import SOURCE_TABLES
 from tests.support import arrow_table, line, order, review, rows_of, write_tables
 
 
 def sellers(spark, prefix):
-    return spark.sql(
-        f"SELECT 'x' AS extra, 's' AS seller_id, {prefix} AS seller_zip_code_prefix, '' AS seller_city, 1 AS seller_state"
-    )
+    return spark.sql(f"SELECT 'x', 's', {prefix}, '', 1").toDF("extra", *SOURCE_TABLES["sellers"])
 
 
 @pytest.mark.parametrize("prefix", ["'01037'", "1037", "1037D"])
@@ -38,7 +37,8 @@ def test_a_missing_column_fails(spark):
 
 
 def test_comments_lose_exactly_their_outer_white_space(spark):
-    blank = "".join(char for char in map(chr, range(sys.maxunicode)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f")
+    # Python counts four separator controls as white space, but Unicode does not.
+    blank = "".join(filter(str.isspace, map(chr, range(sys.maxunicode)))).replace("\x1c\x1d\x1e\x1f", "")
     kept = ["\N{ZERO WIDTH SPACE}", f"a{blank * 2000}b"]
     raw = arrow_table("order_reviews", [review("o", 5, message=blank + text + blank) for text in ["", *kept]])
     cleaned = stage(spark.createDataFrame(raw), "order_reviews").collect()
