@@ -77,7 +77,8 @@ def test_failed_loads_leave_the_last_good_one_in_place(spark, tmp_path, warehous
         return land(tmp_path / name, orders=[order("a")], customers=[buyer("a", person)], order_items=[line("a")])
 
     def published_persons():
-        return [rows_of(spark.table(view), "customer_unique_id") for view in ("staged_customers", "customer_repeat_rate")]
+        views = ("staged_customers", "customer_repeat_rate")
+        return [rows_of(spark.table(view), "customer_unique_id") for view in views]
 
     warehouse.ingest(str(delivery("first", "old")))
     assert published_persons() == [[("old",)]] * 2
