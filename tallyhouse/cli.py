@@ -16,6 +16,7 @@ from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.rules import QualityError
 from tallyhouse.schemas import MANIFEST
 from tallyhouse.session import start_session
+from tallyhouse.sources.versions import VersionedFolder
 
 
 def _read_json(path: str) -> dict:
@@ -39,6 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--database", help="also register the tables as views in this catalog database")
     refresh.add_argument("--strict", action="store_true", help="exit with status 1 if a rule fails")
 
+    superseded = commands.add_parser("superseded", help="list the old versions that a retention policy may expire")
+    superseded.add_argument("folder", help="a warehouse or a stored table")
+
     run = commands.add_parser("run", help="run one job and show or store its result")
     run.add_argument("job", choices=catalog.jobs(), metavar="job")
     run.add_argument("data", help="a warehouse folder, or a folder of raw_<table>.parquet")
@@ -82,6 +86,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         if options.command == "run":
             _run(parser, options)
+        elif options.command == "superseded":
+            for version in VersionedFolder(start_session(), options.folder).superseded():
+                print(version.path)
         else:
             _load(options)
     except (DeliveryError, QualityError) as error:

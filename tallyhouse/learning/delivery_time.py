@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.stats import clamp
 from tallyhouse.functions.times import fractional_days
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import places
 from tallyhouse.plans.models import Models
 from tallyhouse.session import literal_frame
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.versions import VersionedFolder
 
+# What must be known about an order, besides its lines.
+ORDER_COLUMNS = (
+    "order_id",
+    "order_purchase_timestamp",
+    "order_estimated_delivery_date",
+    "customer_zip_code_prefix",
+    "customer_state",
+)
+
 MEASURES = ("log_promised_days", "root_distance", "crosses_state", "log_weight", "log_sellers")
 
 # Columns whose values each get an effect of their own, fitted in this order.
@@ -29,11 +39,12 @@ _MAX_LOG_DAYS = 10.0
 
 
 def order_features(buyer_orders: DataFrame, models: Models) -> DataFrame:
-    """Add the model's features to orders that have their customer's address. Unknown features are null.
+    """Add the model's features to orders that have the ``ORDER_COLUMNS``. Unknown features are null.
 
     An order is as slow as its slowest parcel, so its most distant seller stands for it. Nothing that happens after the
     purchase is used.
     """
+    buyer_orders = shared(buyer_orders)
     items = models.keyed("order_items", "order_id", "product_id", "seller_id")
     parcels = (
         lookup(items, models.staged("products").select("product_id", "product_weight_g"), "product_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import fractional_days
 from tallyhouse.learning import complaints, regions, reorder
 from tallyhouse.learning.categories import suggest_categories
-from tallyhouse.learning.delivery_time import MEASURES, PARTIES, DeliveryTimeModel, order_features
+from tallyhouse.learning.delivery_time import MEASURES, ORDER_COLUMNS, PARTIES, DeliveryTimeModel, order_features
 from tallyhouse.learning.seller_scores import attribute_scores
 from tallyhouse.operators.geometric_median import geometric_medians
 from tallyhouse.plans import places
@@ -50,7 +50,8 @@ def delivery_time_forecast(
 ) -> DataFrame:
     """Learn from the deliveries finished before ``cutoff``, save the model, and forecast the orders bought since."""
     models = Models.open(spark, data_dir)
-    features = order_features(models.addressed_deliveries, models)
+    orders = models.addressed_deliveries.select(*ORDER_COLUMNS, "order_delivered_customer_date")
+    features = order_features(orders, models)
     bought, delivered = F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")
     split = F.lit(cutoff).cast("timestamp")
     history = checkpoint(

@@ -38,11 +38,19 @@ def read_csv_text(spark: SparkSession, path: str, names: Sequence[str] | None =
     """Read every field as text, and empty fields as null. Computing the rows fails on a malformed record."""
     lines = _read_lines(spark, path)
     text = _without_carriage_return(F.col("text"))
-    is_plain = csv_text.is_soundly_quoted(text) & ~text.contains("\r")
-    per_file = lines.groupBy("file").agg((F.count("*") - 1).alias("records"), F.bool_and(is_plain).alias("is_plain"))
-    record_count, all_plain = per_file.agg(F.sum("records"), F.bool_and("is_plain")).first()
+    # Spark's reader would split a line at a carriage return, and drop the other two characters.
+    is_fragile = text.contains("\r") | text.contains("\0") | text.startswith("\N{BYTE ORDER MARK}")
+    is_plain = csv_text.is_soundly_quoted(text) & ~is_fragile
+    per_file = lines.groupBy("file").agg(
+        (F.count("*") - 1).alias("records"),
+        F.bool_and(is_plain).alias("is_plain"),
+        F.bool_and(F.is_valid_utf8("text")).alias("is_utf8"),
+    )
+    record_count, all_plain, all_utf8 = per_file.agg(F.sum("records"), F.min("is_plain"), F.min("is_utf8")).first()
     if record_count is None:
         raise ValueError(f"{path} is empty: it does not even have a header.")
+    if not all_utf8:
+        raise ValueError(f"{path} is not valid UTF-8.")
     if not all_plain:
         return _read_records(checkpoint(_join_lines(lines)), path, names)
     reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=names is not None)

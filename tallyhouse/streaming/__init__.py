@@ -1,6 +1,8 @@
 """Tables that follow the raw data as it arrives.
 
-Source rows come up to months late and none may be dropped, so no watermark could ever release state. The streams
-therefore keep their state in Parquet tables and fold each micro-batch into them with the same skew-safe operators as
-the batch jobs. Each write bears its batch's number, so a batch that is replayed after a stop is not applied twice.
+Source rows come up to months late and none may be dropped, so there are no watermarks. Where a result is a plain
+aggregate, Spark's state store holds the state. Spark's other stateful operators send all rows of a key to one task and
+cannot retract what they have emitted, so the remaining streams keep their state in Parquet and fold each micro-batch in
+with the same skew-safe operators as the batch jobs. Either way, each write bears its batch's number, so a batch that is
+replayed after a stop is not applied twice.
 """

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import elapsed_days
 from tallyhouse.plans import facts
-from tallyhouse.streaming.runner import MaintainedTable
+from tallyhouse.streaming.runner import FoldedTable
 
 
-class _PerPerson(MaintainedTable):
+class _PerPerson(FoldedTable):
     key = ("customer_unique_id",)
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame):

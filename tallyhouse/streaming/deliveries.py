@@ -5,39 +5,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.landing.deliveries import is_empty, is_expected, is_unmapped
 from tallyhouse.schemas import MANIFEST
-from tallyhouse.streaming.runner import MaintainedTable
+from tallyhouse.streaming.runner import AggregatedTable
 
 
-class DeliveryStates(MaintainedTable):
+class DeliveryStates(AggregatedTable):
     """Each delivery as ``waiting``, ``complete``, or ``blocked`` by an unmapped or empty file."""
 
     key = ("delivery_id",)
 
-    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        counts = {
-            "files_seen": F.count("*"),
-            "tables_ready": F.count_if(is_expected() & ~is_empty()),
-            "unmapped_files": F.count_if(is_unmapped()),
-            "empty_tables": F.count_if(is_expected() & is_empty()),
-        }
-        arrived = batch.groupBy("delivery_id").agg(
-            *(count.alias(name) for name, count in counts.items()),
-            F.max(F.when(is_expected(), F.col("landed_at"))).alias("last_landed_at"),
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        tables_ready = F.count_if(is_expected() & ~is_empty())
+        state = (
+            F.when(F.bool_or(is_unmapped() | (is_expected() & is_empty())), "blocked")
+            .when(tables_ready == len(MANIFEST), "complete")
+            .otherwise("waiting")
         )
-        return (
-            self.with_stored(arrived)
-            .groupBy("delivery_id")
-            .agg(*(F.sum(name).alias(name) for name in counts), F.max("last_landed_at").alias("last_landed_at"))
-            .withColumn(
-                "state",
-                F.when(F.col("unmapped_files") + F.col("empty_tables") > 0, "blocked")
-                .when(F.col("tables_ready") == len(MANIFEST), "complete")
-                .otherwise("waiting"),
-            )
-        )
-
-    def read(self) -> DataFrame:
-        completed_at = F.when(F.col("state") == "complete", F.col("last_landed_at"))
-        return self.table.read().select(
-            "delivery_id", "files_seen", "tables_ready", "unmapped_files", "state", completed_at.alias("completed_at")
+        last_landed_at = F.max(F.when(is_expected(), F.col("landed_at")))
+        return stream.groupBy("delivery_id").agg(
+            F.count("*").alias("files_seen"),
+            tables_ready.alias("tables_ready"),
+            F.count_if(is_unmapped()).alias("unmapped_files"),
+            state.alias("state"),
+            F.when(state == "complete", last_landed_at).alias("completed_at"),
         )

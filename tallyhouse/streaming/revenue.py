@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import exact
 from tallyhouse.operators.joins import mark_hot_keys
 from tallyhouse.plans import facts
-from tallyhouse.streaming.runner import MaintainedTable, matching
+from tallyhouse.streaming.runner import FoldedTable, matching
 
 _LINE_KEY = ["order_id", "order_item_id"]
 
 
-class DailyCategoryRevenue(MaintainedTable):
+class DailyCategoryRevenue(FoldedTable):
     """Delivered lines and revenue per purchase date and category. A line counts once, however often it is sent."""
 
     key = ("purchase_date", "category")

@@ -7,18 +7,18 @@ from tallyhouse.functions.times import MICROS_PER_DAY, elapsed_days, elapsed_mic
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts
-from tallyhouse.streaming.runner import MaintainedTable
+from tallyhouse.streaming.runner import AggregatedTable, FoldedTable
 
 
-class LatestReviews(MaintainedTable):
+class LatestReviews(AggregatedTable):
     """Each order's latest-answered review. An older review that arrives later changes nothing."""
 
     key = ("order_id",)
 
-    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        columns = ["order_id", "review_id", "review_score", "review_comment_message", "review_answer_timestamp"]
-        candidates = self.with_stored(batch.select(*columns))
-        return facts.latest_reviews(candidates, "review_comment_message").select(*columns)
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        return facts.latest_reviews(stream, "review_comment_message").select(
+            "order_id", "review_id", "review_score", "review_comment_message", "review_answer_timestamp"
+        )
 
 
 def orders_and_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def orders_and_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-class ReviewMatches(MaintainedTable):
+class ReviewMatches(FoldedTable):
     """Each order with the reviews answered within ``window_days`` of its purchase, or with one empty row if none was.
 
     Either side may arrive first. A late review withdraws its order's empty row, which a watermarked outer join of two

@@ -13,10 +13,7 @@ from tallyhouse.sources.tables import Table
 
 
 class MaintainedTable(ABC):
-    """A table that a stream keeps current. Its folder also holds the stream's position and any further state.
-
-    A subclass says which rows a batch changes. They replace the stored rows that have the same ``key``.
-    """
+    """A table into which a stream upserts by ``key``. Its folder also holds the stream's position and state."""
 
     key: ClassVar[Sequence[str]]
 
@@ -25,35 +22,63 @@ class MaintainedTable(ABC):
         self.root = root
         self.table = Table(spark, f"{root}/table", self.key)
 
-    @abstractmethod
-    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        """All rows, as they should be from ``version`` on, of the keys that ``batch`` affects."""
-
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self.table.read()
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch into the table, unless that was done before a stop."""
-        if self.table.version() < batch_id:
-            self.table.add(self.changed_rows(batch, batch_id), batch_id)
-
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped. ``trigger`` is passed to Spark's ``trigger``."""
-        writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", f"{self.root}/position")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.root}/position")
+        return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._apply_batch).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the table."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
+    @abstractmethod
+    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch as the table's version ``batch_id``."""
+
+    def _is_replay(self, batch_id: int) -> bool:
+        """Whether this batch was stored just before a stop. Spark only ever repeats the last one."""
+        stored = self.table.version()
+        if batch_id not in (stored, stored + 1):
+            raise RuntimeError(f"The table in {self.root} is at batch {stored}, but its stream is at batch {batch_id}.")
+        return batch_id == stored
+
+
+class AggregatedTable(MaintainedTable):
+    """The result of a streaming aggregation. A micro-batch costs the same however large the table has grown."""
+
+    @abstractmethod
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """Group ``stream`` to one row per key."""
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        return super().start(self.aggregate(stream), **trigger)
+
+    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self._is_replay(batch_id):
+            # Spark saves the state of a batch only as the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.add(batch, batch_id)
+
+
+class FoldedTable(MaintainedTable):
+    """A table whose state is its own rows or a ledger beside them. A micro-batch scans that state once."""
+
+    @abstractmethod
+    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
+        """All rows, as they should be from ``version`` on, of the keys that ``batch`` affects."""
+
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with the table's rows for the same keys."""
         if self.table.version() < 0:
             return rows
         rows = shared(rows)
-        return rows.unionByName(matching(self.table.read(), rows, self.key).select(*rows.columns))
+        return rows.unionByName(matching(self.table.read(), rows, self.key))
 
     def ledger(self, name: str) -> Table:
         """An append-only table of further state."""
@@ -65,6 +90,10 @@ class MaintainedTable(ABC):
         received = mark_hot_keys(ledger.read(), *self.key)
         return matching(received, ledger.changed_since(version - 1), self.key) if version else received
 
+    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if not self._is_replay(batch_id):
+            self.table.add(self.changed_rows(batch, batch_id), batch_id)
+
 
 def matching(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs among the arrived ones."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.streaming.runner import MaintainedTable
+from tallyhouse.streaming.runner import FoldedTable
 
 
 def status_periods(versions: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def status_periods(versions: DataFrame) -> DataFrame:
     )
 
 
-class StatusHistory(MaintainedTable):
+class StatusHistory(FoldedTable):
     """Each order's status periods, redrawn whenever another of its versions arrives."""
 
     key = ("order_id",)

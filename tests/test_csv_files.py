@@ -24,19 +24,21 @@ def file(tmp_path):
     return write
 
 
-@pytest.mark.parametrize("line_breaks", ["", "\r\n"], ids=["single-line", "multi-line"])
+@pytest.mark.parametrize(
+    "special", ["", "\r\n", "\r", "\0", "\N{BYTE ORDER MARK}"], ids=["none", "line breaks", "CR", "NUL", "BOM"]
+)
 @pytest.mark.parametrize(
     "prefix, style",
     [("", {"lineterminator": "\n"}), ("\N{BYTE ORDER MARK}", {"lineterminator": "\r\n", "quoting": csv.QUOTE_ALL})],
     ids=["plain", "decorated"],
 )
-def test_every_value_survives_when_a_file_is_split_into_blocks(spark, settings, file, line_breaks, prefix, style):
+def test_every_value_survives_when_a_file_is_split_into_blocks(spark, settings, file, special, prefix, style):
     settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"})
     rng = random.Random(3)
     # Made-up text, dense in the characters that CSV readers get wrong.
-    alphabet = 'ab ,""\\\t#é\N{PACKAGE}' + line_breaks
+    alphabet = 'ab ,""\\\t#é\N{LINE SEPARATOR}\N{PACKAGE}' + special
     rows = [["".join(rng.choices(alphabet, k=rng.choice([0, 1, 2, 3, 9]))) for _ in "abc"] for _ in range(1500)]
-    rows[700:700] = [["a", "b", "c"], ["longer than a block", f"x{line_breaks}" * 2500, ""]]
+    rows[700:700] = [["a", "b", "c"], ["longer than a block", f"x{special}" * 2500, ""]]
 
     loaded = read_csv_text(spark, file(prefix + as_csv([["a", "b", "c"], *rows], **style)))
 
@@ -89,3 +91,9 @@ def test_a_header_alone_is_a_table_but_an_empty_file_is_not(spark, file):
     assert (loaded.rows.columns, loaded.rows.count(), loaded.record_count) == (["a", "b"], 0, 0)
     with pytest.raises(ValueError, match="empty"):
         read_csv_inferred(spark, file("", "nothing.csv"))
+
+
+def test_another_encoding_is_refused_rather_than_garbled(spark, tmp_path):
+    (tmp_path / "table.csv").write_bytes("city\nS\N{LATIN SMALL LETTER A WITH TILDE}o\n".encode("latin-1"))
+    with pytest.raises(ValueError, match="UTF-8"):
+        read_csv_text(spark, str(tmp_path / "table.csv"))

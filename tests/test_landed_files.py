@@ -3,6 +3,8 @@ import random
 import pytest
 
 from tallyhouse.landing import jobs
+from tallyhouse.landing.contents import record_counts
+from tallyhouse.landing.deliveries import scan_landing
 from tallyhouse.landing.loads import DeliveryTable
 from tallyhouse.schemas import SOURCE_TABLES
 from tests import csv_by_hand
@@ -103,3 +105,11 @@ def test_reloading_a_delivery_replaces_only_its_own_rows(spark, tmp_path):
     load({2: "a,b\nnew,", 3: "a,b\n", 5: "a,b\nmended,5"})
     assert rows_of(table.rows()) == [(1, "x", "1"), (1, "x", "1"), (2, "new", None), (5, "mended", "5")]
     assert rows_of(table.refused_files(), "delivery_id") == [(4,)]
+
+
+def test_delivery_folders_can_be_inspected_as_landed_files(spark, tmp_path):
+    for delivery, name, content in [(7, "orders (1).csv", 'a\n"x\ny"\n'), (8, "sellers.csv", "a\n")]:
+        (tmp_path / str(delivery)).mkdir()
+        (tmp_path / str(delivery) / name).write_text(content)
+    counts = record_counts(scan_landing(spark, str(tmp_path)))
+    assert rows_of(counts.drop("file_id")) == [(7, "orders (1).csv", 1, False), (8, "sellers.csv", 0, False)]

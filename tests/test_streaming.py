@@ -98,3 +98,10 @@ def test_a_late_version_splits_a_period(spark, tmp_path):
         ("a", at(2), at(3), "canceled", 1),
         ("a", at(3), None, "shipped", 2),
     ]
+
+
+def test_a_table_that_does_not_belong_to_the_streams_position_is_refused(spark, tmp_path):
+    feed = Feed(spark, tmp_path, jobs.stream_latest_review).deliver(order_reviews=[review("a", 5)])
+    Table(spark, str(tmp_path / "target" / "table")).replace(spark.range(1), version=4)
+    with pytest.raises(Exception, match="is at batch 4, but its stream is at batch 0"):
+        feed.run()

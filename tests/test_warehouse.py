@@ -72,7 +72,7 @@ def test_a_bad_delivery_is_refused_before_anything_is_written(tmp_path, warehous
     assert not (tmp_path / "warehouse").exists()
 
 
-def test_failed_loads_leave_the_last_good_one_in_place(spark, tmp_path, warehouse, monkeypatch):
+def test_failed_loads_leave_the_last_good_one_in_place(spark, tmp_path, warehouse, monkeypatch, capsys):
     def delivery(name, person):
         return land(tmp_path / name, orders=[order("a")], customers=[buyer("a", person)], order_items=[line("a")])
 
@@ -102,8 +102,11 @@ def test_failed_loads_leave_the_last_good_one_in_place(spark, tmp_path, warehous
     warehouse.publish()
     assert published_persons() == [[("old",)]] * 2
 
+    replaced = warehouse.data_dir()
     warehouse.refresh(sound)
     assert published_persons() == [[("new",)]] * 2
+    assert cli.main(["superseded", warehouse.folder.root]) == 0
+    assert capsys.readouterr().out.splitlines() == [replaced]
 
 
 def test_other_file_names_and_catalog_views(spark, tmp_path):
