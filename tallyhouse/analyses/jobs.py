@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analyses import bootstrap, categories, customers, delivery, estimates, findings, sellers
 from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts
 from tallyhouse.plans.models import Models
 from tallyhouse.sources.scratch import scratch_folder
@@ -14,7 +13,7 @@ from tallyhouse.sources.tables import Table
 
 def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for all six business questions."""
-    return findings.findings_report(Models.open(spark, data_dir, shared))
+    return findings.findings_report(Models.open(spark, data_dir, share_facts=True))
 
 
 def repeat_rate_overall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,6 +135,11 @@ def order_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return Models.open(spark, data_dir).order_sellers.withColumn("revenue", F.col("revenue").cast("double"))
 
 
+def distinct_order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order once for every category on its lines, whatever its status."""
+    return Models.open(spark, data_dir).order_categories.select("order_id", "category")
+
+
 def distinct_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders per category beside its lines, which a plain count would mistake for them."""
     per_category = Models.open(spark, data_dir).category_sales.groupBy("category")

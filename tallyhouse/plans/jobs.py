@@ -84,9 +84,7 @@ def staging_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every staging model and mart for use in SQL, and list the views with their sizes."""
-    models = Models.open(spark, data_dir)
-    models.publish_staging()
-    models.publish_marts()
+    Models.open(spark, data_dir).publish()
     return union_all(
         spark.table(view).agg(F.lit(view).alias("view_name"), F.count("*").alias("row_count"))
         for view in (*map(staging_name, SOURCE_TABLES), *MART_NAMES)

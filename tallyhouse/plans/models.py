@@ -1,20 +1,19 @@
 """How raw tables, staging models, facts and marts depend on one another."""
 
-from collections.abc import Callable, Iterable
-from functools import cache, cached_property
+from collections.abc import Callable, Iterable, Mapping
+from functools import cache, cached_property, partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import lookup, mark_hot_keys
+from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts, marts, places
 from tallyhouse.plans.staging import publish_staging_view, stage
 from tallyhouse.schemas import SOURCE_TABLES
 from tallyhouse.session import configure
-from tallyhouse.sources.raw import raw_name, read_raw
+from tallyhouse.sources.raw import derived_names, derived_path, raw_name, read_raw
 from tallyhouse.sources.scratch import checkpoint
 
-Reuse = Callable[[DataFrame], DataFrame]
-
 MART_NAMES = (
     "customer_repeat_rate",
     "time_between_orders",
@@ -24,25 +23,51 @@ MART_NAMES = (
     "delivery_time_review_score",
 )
 
+# What a refresh stores, in the order of building. The relations of one layer do not depend on one another.
+STORED_LAYERS = (
+    ("pooled_opening_orders", "review_scores", "order_categories", "order_sellers"),
+    ("ranked_categories", "seller_scorecards"),
+    MART_NAMES,
+)
+
+
+def _stored_or_built(build: Callable[["Models"], DataFrame]) -> cached_property:
+    """A relation that is read from its stored copy if the load has one."""
+
+    @wraps(build)
+    def relation(models: "Models") -> DataFrame:
+        read = models.stored.get(build.__name__)
+        return read() if read else build(models)
+
+    return cached_property(relation)
+
 
 class Models:
     """Every relation of the warehouse over one raw load, as DataFrames that are built on first use.
 
-    Each raw table is opened once, so all relations taken from one instance see the same files. ``reuse`` is applied to
-    the facts that several marts share: pass ``shared`` when one query reads all the marts, and ``checkpoint`` when
-    separate actions do.
+    Each raw table is opened once, so all relations taken from one instance see the same files. ``stored`` gives readers
+    for relations that were already computed from this load. Set ``share_facts`` when a single query will read several
+    marts: the facts that they have in common are then computed once, with all their columns.
     """
 
-    def __init__(self, open_raw: Callable[[str], DataFrame], reuse: Reuse | None = None):
+    def __init__(
+        self,
+        open_raw: Callable[[str], DataFrame],
+        stored: Mapping[str, Callable[[], DataFrame]] | None = None,
+        share_facts: bool = False,
+    ):
         self.raw = cache(open_raw)
         self.staged = cache(lambda table: stage(self.raw(table), table))
-        self._reuse = reuse or (lambda df: df)
+        self.stored = stored or {}
+        self._common = shared if share_facts else lambda df: df
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, reuse: Reuse | None = None) -> "Models":
-        """The models over a folder of ``raw_<table>.parquet`` files or folders."""
+    def open(cls, spark: SparkSession, data_dir: str, share_facts: bool = False) -> "Models":
+        """The models over a data folder, using whatever a refresh has stored in it."""
         configure(spark)
-        return cls(lambda table: read_raw(spark, data_dir, table), reuse)
+        names = derived_names(spark, data_dir)
+        stored = {name: partial(spark.read.parquet, derived_path(data_dir, name)) for name in names}
+        return cls(partial(read_raw, spark, data_dir), stored, share_facts)
 
     def keyed(self, table: str, *keys: str) -> DataFrame:
         """A staging model that is about to be joined on ``keys``, with their dominant values marked for salting."""
@@ -62,6 +87,11 @@ class Models:
         """The six marts by name."""
         return {name: self.mart(name) for name in MART_NAMES}
 
+    def publish(self) -> None:
+        """Publish all raw tables, staging models and marts as views of the session."""
+        self.publish_staging()
+        self.publish_marts()
+
     def publish_staging(self, tables: Iterable[str] = SOURCE_TABLES) -> None:
         """Publish ``raw_<table>`` and ``staged_<table>`` as views of the session, in place of any earlier load."""
         for table in tables:
@@ -79,22 +109,22 @@ class Models:
         """Orders of every status with their person. Orders without a customer row are left out."""
         return facts.with_buyer(self.staged("orders"), self.staged("customers"))
 
-    @cached_property
+    @_stored_or_built
     def pooled_opening_orders(self) -> DataFrame:
         """Each person's first two orders, where orders without a customer row are those of one null person."""
         orders = facts.with_buyer(self.staged("orders"), self.staged("customers"), "left")
         histories = orders.select("customer_unique_id", *facts.PURCHASE_ORDER, "customer_state")
-        return self._reuse(facts.opening_orders(histories))
+        return self._common(facts.opening_orders(histories))
 
     @cached_property
     def opening_orders(self) -> DataFrame:
         """Each known person's first order, with the id and time of their second."""
         return self.pooled_opening_orders.where("customer_unique_id IS NOT NULL")
 
-    @cached_property
+    @_stored_or_built
     def review_scores(self) -> DataFrame:
         """The score of each order's latest review."""
-        return self._reuse(facts.review_scores(self.staged("order_reviews")))
+        return self._common(facts.review_scores(self.staged("order_reviews")))
 
     @cached_property
     def delivered_orders(self) -> DataFrame:
@@ -141,12 +171,12 @@ class Models:
         """Every line with its category."""
         return facts.with_category(self.keyed("order_items", "product_id"), self.catalogue)
 
-    @cached_property
+    @_stored_or_built
     def order_categories(self) -> DataFrame:
         """Lines and revenue per order and category, of every status. Even the largest order has few rows here."""
-        return self._reuse(facts.order_shares(self.categorized_lines, "category"))
+        return self._common(facts.order_shares(self.categorized_lines, "category"))
 
-    @cached_property
+    @_stored_or_built
     def order_sellers(self) -> DataFrame:
         """Lines and revenue per order and seller, for orders of every status."""
         return facts.order_shares(self.keyed("order_items", "order_id", "seller_id"), "seller_id")
@@ -171,12 +201,12 @@ class Models:
         """One row per dated delivery and seller, with the distance from the seller to the customer."""
         return places.shipments(self.order_sellers, self.buyer_deliveries, self.staged("sellers"), self.zip_locations)
 
-    @cached_property
+    @_stored_or_built
     def ranked_categories(self) -> DataFrame:
         """The category mart before its revenue is rounded."""
         return marts.ranked_categories(self.category_sales)
 
-    @cached_property
+    @_stored_or_built
     def seller_scorecards(self) -> DataFrame:
         """The seller mart before it is ranked."""
         return marts.seller_scorecards(self.seller_sales)
@@ -186,32 +216,32 @@ class Models:
         """One location per zip prefix, computed once because both ends of a shipment look it up."""
         return checkpoint(places.zip_locations(self.staged("geolocation")))
 
-    @cached_property
+    @_stored_or_built
     def customer_repeat_rate(self) -> DataFrame:
         """Mart: one row per person."""
         return marts.customer_repeat_rate(self.opening_orders)
 
-    @cached_property
+    @_stored_or_built
     def time_between_orders(self) -> DataFrame:
         """Mart: one row per repeat buyer."""
         return marts.time_between_orders(self.opening_orders)
 
-    @cached_property
+    @_stored_or_built
     def first_order_retention(self) -> DataFrame:
         """Mart: one row per person. Orders without a customer row form one null person, whom the rules then expose."""
         return marts.first_order_retention(self.pooled_opening_orders, self.review_scores)
 
-    @cached_property
+    @_stored_or_built
     def category_revenue_and_volume(self) -> DataFrame:
         """Mart: one row per category with a delivered line."""
         return marts.category_revenue_and_volume(self.ranked_categories)
 
-    @cached_property
+    @_stored_or_built
     def seller_performance(self) -> DataFrame:
         """Mart: one row per seller with a delivered line."""
         return marts.seller_performance(self.seller_scorecards)
 
-    @cached_property
+    @_stored_or_built
     def delivery_time_review_score(self) -> DataFrame:
         """Mart: one row per dated delivery and category."""
         return marts.delivery_time_review_score(self.order_categories, self.scored_deliveries)

@@ -6,21 +6,23 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.landing.ingest import TableLoad, check_delivery, load_delivery
-from tallyhouse.plans.models import MART_NAMES, Models
+from tallyhouse.operators.joins import labelled, union_all
+from tallyhouse.plans.models import MART_NAMES, STORED_LAYERS, Models
 from tallyhouse.plans.staging import staging_name, staging_query
 from tallyhouse.quality.declarations import ALL_RULES
 from tallyhouse.quality.rules import Verdict, evaluate, verdict
 from tallyhouse.schemas import MANIFEST, SOURCE_TABLES
-from tallyhouse.session import configure, literal_frame, run_for_each
-from tallyhouse.sources.files import list_entries
-from tallyhouse.sources.raw import raw_name
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.session import configure, run_for_each
+from tallyhouse.sources.raw import derived_names, derived_path, raw_name, raw_path
 from tallyhouse.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+RULE_OUTCOMES = "rule_outcomes"
+
 
 class Refresh(NamedTuple):
     """The outcome of a full refresh: rows and failed rules per published relation, and the overall verdict."""
@@ -32,20 +34,20 @@ class Refresh(NamedTuple):
 class Warehouse:
     """Raw tables and marts that change together.
 
-    Each load is one version of the folder, holding all nine raw tables and any marts built from them. It is published
+    Each load is one version of the folder, holding all nine raw tables and anything built from them. It is published
     only when complete, so a reader never meets a mix of old and new tables, and a stopped run can simply be repeated.
     ``manifest`` maps the file names of a delivery to tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, manifest: Mapping[str, str] = MANIFEST):
+        if sorted(manifest.values()) != sorted(SOURCE_TABLES):
+            raise ValueError(f"A manifest must map exactly one file to each of: {', '.join(SOURCE_TABLES)}")
         self.spark = configure(spark)
         self.folder = VersionedFolder(spark, root)
         self.manifest = manifest
-        if sorted(manifest.values()) != sorted(SOURCE_TABLES):
-            raise ValueError(f"A manifest must map exactly one file to each of: {', '.join(SOURCE_TABLES)}")
 
     def data_dir(self) -> str:
-        """The folder of the latest load, which every job accepts as its input."""
+        """The folder of the latest load, which jobs accept as their input."""
         return self.folder.current()[-1].path
 
     def models(self) -> Models:
@@ -63,70 +65,56 @@ class Warehouse:
             models = Models.open(self.spark, data_dir)
             # A load that lacks a column of a staging model fails here, before it replaces a usable one.
             models.staging_models()
-        self._publish(models, data_dir)
+        models.publish()
         return loads
 
     def refresh(self, landing_dir: str) -> Refresh:
-        """Ingest a delivery, store the marts built from it, evaluate every rule, and publish everything by name.
+        """Ingest a delivery, store the marts and their shared facts, evaluate every rule, and publish all by name.
 
         Failed rules are reported, and stored as ``rule_outcomes``, but they withhold neither rows nor relations.
         """
-        spark = self.spark
-        check_delivery(spark, landing_dir, self.manifest)
+        check_delivery(self.spark, landing_dir, self.manifest)
         with self.folder.new_version() as data_dir:
-            loads = load_delivery(spark, landing_dir, data_dir, self.manifest)
-            models = Models.open(spark, data_dir, reuse=checkpoint)
-            planned = models.marts()
-            marts = run_for_each(spark, MART_NAMES, lambda name: _store(planned[name], data_dir, name))
-            outcomes = evaluate({**models.staging_models(), **marts}, ALL_RULES)
-            overall = verdict(_store(outcomes, data_dir, "rule_outcomes"))
-            mart_rows = run_for_each(spark, MART_NAMES, lambda name: marts[name].count())
-        self._publish(models, data_dir)
+            load_delivery(self.spark, landing_dir, data_dir, self.manifest)
+            for layer in STORED_LAYERS:
+                models = Models.open(self.spark, data_dir)
+                self._store({name: getattr(models, name) for name in layer}, data_dir)
+            models = Models.open(self.spark, data_dir)
+            self._store({RULE_OUTCOMES: evaluate(models.staging_models() | models.marts(), ALL_RULES)}, data_dir)
+        models.publish()
+        overall = verdict(self.spark.read.parquet(derived_path(data_dir, RULE_OUTCOMES)))
         log.info("%s", overall)
-
-        failed = Counter(outcome.model for outcome in overall.failed)
-        relations = [
-            *(("raw", load.table, load.loaded_rows, 0) for load in loads),
-            *(("staging", load.table, load.loaded_rows, failed[load.table]) for load in loads),
-            *(("mart", name, rows, failed[name]) for name, rows in mart_rows.items()),
-        ]
-        schema = "layer string, relation string, row_count bigint, failed_rules bigint"
-        return Refresh(literal_frame(spark, relations, schema), overall)
-
-    def publish(self) -> None:
-        """Publish the latest load's raw tables, staging models and marts as views of the session."""
-        data_dir = self.data_dir()
-        self._publish(Models.open(self.spark, data_dir), data_dir)
+        return Refresh(_relations(models, overall), overall)
 
     def register(self, database: str) -> None:
-        """Show the latest load to other sessions and tools, as views in a database of Spark's catalog.
+        """Show the latest refresh to other sessions and tools, as views in a database of Spark's catalog.
 
-        All stored tables get a view, and so do the staging models. The catalog switches views one at a time, so readers
-        who must never see two loads at once should go through :meth:`publish` or :meth:`models` instead.
+        The catalog switches views one at a time, so readers who must never see two loads at once should go through
+        :meth:`models` instead.
         """
-        entries = list_entries(self.spark, self.data_dir())
-        stored = {entry.name.removesuffix(".parquet"): entry.path for entry in entries}
-        if not stored.keys() >= set(MART_NAMES):
+        data_dir = self.data_dir()
+        if RULE_OUTCOMES not in derived_names(self.spark, data_dir):
             raise ValueError("The latest load has no stored marts; refresh the warehouse before registering it.")
-        views = {name: f"SELECT * FROM parquet.`{path}`" for name, path in stored.items()}
+        paths = {raw_name(table): raw_path(data_dir, table) for table in SOURCE_TABLES}
+        paths |= {name: derived_path(data_dir, name) for name in (*MART_NAMES, RULE_OUTCOMES)}
+        views = {name: f"SELECT * FROM parquet.`{path}`" for name, path in paths.items()}
         views |= {staging_name(table): staging_query(table, f"{database}.{raw_name(table)}") for table in SOURCE_TABLES}
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         for name, query in views.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
-    def _publish(self, models: Models, data_dir: str) -> None:
-        models.publish_staging()
-        for name in MART_NAMES:
-            if list_entries(self.spark, _path(data_dir, name)):
-                self.spark.read.parquet(_path(data_dir, name)).createOrReplaceTempView(name)
-            else:
-                models.publish_marts([name])
+    def _store(self, relations: Mapping[str, DataFrame], data_dir: str) -> None:
+        run_for_each(self.spark, relations, lambda name: relations[name].write.parquet(derived_path(data_dir, name)))
 
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def _relations(models: Models, overall: Verdict) -> DataFrame:
+    failed = Counter(outcome.model for outcome in overall.failed)
 
+    def summary(layer: str, name: str, df: DataFrame) -> DataFrame:
+        failed_rules = F.lit(0 if layer == "raw" else failed[name]).cast("bigint")
+        counts = df.agg(F.count("*").alias("row_count"), failed_rules.alias("failed_rules"))
+        return labelled(counts, layer=layer, relation=name)
 
-def _store(df: DataFrame, data_dir: str, name: str) -> DataFrame:
-    df.write.parquet(_path(data_dir, name))
-    return df.sparkSession.read.schema(df.schema).parquet(_path(data_dir, name))
+    raw = {table: models.raw(table) for table in SOURCE_TABLES}
+    layers = {"raw": raw, "staging": models.staging_models(), "mart": models.marts()}
+    return union_all(summary(layer, name, df) for layer, relations in layers.items() for name, df in relations.items())

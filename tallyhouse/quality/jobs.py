@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import labelled, union_all
-from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts
 from tallyhouse.plans.models import Models
 from tallyhouse.quality import declarations, profiles
@@ -35,12 +34,12 @@ def staging_quality_suite(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 def mart_quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Evaluate all 41 rules on the marts and log one verdict, or raise it if ``strict``."""
-    return _run_suite(Models.open(spark, data_dir, shared).marts(), declarations.MART_RULES, strict)
+    return _run_suite(Models.open(spark, data_dir, share_facts=True).marts(), declarations.MART_RULES, strict)
 
 
 def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Evaluate all 88 rules on staging and marts and log one verdict, or raise it if ``strict``."""
-    models = Models.open(spark, data_dir, shared)
+    models = Models.open(spark, data_dir, share_facts=True)
     return _run_suite({**models.staging_models(), **models.marts()}, declarations.ALL_RULES, strict)
 
 
@@ -75,13 +74,13 @@ def order_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows that lack a required value."""
-    marts = Models.open(spark, data_dir, shared).marts()
+    marts = Models.open(spark, data_dir, share_facts=True).marts()
     return offending_rows(marts, declarations.MART_RULES, NotNull, declarations.MART_KEYS).drop("value")
 
 
 def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rows with a measure out of its bounds, and that measure's value."""
-    marts = Models.open(spark, data_dir, shared).marts()
+    marts = Models.open(spark, data_dir, share_facts=True).marts()
     return offending_rows(marts, declarations.MART_RULES, Expression, declarations.MART_KEYS)
 
 

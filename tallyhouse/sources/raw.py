@@ -1,8 +1,13 @@
-"""Raw tables by logical name. A data folder holds each as a Parquet file or folder called ``raw_<table>.parquet``."""
+"""The layout of a data folder.
+
+Each raw table is a Parquet file or folder called ``raw_<table>.parquet``. Relations that a refresh computed from those
+very tables lie beside them in ``derived/``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import RAW_COLUMNS, raw_ddl
+from tallyhouse.sources.files import list_entries
 
 
 def raw_name(table: str) -> str:
@@ -17,6 +22,16 @@ def raw_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{raw_name(table)}.parquet"
 
 
+def derived_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a relation that was computed from its raw tables."""
+    return f"{data_dir}/derived/{name}"
+
+
+def derived_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The computed relations that a data folder holds."""
+    return [entry.name for entry in list_entries(spark, derived_path(data_dir, ""))]
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a raw table with the schema it was stored with, so that staging notices a missing column."""
     return spark.read.parquet(raw_path(data_dir, table))

@@ -43,9 +43,14 @@ def test_refresh_goes_from_csv_to_tested_marts(spark, tmp_path, warehouse):
     same_as_parquet = write_tables(tmp_path / "parquet", **tables)
     for name in MART_NAMES:
         assert_matches_sql(spark.table(name), same_as_parquet, catalog.plain_sql(name))
-    stored_outcomes = spark.read.parquet(f"{warehouse.data_dir()}/rule_outcomes.parquet")
+    stored_outcomes = spark.read.parquet(f"{warehouse.data_dir()}/derived/rule_outcomes")
     assert_matches_sql(stored_outcomes, same_as_parquet, catalog.plain_sql("quality_suite"))
 
+    for name in ("findings_report", "top_categories", "seller_revenue_quality_corr"):
+        analysis = catalog.jobs()[name](spark, warehouse.data_dir())
+        assert all("/derived/" in path for path in analysis.inputFiles())
+        assert_matches_sql(analysis, same_as_parquet, catalog.plain_sql(name))
+
     relations = outcome.relations.collect()
     assert (len(relations), outcome.verdict.rule_count) == (24, 88)
     assert sum(relation.failed_rules for relation in relations) == len(outcome.verdict.failed) > 0
@@ -99,7 +104,7 @@ def test_failed_loads_leave_the_last_good_one_in_place(spark, tmp_path, warehous
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(warehouse_module, "evaluate", lambda *_: 1 / 0)
         warehouse.refresh(sound)
-    warehouse.publish()
+    warehouse.models().publish()
     assert published_persons() == [[("old",)]] * 2
 
     replaced = warehouse.data_dir()
