@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import catalog
 from tallyhouse.landing.ingest import DeliveryError
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.plans.warehouse import Warehouse, load_profile
 from tallyhouse.quality.rules import QualityError
 from tallyhouse.schemas import MANIFEST
 from tallyhouse.session import start_session
@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("landing_dir", help="the folder with the nine CSV inputs")
         command.add_argument("warehouse", help="the warehouse folder")
         command.add_argument("--manifest", type=_read_json, default=MANIFEST, help="a JSON file of file name to table")
+    ingest.add_argument("--profile", action="store_true", help="show the value counts of every loaded column")
     refresh.add_argument("--database", help="also register the tables as views in this catalog database")
     refresh.add_argument("--strict", action="store_true", help="exit with status 1 if a rule fails")
 
@@ -51,6 +52,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _purpose(job: Callable[..., DataFrame]) -> str:
+    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+
+
 def _job_arguments(job: Callable[..., DataFrame], settings: Sequence[str]) -> dict[str, object]:
     """Convert ``name=value`` pairs to the types of the job's defaults."""
     defaults = {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
@@ -77,8 +82,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "jobs":
-        for name, job in catalog.jobs().items():
-            print(f"{name:38}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+        print("\n".join(f"{name:38}{_purpose(job)}" for name, job in catalog.jobs().items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -100,7 +104,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(options: argparse.Namespace) -> None:
     warehouse = Warehouse(start_session(), options.warehouse, options.manifest)
     if options.command == "ingest":
-        warehouse.ingest(options.landing_dir)
+        loads = warehouse.ingest(options.landing_dir)
+        if options.profile:
+            load_profile(warehouse.models(), loads).show(100, truncate=False)
         return
     outcome = warehouse.refresh(options.landing_dir)
     outcome.relations.show(100, truncate=False)

@@ -8,6 +8,6 @@ WITH totals AS (
 )
 SELECT
     *,
-    1 + (SELECT count(*) FROM totals AS other WHERE other.revenue > own.revenue) AS revenue_rank,
-    1 + (SELECT count(*) FROM totals AS other WHERE other.order_count > own.order_count) AS order_count_rank
-FROM totals AS own
+    rank() OVER (ORDER BY revenue DESC) AS revenue_rank,
+    rank() OVER (ORDER BY order_count DESC) AS order_count_rank
+FROM totals

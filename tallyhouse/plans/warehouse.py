@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from tallyhouse.operators.joins import labelled, union_all
 from tallyhouse.plans.models import MART_NAMES, STORED_LAYERS, Models
 from tallyhouse.plans.staging import staging_name, staging_query
 from tallyhouse.quality.declarations import ALL_RULES
+from tallyhouse.quality.profiles import column_profile
 from tallyhouse.quality.rules import Verdict, evaluate, verdict
 from tallyhouse.schemas import MANIFEST, SOURCE_TABLES
 from tallyhouse.session import configure, run_for_each
@@ -107,6 +108,21 @@ class Warehouse:
         run_for_each(self.spark, relations, lambda name: relations[name].write.parquet(derived_path(data_dir, name)))
 
 
+def load_profile(models: Models, loads: Iterable[TableLoad]) -> DataFrame:
+    """Per column of the loaded raw tables: source records, stored rows, non-null values and distinct values."""
+    return union_all(
+        column_profile(models.raw(load.table)).select(
+            F.lit(load.table).alias("table_name"),
+            "column_name",
+            F.lit(load.source_records).cast("bigint").alias("source_records"),
+            F.col("row_count").alias("loaded_rows"),
+            "non_null",
+            "distinct_values",
+        )
+        for load in loads
+    )
+
+
 def _relations(models: Models, overall: Verdict) -> DataFrame:
     failed = Counter(outcome.model for outcome in overall.failed)
 

@@ -59,7 +59,7 @@ def read_csv_text(spark: SparkSession, path: str, names: Sequence[str] | None =
 
 
 def detect_types(text: DataFrame, preferred: Mapping[str, str]) -> dict[str, str]:
-    """Choose for each text column its ``preferred`` type if all values fit it, else the narrowest type that does.
+    """Choose for each text column its ``preferred`` type if all values cast to it, else the narrowest that fits.
 
     The preference keeps an id such as ``007`` from becoming a number, and gives a column without values its usual type.
     """
@@ -72,7 +72,7 @@ def detect_types(text: DataFrame, preferred: Mapping[str, str]) -> dict[str, str
 
     # Confirming one type is much cheaper than trying all, and is usually the end of the matter.
     to_confirm = [name for name in types if types[name] not in (None, "string")]
-    misfits = aggregate(to_confirm, lambda value, usual: F.bool_or(~csv_text.fits(value, usual, notation)))
+    misfits = aggregate(to_confirm, lambda value, usual: F.count(value) - F.count(value.try_cast(usual)))
     undecided = [name for name in types if types[name] is None or misfits.get(name)]
     return types | aggregate(undecided, lambda value, _: csv_text.narrowest_type(value, notation))
 

@@ -135,7 +135,8 @@ def test_command_line(spark, tmp_path, capsys):
 
     assert cli.main(["ingest", str(tmp_path), folder]) == 1
     assert "orders.csv is missing" in capsys.readouterr().err
-    assert cli.main(["ingest", str(landing), folder]) == 0
+    assert cli.main(["ingest", str(landing), folder, "--profile"]) == 0
+    assert "product_name_lenght" in capsys.readouterr().out
     assert cli.main(["run", "revenue_total", folder, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output)) == [("uncategorized", 12.5)]
     assert cli.main(["run", "staging_quality_suite", folder, "strict=true"]) == 1
