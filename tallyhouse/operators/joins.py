@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.files import estimated_bytes
+from tallyhouse.sources.scratch import checkpoint
 
 # A key is hot from about this many rows on. Fewer are no burden to the task that receives them.
 HOT_KEY_ROWS = 100_000
@@ -18,6 +19,13 @@ SMALL_INPUT_BYTES = 8 * 2**20
 # Of a larger input than this, only about this much is searched, so the search costs the same at any scale.
 SEARCHED_BYTES = 64 * 2**30
 
+# Shuffling a table smaller than this is cheaper than looking for a way around it.
+CHEAP_SHUFFLE_BYTES = 128 * 2**20
+
+# The most memory that a broadcast set of keys may take, counting this much per key beyond its text.
+MAX_BROADCAST_BYTES = 256 * 2**20
+_BYTES_PER_KEY = 64
+
 # Keys beyond the hottest 500 each hold under 0.2% of the rows, and are left to adaptive execution.
 _MAX_HOT_KEYS = 500
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -77,6 +85,22 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def filter_by_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "semi") -> DataFrame:
+    """The ``rows`` whose key occurs in ``wanted``, or with ``how="anti"`` all the others.
+
+    This is for a large table and a set of keys that is usually small, such as the day's changes. Spark would start to
+    shuffle the table before it knew how few keys there are. So the keys are measured first and broadcast if they fit,
+    in which case the table is only scanned.
+    """
+    keys = wanted.select(*on).distinct()
+    if estimated_bytes(rows) > CHEAP_SHUFFLE_BYTES:
+        keys = checkpoint(keys)
+        key_bytes = F.octet_length(F.concat_ws("", *on)) + _BYTES_PER_KEY
+        if keys.agg(F.zeroifnull(F.sum(key_bytes))).first()[0] <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(keys), list(on), how)
+    return lookup(rows, keys, on, how)
+
+
 def labelled(df: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front, to tell the parts of a union apart."""
     return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.plans import facts
+from tallyhouse.operators.joins import filter_by_keys, lookup
+from tallyhouse.plans import facts, marts
 from tallyhouse.schemas import SOURCE_TABLES
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Table
 
 _ORDER_COLUMNS = list(SOURCE_TABLES["orders"])
@@ -36,8 +37,7 @@ class StoredOrders:
             "extracted_at",
             F.when(is_seeded, F.struct(*_ORDER_VALUES)).otherwise(F.col("seeded")).alias("seeded"),
         )
-        # Narrowing the stored side first lets a small extract be matched without shuffling the whole table.
-        affected = stored.join(updates.select("order_id").distinct(), "order_id", "semi")
+        affected = filter_by_keys(stored, updates, ["order_id"])
         newer = newest.join(affected, "order_id", "left").where(
             is_seeded | (F.col("update.extracted_at") > F.col("extracted_at"))
         )
@@ -64,32 +64,14 @@ class StoredCategoryRevenue:
     def __init__(self, root: str, orders: StoredOrders, items: DataFrame, catalogue: DataFrame):
         self.table = Table(items.sparkSession, root)
         self.orders = orders.table
-        self.items = items
+        self.items = items.select("order_id", "product_id", "price")
         self.catalogue = catalogue
 
     def refresh(self) -> None:
         """Build the totals if there are none, and otherwise adjust them for the orders that changed since."""
         reflected, latest = self.table.version(), self.orders.version()
-        if reflected == latest:
-            return
-        if reflected < 0:
-            totals = self._totals(_delivered(self.orders.read(), 1))
-            seeded = {"seeded_order_count": F.col("order_count"), "seeded_revenue": F.col("revenue")}
-            self.table.replace(totals.withColumns(seeded), latest)
-            return
-        now = self.orders.changed_since(reflected)
-        before = self.orders.read(as_of=reflected).join(now, "order_id", "semi")
-        flipped = (
-            _delivered(now, 1)
-            .unionByName(_delivered(before, -1))
-            .groupBy("order_id")
-            .agg(F.sum("sign").alias("sign"))
-            .where(F.col("sign") != 0)
-        )
-        stored = self.table.read()
-        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in stored.columns if name != "category"]
-        adjusted = stored.unionByName(self._totals(flipped), allowMissingColumns=True).groupBy("category").agg(*sums)
-        self.table.replace(adjusted, latest)
+        if reflected < latest:
+            self.table.replace(self._built() if reflected < 0 else self._adjusted(reflected), latest)
 
     def read(self) -> DataFrame:
         """The totals and their change since they were first built, for categories with sales then or now."""
@@ -105,11 +87,31 @@ class StoredCategoryRevenue:
             )
         )
 
-    def _totals(self, signed_orders: DataFrame) -> DataFrame:
-        lines = lookup(self.items, signed_orders, "order_id", "inner")
-        shares = facts.order_shares(facts.with_category(lines, self.catalogue), "category", "sign")
-        revenue = F.when(F.col("sign") > 0, F.col("revenue")).otherwise(-F.col("revenue"))
-        return shares.groupBy("category").agg(F.sum("sign").alias("order_count"), F.sum(revenue).alias("revenue"))
+    def _built(self) -> DataFrame:
+        shares = facts.order_shares(facts.with_category(self.items, self.catalogue), "category")
+        totals = marts.category_totals(shares.join(facts.delivered_orders(self.orders.read()), "order_id"))
+        return totals.withColumns({"seeded_order_count": F.col("order_count"), "seeded_revenue": F.col("revenue")})
+
+    def _adjusted(self, reflected: int) -> DataFrame:
+        """The stored totals, plus the orders that have become delivered and minus those that have ceased to be."""
+        now = self.orders.changed_since(reflected)
+        before = filter_by_keys(self.orders.read(as_of=reflected), now, ["order_id"])
+        flipped = checkpoint(
+            _delivered(now, 1)
+            .unionByName(_delivered(before, -1))
+            .groupBy("order_id")
+            .agg(F.sum("sign").alias("sign"))
+            .where(F.col("sign") != 0)
+        )
+        lines = checkpoint(lookup(filter_by_keys(self.items, flipped, ["order_id"]), flipped, "order_id", "inner"))
+        categorized = facts.with_category(lines, filter_by_keys(self.catalogue, lines, ["product_id"]))
+        signed_revenue = F.when(F.col("sign") > 0, F.col("revenue")).otherwise(-F.col("revenue"))
+        changes = facts.order_shares(categorized, "category", "sign").select(
+            "category", F.col("sign").alias("order_count"), signed_revenue.alias("revenue")
+        )
+        stored = self.table.read()
+        sums = [F.zeroifnull(F.sum(name)).alias(name) for name in stored.columns if name != "category"]
+        return stored.unionByName(changes, allowMissingColumns=True).groupBy("category").agg(*sums)
 
 
 def _delivered(orders: DataFrame, sign: int) -> DataFrame:

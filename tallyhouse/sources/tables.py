@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import filter_by_keys, lookup
 from tallyhouse.sources.versions import Version, VersionedFolder
 
 _VERSION = "_version"
@@ -37,7 +37,9 @@ class Table:
 
     def changed_since(self, version: int) -> DataFrame:
         """The present rows that were written after ``version``."""
-        rows = self._scan(self.folder.current()).where(F.col(_VERSION) > version)
+        current = self.folder.current()
+        later = [stored for stored in current if stored.number > version]
+        rows = self._scan(later or current[-1:]).where(F.col(_VERSION) > version)
         return (self._newest(rows) if self.key else rows).drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> "Table":
@@ -68,16 +70,14 @@ class Table:
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return self.spark.read.parquet(*(version.path for version in versions))
 
-    def _last_writes(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self._last_writes(rows), [*self.key, _VERSION], "semi")
+        last_writes = rows.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
+        return lookup(rows, last_writes, [*self.key, _VERSION], "semi")
 
     def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         if not self.key:
             return base.unionByName(changes)
-        untouched = lookup(base, self._last_writes(changes), self.key, "anti")
+        untouched = filter_by_keys(base, changes, self.key, "anti")
         return untouched.unionByName(self._newest(changes)).select(*base.columns)
 
 

@@ -15,6 +15,10 @@ class _PerPerson(FoldedTable):
         super().__init__(spark, root)
         self.customers = customers
 
+    def with_buyer(self, batch: DataFrame, version: int) -> DataFrame:
+        """The batch's orders whose customer is known, with their person."""
+        return facts.with_buyer(batch, self.needed_part(self.customers, batch, "customer_id", version))
+
 
 class RepeatBuyers(_PerPerson):
     """Each person's order count and first two orders, corrected when an earlier order arrives late.
@@ -23,7 +27,7 @@ class RepeatBuyers(_PerPerson):
     """
 
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        orders = facts.with_buyer(batch, self.customers).select(*self.key, *facts.PURCHASE_ORDER, "customer_state")
+        orders = self.with_buyer(batch, version).select(*self.key, *facts.PURCHASE_ORDER, "customer_state")
         earliest = facts.first_orders(orders, 2).groupBy(*self.key).agg(
             F.collect_list(F.struct(*facts.PURCHASE_ORDER, "customer_state")).alias("earliest")
         )
@@ -82,4 +86,4 @@ class OrderBursts(_PerPerson):
     """Runs of one person's orders, each less than 24 hours after the one before. A late order can unite two runs."""
 
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        return bursts(self.remember("order_days", order_days(facts.with_buyer(batch, self.customers)), version))
+        return bursts(self.remember("order_days", order_days(self.with_buyer(batch, version)), version))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact
-from tallyhouse.operators.joins import mark_hot_keys
+from tallyhouse.operators.joins import filter_by_keys, mark_hot_keys
 from tallyhouse.plans import facts
-from tallyhouse.streaming.runner import FoldedTable, matching
+from tallyhouse.streaming.runner import FoldedTable
 
 _LINE_KEY = ["order_id", "order_item_id"]
 
@@ -25,10 +25,13 @@ class DailyCategoryRevenue(FoldedTable):
         seen = self.ledger("lines")
         unseen = batch.select(*_LINE_KEY, "product_id", "price").distinct()
         if version > 0:
-            unseen = unseen.join(matching(seen.read(as_of=version - 1), unseen, _LINE_KEY), _LINE_KEY, "anti")
+            sent_again = filter_by_keys(seen.read(as_of=version - 1), batch, _LINE_KEY)
+            unseen = unseen.join(sent_again, _LINE_KEY, "anti")
         lines = mark_hot_keys(seen.add(unseen, version).changed_since(version - 1), "order_id", "product_id")
+        orders = self.needed_part(self.orders, lines, "order_id", version)
+        catalogue = self.needed_part(self.catalogue, lines, "product_id", version)
         arrived = (
-            facts.with_category(facts.with_order(lines, self.orders), self.catalogue)
+            facts.with_category(facts.with_order(lines, orders), catalogue)
             .groupBy(*self.key)
             .agg(F.count("*").alias("line_count"), F.sum(exact("price")).alias("revenue"))
         )

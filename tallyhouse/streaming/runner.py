@@ -7,8 +7,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.joins import lookup, mark_hot_keys
-from tallyhouse.operators.reuse import shared
+from tallyhouse.operators.joins import filter_by_keys, mark_hot_keys
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Table
 
 
@@ -77,8 +77,13 @@ class FoldedTable(MaintainedTable):
         """``rows`` together with the table's rows for the same keys."""
         if self.table.version() < 0:
             return rows
-        rows = shared(rows)
-        return rows.unionByName(matching(self.table.read(), rows, self.key))
+        rows = checkpoint(rows)
+        return rows.unionByName(filter_by_keys(self.table.read(), rows, self.key))
+
+    @staticmethod
+    def needed_part(static: DataFrame, batch: DataFrame, on: str, version: int) -> DataFrame:
+        """The rows of a static table that ``batch`` joins to. The first batch is the backlog and needs most of them."""
+        return filter_by_keys(static, batch, [on]) if version else static
 
     def ledger(self, name: str) -> Table:
         """An append-only table of further state."""
@@ -88,13 +93,8 @@ class FoldedTable(MaintainedTable):
         """Append ``rows`` to a ledger, and return all that it has ever received for their keys."""
         ledger = self.ledger(name).add(rows, version)
         received = mark_hot_keys(ledger.read(), *self.key)
-        return matching(received, ledger.changed_since(version - 1), self.key) if version else received
+        return filter_by_keys(received, ledger.changed_since(version - 1), self.key) if version else received
 
     def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self._is_replay(batch_id):
             self.table.add(self.changed_rows(batch, batch_id), batch_id)
-
-
-def matching(stored: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs among the arrived ones."""
-    return lookup(stored, arrived.select(*key).distinct(), key, "semi")

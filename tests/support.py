@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallyhouse.operators import joins
 from tallyhouse.schemas import RAW_COLUMNS
 from tallyhouse.sources.raw import raw_name, raw_path
 
@@ -21,6 +22,13 @@ SQL_TYPES = {"string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
 SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def treat_as_large(patch, hot_key_rows=100):
+    """Have the joins take the paths that they otherwise keep for large tables."""
+    patch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+    patch.setattr(joins, "CHEAP_SHUFFLE_BYTES", 0)
+    patch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+
+
 @contextmanager
 def changed_settings(spark, values):
     before = {key: spark.conf.get(key) for key in values}

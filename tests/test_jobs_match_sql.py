@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyhouse import catalog
-from tallyhouse.operators import joins
-from tests.support import SPREAD_OUT, assert_matches_sql, changed_settings, write_tables
+from tests.support import SPREAD_OUT, assert_matches_sql, changed_settings, treat_as_large, write_tables
 
 JOBS = catalog.jobs()
 STATED = [name for name in JOBS if catalog.plain_sql(name)]
@@ -38,8 +37,7 @@ def on_sample_tables(request, spark, sample_dir):
 def on_messy_tables(request, spark, messy_dir):
     """Here the jobs take their large-scale paths: many tasks, shuffled joins, and salt on the dominant keys."""
     with changed_settings(spark, SPREAD_OUT), pytest.MonkeyPatch.context() as patch:
-        patch.setattr(joins, "SMALL_INPUT_BYTES", 0)
-        patch.setattr(joins, "HOT_KEY_ROWS", 100)
+        treat_as_large(patch)
         return run_side_by_side(request, lambda name: check_against_sql(spark, messy_dir, name))
 
 

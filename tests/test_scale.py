@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
-from tallyhouse.operators.joins import lookup, mark_hot_keys
+from tallyhouse.operators.joins import filter_by_keys, lookup, mark_hot_keys
 from tallyhouse.operators.reuse import shared
 from tallyhouse.plans.models import MART_NAMES, Models
-from tests.support import rows_of
+from tests.support import rows_of, treat_as_large
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -30,8 +30,7 @@ def executed_plan(capsys, settings):
 
 @pytest.fixture
 def everything_is_large(monkeypatch):
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1000)
+    treat_as_large(monkeypatch, hot_key_rows=1000)
 
 
 @pytest.fixture
@@ -82,6 +81,16 @@ def test_an_unmarked_hot_key_is_split_by_adaptive_execution(settings, executed_p
     assert "skew=true" in executed_plan(lookup(facts, table, "key"))
 
 
+@pytest.mark.parametrize("how", ["semi", "anti"])
+@pytest.mark.parametrize("limit, is_broadcast", [(10**6, True), (1000, False)])
+def test_keys_are_broadcast_only_if_they_fit(monkeypatch, executed_plan, facts, table, how, limit, is_broadcast):
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    filtered = filter_by_keys(facts, table, ["key"], how)
+    assert ("BroadcastHashJoin" in executed_plan(filtered)) == is_broadcast
+    assert rows_of(filtered) == rows_of(facts.join(table, "key", how))
+
+
 @pytest.mark.parametrize("name", MART_NAMES)
 def test_a_mart_scans_each_table_once_and_stays_in_the_jvm(spark, sample_dir, executed_plan, name):
     plan = executed_plan(Models.open(spark, sample_dir).mart(name))

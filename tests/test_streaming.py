@@ -9,7 +9,17 @@ from tallyhouse.sources.raw import raw_path
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import jobs
 from tests.messy import messy_tables
-from tests.support import arrow_table, assert_matches_sql, at, buyer, order, review, rows_of, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    buyer,
+    order,
+    review,
+    rows_of,
+    treat_as_large,
+    write_tables,
+)
 
 STREAMED_TABLES = {
     "stream_landing_deliveries": ["landing_files"],
@@ -39,6 +49,7 @@ class Feed:
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_batches_and_stops_give_the_batch_result(spark, tmp_path, monkeypatch, name):
+    treat_as_large(monkeypatch)
     tables, rng = messy_tables(seed=8), random.Random(8)
     streamed = {table: rng.sample(tables[table], len(tables[table])) for table in STREAMED_TABLES[name]}
     feed = Feed(spark, tmp_path, getattr(jobs, name))
