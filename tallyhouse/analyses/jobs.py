@@ -21,14 +21,18 @@ def repeat_rate_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_rates(Models.open(spark, data_dir).customer_repeat_rate)
 
 
-def repeat_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_rate_by_state(
+    spark: SparkSession, data_dir: str, min_customers: int = customers.MIN_STATE_CUSTOMERS
+) -> DataFrame:
     """The repeat rate per first-order state, ranked among states large enough to compare."""
-    return customers.repeat_rate_by_state(Models.open(spark, data_dir).customer_repeat_rate)
+    return customers.repeat_rate_by_state(Models.open(spark, data_dir).customer_repeat_rate, min_customers)
 
 
-def state_repeat_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_repeat_significance(
+    spark: SparkSession, data_dir: str, min_customers: int = customers.MIN_STATE_CUSTOMERS
+) -> DataFrame:
     """Whether a state's repeat rate departs from the rest by more than chance."""
-    return customers.state_repeat_significance(Models.open(spark, data_dir).customer_repeat_rate)
+    return customers.state_repeat_significance(Models.open(spark, data_dir).customer_repeat_rate, min_customers)
 
 
 def reorder_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +72,14 @@ def revenue_share_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.revenue_share_by_status(models.staged("order_items"), models.staged("orders"))
 
 
-def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven categories that earn the most, with both their ranks."""
-    return categories.top_categories(Models.open(spark, data_dir).ranked_categories)
+def top_categories(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    """The ``k`` categories that earn the most, with both their ranks."""
+    return categories.top_categories(Models.open(spark, data_dir).ranked_categories, k)
 
 
-def category_rank_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five categories in each direction whose revenue and volume ranks lie furthest apart."""
-    return categories.category_rank_divergence(Models.open(spark, data_dir).ranked_categories)
+def category_rank_divergence(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` categories in each direction whose revenue and volume ranks lie furthest apart."""
+    return categories.category_rank_divergence(Models.open(spark, data_dir).ranked_categories, k)
 
 
 def category_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +136,12 @@ def delivery_review_corr_interval(spark: SparkSession, data_dir: str) -> DataFra
     return interval.withColumnRenamed("rows", "order_count")
 
 
-def delivery_review_corr_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_review_corr_by_category(
+    spark: SparkSession, data_dir: str, min_orders: int = delivery.MIN_CATEGORY_ORDERS
+) -> DataFrame:
     """The correlation of delivery time with score in every category that has enough orders."""
-    return delivery.delivery_review_corr_by_category(Models.open(spark, data_dir).delivery_time_review_score)
+    mart = Models.open(spark, data_dir).delivery_time_review_score
+    return delivery.delivery_review_corr_by_category(mart, min_orders)
 
 
 def category_corr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +149,9 @@ def category_corr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.category_corr_summary(delivery_review_corr_by_category(spark, data_dir))
 
 
-def largest_category_corr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of delivery time with score in the four largest categories."""
-    return delivery.largest_category_corr(Models.open(spark, data_dir).delivery_time_review_score)
+def largest_category_corr(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """The correlation of delivery time with score in the ``k`` largest categories."""
+    return delivery.largest_category_corr(Models.open(spark, data_dir).delivery_time_review_score, k)
 
 
 def category_threshold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +177,11 @@ def multi_category_order_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.multi_category_order_share(Models.open(spark, data_dir).category_deliveries)
 
 
-def review_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_score_regression(
+    spark: SparkSession, data_dir: str, min_orders: int = delivery.MIN_CATEGORY_ORDERS
+) -> DataFrame:
     """The review points that one more day of waiting costs in each category."""
-    return delivery.review_score_regression(Models.open(spark, data_dir).delivery_time_review_score)
+    return delivery.review_score_regression(Models.open(spark, data_dir).delivery_time_review_score, min_orders)
 
 
 def delivery_review_corr_controlled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +190,9 @@ def delivery_review_corr_controlled(spark: SparkSession, data_dir: str) -> DataF
     return delivery.delivery_review_corr_controlled(models.buyer_deliveries, models.staged("order_items"))
 
 
-def shipping_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_distance_profile(spark: SparkSession, data_dir: str, band_km: int = 250) -> DataFrame:
     """Wait, punctuality and review score by the distance a shipment travels."""
-    return delivery.shipping_distance_profile(Models.open(spark, data_dir).shipments)
+    return delivery.shipping_distance_profile(Models.open(spark, data_dir).shipments, band_km)
 
 
 def approx_reorder_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

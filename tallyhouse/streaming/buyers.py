@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import elapsed_days
+from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts
 from tallyhouse.streaming.runner import FoldedTable
 
@@ -27,7 +28,7 @@ class RepeatBuyers(_PerPerson):
     """
 
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        orders = self.with_buyer(batch, version).select(*self.key, *facts.PURCHASE_ORDER, "customer_state")
+        orders = shared(self.with_buyer(batch, version).select(*self.key, *facts.PURCHASE_ORDER, "customer_state"))
         earliest = facts.first_orders(orders, 2).groupBy(*self.key).agg(
             F.collect_list(F.struct(*facts.PURCHASE_ORDER, "customer_state")).alias("earliest")
         )
