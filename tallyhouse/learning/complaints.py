@@ -1,7 +1,5 @@
 """What dissatisfied customers write about, and whether it was the delivery or the product that let them down."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
@@ -28,13 +26,13 @@ _MIN_Z = 2.0
 _MIN_GAP = 0.1
 
 
-def complaint_sentences(reviews: DataFrame, orders: DataFrame, stop_words: Sequence[str] | None = None) -> DataFrame:
+def complaint_sentences(reviews: DataFrame, orders: DataFrame, language: str = "english") -> DataFrame:
     """The sentences of all low-scoring comments, one row per set of ``terms``, with how their orders fared.
 
     ``reviews`` adds up fractions: a review of three sentences gives a third to each, so that a long rant counts once.
-    An order counts as ``late`` unless it was delivered by its estimate. Stop words default to Spark's English list.
+    An order counts as ``late`` unless it was delivered by its estimate. ``language`` selects Spark's stop words.
     """
-    stop_words = StopWordsRemover.loadDefaultStopWords("english") if stop_words is None else list(stop_words)
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
     complaints = (
         reviews.where(F.col("review_score").isin(*LOW_SCORES) & F.col("review_comment_message").isNotNull())
         .select("review_id", "order_id", "review_score", "review_comment_message")

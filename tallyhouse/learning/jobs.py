@@ -76,8 +76,9 @@ def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame
     return suggest_categories(models.staged("products"), models.staged("order_items"))
 
 
-def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_complaint_topics(spark: SparkSession, data_dir: str, language: str = "english") -> DataFrame:
     """The topics of low-scoring comments, each marked as being about the delivery or the product."""
     models = Models.open(spark, data_dir)
-    sentences = complaints.complaint_sentences(models.keyed("order_reviews", "order_id"), models.staged("orders"))
+    reviews = models.keyed("order_reviews", "order_id")
+    sentences = complaints.complaint_sentences(reviews, models.staged("orders"), language)
     return complaints.describe_topics(complaints.cluster_sentences(sentences))

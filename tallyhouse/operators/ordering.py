@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import filter_by_keys, lookup
 from tallyhouse.operators.reuse import shared
 from tallyhouse.sources.scratch import checkpoint
 
@@ -82,9 +82,12 @@ def middle_rows(df: DataFrame, group: Sequence[str], order: Sequence[ColumnOrNam
     )
     middle = F.sequence(F.shiftright(F.col("group_size") - 1, 1), F.shiftright("group_size", 1))
     offset = F.col("_index") - F.col("_before")
-    wanted = placed.withColumn("_index", F.explode(middle)).where((offset >= 0) & (offset < F.col("count")))
-    found = rows.join(wanted.select((F.col("_first_row") + offset).alias("_row"), "group_size"), "_row")
-    return found.select(*df.columns, "group_size")
+    wanted = checkpoint(
+        placed.withColumn("_index", F.explode(middle))
+        .where((offset >= 0) & (offset < F.col("count")))
+        .select((F.col("_first_row") + offset).alias("_row"), "group_size")
+    )
+    return filter_by_keys(rows, wanted, ["_row"]).join(wanted, "_row").select(*df.columns, "group_size")
 
 
 def assign_tiles(df: DataFrame, order: Sequence[ColumnOrName], tiles: int, name: str) -> DataFrame:

@@ -47,11 +47,20 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL settings to a session that was started elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        # Streaming state is never coalesced, so Spark's usual 200 partitions would mean 200 stores on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,11 +1,12 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.raw_tables import RawTable, order_load_summary
 from tallyhouse.session import literal_frame
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, shared_folder
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.versions import VersionedFolder
 from tests.support import START, arrow_table, order, rows_of
@@ -63,3 +64,22 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and second.startswith(shared)
+
+
+def session_without_shared_folder(master):
+    session = Mock()
+    session.sparkContext.master = master
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_shared_folder(master))
+
+
+def test_a_local_session_gets_a_temporary_folder():
+    session = session_without_shared_folder("local[2]")
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
