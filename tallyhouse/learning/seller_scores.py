@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.stats import ratio
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, scratch_folder, written
 
 
 def attribute_scores(
@@ -51,8 +51,9 @@ def _solve(sellers: DataFrame, links: DataFrame, max_residual: float, max_steps:
     scaled = F.col("residual") / F.col("diagonal")
     state = sellers.withColumns(dict.fromkeys(("offset", "direction", "direction_image"), F.lit(0.0)))
     last_energy, last_step = math.inf, 1.0
-    for _ in range(max_steps):
-        state = checkpoint(_with_image(state.withColumn("scaled", scaled), links))
+    folder = scratch_folder(sellers.sparkSession, "seller_scores")
+    for number in range(max_steps):
+        state = written(_with_image(state.withColumn("scaled", scaled), links), f"{folder}/{number}")
         energy, curvature, residual = state.agg(
             F.sum(scaled * F.col("residual")), F.sum(scaled * F.col("image")), F.sqrt(F.sum(F.col("residual") ** 2))
         ).first()

@@ -1,5 +1,6 @@
 """Connected components by repeated contraction."""
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -8,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.operators.joins import lookup, mark_hot_keys
+from tallyhouse.sources.scratch import scratch_folder, written
 
 
 def connected_components(edges: DataFrame, source: str, target: str, edges_per_task: int = 1_000_000) -> DataFrame:
@@ -21,29 +22,33 @@ def connected_components(edges: DataFrame, source: str, target: str, edges_per_t
     constant factor, so the number of passes grows with the logarithm of the graph's size.
     """
     node_type = edges.schema[source].dataType.simpleString()
+    folder = scratch_folder(edges.sparkSession, "components")
     remaining = _simplified(edges, source, target)
     merges = []
-    while True:
+    for number in itertools.count():
+        remaining = written(remaining, f"{folder}/edges-{number}")
         tasks = max(1, math.ceil(remaining.count() / edges_per_task))
-        priorities = {f"{end}_priority": F.xxhash64(end, F.lit(len(merges))) for end in "ab"}
         offers = (
             remaining.repartition(tasks, "a", "b")
-            .withColumns(priorities)
+            .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(number)) for end in "ab"})
             .mapInArrow(_local_leaders, f"node {node_type}, priority bigint, leader {node_type}")
         )
         best_offer = F.min(F.struct("priority", "leader"))["leader"]
-        leaders = checkpoint(offers.groupBy("node").agg(best_offer.alias("leader")))
+        leaders = written(offers.groupBy("node").agg(best_offer.alias("leader")), f"{folder}/leaders-{number}")
         merges.append(leaders)
         if tasks == 1:
             break
+        remaining = mark_hot_keys(remaining, "a", "b")
         for end in "ab":
             remaining = lookup(remaining, leaders.toDF(end, f"{end}_leader"), end, "inner")
         remaining = _simplified(remaining, "a_leader", "b_leader")
 
     members = merges.pop()
-    for earlier in reversed(merges):
-        followed = lookup(earlier, members.toDF("leader", "last_leader"), "leader")
-        members = checkpoint(followed.select("node", F.coalesce("last_leader", "leader").alias("leader")))
+    while merges:
+        followed = lookup(mark_hot_keys(merges.pop(), "leader"), members.toDF("leader", "last_leader"), "leader")
+        members = followed.select("node", F.coalesce("last_leader", "leader").alias("leader"))
+        members = written(members, f"{folder}/members-{len(merges)}")
+    members = mark_hot_keys(members, "leader")
     components = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup(members, components, "leader", "inner").drop("leader")
 
@@ -51,7 +56,7 @@ def connected_components(edges: DataFrame, source: str, target: str, edges_per_t
 def _simplified(edges: DataFrame, source: str, target: str) -> DataFrame:
     """The distinct undirected edges, without loops, as columns ``a`` and ``b``."""
     ends = F.least(source, target).alias("a"), F.greatest(source, target).alias("b")
-    return checkpoint(edges.where(F.col(source) != F.col(target)).select(*ends).distinct())
+    return edges.where(F.col(source) != F.col(target)).select(*ends).distinct()
 
 
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

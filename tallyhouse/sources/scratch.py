@@ -30,3 +30,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, store it in the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as Parquet in a new folder and read it back.
+
+    Loops that join their own state use this instead of :func:`checkpoint`. A checkpoint keeps Spark's estimate of the
+    size, which every join multiplies, so after a few passes no choice that rests on size would be right.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

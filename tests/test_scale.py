@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.learning.seller_scores import attribute_scores
 from tallyhouse.operators import joins
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import filter_by_keys, lookup, mark_hot_keys
 from tallyhouse.operators.reuse import shared
 from tallyhouse.plans.models import MART_NAMES, Models
@@ -91,6 +93,13 @@ def test_keys_are_broadcast_only_if_they_fit(monkeypatch, executed_plan, facts,
     assert rows_of(filtered) == rows_of(facts.join(table, "key", how))
 
 
+def test_size_estimates_do_not_compound_in_loops(spark):
+    chain = spark.range(300).selectExpr("id AS order_id", "explode(array(id % 6, id % 6 + 1)) AS seller_id")
+    scores = attribute_scores(chain, spark.range(300).selectExpr("id AS order_id", "id % 6 div 2 + 1 AS review_score"))
+    groups = connected_components(spark.range(300).selectExpr("id", "id + 1 AS next"), "id", "next", edges_per_task=50)
+    assert max(map(joins.estimated_bytes, (scores, groups))) < 2**40
+
+
 @pytest.mark.parametrize("name", MART_NAMES)
 def test_a_mart_scans_each_table_once_and_stays_in_the_jvm(spark, sample_dir, executed_plan, name):
     plan = executed_plan(Models.open(spark, sample_dir).mart(name))
