@@ -36,3 +36,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. This is atomic on object stores too, which renaming a folder is not."""
     file_system, hadoop_path = _resolve(spark, path)
     file_system.create(hadoop_path, False).close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark would assume for it, for use outside Spark's own readers."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
