@@ -1,75 +1,49 @@
 """Suggesting a product's category from its size, its price and what else its seller sells.
 
-The model is naive Bayes. Products are dealt into folds by a hash of their id, and each is scored by a model of the
-other folds. Suggestions for categorized products are therefore an honest measure of those for the uncategorized ones.
+The model is naive Bayes, held in DataFrames. Products are dealt into folds by a hash of their id, and each is scored by
+a model of the other folds. Suggestions for categorized products are therefore an honest measure of those for the
+uncategorized ones. A product is scored against its seller's main categories and the commonest ones overall, so the work
+per product does not grow with the number of categories.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact
 from tallyhouse.functions.stats import ratio
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.operators.joins import lookup, mark_hot_keys
+from tallyhouse.sources.scratch import scratch_folder, written
 
 MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm", "mean_price")
 
-# Every task holds the model, at about 1 kB per category. More names than this are not a taxonomy, and are refused.
-MAX_CATEGORIES = 100_000
-
-# The most scores that a task holds at once.
-_MAX_SCORES = 2_000_000
-
 # The weights, in products, of the overall variance within a category's own and of the overall mix within a seller's.
 _VARIANCE_PRIOR = 10.0
 _SELLER_PRIOR = 3.0
 
 
-class _Sums(NamedTuple):
-    """Totals by fold and category. The last three have a further axis for the measures."""
+def suggest_categories(products: DataFrame, items: DataFrame, folds: int = 5, candidates: int = 32) -> DataFrame:
+    """Each product's ``known_category`` and a ``predicted_category`` that was found without looking at it.
 
-    names: list[str]
-    products: np.ndarray
-    counts: np.ndarray
-    values: np.ndarray
-    squares: np.ndarray
+    The prediction is the likeliest of the seller's ``candidates`` largest categories and as many of the largest overall.
+    """
+    folder = scratch_folder(products.sparkSession, "categories")
+    described = mark_hot_keys(written(_describe(products, items, folds), f"{folder}/products"), "seller_id")
+    labelled = described.where(F.col("known_category").isNotNull()).withColumnRenamed("known_category", "category")
+    for_other_folds = labelled.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))))
+    profiles = written(_profiles(for_other_folds), f"{folder}/profiles")
 
+    seller_mix = mark_hot_keys(for_other_folds.dropna(subset="seller_id"), "category")
+    seller_mix = seller_mix.groupBy("seller_id", "fold", "category").agg(F.count("*").alias("own_products"))
+    seller_mix = lookup(seller_mix, profiles, ["category", "fold"], "inner")
+    seller_mix = seller_mix.withColumn("prior", F.col("prior") + F.col("own_products"))
+    of_seller = _likeliest(seller_mix, ["seller_id", "fold"], candidates, "of_seller")
+    overall = _likeliest(profiles, ["fold"], candidates, "overall")
 
-def suggest_categories(products: DataFrame, items: DataFrame, folds: int = 5) -> DataFrame:
-    """Each product's ``known_category`` and a ``predicted_category`` that was found without looking at it."""
-    described = checkpoint(_describe(products, items, folds))
-    labelled = described.where(F.col("known_category").isNotNull())
-    shared_sums = products.sparkSession.sparkContext.broadcast(tuple(_sum_by_fold(labelled, folds)))
-
-    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
-    seller_mix = (
-        labelled.dropna(subset="seller_id")
-        .withColumn("fold", F.explode(other_folds))
-        .groupBy("seller_id", "fold", "known_category")
-        .count()
-        .groupBy("seller_id", "fold")
-        .agg(F.collect_list(F.struct("known_category", "count")).alias("seller_mix"))
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = _Sums(*shared_sums.value)
-        chunk = _MAX_SCORES // (len(sums.names) + 1)
-        for batch in batches:
-            for fold in range(folds):
-                own = batch.filter(pc.equal(batch["fold"], fold))
-                for start in range(0, len(own), chunk):
-                    rows = own.slice(start, chunk)
-                    predicted = _predict(sums, fold, rows)
-                    yield rows.select(["product_id", "known_category"]).append_column("predicted_category", predicted)
-
-    schema = "product_id string, known_category string, predicted_category string"
-    return lookup(described, seller_mix, ["seller_id", "fold"]).mapInArrow(score, schema)
+    offered = lookup(described, of_seller, ["seller_id", "fold"]).join(F.broadcast(overall), "fold", "left")
+    options = F.concat(F.coalesce("of_seller", F.array()), "overall")
+    best = F.array_max(F.transform(options, lambda option: F.struct(_log_chance(option), option["category"].alias("name"))))
+    predicted = F.coalesce(best["name"], _commonest_among_others(labelled))
+    return offered.select("product_id", "known_category", predicted.alias("predicted_category"))
 
 
 def _describe(products: DataFrame, items: DataFrame, folds: int) -> DataFrame:
@@ -92,53 +66,47 @@ def _describe(products: DataFrame, items: DataFrame, folds: int) -> DataFrame:
     )
 
 
-def _sum_by_fold(labelled: DataFrame, folds: int) -> _Sums:
-    measures = [F.col(name).cast("double") for name in MEASURES]
-    powers = F.array(*(F.array(*(F.zeroifnull(F.sum(value**power)) for value in measures)) for power in range(3)))
-    totals = labelled.groupBy("fold", "known_category").agg(F.count("*").alias("products"), powers.alias("sums"))
-    rows = totals.take(folds * MAX_CATEGORIES + 1)
-    place = {name: index for index, name in enumerate(sorted({row.known_category for row in rows}))}
-    if len(place) > MAX_CATEGORIES:
-        raise ValueError(f"The catalogue has more than {MAX_CATEGORIES} category names.")
-    products, sums = np.zeros((folds, len(place))), np.zeros((3, folds, len(place), len(MEASURES)))
-    for row in rows:
-        products[row.fold, place[row.known_category]] = row.products
-        sums[:, row.fold, place[row.known_category]] = row.sums
-    return _Sums(list(place), products, *sums)
-
-
-def _predict(sums: _Sums, fold: int, rows: pa.RecordBatch) -> pa.Array:
-    names = pa.array(sums.names, pa.string())
-    products, counts, values, squares = (np.delete(total, fold, axis=0).sum(axis=0) for total in sums[1:])
-    if not products.any():
-        return _commonest_among_others(sums, rows["known_category"])
-
-    overall_mean = values.sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-    mean = np.where(counts > 0, values / np.maximum(counts, 1), overall_mean)
-    deviation = squares - values * mean
-    overall_variance = 1 + deviation.sum(axis=0) / np.maximum(counts.sum(axis=0), 1)
-    variance = (deviation + _VARIANCE_PRIOR * overall_variance) / (counts + _VARIANCE_PRIOR)
-
-    measured = np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in MEASURES]).astype(float)
-    known, x = ~np.isnan(measured), np.nan_to_num(measured)
-    misfit = x**2 @ (1 / variance).T - 2 * x @ (mean / variance).T + known @ (mean**2 / variance + np.log(variance)).T
-
-    prior = np.tile(_SELLER_PRIOR * products / products.sum(), (len(rows), 1))
-    mix = pc.list_flatten(rows["seller_mix"])
-    owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["seller_mix"]).fill_null(0))
-    prior[owner, pc.index_in(mix.field("known_category"), names).to_numpy()] += mix.field("count").to_numpy()
-    with np.errstate(divide="ignore"):
-        return names.take((np.log(prior) - misfit / 2).argmax(axis=1))
-
-
-def _commonest_among_others(sums: _Sums, own_categories: pa.Array) -> pa.Array:
-    """The fallback for a catalogue so small that all its categorized products fell into one fold."""
-    totals = dict(zip(sums.names, sums.products.sum(axis=0)))
+def _profiles(examples: DataFrame) -> DataFrame:
+    """Per fold and category, its ``prior`` and, in ``shape``, the ``mean`` and ``variance`` of every measure."""
+    powers = (
+        F.zeroifnull(F.sum(F.col(name) ** power)).alias(f"{name}_{power}") for name in MEASURES for power in range(3)
+    )
+    sums = examples.groupBy("fold", "category").agg(F.count("*").alias("products"), *powers)
 
-    def commonest_without(own: str | None) -> str | None:
-        others = {name: count - (name == own) for name, count in totals.items() if count > (name == own)}
-        return max(others, key=others.get, default=None)
+    totals, shapes = [F.sum("products").alias("all_products")], []
+    for name in MEASURES:
+        count, values, squares = (F.col(f"{name}_{power}") for power in range(3))
+        # Rounded, so that its sum over the categories does not depend on their order.
+        deviation = F.round(squares - values**2 / F.greatest(count, F.lit(1)))
+        everywhere = F.greatest(F.sum(count), F.lit(1))
+        totals += (F.sum(values) / everywhere).alias(f"{name}_mean"), (F.sum(deviation) / everywhere).alias(f"{name}_var")
+        mean = F.coalesce(F.try_divide(values, count), f"{name}_mean")
+        variance = (deviation + _VARIANCE_PRIOR * (1 + F.col(f"{name}_var"))) / (count + _VARIANCE_PRIOR)
+        shapes.append(F.struct(mean.alias("mean"), variance.alias("variance")).alias(name))
 
-    distinct = own_categories.unique()
-    answers = pa.array(map(commonest_without, distinct.to_pylist()), pa.string())
-    return answers.take(pc.index_in(own_categories, distinct))
+    prior = _SELLER_PRIOR * F.col("products") / F.col("all_products")
+    with_totals = sums.join(F.broadcast(sums.groupBy("fold").agg(*totals)), "fold")
+    return with_totals.select("fold", "category", prior.alias("prior"), F.struct(*shapes).alias("shape"))
+
+
+def _likeliest(profiles: DataFrame, group: list[str], count: int, name: str) -> DataFrame:
+    """Per group, an array of the ``count`` profiles with the highest prior. Spark applies the limit before shuffling."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("prior"), "category"))
+    top = profiles.withColumn("place", place).where(F.col("place") <= count)
+    return top.groupBy(*group).agg(F.collect_list(F.struct("category", "prior", "shape")).alias(name))
+
+
+def _log_chance(profile: Column) -> Column:
+    def misfit(name: str) -> Column:
+        shape = profile["shape"][name]
+        return F.zeroifnull((F.col(name) - shape["mean"]) ** 2 / shape["variance"] + F.log(shape["variance"]))
+
+    return F.log(profile["prior"]) - sum(map(misfit, MEASURES)) / 2
+
+
+def _commonest_among_others(labelled: DataFrame) -> Column:
+    """The fallback for a catalogue so small that all its categorized products fell into one fold."""
+    top_two = labelled.groupBy("category").count().orderBy(F.desc("count"), "category").take(2)
+    (first, first_count), (second, second_count) = [*top_two, (None, 0), (None, 0)][:2]
+    is_outvoted = F.col("known_category").eqNullSafe(first) & F.lit(first_count <= max(second_count, 1))
+    return F.when(is_outvoted, second).otherwise(first).cast("string")

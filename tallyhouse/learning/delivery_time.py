@@ -52,7 +52,7 @@ def order_features(buyer_orders: DataFrame, models: Models) -> DataFrame:
         .agg(F.max("product_weight_g").alias("weight"))
     )
     routes = (
-        places.shipments(parcels, buyer_orders, models.staged("sellers"), models.zip_locations)
+        places.shipments(parcels, buyer_orders, models.keyed("sellers", "seller_zip_code_prefix"), models.zip_locations)
         .groupBy("order_id")
         .agg(
             F.max(F.struct("distance_km", "seller_id"))["seller_id"].alias("seller_id"),

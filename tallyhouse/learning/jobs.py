@@ -9,6 +9,7 @@ from tallyhouse.learning.categories import suggest_categories
 from tallyhouse.learning.delivery_time import MEASURES, ORDER_COLUMNS, PARTIES, DeliveryTimeModel, order_features
 from tallyhouse.learning.seller_scores import attribute_scores
 from tallyhouse.operators.geometric_median import geometric_medians
+from tallyhouse.operators.joins import mark_hot_keys
 from tallyhouse.plans import places
 from tallyhouse.plans.models import Models
 from tallyhouse.session import literal_frame
@@ -64,6 +65,7 @@ def delivery_time_forecast(
             (bought >= split).alias("is_new"),
         )
     )
+    history = mark_hot_keys(history, *PARTIES)
     target = target or scratch_folder(spark, "delivery_time_model")
     DeliveryTimeModel.fit(history.where("is_past")).save(spark, target)
     forecasts = DeliveryTimeModel.load(spark, target).predict(history.where("is_new"))

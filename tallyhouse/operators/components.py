@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, mark_hot_keys
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import scratch_folder, written
 
 
@@ -27,7 +28,10 @@ def connected_components(edges: DataFrame, source: str, target: str, edges_per_t
     merges = []
     for number in itertools.count():
         remaining = written(remaining, f"{folder}/edges-{number}")
-        tasks = max(1, math.ceil(remaining.count() / edges_per_task))
+        edge_count = remaining.count()
+        if merges and not edge_count:
+            break
+        tasks = max(shuffle_partitions(edges.sparkSession), math.ceil(edge_count / edges_per_task))
         offers = (
             remaining.repartition(tasks, "a", "b")
             .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(number)) for end in "ab"})
@@ -36,8 +40,6 @@ def connected_components(edges: DataFrame, source: str, target: str, edges_per_t
         best_offer = F.min(F.struct("priority", "leader"))["leader"]
         leaders = written(offers.groupBy("node").agg(best_offer.alias("leader")), f"{folder}/leaders-{number}")
         merges.append(leaders)
-        if tasks == 1:
-            break
         remaining = mark_hot_keys(remaining, "a", "b")
         for end in "ab":
             remaining = lookup(remaining, leaders.toDF(end, f"{end}_leader"), end, "inner")

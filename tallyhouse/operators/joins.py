@@ -3,22 +3,16 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import estimated_bytes
 from tallyhouse.sources.scratch import checkpoint
 
-# A key is hot from about this many rows on. Fewer are no burden to the task that receives them.
+# Fewer rows than this are no burden to the task that receives them, whatever share of the table they are.
 HOT_KEY_ROWS = 100_000
 
-# An input smaller than this on disk is not searched for hot keys, because one task could join all of it.
-SMALL_INPUT_BYTES = 8 * 2**20
-
-# Of a larger input than this, only about this much is searched, so the search costs the same at any scale.
-SEARCHED_BYTES = 64 * 2**30
-
 # Shuffling a table smaller than this is cheaper than looking for a way around it.
 CHEAP_SHUFFLE_BYTES = 128 * 2**20
 
@@ -26,63 +20,56 @@ CHEAP_SHUFFLE_BYTES = 128 * 2**20
 MAX_BROADCAST_BYTES = 256 * 2**20
 _BYTES_PER_KEY = 64
 
-# Keys beyond the hottest 500 each hold under 0.2% of the rows, and are left to adaptive execution.
-_MAX_HOT_KEYS = 500
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALTS_PER_PARTITION = 4
 _HOT_KEYS = "hot_keys"
 
 
 def mark_hot_keys(df: DataFrame, *columns: str) -> DataFrame:
-    """Find the dominant values of key columns, and note them in the columns' metadata for :func:`lookup`.
+    """Find the dominant values of key columns, null included, and note them in the metadata for :func:`lookup`.
 
-    The note follows a column through projections, groupings and joins, so mark a table where it is read, when the
-    search is a narrow scan. The columns must share a type. Sampling decides how a join runs, never what it returns.
+    A value is hot if it alone would fill a shuffle partition of average size, so there cannot be more hot values than
+    partitions. They are found in a uniform sample of the whole table, which decides how a join runs but never what it
+    returns. The note follows a column through projections, groupings and joins, so mark a table where it is read, when
+    the search is a narrow scan.
     """
-    size = estimated_bytes(df)
-    if size < SMALL_INPUT_BYTES:
+    rows = df.count()
+    hot_rows = max(HOT_KEY_ROWS, rows / shuffle_partitions(df.sparkSession))
+    if rows < hot_rows:
         return df
-    searched = _some_files(df, one_in=size // SEARCHED_BYTES) if size > SEARCHED_BYTES else df
-    sample = searched.select(*columns).sample(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
-    counts = sample.unpivot([], None, "column", "value").dropna().groupBy("column", "value").count()
-    found = counts.where(F.col("count") >= _SAMPLED_ROWS_PER_HOT_KEY).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    sample = df.select(*columns).sample(min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), seed=0)
+    hashes = sample.select(*(F.xxhash64(name).alias(name) for name in columns)).unpivot([], None, "column", "hash")
+    found = hashes.groupBy("column", "hash").count().where(F.col("count") >= _SAMPLED_ROWS_PER_HOT_KEY).collect()
     for name in {row.column for row in found}:
-        df = df.withMetadata(name, {_HOT_KEYS: sorted(row.value for row in found if row.column == name)})
+        df = df.withMetadata(name, {_HOT_KEYS: sorted(row.hash for row in found if row.column == name)})
     return df
 
 
-def _some_files(df: DataFrame, one_in: int) -> DataFrame:
-    """The rows from one in so many of a scan's files. The other files are not opened."""
-    try:
-        file_path = df.metadataColumn("_metadata")["file_path"]
-    except AnalysisException:
-        return df
-    return df.where(F.xxhash64(file_path) % one_in == 0)
-
-
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Join ``facts`` to a ``table`` with one row per key. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
     No broadcast is forced: Spark broadcasts ``table`` while its measured size allows. Beyond that, there are two guards
-    against a dominant key.
+    against a dominant key, and filters on the key reach the scans of both sides through either.
 
-    Keys noted by :func:`mark_hot_keys` are salted. Their facts are spread by the number of the task that produced them,
-    which also parts identical rows and is the same when a lost task is rerun, and their row of ``table`` is repeated
-    once per salt.
+    Keys noted by :func:`mark_hot_keys` are salted. Their facts are spread by a hash of the ``salt_by`` columns, or of
+    all columns if none are named, and their row of ``table`` is repeated once per salt.
 
-    Any other oversized partition is split by adaptive execution, but only if both sides come straight from a shuffle.
-    A table that was just grouped by the key would skip its shuffle, so its key is passed through ``greatest``, which
-    leaves the value alone and hides the partitioning.
+    Any other oversized partition, such as one of identical rows, is split by adaptive execution. That needs both sides
+    to come straight from a shuffle, which a table that was just grouped by the key would skip. So even unmarked keys
+    are joined on a salt, of zero.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot_keys = facts.schema[keys[0]].metadata.get(_HOT_KEYS)
-    if not hot_keys:
-        return facts.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
-
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt_count = F.when(F.col(keys[0]).isin(hot_keys), salts).otherwise(1)
-    spread = facts.withColumn("_salt", F.spark_partition_id() % salt_count)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    first_key = facts.schema[keys[0]]
+    own_salt = every_salt = F.xxhash64(first_key.name) % 1
+    if hot_keys := first_key.metadata.get(_HOT_KEYS):
+        is_hot = F.xxhash64(F.col(first_key.name).try_cast(first_key.dataType.simpleString())).isin(hot_keys)
+        salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)).otherwise(1).cast("bigint")
+        own_salt = F.pmod(F.xxhash64(*(salt_by or facts.columns)), salts)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = facts.withColumn("_salt", own_salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
+    return salted.drop("_salt")
 
 
 def filter_by_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "semi") -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
-from tallyhouse.operators.joins import filter_by_keys, lookup
+from tallyhouse.operators.joins import filter_by_keys
 from tallyhouse.operators.reuse import shared
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits, below the partition's number.
@@ -102,20 +103,24 @@ def assign_tiles(df: DataFrame, order: Sequence[ColumnOrName], tiles: int, name:
 def rank_descending(df: DataFrame, measure: str, name: str) -> DataFrame:
     """Rank all rows by a numeric ``measure``, highest first. Ties share a rank and leave a gap; nulls get no rank.
 
-    Equal values are counted first, so a huge tie is one row. Distinct values are then ranked within narrow logarithmic
-    bands, and only the bands' totals meet in one task. The result is lazy, so it can stand behind a view.
+    Equal values are counted first, in as many salted parts as there are partitions, so a huge tie never meets in one
+    task. Distinct values are then ranked within narrow logarithmic bands, and only the bands' totals meet in one task.
+    The result is lazy, so it can stand behind a view.
     """
-    df = shared(df)
+    part = F.pmod(F.hash(*df.columns), F.lit(shuffle_partitions(df.sparkSession)))
+    rows = shared(df).withColumn("_part", part)
     band = F.floor(F.signum(measure) * F.log1p(F.abs(measure)) * _BANDS_PER_LOG_UNIT)
-    values = df.where(F.col(measure).isNotNull()).groupBy(measure).count().withColumn("_band", band)
+    values = rows.where(F.col(measure).isNotNull()).groupBy(measure, "_part").count().withColumn("_band", band)
     bands = values.groupBy("_band").agg(F.sum("count").alias("count"))
     above_band = bands.select("_band", _rows_before(Window.orderBy(F.desc("_band"))).alias("_above_band"))
+    in_band = Window.partitionBy("_band").orderBy(F.desc(measure))
+    above_value = F.sum("count").over(in_band) - F.sum("count").over(in_band.rangeBetween(0, 0))
     ranks = (
-        values.withColumn("_above_value", _rows_before(Window.partitionBy("_band").orderBy(F.desc(measure))))
+        values.withColumn("_above_value", above_value)
         .join(F.broadcast(above_band), "_band", "left")
-        .select(measure, (F.col("_above_band") + F.col("_above_value") + 1).alias(name))
+        .select(measure, "_part", (F.col("_above_band") + F.col("_above_value") + 1).alias(name))
     )
-    return lookup(df, ranks, measure).select(*df.columns, name)
+    return rows.join(ranks, [measure, "_part"], "left").select(*df.columns, name)
 
 
 def rank_labels(measure: ColumnOrName, *within: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ from tallyhouse.functions.money import exact
 from tallyhouse.functions.times import elapsed_days
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.schemas import COMPOSITE_KEYS
 
 DELIVERED = "delivered"
 UNCATEGORIZED = "uncategorized"
@@ -18,12 +19,20 @@ UNCATEGORIZED = "uncategorized"
 # Oldest purchase first. The id settles orders placed at the same instant.
 PURCHASE_ORDER = ("order_purchase_timestamp", "order_id")
 
+DELIVERY_OUTCOME = ("on_time_flag", "days_early", "delivery_time_days")
+LINE_KEY = COMPOSITE_KEYS["order_items"]
+
 
 def is_delivered() -> Column:
     """Whether an order's status is exactly ``delivered``."""
     return F.col("order_status") == DELIVERED
 
 
+def is_dated() -> Column:
+    """Whether an order's delivery time is known."""
+    return F.col("order_delivered_customer_date").isNotNull()
+
+
 def on_time_flag() -> Column:
     """1 for a delivery at or before the estimate's instant, else 0. An order that lacks either time counts as late."""
     in_time = F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date")
@@ -43,7 +52,7 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
 
 def dated_deliveries(orders: DataFrame) -> DataFrame:
     """The delivered orders whose delivery time is known."""
-    return delivered_orders(orders).where(F.col("order_delivered_customer_date").isNotNull())
+    return delivered_orders(orders).where(is_dated())
 
 
 def latest_reviews(reviews: DataFrame, *carry: str) -> DataFrame:
@@ -75,7 +84,7 @@ def with_review_score(orders: DataFrame, scores: DataFrame) -> DataFrame:
 
 def with_buyer(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Add the person and their address. ``customer_id`` is issued per order; the person is ``customer_unique_id``."""
-    return orders.join(customers, "customer_id", how)
+    return lookup(orders, customers, "customer_id", how, salt_by=["order_id"])
 
 
 def _purchase_history() -> WindowSpec:
@@ -134,7 +143,8 @@ def reported_category() -> Column:
 def with_category(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add ``category`` to every line. Lines of unknown products are ``uncategorized``, so no revenue is lost."""
     named = catalogue.select("product_id", reported_category().alias("category"))
-    return lookup(lines, named, "product_id").withColumn("category", F.coalesce("category", F.lit(UNCATEGORIZED)))
+    found = lookup(lines, named, "product_id", salt_by=LINE_KEY)
+    return found.withColumn("category", F.coalesce("category", F.lit(UNCATEGORIZED)))
 
 
 def order_shares(lines: DataFrame, *by: str) -> DataFrame:
@@ -145,6 +155,6 @@ def order_shares(lines: DataFrame, *by: str) -> DataFrame:
     return lines.groupBy("order_id", *by).agg(F.count("*").alias("line_count"), F.sum(exact("price")).alias("revenue"))
 
 
-def with_order(shares: DataFrame, orders: DataFrame) -> DataFrame:
-    """Keep the rows that belong to one of ``orders``, and add that order's columns."""
-    return lookup(shares, orders, "order_id", "inner")
+def with_order(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Keep the lines that belong to one of ``orders``, and add that order's columns unless ``how`` is ``semi``."""
+    return lookup(lines, orders, "order_id", how, salt_by=LINE_KEY)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import filter_by_keys, lookup
+from tallyhouse.operators.joins import filter_by_keys
 from tallyhouse.plans import facts, marts
 from tallyhouse.schemas import SOURCE_TABLES
 from tallyhouse.sources.scratch import checkpoint
@@ -64,7 +64,7 @@ class StoredCategoryRevenue:
     def __init__(self, root: str, orders: StoredOrders, items: DataFrame, catalogue: DataFrame):
         self.table = Table(items.sparkSession, root)
         self.orders = orders.table
-        self.items = items.select("order_id", "product_id", "price")
+        self.items = items.select(*facts.LINE_KEY, "product_id", "price")
         self.catalogue = catalogue
 
     def refresh(self) -> None:
@@ -103,7 +103,7 @@ class StoredCategoryRevenue:
             .agg(F.sum("sign").alias("sign"))
             .where(F.col("sign") != 0)
         )
-        lines = checkpoint(lookup(filter_by_keys(self.items, flipped, ["order_id"]), flipped, "order_id", "inner"))
+        lines = checkpoint(facts.with_order(filter_by_keys(self.items, flipped, ["order_id"]), flipped))
         categorized = facts.with_category(lines, filter_by_keys(self.catalogue, lines, ["product_id"]))
         signed_revenue = F.when(F.col("sign") > 0, F.col("revenue")).otherwise(-F.col("revenue"))
         changes = facts.order_shares(categorized, "category", "sign").select(

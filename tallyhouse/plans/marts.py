@@ -92,7 +92,7 @@ def seller_performance(scorecards: DataFrame) -> DataFrame:
 
 def delivery_time_review_score(order_categories: DataFrame, scored_deliveries: DataFrame) -> DataFrame:
     """Does a longer wait cost review points? One row per dated delivery and category of its lines."""
-    return order_categories.join(scored_deliveries, "order_id").select(
+    return scored_deliveries.join(order_categories, "order_id").select(
         "order_id", F.col("category").alias("product_category"), "delivery_time_days", "review_score"
     )
 

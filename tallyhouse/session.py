@@ -52,6 +52,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals its rows out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL settings to a session that was started elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():

@@ -23,8 +23,7 @@ SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.s
 
 
 def treat_as_large(patch, hot_key_rows=100):
-    """Have the joins take the paths that they otherwise keep for large tables."""
-    patch.setattr(joins, "SMALL_INPUT_BYTES", 0)
+    """Have the joins treat a few rows as they would a great many."""
     patch.setattr(joins, "CHEAP_SHUFFLE_BYTES", 0)
     patch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
 
@@ -172,3 +171,23 @@ def components_by_hand(linked_sets):
                 groups[-1] |= group
                 group_of.update(dict.fromkeys(group, groups[-1]))
     return sorted((member, min(group), len(group)) for member, group in group_of.items())
+
+
+def executed_scans(df, path_part):
+    """The rows read by each scan of matching files that ran for ``df``. A reused shuffle's scan counts once."""
+    scans, nodes = {}, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "ReusedExchangeExec":
+            nodes.append(node.child())
+        elif kind == "FileSourceScanExec" and path_part in node.relation().location().rootPaths().toString():
+            rows = node.metrics().apply("numOutputRows")
+            scans[rows.id()] = rows.value()
+        else:
+            nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+    return list(scans.values())
