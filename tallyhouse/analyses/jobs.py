@@ -100,7 +100,7 @@ def seller_order_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_threshold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each candidate minimum of orders per seller would keep."""
-    return sellers.seller_threshold_coverage(Models.open(spark, data_dir).seller_sales)
+    return sellers.seller_threshold_coverage(Models.open(spark, data_dir).seller_deliveries)
 
 
 def seller_revenue_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def threshold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both choices of a minimum order count side by side, over the same candidates."""
     models, floors = Models.open(spark, data_dir), (1, 5, 10, 20, 30, 50, 100)
     coverage = {
-        "seller": sellers.seller_threshold_coverage(models.seller_sales, floors),
+        "seller": sellers.seller_threshold_coverage(models.seller_deliveries, floors),
         "category": delivery.category_threshold_coverage(models.category_deliveries, floors),
     }
     return union_all(

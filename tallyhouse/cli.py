@@ -33,13 +33,16 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = commands.add_parser("ingest", help="replace the raw tables with a landed delivery")
     refresh = commands.add_parser("refresh", help="ingest a delivery, store the marts and evaluate all rules")
+    rebuild = commands.add_parser("rebuild", help="store the marts of the latest load and evaluate all rules")
     for command in (ingest, refresh):
         command.add_argument("landing_dir", help="the folder with the nine CSV inputs")
-        command.add_argument("warehouse", help="the warehouse folder")
         command.add_argument("--manifest", type=_read_json, default=MANIFEST, help="a JSON file of file name to table")
+    for command in (ingest, refresh, rebuild):
+        command.add_argument("warehouse", help="the warehouse folder")
+        command.add_argument("--database", help="also register the tables as views in this catalog database")
     ingest.add_argument("--profile", action="store_true", help="show the value counts of every loaded column")
-    refresh.add_argument("--database", help="also register the tables as views in this catalog database")
-    refresh.add_argument("--strict", action="store_true", help="exit with status 1 if a rule fails")
+    for command in (refresh, rebuild):
+        command.add_argument("--strict", action="store_true", help="exit with status 1 if a rule fails")
 
     superseded = commands.add_parser("superseded", help="list the old versions that a retention policy may expire")
     superseded.add_argument("folder", help="a warehouse or a stored table")
@@ -102,18 +105,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(start_session(), options.warehouse, options.manifest)
+    warehouse = Warehouse(start_session(), options.warehouse, getattr(options, "manifest", MANIFEST))
+    build = None
     if options.command == "ingest":
         loads = warehouse.ingest(options.landing_dir)
         if options.profile:
             load_profile(warehouse.models(), loads).show(100, truncate=False)
-        return
-    outcome = warehouse.refresh(options.landing_dir)
-    outcome.relations.show(100, truncate=False)
+    else:
+        build = warehouse.rebuild() if options.command == "rebuild" else warehouse.refresh(options.landing_dir)
+        build.relations.show(100, truncate=False)
     if options.database:
         warehouse.register(options.database)
-    if options.strict:
-        outcome.verdict.raise_if_failed()
+    if build and options.strict:
+        build.verdict.raise_if_failed()
 
 
 def _run(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:

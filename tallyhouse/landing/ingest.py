@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.schemas import DECLARED_TABLES, MANIFEST, SOURCE_TABLES
 from tallyhouse.session import run_for_each
-from tallyhouse.sources.csv_files import read_csv_declared, read_csv_inferred
+from tallyhouse.sources.csv_files import CsvError, read_csv_text, write_typed
 from tallyhouse.sources.files import list_entries
 from tallyhouse.sources.raw import raw_path
 
@@ -49,32 +49,47 @@ def check_delivery(spark: SparkSession, landing_dir: str, manifest: Mapping[str,
 
 
 def load_table(spark: SparkSession, path: str, table: str, data_dir: str) -> TableLoad:
-    """Write one CSV input as a raw Parquet table, and count what arrived there."""
-    read = read_csv_declared if table in DECLARED_TABLES else read_csv_inferred
-    rows, record_count = read(spark, path, SOURCE_TABLES[table])
-    target = raw_path(data_dir, table)
-    rows.write.parquet(target)
-    load = TableLoad(table, record_count, spark.read.schema(rows.schema).parquet(target).count())
-    log.info("%s: %d records, %d rows", *load)
-    return load
+    """Write one CSV input as a raw Parquet table. Raise unless it arrived whole and staging can read every value.
 
+    The columns that staging needs must be written in their types' notation. The types of any others are detected.
+    """
+    types, target = SOURCE_TABLES[table], raw_path(data_dir, table)
+    try:
+        text, record_count = read_csv_text(spark, path, list(types) if table in DECLARED_TABLES else None)
+    except CsvError as error:
+        raise DeliveryError(f"{path} was refused:", [f"{table}: {error}"]) from error
+    misfits = write_typed(text, {name: kind for name, kind in types.items() if name in text.columns}, target)
+    load = TableLoad(table, record_count, spark.read.parquet(target).count())
+    log.info("%s: %d records, %d rows", *load)
 
-def reconcile(loads: Iterable[TableLoad]) -> None:
-    """Raise one error that names every table whose rows differ from its source's records."""
-    problems = [
-        f"{load.table}: {load.source_records} records in the source, {load.loaded_rows} rows loaded"
-        for load in loads
-        if load.source_records != load.loaded_rows
+    problems = [f"{table}.{name}: the column is missing" for name in types if name not in text.columns]
+    problems += [
+        f"{table}.{name}: {count} value(s) are not of type {types[name]}, such as {example!r}"
+        for name, (count, example) in misfits.items()
     ]
+    if load.source_records != load.loaded_rows:
+        problems.append(f"{table}: {load.source_records} records in the source, {load.loaded_rows} rows loaded")
     if problems:
-        raise DeliveryError("Row counts do not reconcile:", problems)
+        raise DeliveryError(f"{path} was refused:", problems)
+    return load
 
 
 def load_delivery(
     spark: SparkSession, landing_dir: str, data_dir: str, manifest: Mapping[str, str] = MANIFEST
 ) -> list[TableLoad]:
-    """Load all inputs of a checked delivery into a new data folder, side by side, and reconcile their counts."""
+    """Load all inputs of a checked delivery into a new data folder, side by side.
+
+    One error names every column that is missing or mistyped, and every table whose rows differ from its records.
+    """
     paths = {table: f"{landing_dir}/{name}" for name, table in manifest.items()}
-    loads = list(run_for_each(spark, paths, lambda table: load_table(spark, paths[table], table, data_dir)).values())
-    reconcile(loads)
+
+    def attempt(table: str) -> TableLoad | DeliveryError:
+        try:
+            return load_table(spark, paths[table], table, data_dir)
+        except DeliveryError as refusal:
+            return refusal
+
+    loads = list(run_for_each(spark, paths, attempt).values())
+    if problems := [problem for load in loads if isinstance(load, DeliveryError) for problem in load.problems]:
+        raise DeliveryError(f"The delivery in {landing_dir} was refused:", problems)
     return loads

@@ -8,25 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import labelled, union_all
-from tallyhouse.plans import facts, marts, places
+from tallyhouse.plans import facts, marts, places, preview
+from tallyhouse.plans.builds import build_marts
 from tallyhouse.plans.incremental import StoredCategoryRevenue, StoredOrders
 from tallyhouse.plans.models import MART_NAMES, Models
 from tallyhouse.plans.staging import staging_name
-from tallyhouse.quality.profiles import column_profile
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.profiles import column_profile, table_profile
 from tallyhouse.schemas import SOURCE_TABLES
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.raw import raw_name, read_raw
+from tallyhouse.sources.scratch import scratch_folder, written
 from tallyhouse.sources.tables import Table
 
 
 def _published_model(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     models = Models.open(spark, data_dir)
-    models.publish_staging([table])
+    models.publish([table], marts=())
     return models.staged(table)
 
 
 def _published_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     models = Models.open(spark, data_dir)
-    models.publish_marts([name])
+    models.publish(tables=(), marts=[name])
     return models.mart(name)
 
 
@@ -78,8 +81,9 @@ def stage_category_translation(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all nine staging models and profile each of their columns."""
     models = Models.open(spark, data_dir)
-    models.publish_staging()
-    return union_all(labelled(column_profile(model), model=table) for table, model in models.staging_models().items())
+    models.publish(marts=())
+    profiles = (labelled(column_profile(model), model=table) for table, model in models.staging_models().items())
+    return union_all(profiles).drop("value_sum")
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +95,37 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_tables_publish(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Store the raw tables as a warehouse's load, and describe them as a second session finds them by name.
+
+    That session knows only ``target``. With a ``database``, the names are also entered in Spark's catalog.
+    """
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "warehouse"))
+    warehouse.store({table: read_raw(spark, data_dir, table) for table in SOURCE_TABLES})
+    if database:
+        warehouse.register(database)
+    reader = spark.newSession()
+    Warehouse(reader, warehouse.folder.root).attach()
+    found = union_all(labelled(table_profile(reader.table(raw_name(name))), table_name=name) for name in SOURCE_TABLES)
+    return spark.createDataFrame(found.toArrow())
+
+
+def marts_rebuild(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store, test and publish the marts of a raw load without reading CSV, and profile their stored columns."""
+    build = build_marts(spark, data_dir, target or scratch_folder(spark, "marts"))
+    build.models.publish()
+    return build.mart_columns
+
+
+def mart_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart rows that the later extracts of orders would add, remove or change. Nothing is published."""
+    models = Models.open(spark, data_dir, share_facts=True)
+    orders = preview.with_updates(models.staged("orders"), models.staged("order_updates"))
+    return preview.mart_changes(models, written(orders, scratch_folder(spark, "updated_orders")))
+
+
 def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart: each person's first-order state and whether they ordered again."""
     return _published_mart(spark, data_dir, "customer_repeat_rate")

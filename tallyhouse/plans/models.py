@@ -2,28 +2,32 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache, cached_property, partial, wraps
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import lookup, mark_hot_keys
+from tallyhouse.operators.joins import mark_hot_keys
 from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts, marts, places
 from tallyhouse.plans.staging import publish_staging_view, stage
 from tallyhouse.schemas import SOURCE_TABLES
 from tallyhouse.session import configure
-from tallyhouse.sources.raw import derived_names, derived_path, raw_name, read_raw
+from tallyhouse.sources.files import list_entries
+from tallyhouse.sources.raw import latest_build, raw_name, read_raw
 from tallyhouse.sources.scratch import checkpoint
 
-MART_NAMES = (
-    "customer_repeat_rate",
-    "time_between_orders",
-    "first_order_retention",
-    "category_revenue_and_volume",
-    "seller_performance",
-    "delivery_time_review_score",
-)
-
-# What a refresh stores, in the order of building. The relations of one layer do not depend on one another.
+# Each mart, and the raw tables that it is made from.
+MART_SOURCES = {
+    "customer_repeat_rate": ("orders", "customers"),
+    "time_between_orders": ("orders", "customers"),
+    "first_order_retention": ("orders", "customers", "order_reviews"),
+    "category_revenue_and_volume": ("orders", "order_items", "products", "category_translation"),
+    "seller_performance": ("orders", "order_items", "order_reviews"),
+    "delivery_time_review_score": ("orders", "order_items", "products", "category_translation", "order_reviews"),
+}
+MART_NAMES = tuple(MART_SOURCES)
+
+# What a build stores, in the order of building. The relations of one layer do not depend on one another.
 STORED_LAYERS = (
     ("pooled_opening_orders", "review_scores", "order_categories", "order_sellers"),
     ("ranked_categories", "seller_scorecards"),
@@ -59,20 +63,26 @@ class Models:
         self.raw = cache(open_raw)
         self.staged = cache(lambda table: stage(self.raw(table), table))
         self.stored = stored or {}
-        self._common = shared if share_facts else lambda df: df
+        self.share_facts = share_facts
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, share_facts: bool = False) -> "Models":
-        """The models over a data folder, using whatever a refresh has stored in it."""
-        configure(spark)
-        names = derived_names(spark, data_dir)
-        stored = {name: partial(spark.read.parquet, derived_path(data_dir, name)) for name in names}
-        return cls(partial(read_raw, spark, data_dir), stored, share_facts)
+    def open(
+        cls, spark: SparkSession, data_dir: str, share_facts: bool = False, build_dir: str | None = None
+    ) -> "Models":
+        """The models over a data folder, using whatever is stored in ``build_dir`` or else in its latest build."""
+        build_dir = build_dir or latest_build(spark, data_dir)
+        built = list_entries(spark, build_dir) if build_dir else []
+        stored = {entry.name: partial(spark.read.parquet, entry.path) for entry in built}
+        return cls(partial(read_raw, configure(spark), data_dir), stored, share_facts)
 
     def keyed(self, table: str, *keys: str) -> DataFrame:
         """A staging model that is about to be joined on ``keys``, with their dominant values marked for salting."""
         return mark_hot_keys(self.staged(table), *keys)
 
+    def _common(self, fact: DataFrame, *key: str) -> DataFrame:
+        """A fact that several marts read. Spark reuses only shuffles, so one that has none is shuffled by ``key``."""
+        return shared(fact.repartition(*key) if key else fact) if self.share_facts else fact
+
     def staging_models(self) -> dict[str, DataFrame]:
         """The nine staging models by table."""
         return {table: self.staged(table) for table in SOURCE_TABLES}
@@ -87,32 +97,38 @@ class Models:
         """The six marts by name."""
         return {name: self.mart(name) for name in MART_NAMES}
 
-    def publish(self) -> None:
-        """Publish all raw tables, staging models and marts as views of the session."""
-        self.publish_staging()
-        self.publish_marts()
-
-    def publish_staging(self, tables: Iterable[str] = SOURCE_TABLES) -> None:
-        """Publish ``raw_<table>`` and ``staged_<table>`` as views of the session, in place of any earlier load."""
+    def publish(self, tables: Iterable[str] = SOURCE_TABLES, marts: Iterable[str] = MART_NAMES) -> None:
+        """Show this load in the session: ``raw_<table>``, ``staged_<table>``, and ``marts`` under their own names.
+
+        The tables that the marts are made from are published with them. Any other published mart that is made from a
+        table that now changes is redefined over the ``raw_`` names, so that no view goes on showing an earlier load.
+        """
+        views = {name: self.mart(name) for name in marts}
+        raw = {table: self.raw(table) for table in chain(tables, *map(MART_SOURCES.get, views))}
+        spark = next(iter(raw.values())).sparkSession
+        changed = {table for table, rows in raw.items() if not _is_published(rows, raw_name(table))}
+        for table, rows in raw.items():
+            rows.createOrReplaceTempView(raw_name(table))
         for table in tables:
-            raw = self.raw(table)
-            raw.createOrReplaceTempView(raw_name(table))
-            publish_staging_view(raw.sparkSession, table)
+            publish_staging_view(spark, table)
 
-    def publish_marts(self, names: Iterable[str] = MART_NAMES) -> None:
-        """Publish marts under their own names as views of the session, in place of any earlier load."""
-        for name in names:
-            self.mart(name).createOrReplaceTempView(name)
+        latest = _Definitions(lambda table: spark.table(raw_name(table)))
+        for name, sources in MART_SOURCES.items():
+            if name not in views and changed.intersection(sources):
+                if all(map(spark.catalog.tableExists, (name, *map(raw_name, sources)))):
+                    views[name] = latest.mart(name)
+        for name, mart in views.items():
+            mart.createOrReplaceTempView(name)
 
     @cached_property
     def buyer_orders(self) -> DataFrame:
         """Orders of every status with their person. Orders without a customer row are left out."""
-        return facts.with_buyer(self.staged("orders"), self.staged("customers"))
+        return facts.with_buyer(self.keyed("orders", "customer_id"), self.staged("customers"))
 
     @_stored_or_built
     def pooled_opening_orders(self) -> DataFrame:
         """Each person's first two orders, where orders without a customer row are those of one null person."""
-        orders = facts.with_buyer(self.staged("orders"), self.staged("customers"), "left")
+        orders = facts.with_buyer(self.keyed("orders", "customer_id"), self.staged("customers"), "left")
         histories = orders.select("customer_unique_id", *facts.PURCHASE_ORDER, "customer_state")
         return self._common(facts.opening_orders(histories))
 
@@ -131,15 +147,21 @@ class Models:
         """Delivered orders with their delivery outcome."""
         return facts.delivered_orders(self.staged("orders"))
 
+    @cached_property
+    def delivery_outcomes(self) -> DataFrame:
+        """The few columns of the delivered orders that the marts and their analyses read."""
+        outcome = ("order_purchase_timestamp", "order_delivered_customer_date", *facts.DELIVERY_OUTCOME)
+        return self._common(self.delivered_orders.select("order_id", *outcome), "order_id")
+
     @cached_property
     def order_outcomes(self) -> DataFrame:
         """Delivered orders with their delivery outcome and review score, null without a review."""
-        return facts.with_review_score(self.delivered_orders, self.review_scores)
+        return facts.with_review_score(self.delivery_outcomes, self.review_scores)
 
     @cached_property
     def delivered_lines(self) -> DataFrame:
         """The lines of delivered orders."""
-        return lookup(self.keyed("order_items", "order_id"), self.delivered_orders, "order_id", "semi")
+        return facts.with_order(self.keyed("order_items", "order_id"), self.delivered_orders, "semi")
 
     @cached_property
     def dated_deliveries(self) -> DataFrame:
@@ -149,7 +171,7 @@ class Models:
     @cached_property
     def scored_deliveries(self) -> DataFrame:
         """Dated deliveries with their review score, null without a review."""
-        return facts.with_review_score(self.dated_deliveries, self.review_scores)
+        return self.order_outcomes.where(facts.is_dated())
 
     @cached_property
     def addressed_deliveries(self) -> DataFrame:
@@ -184,22 +206,28 @@ class Models:
     @cached_property
     def category_sales(self) -> DataFrame:
         """One row per delivered order and category."""
-        return self.order_categories.join(self.delivered_orders, "order_id")
+        return self.order_categories.join(self.delivery_outcomes, "order_id")
 
     @cached_property
     def category_deliveries(self) -> DataFrame:
         """One row per dated delivery and category: the delivery mart's rows, for uses that need no reviews."""
         return self.order_categories.join(self.dated_deliveries, "order_id")
 
+    @cached_property
+    def seller_deliveries(self) -> DataFrame:
+        """One row per delivered order and seller, for uses that need no reviews."""
+        return self.order_sellers.join(self.delivery_outcomes, "order_id")
+
     @cached_property
     def seller_sales(self) -> DataFrame:
         """One row per delivered order and seller, with the order's delivery outcome and review score."""
-        return facts.with_order(self.order_sellers, self.order_outcomes)
+        return self.order_outcomes.join(self.order_sellers, "order_id")
 
     @cached_property
     def shipments(self) -> DataFrame:
         """One row per dated delivery and seller, with the distance from the seller to the customer."""
-        return places.shipments(self.order_sellers, self.buyer_deliveries, self.staged("sellers"), self.zip_locations)
+        sellers = self.keyed("sellers", "seller_zip_code_prefix")
+        return places.shipments(self.order_sellers, self.buyer_deliveries, sellers, self.zip_locations)
 
     @_stored_or_built
     def ranked_categories(self) -> DataFrame:
@@ -245,3 +273,19 @@ class Models:
     def delivery_time_review_score(self) -> DataFrame:
         """Mart: one row per dated delivery and category."""
         return marts.delivery_time_review_score(self.order_categories, self.scored_deliveries)
+
+
+class _Definitions(Models):
+    """Models that read nothing until they are queried, and so leave dominant keys to adaptive execution."""
+
+    def keyed(self, table: str, *keys: str) -> DataFrame:
+        return self.staged(table)
+
+
+def _is_published(rows: DataFrame, name: str) -> bool:
+    """Whether ``name`` already stands for these very rows."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(name):
+        return False
+    shown = spark.table(name)
+    return shown.sameSemantics(rows) and set(shown.inputFiles()) == set(rows.inputFiles())

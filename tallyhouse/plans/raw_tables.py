@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.models import Models
 from tallyhouse.plans.staging import publish_staging_view, staging_name
 from tallyhouse.session import configure
-from tallyhouse.sources.raw import raw_name
 from tallyhouse.sources.tables import Table
 
 
@@ -23,8 +23,8 @@ class RawTable:
         self.publish()
 
     def publish(self) -> None:
-        """Point the table's name at its latest load."""
-        self.stored.read().createOrReplaceTempView(raw_name(self.table))
+        """Point the table's name at its latest load, and with it the staging view and all published marts."""
+        Models(lambda _: self.stored.read()).publish([self.table], marts=())
 
     def publish_staging(self) -> str:
         """Publish the staging view, which follows all later loads by itself, and return its name."""

@@ -1,36 +1,21 @@
-"""A warehouse folder, and the two ways to fill it from a landed delivery."""
+"""A warehouse folder: loading a delivery into it, building its marts, and showing both by name."""
 
-import logging
-from collections import Counter
 from collections.abc import Iterable, Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.landing.ingest import TableLoad, check_delivery, load_delivery
-from tallyhouse.operators.joins import labelled, union_all
-from tallyhouse.plans.models import MART_NAMES, STORED_LAYERS, Models
+from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.builds import RULE_OUTCOMES, Build, build_marts
+from tallyhouse.plans.models import MART_NAMES, Models
 from tallyhouse.plans.staging import staging_name, staging_query
-from tallyhouse.quality.declarations import ALL_RULES
 from tallyhouse.quality.profiles import column_profile
-from tallyhouse.quality.rules import Verdict, evaluate, verdict
 from tallyhouse.schemas import MANIFEST, SOURCE_TABLES
 from tallyhouse.session import configure, run_for_each
-from tallyhouse.sources.raw import derived_names, derived_path, raw_name, raw_path
+from tallyhouse.sources.raw import latest_build, raw_name, raw_path
 from tallyhouse.sources.versions import VersionedFolder
 
-log = logging.getLogger(__name__)
-
-RULE_OUTCOMES = "rule_outcomes"
-
-
-class Refresh(NamedTuple):
-    """The outcome of a full refresh: rows and failed rules per published relation, and the overall verdict."""
-
-    relations: DataFrame
-    verdict: Verdict
-
 
 class Warehouse:
     """Raw tables and marts that change together.
@@ -58,55 +43,57 @@ class Warehouse:
     def ingest(self, landing_dir: str) -> list[TableLoad]:
         """Validate a delivery, replace the raw tables with it, reconcile their row counts, and publish the load.
 
-        The marts are published as views that compute on every read. Use :meth:`refresh` to store them.
+        The marts are published as views that compute on every read. Use :meth:`rebuild` to store them.
         """
         check_delivery(self.spark, landing_dir, self.manifest)
         with self.folder.new_version() as data_dir:
             loads = load_delivery(self.spark, landing_dir, data_dir, self.manifest)
-            models = Models.open(self.spark, data_dir)
-            # A load that lacks a column of a staging model fails here, before it replaces a usable one.
-            models.staging_models()
-        models.publish()
+        self.models().publish()
         return loads
 
-    def refresh(self, landing_dir: str) -> Refresh:
-        """Ingest a delivery, store the marts and their shared facts, evaluate every rule, and publish all by name.
+    def store(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make nine DataFrames, unchanged, the latest load. This is for sources that are typed already."""
+        with self.folder.new_version() as data_dir:
+            run_for_each(self.spark, SOURCE_TABLES, lambda name: tables[name].write.parquet(raw_path(data_dir, name)))
+        self.attach()
 
-        Failed rules are reported, and stored as ``rule_outcomes``, but they withhold neither rows nor relations.
-        """
+    def attach(self) -> None:
+        """Publish the latest finished load's raw tables and staging models in this session, without copying them."""
+        self.models().publish(marts=())
+
+    def rebuild(self) -> Build:
+        """Store and test the marts of the latest load anew, without reading any CSV, and publish all by name."""
+        build = build_marts(self.spark, self.data_dir())
+        build.models.publish()
+        return build
+
+    def refresh(self, landing_dir: str) -> Build:
+        """:meth:`ingest` and :meth:`rebuild` as one step, so that the new load appears only together with its marts."""
         check_delivery(self.spark, landing_dir, self.manifest)
         with self.folder.new_version() as data_dir:
             load_delivery(self.spark, landing_dir, data_dir, self.manifest)
-            for layer in STORED_LAYERS:
-                models = Models.open(self.spark, data_dir)
-                self._store({name: getattr(models, name) for name in layer}, data_dir)
-            models = Models.open(self.spark, data_dir)
-            self._store({RULE_OUTCOMES: evaluate(models.staging_models() | models.marts(), ALL_RULES)}, data_dir)
-        models.publish()
-        overall = verdict(self.spark.read.parquet(derived_path(data_dir, RULE_OUTCOMES)))
-        log.info("%s", overall)
-        return Refresh(_relations(models, overall), overall)
+            build = build_marts(self.spark, data_dir)
+        build.models.publish()
+        return build
 
     def register(self, database: str) -> None:
-        """Show the latest refresh to other sessions and tools, as views in a database of Spark's catalog.
+        """Show the latest load to other sessions and tools, as views in a database of Spark's catalog.
 
-        The catalog switches views one at a time, so readers who must never see two loads at once should go through
-        :meth:`models` instead.
+        If the load has no stored marts yet, the views of earlier ones are withdrawn. The catalog switches views one at
+        a time, so readers who must never see two loads at once should go through :meth:`attach` instead.
         """
         data_dir = self.data_dir()
-        if RULE_OUTCOMES not in derived_names(self.spark, data_dir):
-            raise ValueError("The latest load has no stored marts; refresh the warehouse before registering it.")
+        build_dir, built = latest_build(self.spark, data_dir), (*MART_NAMES, RULE_OUTCOMES)
         paths = {raw_name(table): raw_path(data_dir, table) for table in SOURCE_TABLES}
-        paths |= {name: derived_path(data_dir, name) for name in (*MART_NAMES, RULE_OUTCOMES)}
+        paths |= {name: f"{build_dir}/{name}" for name in built if build_dir}
         views = {name: f"SELECT * FROM parquet.`{path}`" for name, path in paths.items()}
         views |= {staging_name(table): staging_query(table, f"{database}.{raw_name(table)}") for table in SOURCE_TABLES}
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name in set(built) - set(views):
+            self.spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
         for name, query in views.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
 
-    def _store(self, relations: Mapping[str, DataFrame], data_dir: str) -> None:
-        run_for_each(self.spark, relations, lambda name: relations[name].write.parquet(derived_path(data_dir, name)))
-
 
 def load_profile(models: Models, loads: Iterable[TableLoad]) -> DataFrame:
     """Per column of the loaded raw tables: source records, stored rows, non-null values and distinct values."""

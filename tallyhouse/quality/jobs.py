@@ -11,7 +11,7 @@ from tallyhouse.plans import facts
 from tallyhouse.plans.models import Models
 from tallyhouse.quality import declarations, profiles
 from tallyhouse.quality.rules import AcceptedValues, Expression, NotNull, Rule, Unique, evaluate, verdict
-from tallyhouse.quality.violations import broken_rows, offending_rows, offending_values, readable_key
+from tallyhouse.quality.violations import broken_rows, offending_rows, offending_values, readable_key, repeated_mart_keys
 from tallyhouse.schemas import ROW_KEYS
 from tallyhouse.sources.scratch import checkpoint
 
@@ -85,8 +85,9 @@ def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged key values, surrogate keys included, that the ``unique`` rules object to."""
-    return offending_values(Models.open(spark, data_dir).staged, declarations.STAGING_RULES, Unique)
+    """The key values in staging and marts, surrogate keys included, that the ``unique`` rules object to."""
+    models = Models.open(spark, data_dir, share_facts=True)
+    return offending_values(models.staged, declarations.STAGING_RULES, Unique).union(repeated_mart_keys(models.mart))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +161,5 @@ def revenue_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the category and seller marts neither lose nor repeat any delivered revenue."""
     models = Models.open(spark, data_dir)
     delivered = facts.order_shares(models.staged("order_items")).join(models.delivered_orders, "order_id", "semi")
-    # The scorecards are the seller mart's rows before they are ranked, which has no bearing on their sum.
-    marts = {
-        "category_revenue_and_volume": models.category_revenue_and_volume,
-        "seller_performance": models.seller_scorecards,
-    }
+    marts = {name: models.mart(name) for name in ("category_revenue_and_volume", "seller_performance")}
     return profiles.revenue_reconciliation(delivered, marts)

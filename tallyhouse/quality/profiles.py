@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from tallyhouse.functions.money import exact
 from tallyhouse.functions.stats import ratio
@@ -17,19 +18,50 @@ def _total(value: Column | str) -> Column:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column, with its position, its type, and the counts of rows, non-null values and distinct values."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).cast("bigint").alias("position"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("non_null"),
-            F.count_distinct(name).alias("distinct_values"),
+    """One row per column: its position and type, the counts of rows, non-null and distinct values, and their sum.
+
+    ``value_sum`` is exact for numbers, counts the true values of a boolean, and is null for other types. Each value
+    travels as one narrow row, in the slot for its type, and equal values are counted before the shuffle.
+    """
+    slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(kind for _, kind in df.dtypes))}
+    summable = [field.dataType.simpleString() for field in df.schema if isinstance(field.dataType, NumericType | BooleanType)]
+
+    def cell(name: str, own_kind: str) -> str:
+        parts = (f"{f'`{name}`' if kind == own_kind else 'NULL'} AS {slot}" for kind, slot in slots.items())
+        return f"struct({', '.join(parts)})"
+
+    cells = df.selectExpr(f"posexplode(array({', '.join(cell(*column) for column in df.dtypes)})) AS (index, cell)")
+    values = cells.select("index", "cell.*").groupBy("index", *slots.values()).count()
+    is_value = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
+    amount = F.coalesce(*(exact(slots[kind]) for kind in dict.fromkeys(summable)), F.lit(0))
+    # The added rows keep every column in the result when the table is empty.
+    every_column = df.sparkSession.range(0, len(df.columns), numPartitions=1).select(F.col("id").cast("int").alias("index"))
+    names, kinds = (F.get(F.lit(list(part)), "index") for part in zip(*df.dtypes))
+    return (
+        values.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("index")
+        .agg(
+            names.alias("column_name"),
+            (F.col("index") + 1).cast("bigint").alias("position"),
+            kinds.alias("data_type"),
+            _total("count").alias("row_count"),
+            _total(F.when(is_value, F.col("count"))).alias("non_null"),
+            F.count_if(is_value).alias("distinct_values"),
+            F.when(kinds.isin(summable), _total(amount * F.col("count"))).cast("double").alias("value_sum"),
         )
-        for position, (name, data_type) in enumerate(df.dtypes, start=1)
-    ]
-    return aggregate_to_rows(df, columns)
+        .drop("index")
+    )
+
+
+def table_profile(df: DataFrame) -> DataFrame:
+    """One row with the table's column names and its counts of rows, distinct rows and nulls."""
+    nulls = sum(F.col(name).isNull().cast("int") for name in df.columns)
+    return df.groupBy(*df.columns).agg(F.count("*").alias("_copies")).agg(
+        F.lit(",".join(df.columns)).alias("column_names"),
+        _total("_copies").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        _total(nulls * F.col("_copies")).alias("null_values"),
+    )
 
 
 def grain_profile(df: DataFrame, key: Sequence[str]) -> DataFrame:

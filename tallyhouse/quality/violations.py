@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import labelled, union_all
+from tallyhouse.quality.declarations import MART_RULES
 from tallyhouse.quality.rules import AcceptedValues, Expression, NotNull, Rule, Unique
 
 
@@ -15,7 +16,7 @@ def readable_key(columns: Sequence[str]) -> Column:
     return F.when(F.coalesce(*parts).isNotNull(), F.concat_ws("-", *parts))
 
 
-def broken_rows(model: DataFrame, rules: Mapping[str, NotNull | Expression], label: str) -> DataFrame:
+def broken_rows(model: DataFrame, rules: Mapping[str | int, NotNull | Expression], label: str) -> DataFrame:
     """Each row of ``model`` once for every rule that it breaks, with the rule's key in a column named ``label``."""
     breaks_any = F.greatest(F.lit(False), *(rule.flags() for rule in rules.values()))
     broken = F.array(*(F.when(rule.flags(), key) for key, rule in rules.items()))
@@ -30,14 +31,17 @@ def offending_rows(
 ) -> DataFrame:
     """Every failure of the rules of one kind, as ``model``, ``column_name``, ``row_key`` and the ``value`` as text."""
 
-    def failures(model: str, by_column: Mapping[str, Rule]) -> DataFrame:
-        value = F.coalesce(*(F.when(F.col("column_name") == name, F.col(name).cast("string")) for name in by_column))
-        return broken_rows(models[model], by_column, "column_name").select(
-            F.lit(model).alias("model"), "column_name", readable_key(keys[model]).alias("row_key"), value.alias("value")
+    def failures(model: str, own_rules: Sequence[Rule]) -> DataFrame:
+        columns = [rule.column for rule in own_rules]
+        return broken_rows(models[model], dict(enumerate(own_rules)), "_rule").select(
+            F.lit(model).alias("model"),
+            F.get(F.lit(columns), "_rule").alias("column_name"),
+            readable_key(keys[model]).alias("row_key"),
+            F.get(F.array(*(F.col(name).cast("string") for name in columns)), "_rule").alias("value"),
         )
 
-    chosen = {model: {rule.column: rule for rule in rules[model] if isinstance(rule, kind)} for model in rules}
-    return union_all(failures(model, by_column) for model, by_column in chosen.items() if by_column)
+    chosen = {model: [rule for rule in rules[model] if isinstance(rule, kind)] for model in rules}
+    return union_all(failures(model, own_rules) for model, own_rules in chosen.items() if own_rules)
 
 
 def offending_values(
@@ -50,3 +54,8 @@ def offending_values(
         for rule in own_rules
         if isinstance(rule, kind)
     )
+
+
+def repeated_mart_keys(open_mart: Callable[[str], DataFrame]) -> DataFrame:
+    """The keys behind every failed ``unique`` rule of the marts as they stand, such as those of ``spark.table``."""
+    return offending_values(open_mart, MART_RULES, Unique).toDF("model", "column_name", "key_value", "occurrences")

@@ -1,18 +1,22 @@
-"""Strict, splittable reading of a CSV input: one file, or a folder of pieces that each start with the header.
+"""Strict, splittable reading of a CSV input: one file, or several pieces that each start with the header.
 
-Spark's ``multiLine`` mode reads a whole file in one task and rewrites line breaks inside values. So the input is first
-scanned as plain lines. If every line is a whole record, Spark's ordinary CSV reader takes over. Otherwise lines are
-joined into records by counting quotes, which works block by block on a file of any size.
+Spark's ``multiLine`` mode reads a whole file in one task and rewrites line breaks inside values. So an input is passed
+over twice. The first pass counts and checks its plain lines. In the second, the pieces whose every line is a whole
+record go to Spark's ordinary CSV reader, unshuffled. Only in the others are lines joined into records by counting
+quotes, which works block by block on a file of any size.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.operators.reuse import shared
+from tallyhouse.sources.scratch import scratch_folder, written
+
+_NOTATION = csv_text.FULL_PRECISION_NOTATION
 
 
 class CsvInput(NamedTuple):
@@ -22,6 +26,10 @@ class CsvInput(NamedTuple):
     record_count: int
 
 
+class CsvError(ValueError):
+    """An input cannot be read as CSV at all."""
+
+
 def read_csv_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> CsvInput:
     """Read fields by position as the given columns and types, skipping the header whatever it says."""
     text = read_csv_text(spark, path, list(columns))
@@ -31,57 +39,66 @@ def read_csv_declared(spark: SparkSession, path: str, columns: Mapping[str, str]
 def read_csv_inferred(spark: SparkSession, path: str, preferred: Mapping[str, str] | None = None) -> CsvInput:
     """Read the columns that the header names, with types detected from all records."""
     text = read_csv_text(spark, path)
-    return text._replace(rows=_cast(text.rows, detect_types(text.rows, preferred or {})))
+    fields = written(text.rows, scratch_folder(spark, "csv_fields"))
+    return text._replace(rows=_cast(fields, detect_types(fields, preferred or {})))
 
 
 def read_csv_text(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> CsvInput:
     """Read every field as text, and empty fields as null. Computing the rows fails on a malformed record."""
     lines = _read_lines(spark, path)
-    text = _without_carriage_return(F.col("text"))
-    # Spark's reader would split a line at a carriage return, and drop the other two characters.
-    is_fragile = text.contains("\r") | text.contains("\0") | text.startswith("\N{BYTE ORDER MARK}")
-    is_plain = csv_text.is_soundly_quoted(text) & ~is_fragile
-    per_file = lines.groupBy("file").agg(
-        (F.count("*") - 1).alias("records"),
-        F.bool_and(is_plain).alias("is_plain"),
-        F.bool_and(F.is_valid_utf8("text")).alias("is_utf8"),
-    )
-    record_count, all_plain, all_utf8 = per_file.agg(F.sum("records"), F.min("is_plain"), F.min("is_utf8")).first()
-    if record_count is None:
-        raise ValueError(f"{path} is empty: it does not even have a header.")
-    if not all_utf8:
-        raise ValueError(f"{path} is not valid UTF-8.")
-    if not all_plain:
-        return _read_records(checkpoint(_join_lines(lines)), path, names)
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=names is not None)
-    schema = names and ", ".join(f"{_quoted(name)} string" for name in names)
-    return CsvInput(reader.csv(path, schema=schema), record_count)
+    record_count, fragile_pieces = _survey(lines, path)
+
+    check_headers = names is None
+    options = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": not check_headers}
+    names = names or spark.read.options(multiLine=True, **options).csv(path).columns
+    rows = spark.read.options(**options).csv(path, schema=", ".join(f"{_quoted(name)} string" for name in names))
+    if fragile_pieces:
+        records = _join_lines(_read_lines(spark, path, fragile_pieces))
+        plain = rows.where(~F.col("_metadata.file_path").isin(fragile_pieces))
+        rows = plain.union(_split_records(records, names, check_headers))
+    return CsvInput(rows, record_count)
 
 
 def detect_types(text: DataFrame, preferred: Mapping[str, str]) -> dict[str, str]:
-    """Choose for each text column its ``preferred`` type if all values cast to it, else the narrowest that fits.
+    """Choose for each text column its ``preferred`` type if all values fit it, else the narrowest that they fit.
 
     The preference keeps an id such as ``007`` from becoming a number, and gives a column without values its usual type.
     """
-    notation = csv_text.FULL_PRECISION_NOTATION
-    types = {name: preferred.get(name) for name in text.columns}
 
-    def aggregate(names: Sequence[str], measure: Callable[[Column, str], Column]) -> dict:
-        row = text.agg(*(measure(F.col(_quoted(name)), types[name]) for name in names)).first() if names else ()
-        return dict(zip(names, row))
+    def choice(name: str) -> Column:
+        value = F.col(_quoted(name))
+        narrowest = csv_text.narrowest_type(value, _NOTATION)
+        if name not in preferred:
+            return narrowest
+        misfits = F.count_if(~csv_text.fits(value, preferred[name], _NOTATION))
+        return F.when(misfits == 0, preferred[name]).otherwise(narrowest)
+
+    return dict(zip(text.columns, text.agg(*map(choice, text.columns)).first())) if text.columns else {}
 
-    # Confirming one type is much cheaper than trying all, and is usually the end of the matter.
-    to_confirm = [name for name in types if types[name] not in (None, "string")]
-    misfits = aggregate(to_confirm, lambda value, usual: F.count(value) - F.count(value.try_cast(usual)))
-    undecided = [name for name in types if types[name] is None or misfits.get(name)]
-    return types | aggregate(undecided, lambda value, _: csv_text.narrowest_type(value, notation))
 
+def write_typed(text: DataFrame, known_types: Mapping[str, str], path: str) -> dict[str, tuple[int, str]]:
+    """Write text columns as Parquet with their ``known_types``, detecting the types of any others.
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    Returns, for each column with values that do not fit its type, how many there are and one of them. They are counted
+    during the write and stored as nulls, so a table that has any must not be used.
+    """
+    types = {**detect_types(text.drop(*known_types), {}), **known_types}
+    values = {name: F.col(_quoted(name)) for name in text.columns}
+    typed = F.struct(*(csv_text.try_typed(value, types[name], _NOTATION).alias(name) for name, value in values.items()))
+    both = text.select(F.struct("*").alias("text"), typed.alias("typed"))
+    misfits = {name: F.when(both.typed[name].isNull(), both.text[name]) for name in values}
+    observed = Observation()
+    summaries = (F.struct(F.count(misfit), F.min(misfit)).alias(name) for name, misfit in misfits.items())
+    both.observe(observed, *summaries).select("typed.*").write.parquet(path)
+    return {name: (count, example) for name, (count, example) in observed.get.items() if count}
+
+
+def _read_lines(spark: SparkSession, path: str, pieces: Sequence[str] = ()) -> DataFrame:
     """Physical lines with their place in the file. ``flips`` is 1 if a line opens or closes a quoted field."""
+    lines, file = spark.read.text(path, lineSep="\n"), F.col("_metadata.file_path")
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
+    return (lines.where(file.isin(pieces)) if pieces else lines).select(
+        file.alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
@@ -89,21 +106,73 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _survey(lines: DataFrame, path: str) -> tuple[int, list[str]]:
+    """The number of records after the headers, and the pieces that Spark's line-by-line reader would get wrong.
+
+    A line ends a record unless it leaves a field open. So the records are counted from the places of the lines that
+    flip the quoting, and nothing else leaves the scan but one row per block.
+    """
+    text = _without_carriage_return(F.col("text"))
+    # Spark's reader would split a line at a carriage return, and drop the other two characters.
+    is_fragile = text.contains("\r") | text.contains("\0") | text.startswith("\N{BYTE ORDER MARK}")
+    parts = lines.groupBy("file", "block", F.when(F.col("flips") == 1, F.col("line")).alias("flip")).agg(
+        F.count("*").alias("lines"),
+        F.max("line").alias("last_line"),
+        F.bool_and(csv_text.is_soundly_quoted(text) & ~is_fragile).alias("is_plain"),
+        F.bool_and(F.is_valid_utf8("text")).alias("is_utf8"),
+    )
+    checks = F.bool_and("is_plain").alias("is_plain"), F.bool_and("is_utf8").alias("is_utf8")
+
+    # Supposing that a block starts outside quotes, its odd flips leave all later lines open and its even ones undo that.
+    block = Window.partitionBy("file", "block")
+    sign = 2 * (F.count("flip").over(block.orderBy("flip")) % 2) - 1
+    parts = parts.withColumn("open_lines", sign * (F.max("last_line").over(block) + 1 - F.col("flip")))
+    blocks = parts.groupBy("file", "block").agg(
+        F.sum("lines").alias("lines"),
+        F.count("flip").alias("flips"),
+        F.zeroifnull(F.sum("open_lines")).alias("open_lines"),
+        *checks,
+    )
+    starts_inside = (F.sum("flips").over(Window.partitionBy("file").orderBy("block")) - F.col("flips")) % 2 == 1
+    records = F.when(starts_inside, F.col("open_lines")).otherwise(F.col("lines") - F.col("open_lines"))
+    pieces = blocks.withColumn("records", records).groupBy("file")
+    pieces = pieces.agg((F.sum("records") - 1).alias("records"), (F.sum("flips") % 2 == 1).alias("is_cut"), *checks)
+
+    record_count, cut_piece, all_utf8, fragile = pieces.agg(
+        F.sum("records"),
+        F.min(F.when(F.col("is_cut"), F.col("file"))),
+        F.bool_and("is_utf8"),
+        # Spark itself keeps the path of every piece on the driver.
+        F.collect_list(F.when(~F.col("is_plain"), F.col("file"))),
+    ).first()
+    if record_count is None:
+        raise CsvError(f"{path} is empty: it does not even have a header.")
+    if not all_utf8:
+        raise CsvError(f"{path} is not valid UTF-8.")
+    if cut_piece:
+        raise CsvError(f"Malformed record in {cut_piece}, with a stray or unclosed quote.")
+    return record_count, fragile
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Join lines into records. A line continues a record if an odd number of earlier lines flipped the quoting."""
     blocks_of_file = Window.partitionBy("file").orderBy("block")
     lines_of_block = Window.partitionBy("file", "block").orderBy("line")
+    lines = shared(
+        lines.withColumns(
+            {
+                "within_block": F.sum("flips").over(lines_of_block) - F.col("flips"),
+                "is_header": (F.col("block") == 0) & (F.row_number().over(lines_of_block) == 1),
+            }
+        )
+    )
     blocks = (
         lines.groupBy("file", "block")
         .agg(F.sum("flips").alias("flips"))
         .select("file", "block", (F.sum("flips").over(blocks_of_file) - F.col("flips")).alias("carried"))
     )
-    placed = lines.withColumns(
-        {
-            "within_block": F.sum("flips").over(lines_of_block) - F.col("flips"),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(lines_of_block) == 1),
-        }
-    ).join(blocks, ["file", "block"])
+    # There is one row per block, and the driver has already held a larger description of each to plan the scan.
+    placed = lines.join(F.broadcast(blocks), ["file", "block"])
 
     flips_before = F.col("carried") + F.col("within_block")
     starts_inside, ends_inside = flips_before % 2, (flips_before + F.col("flips")) % 2
@@ -121,20 +190,15 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     return placed.where(is_whole).select(*columns).unionByName(joined.select(*columns))
 
 
-def _read_records(records: DataFrame, path: str, names: Sequence[str] | None) -> CsvInput:
-    header = F.when(F.col("is_header"), csv_text.fields("text"))
-    record_count, first, last = records.agg(F.count_if(~F.col("is_header")), F.min(header), F.max(header)).first()
-    if names is None and first != last:
-        raise ValueError(f"The pieces of {path} have different headers: {first} and {last}.")
-    names = names or first
+def _split_records(records: DataFrame, names: Sequence[str], check_headers: bool) -> DataFrame:
     split = _or_fail(csv_text.is_soundly_quoted(F.col("text")), csv_text.fields("text"), "a stray or unclosed quote")
-    rows = (
-        records.where(~F.col("is_header") & (F.col("text") != ""))
+    skip = _or_fail(split == F.lit(list(names)), F.lit(False), "a different header") if check_headers else F.lit(False)
+    return (
+        records.where(F.when(F.col("is_header"), skip).otherwise(F.col("text") != ""))
         .withColumn("fields", split)
         .withColumn("fields", _or_fail(F.size("fields") == len(names), F.col("fields"), "too few or too many fields"))
         .select(*(csv_text.typed(F.col("fields")[index], "string").alias(name) for index, name in enumerate(names)))
     )
-    return CsvInput(rows, record_count)
 
 
 def _or_fail(is_sound: Column, value: Column, defect: str) -> Column:
@@ -147,7 +211,14 @@ def _without_carriage_return(text: Column) -> Column:
 
 
 def _cast(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return text.select(*(F.col(_quoted(name)).cast(data_type).alias(name) for name, data_type in types.items()))
+    """Typed columns, whose computation fails on a value that does not fit."""
+
+    def strictly(name: str, data_type: str) -> Column:
+        value = F.col(_quoted(name))
+        failure = F.raise_error(F.concat(F.lit(f"Malformed {data_type} in column {name}: "), value))
+        return F.when(value.isNotNull(), F.coalesce(csv_text.try_typed(value, data_type, _NOTATION), failure))
+
+    return text.select(*(strictly(name, data_type).alias(name) for name, data_type in types.items()))
 
 
 def _quoted(name: str) -> str:

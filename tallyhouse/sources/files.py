@@ -1,5 +1,6 @@
 """File metadata on any storage that Spark can reach. File contents are only ever read by Spark jobs."""
 
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,12 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(Entry(full_path.rpartition("/")[2], full_path, size) for full_path, size in found)
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return datetime.fromtimestamp(file_system.getFileStatus(hadoop_path).getModificationTime() / 1000, UTC)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's own estimate of the size of ``df``, which for a scan comes from the sizes of its files."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,13 +1,13 @@
 """The layout of a data folder.
 
-Each raw table is a Parquet file or folder called ``raw_<table>.parquet``. Relations that a refresh computed from those
+Each raw table is a Parquet file or folder called ``raw_<table>.parquet``. Relations that a build computed from those
 very tables lie beside them in ``derived/``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import RAW_COLUMNS, raw_ddl
-from tallyhouse.sources.files import list_entries
+from tallyhouse.sources.versions import VersionedFolder
 
 
 def raw_name(table: str) -> str:
@@ -22,14 +22,15 @@ def raw_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{raw_name(table)}.parquet"
 
 
-def derived_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a relation that was computed from its raw tables."""
-    return f"{data_dir}/derived/{name}"
+def builds_of(spark: SparkSession, data_dir: str) -> VersionedFolder:
+    """Where a data folder keeps what was computed from its raw tables, with one version per build."""
+    return VersionedFolder(spark, f"{data_dir}/derived")
 
 
-def derived_names(spark: SparkSession, data_dir: str) -> list[str]:
-    """The computed relations that a data folder holds."""
-    return [entry.name for entry in list_entries(spark, derived_path(data_dir, ""))]
+def latest_build(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder of a data folder's last finished build, if it has one."""
+    builds = builds_of(spark, data_dir).history()
+    return builds[-1].path if builds else None
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

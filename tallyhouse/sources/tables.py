@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import filter_by_keys, lookup
@@ -15,15 +15,30 @@ class Table:
     """A stored table whose every write is all or nothing.
 
     With a ``key``, :meth:`add` is an upsert: the new rows of a key replace all its earlier rows. Key columns must not
-    be null. Without a key it appends. Either way only the new rows are written, and reading combines them with the
-    last full copy. After ``max_changes`` such writes, the next one stores a full copy again.
+    be null. Without a key it appends. Either way only the new rows are written, and reading combines the writes.
+
+    Every ``merge_every``-th write takes in the ones since the last such write, and so on at each power of that number.
+    A row is thus copied a logarithmic number of times, and a read opens a logarithmic number of folders.
+
+    With ``bucket_by`` columns, each write is partitioned into ``buckets`` by their hash, and :meth:`rows_for` opens
+    only the buckets of the keys that it is asked for.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str] = (), max_changes: int = 64):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str] = (),
+        merge_every: int = 8,
+        bucket_by: Sequence[str] = (),
+        buckets: int = 1,
+    ):
         self.spark = spark
         self.folder = VersionedFolder(spark, root)
         self.key = list(key)
-        self.max_changes = max_changes
+        self.merge_every = merge_every
+        self.bucket_by = list(bucket_by)
+        self.buckets = buckets
 
     def version(self) -> int:
         """The number of the last write, or -1 before the first."""
@@ -31,9 +46,13 @@ class Table:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at version ``as_of``."""
-        base, *changes = self.folder.current(as_of)
-        rows = self._scan([base])
-        return (self._combine(rows, self._scan(changes)) if changes else rows).drop(_VERSION)
+        return self._rows(self.folder.current(as_of)).drop(_VERSION)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows whose ``bucket_by`` values occur in ``keys``. Files written with other buckets are always read."""
+        touched = "|".join(str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect())
+        is_needed = ~F.col("_metadata.file_path").rlike(f"/{self._bucket_name()}=(?!({touched})/)")
+        return filter_by_keys(self._rows(self.folder.current(), is_needed), keys, self.bucket_by).drop(_VERSION)
 
     def changed_since(self, version: int) -> DataFrame:
         """The present rows that were written after ``version``."""
@@ -45,7 +64,7 @@ class Table:
     def replace(self, rows: DataFrame, version: int | None = None) -> "Table":
         """Make ``rows`` the whole content of the table."""
         version = self.version() + 1 if version is None else version
-        return self._write(_stamped(rows, version), version, full=True)
+        return self._write(_stamped(rows, version), version, since=0)
 
     def add(self, rows: DataFrame, version: int | None = None) -> "Table":
         """Upsert or append ``rows``. A ``version`` that is already stored is skipped, which makes a replay harmless."""
@@ -55,26 +74,46 @@ class Table:
             return self
         if last < 0:
             return self.replace(rows, version)
+        span = 1
+        while version % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        # The first write, which is usually the backlog, is never copied.
+        absorbed = [stored for stored in self.folder.current()[1:] if stored.number > version - span]
         rows = _stamped(rows, version)
-        base, *changes = self.folder.current()
-        if len(changes) < self.max_changes:
-            return self._write(rows, version, full=False)
-        pending = self._scan(changes).unionByName(rows) if changes else rows
-        return self._write(self._combine(self._scan([base]), pending), version, full=True)
-
-    def _write(self, rows: DataFrame, version: int, full: bool) -> "Table":
-        with self.folder.new_version(version, full) as path:
-            rows.write.parquet(path)
+        if not absorbed:
+            return self._write(rows, version, since=version)
+        rows = self._scan(absorbed).unionByName(rows)
+        return self._write(self._newest(rows) if self.key else rows, version, since=absorbed[0].since)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+
+    def _bucket_name(self) -> str:
+        return f"bucket_of_{self.buckets}"
+
+    def _write(self, rows: DataFrame, version: int, since: int) -> "Table":
+        with self.folder.new_version(version, since) as path:
+            if self.bucket_by:
+                name = self._bucket_name()
+                rows.withColumn(name, self._bucket()).hint("rebalance", name).write.partitionBy(name).parquet(path)
+                # Partitions exist only where there are rows, so an empty file keeps the schema.
+                rows = rows.limit(0)
+            rows.write.mode("append").parquet(path)
         return self
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.parquet(*(version.path for version in versions))
+    def _scan(self, versions: Sequence[Version], is_needed: Column | None = None) -> DataFrame:
+        rows = self.spark.read.option("recursiveFileLookup", True).parquet(*(version.path for version in versions))
+        return rows if is_needed is None else rows.where(is_needed)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         last_writes = rows.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-        return lookup(rows, last_writes, [*self.key, _VERSION], "semi")
+        return lookup(rows, last_writes, [*self.key, _VERSION], "semi").select(*rows.columns)
 
-    def _combine(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+    def _rows(self, versions: Sequence[Version], is_needed: Column | None = None) -> DataFrame:
+        base = self._scan(versions[:1], is_needed)
+        if not versions[1:]:
+            return base
+        changes = self._scan(versions[1:], is_needed)
         if not self.key:
             return base.unionByName(changes)
         untouched = filter_by_keys(base, changes, self.key, "anti")

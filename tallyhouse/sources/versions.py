@@ -16,10 +16,10 @@ from tallyhouse.sources.files import create_marker, list_entries
 
 
 class Version(NamedTuple):
-    """One finished write. A full version stands alone; any other adds to the versions before it."""
+    """One finished write. It replaces the versions from number ``since`` on, and adds to any before those."""
 
     number: int
-    full: bool
+    since: int
     path: str
 
 
@@ -35,7 +35,8 @@ class VersionedFolder:
         versions = []
         for marker in list_entries(self.spark, f"{self.root}/_finished"):
             number, kind, _ = marker.name.split("-")
-            versions.append(Version(int(number), kind == "full", f"{self.root}/{marker.name}"))
+            since = {"full": 0, "changes": number}.get(kind, kind.removeprefix("since"))
+            versions.append(Version(int(number), int(since), f"{self.root}/{marker.name}"))
         return versions
 
     def last_number(self) -> int:
@@ -43,26 +44,30 @@ class VersionedFolder:
         return max((version.number for version in self.history()), default=-1)
 
     def current(self, as_of: int | None = None) -> list[Version]:
-        """The last full version and those after it, up to version ``as_of`` if given."""
+        """The versions that no later one has replaced, oldest first, up to version ``as_of`` if given."""
         versions = [version for version in self.history() if as_of is None or version.number <= as_of]
         if not versions:
             raise FileNotFoundError(f"Nothing has been written to {self.root} yet.")
-        start = max(index for index, version in enumerate(versions) if version.full)
-        return versions[start:]
+        needed = [versions.pop()]
+        for version in reversed(versions):
+            if version.number < needed[0].since:
+                needed.insert(0, version)
+        return needed
 
     def superseded(self) -> list[Version]:
         """The versions that the current state no longer needs, for a retention policy to expire."""
-        first_needed = self.current()[0].number
-        return [version for version in self.history() if version.number < first_needed]
+        needed = self.current()
+        return [version for version in self.history() if version not in needed]
 
     @contextmanager
-    def new_version(self, number: int | None = None, full: bool = True) -> Iterator[str]:
+    def new_version(self, number: int | None = None, since: int = 0) -> Iterator[str]:
         """Give a path to write to, and publish it if the block ends without an error."""
         last = self.last_number()
         number = last + 1 if number is None else number
         if number <= last:
             raise ValueError(f"{self.root} is already at version {last}; cannot write version {number}.")
-        name = f"{number:010d}-{'full' if full else 'changes'}-{uuid.uuid4().hex[:12]}"
+        kind = {number: "changes", 0: "full"}.get(since, f"since{since}")
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
         if self.last_number() != last:
             raise RuntimeError(f"Another job wrote to {self.root} in the meantime; this write was not published.")

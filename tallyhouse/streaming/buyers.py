@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import elapsed_days
 from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts
-from tallyhouse.streaming.runner import FoldedTable
+from tallyhouse.streaming.runner import STATE_BUCKETS, FoldedTable
 
 
 class _PerPerson(FoldedTable):
     key = ("customer_unique_id",)
 
-    def __init__(self, spark: SparkSession, root: str, customers: DataFrame):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, customers: DataFrame, buckets: int = STATE_BUCKETS):
+        super().__init__(spark, root, buckets)
         self.customers = customers
 
     def with_buyer(self, batch: DataFrame, version: int) -> DataFrame:

@@ -13,7 +13,7 @@ class DeliveryStates(AggregatedTable):
 
     key = ("delivery_id",)
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def with_state(self, stream: DataFrame) -> DataFrame:
         tables_ready = F.count_if(is_expected() & ~is_empty())
         state = (
             F.when(F.bool_or(is_unmapped() | (is_expected() & is_empty())), "blocked")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact
-from tallyhouse.operators.joins import filter_by_keys, mark_hot_keys
+from tallyhouse.operators.joins import mark_hot_keys
 from tallyhouse.plans import facts
-from tallyhouse.streaming.runner import FoldedTable
-
-_LINE_KEY = ["order_id", "order_item_id"]
+from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.streaming.runner import STATE_BUCKETS, FoldedTable
 
 
 class DailyCategoryRevenue(FoldedTable):
@@ -16,18 +15,19 @@ class DailyCategoryRevenue(FoldedTable):
 
     key = ("purchase_date", "category")
 
-    def __init__(self, spark: SparkSession, root: str, delivered_orders: DataFrame, catalogue: DataFrame):
-        super().__init__(spark, root)
-        self.orders = delivered_orders.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    def __init__(
+        self, spark: SparkSession, root: str, delivered: DataFrame, catalogue: DataFrame, buckets: int = STATE_BUCKETS
+    ):
+        super().__init__(spark, root, buckets)
+        self.orders = delivered.select("order_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
         self.catalogue = catalogue
 
+    def with_state(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*facts.LINE_KEY, "product_id", "price").dropDuplicates(list(facts.LINE_KEY))
+
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        seen = self.ledger("lines")
-        unseen = batch.select(*_LINE_KEY, "product_id", "price").distinct()
-        if version > 0:
-            sent_again = filter_by_keys(seen.read(as_of=version - 1), batch, _LINE_KEY)
-            unseen = unseen.join(sent_again, _LINE_KEY, "anti")
-        lines = mark_hot_keys(seen.add(unseen, version).changed_since(version - 1), "order_id", "product_id")
+        # The joins run on the batch rather than on the stream, where Spark could neither salt nor split a hot key.
+        lines = mark_hot_keys(checkpoint(batch), "order_id", "product_id")
         orders = self.needed_part(self.orders, lines, "order_id", version)
         catalogue = self.needed_part(self.catalogue, lines, "product_id", version)
         arrived = (

@@ -7,7 +7,7 @@ from tallyhouse.functions.times import MICROS_PER_DAY, elapsed_days, elapsed_mic
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts
-from tallyhouse.streaming.runner import AggregatedTable, FoldedTable
+from tallyhouse.streaming.runner import STATE_BUCKETS, AggregatedTable, FoldedTable
 
 
 class LatestReviews(AggregatedTable):
@@ -15,7 +15,7 @@ class LatestReviews(AggregatedTable):
 
     key = ("order_id",)
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
+    def with_state(self, stream: DataFrame) -> DataFrame:
         return facts.latest_reviews(stream, "review_comment_message").select(
             "order_id", "review_id", "review_score", "review_comment_message", "review_answer_timestamp"
         )
@@ -38,8 +38,8 @@ class ReviewMatches(FoldedTable):
 
     key = ("order_id",)
 
-    def __init__(self, spark: SparkSession, root: str, window_days: int = 60):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, window_days: int = 60, buckets: int = STATE_BUCKETS):
+        super().__init__(spark, root, buckets)
         self.window_days = window_days
 
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:

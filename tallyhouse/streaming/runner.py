@@ -11,6 +11,9 @@ from tallyhouse.operators.joins import filter_by_keys, mark_hot_keys
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.tables import Table
 
+# A micro-batch reads one part in this many of the stored state for each key it holds. Raise it as the state grows.
+STATE_BUCKETS = 32
+
 
 class MaintainedTable(ABC):
     """A table into which a stream upserts by ``key``. Its folder also holds the stream's position and state."""
@@ -28,7 +31,8 @@ class MaintainedTable(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped. ``trigger`` is passed to Spark's ``trigger``."""
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.root}/position")
+        writer = self.with_state(stream).writeStream.outputMode("update")
+        writer = writer.option("checkpointLocation", f"{self.root}/position")
         return (writer.trigger(**trigger) if trigger else writer).foreachBatch(self._apply_batch).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -36,65 +40,59 @@ class MaintainedTable(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
 
+    def with_state(self, stream: DataFrame) -> DataFrame:
+        """The steps that keep their state in Spark's state store, where a micro-batch touches only its own keys."""
+        return stream
+
     @abstractmethod
-    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch as the table's version ``batch_id``."""
+    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
+        """All rows, as they should be from ``version`` on, of the keys that ``batch`` affects."""
 
-    def _is_replay(self, batch_id: int) -> bool:
-        """Whether this batch was stored just before a stop. Spark only ever repeats the last one."""
+    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch as the table's version ``batch_id``. After a stop, Spark repeats only the last one."""
         stored = self.table.version()
-        if batch_id not in (stored, stored + 1):
+        if batch_id == stored + 1:
+            self.table.add(self.changed_rows(batch, batch_id), batch_id)
+        elif batch_id == stored:
+            # Spark saves the state of a batch only as the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
             raise RuntimeError(f"The table in {self.root} is at batch {stored}, but its stream is at batch {batch_id}.")
-        return batch_id == stored
 
 
 class AggregatedTable(MaintainedTable):
-    """The result of a streaming aggregation. A micro-batch costs the same however large the table has grown."""
-
-    @abstractmethod
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """Group ``stream`` to one row per key."""
-
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        return super().start(self.aggregate(stream), **trigger)
+    """The result of a streaming aggregation, which :meth:`with_state` states."""
 
-    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._is_replay(batch_id):
-            # Spark saves the state of a batch only as the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.add(batch, batch_id)
+    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
+        return batch
 
 
 class FoldedTable(MaintainedTable):
-    """A table whose state is its own rows or a ledger beside them. A micro-batch scans that state once."""
+    """A table whose state is its own rows or a ledger beside them.
 
-    @abstractmethod
-    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        """All rows, as they should be from ``version`` on, of the keys that ``batch`` affects."""
+    Both are partitioned into ``buckets`` by a hash of the key, and a micro-batch opens only the buckets of its own
+    keys. The number may be changed between runs, and then applies to what is written from there on.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = STATE_BUCKETS):
+        super().__init__(spark, root)
+        self.table = Table(spark, f"{root}/table", self.key, bucket_by=self.key, buckets=buckets)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with the table's rows for the same keys."""
         if self.table.version() < 0:
             return rows
         rows = checkpoint(rows)
-        return rows.unionByName(filter_by_keys(self.table.read(), rows, self.key))
+        return rows.unionByName(self.table.rows_for(rows))
 
     @staticmethod
     def needed_part(static: DataFrame, batch: DataFrame, on: str, version: int) -> DataFrame:
         """The rows of a static table that ``batch`` joins to. The first batch is the backlog and needs most of them."""
         return filter_by_keys(static, batch, [on]) if version else static
 
-    def ledger(self, name: str) -> Table:
-        """An append-only table of further state."""
-        return Table(self.spark, f"{self.root}/{name}")
-
     def remember(self, name: str, rows: DataFrame, version: int) -> DataFrame:
         """Append ``rows`` to a ledger, and return all that it has ever received for their keys."""
-        ledger = self.ledger(name).add(rows, version)
-        received = mark_hot_keys(ledger.read(), *self.key)
-        return filter_by_keys(received, ledger.changed_since(version - 1), self.key) if version else received
-
-    def _apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._is_replay(batch_id):
-            self.table.add(self.changed_rows(batch, batch_id), batch_id)
+        ledger = Table(self.spark, f"{self.root}/{name}", bucket_by=self.key, buckets=self.table.buckets)
+        rows = checkpoint(rows)
+        ledger.add(rows, version)
+        return mark_hot_keys(checkpoint(ledger.rows_for(rows)) if version else rows, *self.key)

@@ -11,6 +11,7 @@ def parse(content):
     text = content.removeprefix("\N{BYTE ORDER MARK}")
     records, fields, field, quoted, started, index = [], [], "", False, False, 0
     while index < len(text):
+        opens_field = not started or text[index - 1] == ","
         pair = text[index : index + 2]
         token = pair if pair == ('""' if quoted else "\r\n") else text[index]
         index += len(token)
@@ -19,7 +20,7 @@ def parse(content):
             fields, field, started = [], "", False
             continue
         started = True
-        if token == '"':
+        if token == '"' and (quoted or opens_field):
             quoted = not quoted
         elif token == "," and not quoted:
             fields, field = [*fields, field], ""
@@ -122,3 +123,27 @@ def csv_load_multiline_reviews(files):
         ):
             for row in rows:
                 yield file["delivery_id"], *(convert(row[name], kind) for name, kind in columns.items())
+
+
+def landing_backfill(files):
+    for delivery in {file["delivery_id"] for file in files}:
+        contents = {file["file_name"]: file["content"] for file in files if file["delivery_id"] == delivery}
+        loads = {table: _fault_or_rows(table, contents.get(name, "")) for name, table in MANIFEST.items()}
+        unmapped = [name for name in contents if name.endswith(".csv") and name not in MANIFEST]
+        loaded = not unmapped and not any(fault for fault, _ in loads.values())
+        for table, (fault, rows) in loads.items():
+            yield delivery, table, fault, loaded, loaded * len(rows), loaded * sum(row.count("") for row in rows)
+
+
+def _fault_or_rows(table, content):
+    columns, records = SOURCE_TABLES[table], parse(content)
+    if not records:
+        return "absent", []
+    is_cut_off = parse(content + "\nend")[-1] != ["end"]
+    if is_cut_off or [] in records or len(set(map(len, records))) > 1:
+        return "records", []
+    header = list(columns) if table == "category_translation" else records[0]
+    if len(header) != len(records[0]) or not set(columns) <= set(header):
+        return "columns", []
+    rows = [[record[header.index(name)] for name in columns] for record in records[1:]]
+    return None if all(all(map(fits, row, columns.values())) for row in rows) else "types", rows

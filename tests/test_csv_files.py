@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from tallyhouse.sources.csv_files import read_csv_declared, read_csv_inferred, read_csv_text
-from tests.support import in_order, rows_of
+from tests.support import executed_scans, in_order, rows_of
 
 
 def as_csv(records, **style):
@@ -68,6 +68,28 @@ def test_a_malformed_record_fails_the_read(spark, file, sound, broken):
         read_csv_text(spark, file("a,b\n" + sound + broken)).rows.collect()
 
 
+def test_an_unclosed_quote_fails_before_any_lines_are_joined(spark, file):
+    with pytest.raises(ValueError, match="unclosed quote"):
+        read_csv_text(spark, file('a,b\n1,"open\n' + "2,x\n" * 1000))
+
+
+def test_only_pieces_with_line_breaks_in_values_are_shuffled(spark, tmp_path, file):
+    for folder, text in {"one": '1,"x\ny"\n', "two": '2,"x\ny"\n', "plain": "3,z\n" * 100}.items():
+        (tmp_path / folder).mkdir()
+        file("a,b\n" + text, f"{folder}/part.csv")
+
+    loaded = read_csv_text(spark, f"{tmp_path}/*/part.csv")
+
+    assert rows_of(loaded.rows) == [("1", "x\ny"), ("2", "x\ny"), *[("3", "z")] * 100]
+    assert loaded.record_count == 102
+    assert sorted(executed_scans(loaded.rows, "part.csv")) == [6, 100]
+
+
+def test_a_declared_type_is_not_cast_leniently(spark, file):
+    with pytest.raises(Exception, match="Malformed double in column price: 12d"):
+        read_csv_declared(spark, file("price\n12d\n"), {"price": "double"}).rows.collect()
+
+
 def test_types_are_detected_from_all_records(spark, file):
     head = "whole,fraction,time,text,blank,code\n" + "01037,1,2023-05-17 09:30:00,1,,007\n" * 2000
     path = file(head + "-2,1.0E-4,2023-05-17 09:30:00.25,1f,,008\n")

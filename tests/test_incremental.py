@@ -14,7 +14,7 @@ def test_batching_order_and_repeats_of_updates_make_no_difference(spark, tmp_pat
     data_dir = write_tables(tmp_path / "data", **tables)
     models, updates = Models.open(spark, data_dir), tables["order_updates"]
     orders = StoredOrders(spark, str(tmp_path / "orders"))
-    orders.table.max_changes = 2
+    orders.table.merge_every = 2
     totals = StoredCategoryRevenue(str(tmp_path / "totals"), orders, models.staged("order_items"), models.catalogue)
     orders.seed(models.staged("orders"))
     totals.refresh()

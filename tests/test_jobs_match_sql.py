@@ -13,6 +13,9 @@ STATED = [name for name in JOBS if catalog.plain_sql(name)]
 # Their SQL lists the staging rules from the rows it sees, so it cannot speak for empty tables.
 RULE_COUNTS = {"staging_quality_suite": 47, "quality_suite": 88}
 
+# Jobs without SQL that describe each table or column, even an empty one.
+DESCRIBED = {"marts_rebuild": 30, "raw_tables_publish": 9}
+
 
 def run_side_by_side(request, check):
     """Run ``check`` for the job of every selected test that uses the requesting fixture.
@@ -48,6 +51,8 @@ def on_empty_tables(request, spark, tmp_path_factory):
     def check(name):
         if name in RULE_COUNTS:
             assert [row.passed for row in JOBS[name](spark, empty_dir).collect()] == [True] * RULE_COUNTS[name]
+        elif name in DESCRIBED:
+            assert [row.row_count for row in JOBS[name](spark, empty_dir).collect()] == [0] * DESCRIBED[name]
         elif name in STATED:
             check_against_sql(spark, empty_dir, name)
         else:

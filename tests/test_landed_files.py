@@ -3,8 +3,9 @@ import random
 import pytest
 
 from tallyhouse.landing import jobs
+from tallyhouse.landing.backfill import DeliveryArchive
 from tallyhouse.landing.contents import record_counts
-from tallyhouse.landing.deliveries import scan_landing
+from tallyhouse.landing.deliveries import delivery_gate, scan_landing
 from tallyhouse.landing.loads import DeliveryTable
 from tallyhouse.schemas import SOURCE_TABLES
 from tests import csv_by_hand
@@ -18,6 +19,7 @@ CHECKS = [
     "row_count_reconcile",
     "csv_load_declared",
     "csv_load_multiline_reviews",
+    "landing_backfill",
 ]
 
 # Made-up field values: for each type, some that fit it and some that nearly do.
@@ -113,3 +115,30 @@ def test_delivery_folders_can_be_inspected_as_landed_files(spark, tmp_path):
         (tmp_path / str(delivery) / name).write_text(content)
     counts = record_counts(scan_landing(spark, str(tmp_path)))
     assert rows_of(counts.drop("file_id")) == [(7, "orders (1).csv", 1, False), (8, "sellers.csv", 0, False)]
+
+
+def test_an_empty_file_in_a_delivery_folder_is_seen(spark, tmp_path):
+    (tmp_path / "7").mkdir()
+    for table in SOURCE_TABLES:
+        (tmp_path / "7" / f"{table}.csv").write_text("a\n")
+    (tmp_path / "7" / "extra 100%.csv").touch()
+    assert rows_of(delivery_gate(scan_landing(spark, str(tmp_path)))) == [(7, 10, 1, 0, 1, False)]
+
+
+def test_a_backfill_replaces_a_delivery_only_with_a_sound_one(spark, tmp_path):
+    def load(sellers):
+        files = [
+            landed(delivery, f"{table}.csv", ",".join(columns) + "\n" + body * (table == "sellers"), 10 * delivery + index)
+            for delivery, body in sellers.items()
+            for index, (table, columns) in enumerate(SOURCE_TABLES.items())
+        ]
+        archive.load(spark.createDataFrame(arrow_table("landing_files", files)))
+
+    archive = DeliveryArchive(spark, str(tmp_path))
+    load({1: 'a,01,5" pipe,""\n', 2: "b,2,,\n", 3: "c,3,,\n", 4: "d,4,,\n"})
+    load({2: "new,2,,\n", 3: "", 4: "damaged,four,,\n"})
+
+    kept = [(1, "a", 1, '5" pipe', None), (2, "new", 2, None, None), (4, "d", 4, None, None)]
+    assert rows_of(archive.table("sellers")) == kept
+    refused = rows_of(archive.report().where("fault IS NOT NULL"), "delivery_id", "file_name", "fault", "bad_columns")
+    assert refused == [(4, "sellers.csv", "types", ["seller_zip_code_prefix"])]

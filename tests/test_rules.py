@@ -1,6 +1,7 @@
 import pytest
 
 from tallyhouse.quality.rules import AcceptedValues, Expression, NotNull, QualityError, Unique, evaluate, verdict
+from tallyhouse.quality.violations import offending_rows
 from tallyhouse.session import literal_frame
 from tests.support import rows_of
 
@@ -40,3 +41,9 @@ def test_a_clean_model_passes(model):
     overall = verdict(evaluate({"m": model.dropna()}, {"m": [NotNull("name"), NotNull("score")]}))
     overall.raise_if_failed()
     assert overall.passed
+
+
+def test_two_rules_on_one_column_both_report_their_rows(model):
+    rules = {"m": [Expression("score", "score >= 1"), Expression("score", "score <= 5")]}
+    found = offending_rows({"m": model}, rules, Expression, {"m": ["name"]})
+    assert rows_of(found, "value") == [("0",), ("6",), ("6",), ("6",)]

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.analyses.jobs import findings_report
 from tallyhouse.learning.seller_scores import attribute_scores
 from tallyhouse.operators import joins
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import filter_by_keys, lookup, mark_hot_keys
 from tallyhouse.operators.reuse import shared
 from tallyhouse.plans.models import MART_NAMES, Models
-from tests.support import rows_of, treat_as_large
+from tests.support import executed_scans, line, order, product, review, rows_of, treat_as_large, write_tables
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -57,22 +58,32 @@ def test_salting_changes_no_result(everything_is_large, facts, table, how):
     assert rows_of(lookup(mark_hot_keys(facts, "key"), table, "key", how)) == rows_of(facts.join(table, "key", how))
 
 
-def test_a_marked_key_is_spread_over_tasks_even_after_further_steps(everything_is_large, facts, table):
+@pytest.mark.parametrize("hot", ["'0'", "NULL"])
+def test_a_marked_key_is_spread_over_tasks_even_after_further_steps(spark, everything_is_large, table, hot):
+    facts = spark.range(0, ROWS, 1, 32).selectExpr(f"IF(id % 2 = 0, {hot}, string(id % 499)) AS key", "id AS value")
     renamed = shared(mark_hot_keys(facts, "key").select(F.col("key").alias("other"), "value"))
     assert largest_task(lookup(facts, table, "key")) > ROWS / 2
     assert largest_task(lookup(renamed, table.withColumnRenamed("key", "other"), "other")) < ROWS / 4
 
 
-def test_a_hot_key_is_found_from_some_of_the_files(spark, everything_is_large, monkeypatch, tmp_path, facts):
-    facts.write.parquet(str(tmp_path / "facts"))
-    stored = spark.read.parquet(str(tmp_path / "facts")).selectExpr("trim(key) AS key", "value")
-    monkeypatch.setattr(joins, "SEARCHED_BYTES", joins.estimated_bytes(stored) // 2)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
-    for source in (stored, stored.union(stored)):
-        assert mark_hot_keys(source, "key").schema["key"].metadata == {"hot_keys": ["0"]}
+def test_a_key_that_is_hot_in_one_file_only_is_found(spark, everything_is_large, tmp_path):
+    rows = spark.range(0, ROWS, 1, 4).selectExpr(f"IF(id div {ROWS // 4} = 2, -1, id) AS key")
+    rows.write.parquet(str(tmp_path / "facts"))
+    marked = mark_hot_keys(spark.read.parquet(str(tmp_path / "facts")), "key")
+    assert marked.schema["key"].metadata == {"hot_keys": [spark.sql("SELECT xxhash64(-1L)").first()[0]]}
 
 
-def test_an_unmarked_hot_key_is_split_by_adaptive_execution(settings, executed_plan, spark, table):
+def test_there_may_be_as_many_hot_keys_as_partitions(spark, settings, monkeypatch):
+    treat_as_large(monkeypatch)
+    settings({"spark.sql.shuffle.partitions": "700", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    marked = mark_hot_keys(spark.range(0, 60_000, 1, 2).selectExpr("id % 600 AS key"), "key")
+    assert len(marked.schema["key"].metadata["hot_keys"]) == 600
+
+
+@pytest.mark.parametrize("marked", [False, True], ids=["unmarked key", "rows that share their salt"])
+def test_what_salt_does_not_spread_is_split_by_adaptive_execution(
+    settings, everything_is_large, executed_plan, spark, table, marked
+):
     settings(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -80,7 +91,34 @@ def test_an_unmarked_hot_key_is_split_by_adaptive_execution(settings, executed_p
         }
     )
     facts = spark.range(0, ROWS, 1, 8).selectExpr("string(IF(id % 4 > 0, 0, id)) AS key", "md5(string(id)) AS value")
-    assert "skew=true" in executed_plan(lookup(facts, table, "key"))
+    facts = mark_hot_keys(facts, "key") if marked else facts
+    assert "skew=true" in executed_plan(lookup(facts, table, "key", salt_by=["key"]))
+
+
+@pytest.mark.parametrize("salted", [False, True])
+@pytest.mark.parametrize("relation", ["delivery_time_review_score", "seller_sales"])
+def test_asking_for_one_order_reaches_every_scan(spark, tmp_path, monkeypatch, executed_plan, relation, salted):
+    treat_as_large(monkeypatch, hot_key_rows=100 if salted else 10**6)
+    lines = [line("wanted", position) for position in range(300)]
+    tables = {"orders": [order("wanted")], "order_reviews": [review("wanted", 5)], "products": [product("p", "toys")]}
+    rows = getattr(Models.open(spark, write_tables(tmp_path, order_items=lines, **tables)), relation)
+    plan = executed_plan(rows.where("order_id = 'wanted'"))
+    filtered = re.findall(r"(raw_\w+)\.parquet.*PushedFilters: [^\]]*EqualTo\(order_id,wanted\)", plan)
+    assert sorted(filtered) == ["raw_order_items", "raw_order_reviews", "raw_orders"]
+    assert ("explode(sequence" in plan) == (salted and relation == "delivery_time_review_score")
+
+
+def test_the_seller_mart_shuffles_each_table_by_order_only_once(spark, sample_dir, executed_plan):
+    plan = executed_plan(Models.open(spark, sample_dir).seller_scorecards)
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+, \d+\)", plan)) == 3
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_findings_scan_the_orders_twice_at_most(spark, sample_dir, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    report = findings_report(spark, sample_dir)
+    report.collect()
+    assert 0 < len(executed_scans(report, "raw_orders")) <= 2
 
 
 @pytest.mark.parametrize("how", ["semi", "anti"])

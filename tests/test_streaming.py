@@ -8,12 +8,15 @@ from tallyhouse.catalog import plain_sql
 from tallyhouse.sources.raw import raw_path
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming import jobs
+from tallyhouse.streaming.runner import MaintainedTable
 from tests.messy import messy_tables
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     at,
     buyer,
+    executed_scans,
+    line,
     order,
     review,
     rows_of,
@@ -78,6 +81,30 @@ def test_shuffled_batches_and_stops_give_the_batch_result(spark, tmp_path, monke
     assert_matches_sql(feed.run(), write_tables(tmp_path / "whole", **tables), plain_sql(name))
 
 
+@pytest.mark.parametrize("name", list(STREAMED_TABLES)[2:])
+def test_a_one_row_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, monkeypatch, name):
+    def rows(numbers):
+        return {
+            "orders": [order(f"o{number}", at(number)) for number in numbers],
+            "customers": [buyer(f"o{number}", f"u{number}") for number in numbers],
+            "order_items": [line(f"o{number}") for number in numbers],
+            "order_updates": [order(f"o{number}", extracted_at=at()) for number in numbers],
+        } | dict.fromkeys(["order_reviews", "products", "category_translation"], [])
+
+    backlog, last = ({table: rows(part)[table] for table in STREAMED_TABLES[name]} for part in (range(2000), [2000]))
+    feed = Feed(spark, tmp_path, getattr(jobs, name)).deliver(**rows(range(2001)) | backlog)
+    feed.run()
+
+    scan, scans = Table._scan, []
+    monkeypatch.setattr(Table, "_scan", lambda *arguments: scans.append(scan(*arguments)) or scans[-1])
+    monkeypatch.setattr(MaintainedTable, "catch_up", lambda table, stream: table.start(stream, availableNow=True))
+    feed.deliver(**last).run().awaitTermination()
+
+    for stored_rows in scans:
+        stored_rows.collect()
+    assert 0 < sum(sum(executed_scans(stored_rows, "target")) for stored_rows in scans) < 100
+
+
 def test_a_late_order_unites_two_bursts(spark, tmp_path):
     hours = {"a": 0, "b": 0, "c": 40, "d": 41, "e": 65, "late": 20}
     orders = [order(name, at(hours=hour)) for name, hour in hours.items()]

@@ -16,8 +16,10 @@ def pairs(spark, rows):
     return literal_frame(spark, rows, "value bigint, key bigint")
 
 
-def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path):
-    rng, table, states = random.Random(0), Table(spark, str(tmp_path), ["key"], max_changes=2), [[]]
+@pytest.mark.parametrize("bucket_by", [[], ["key"]])
+def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, bucket_by):
+    table = Table(spark, str(tmp_path), ["key"], merge_every=2, bucket_by=bucket_by, buckets=3)
+    rng, states = random.Random(0), [[]]
     for version in range(6):
         rows = [(version, rng.randrange(8)) for _ in range(5)]
         table.add(pairs(spark, rows))
@@ -26,7 +28,15 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path):
 
     assert rows_of(table.read(as_of=1)) == states[2]
     assert rows_of(table.changed_since(1), "value", "key") == [row for row in states[-1] if row[0] > 1]
-    assert [version.number for version in table.folder.superseded()] == [0, 1, 2]
+    assert [version.number for version in table.folder.superseded()] == [1, 2, 3]
+    assert [(version.since, version.number) for version in table.folder.current()] == [(0, 0), (1, 4), (5, 5)]
+
+
+def test_rows_are_found_by_key_whatever_buckets_they_were_written_with(spark, tmp_path):
+    for buckets, rows in [(4, []), (4, [(1, 1), (1, 2), (1, 3)]), (7, [(2, 1), (2, 3)]), (11, [(3, 3), (3, 4)])]:
+        table = Table(spark, str(tmp_path), ["key"], bucket_by=["key"], buckets=buckets).add(pairs(spark, rows))
+    assert rows_of(table.rows_for(pairs(spark, [(0, 1), (0, 2), (0, 3), (0, 9)])), "value", "key") == [(1, 2), (2, 1), (3, 3)]
+    assert rows_of(table.rows_for(pairs(spark, []))) == rows_of(table.read(as_of=0)) == []
 
 
 def test_a_replayed_version_is_not_added_twice(spark, tmp_path):

@@ -5,12 +5,13 @@ import pytest
 
 from tallyhouse import catalog, cli
 from tallyhouse.landing.ingest import DeliveryError
-from tallyhouse.plans import warehouse as warehouse_module
+from tallyhouse.plans import builds
 from tallyhouse.plans.models import MART_NAMES
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.schemas import SOURCE_TABLES
+from tallyhouse.sources.raw import latest_build
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, buyer, in_order, line, order, rows_of, write_tables
+from tests.support import assert_matches_sql, buyer, in_order, line, order, product, rows_of, write_tables
 
 
 def land(folder, **rows):
@@ -43,7 +44,7 @@ def test_refresh_goes_from_csv_to_tested_marts(spark, tmp_path, warehouse):
     same_as_parquet = write_tables(tmp_path / "parquet", **tables)
     for name in MART_NAMES:
         assert_matches_sql(spark.table(name), same_as_parquet, catalog.plain_sql(name))
-    stored_outcomes = spark.read.parquet(f"{warehouse.data_dir()}/derived/rule_outcomes")
+    stored_outcomes = spark.read.parquet(f"{latest_build(spark, warehouse.data_dir())}/rule_outcomes")
     assert_matches_sql(stored_outcomes, same_as_parquet, catalog.plain_sql("quality_suite"))
 
     for name in ("findings_report", "top_categories", "seller_revenue_quality_corr"):
@@ -102,7 +103,7 @@ def test_failed_loads_leave_the_last_good_one_in_place(spark, tmp_path, warehous
 
     sound = str(delivery("fourth", "new"))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(warehouse_module, "evaluate", lambda *_: 1 / 0)
+        patch.setattr(builds, "evaluate", lambda *_: 1 / 0)
         warehouse.refresh(sound)
     warehouse.models().publish()
     assert published_persons() == [[("old",)]] * 2
@@ -114,6 +115,57 @@ def test_failed_loads_leave_the_last_good_one_in_place(spark, tmp_path, warehous
     assert capsys.readouterr().out.splitlines() == [replaced]
 
 
+@pytest.mark.parametrize("step", ["ingest", "refresh"])
+def test_damaged_values_are_all_named_and_replace_nothing(spark, tmp_path, warehouse, step):
+    warehouse.ingest(str(land(tmp_path / "sound", orders=[order("sound")])))
+    # The damage is made up for the test.
+    landing = land(
+        tmp_path / "damaged",
+        orders=[order("a", estimate="2023-03-2")],
+        order_items=[line("a", price="12d", shipping_limit_date="09:30")],
+        products=[product("p", "two\nlines", product_weight_g="heavy")],
+    )
+    (landing / "sellers.csv").write_text('seller_id\n"cut off')
+
+    with pytest.raises(DeliveryError) as refusal:
+        getattr(warehouse, step)(str(landing))
+
+    assert {problem.split(":")[0] for problem in refusal.value.problems} == {
+        "orders.order_estimated_delivery_date",
+        "order_items.shipping_limit_date",
+        "order_items.price",
+        "products.product_weight_g",
+        "sellers",
+    }
+    assert "1 value(s) are not of type double, such as '12d'" in str(refusal.value)
+    for orders in (spark.table("staged_orders"), warehouse.models().staged("orders")):
+        assert rows_of(orders, "order_id") == [("sound",)]
+
+
+def test_a_further_column_is_kept_with_its_detected_type(spark, tmp_path, warehouse):
+    landing = land(tmp_path / "landing")
+    (landing / "sellers.csv").write_text(",".join([*SOURCE_TABLES["sellers"], "avg. stars"]) + "\n007,01037,,,4.5\n")
+    warehouse.ingest(str(landing))
+    assert rows_of(spark.table("raw_sellers")) == [("007", 1037, None, None, 4.5)]
+
+
+def test_loading_and_building_are_separate_steps(spark, tmp_path):
+    def registered():
+        return {row.viewName for row in spark.newSession().sql("SHOW VIEWS IN steps").collect()}
+
+    landing = land(tmp_path / "landing", orders=[order("a")], order_items=[line("a")])
+    folder, database = str(tmp_path / "warehouse"), ["--database", "steps"]
+    assert cli.main(["ingest", str(landing), folder, *database]) == 0
+    assert rows_of(spark.newSession().table("steps.raw_orders"), "order_id") == [("a",)]
+
+    (landing / "orders.csv").write_text("no longer needed")
+    assert cli.main(["rebuild", folder, *database]) == 0
+    assert rows_of(spark.newSession().table("steps.seller_performance"), "total_revenue") == [(10.0,)]
+
+    assert cli.main(["ingest", str(land(tmp_path / "later")), folder, *database]) == 0
+    assert "raw_orders" in registered() and not registered() & set(MART_NAMES)
+
+
 def test_other_file_names_and_catalog_views(spark, tmp_path):
     landing = land(tmp_path / "landing", orders=[order("a")], order_items=[line("a")])
     manifest = {f"shop_{table}.csv": table for table in SOURCE_TABLES}
