@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import literal_frame
+from tallyhouse.session import literal_frame, shuffle_partitions
 
 # The longest period, which is the sum of the weights. It bounds what is broadcast.
 MAX_PERIOD = 1_000_000
@@ -127,7 +127,7 @@ def _shuffled_ranks(rows: DataFrame, total_rows: int, seed: int) -> DataFrame:
     Hashes are uniform, so equal ranges of them cut even a dominant stream into equal slices. There are no more slices
     than a fixed number per shuffle partition plus one per stream, which bounds the broadcast of their offsets.
     """
-    slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     lot = F.shiftrightunsigned(F.xxhash64("document.doc_id", F.lit(seed)), 11)
     slices_of_stream = F.ceil(F.col("size") / max(total_rows, 1) * slices)
     rows = rows.withColumns({"lot": lot, "slice": F.floor(lot / 2**53 * slices_of_stream)})

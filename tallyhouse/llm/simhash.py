@@ -105,7 +105,7 @@ def with_neighbours(fingerprinted: DataFrame, radius: int = 6, **layout: int) ->
     totals = classes.union(around).groupBy("fingerprint").agg(F.sum("rows") - 1, F.min("first"))
     plain = fingerprinted.drop("n_near", "first_near_id")
     found = lookup(plain, totals.toDF("fingerprint", "n_near", "first_near_id"), "fingerprint")
-    return found.select(*plain.columns, "n_near", "first_near_id")
+    return found.select(plain["*"], "n_near", "first_near_id")
 
 
 def _halves(fingerprint: ColumnOrName) -> Column:
