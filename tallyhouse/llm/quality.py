@@ -116,19 +116,23 @@ def fit_rule_ensemble(
     names = rows.schema["statistics"].dataType.names
     stands_for = [max(1.0, total / sample_per_class) for total in sample.totals]
     weight = F.get(F.lit([count / max(stands_for) for count in stands_for]), "label").alias("weight")
-    rows = rows.repartition(_TRAINING_PARTITIONS, "draw").sortWithinPartitions("draw")
-
-    def examples(features: list[Column]) -> DataFrame:
-        return rows.select("label", weight, array_to_vector(F.array(*features)).alias("features"))
 
+    measures = array_to_vector(F.array("statistics.*")).alias("features")
+    examples = rows.repartition(_TRAINING_PARTITIONS, "draw").sortWithinPartitions("draw")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=256, weightCol="weight", seed=0)
-    forest = forest.fit(examples([F.col("statistics")[name] for name in names]))
+    forest = forest.fit(examples.select("label", weight, measures))
     rules = sorted(set(tree_paths(forest.toDebugString, names)))
     if not rules:
         return constant
 
+    # Documents that meet the same rules are one weighted example, and far fewer of those than documents remain.
+    holding = F.array(*(_holds(rule).cast("double") for rule in rules)).alias("holding")
+    patterns = stored(rows.groupBy("label", holding).count(), "rule-patterns").coalesce(1)
+    patterns = patterns.sortWithinPartitions("label", "holding").select(
+        "label", (weight * F.col("count")).alias("weight"), array_to_vector(F.col("holding")).alias("features")
+    )
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="weight")
-    lasso = lasso.setMaxIter(60).setTol(1e-5).fit(examples([_holds(rule).cast("double") for rule in rules]))
+    lasso = lasso.setMaxIter(60).setTol(1e-5).fit(patterns)
     kept = {rule: float(value) for rule, value in zip(rules, lasso.coefficients.toArray()) if value}
     return RuleEnsemble(lasso.intercept, dict(sorted(kept.items(), key=lambda item: -abs(item[1]))))
 
