@@ -108,16 +108,3 @@ def load_profile(models: Models, loads: Iterable[TableLoad]) -> DataFrame:
         )
         for load in loads
     )
-
-
-def _relations(models: Models, overall: Verdict) -> DataFrame:
-    failed = Counter(outcome.model for outcome in overall.failed)
-
-    def summary(layer: str, name: str, df: DataFrame) -> DataFrame:
-        failed_rules = F.lit(0 if layer == "raw" else failed[name]).cast("bigint")
-        counts = df.agg(F.count("*").alias("row_count"), failed_rules.alias("failed_rules"))
-        return labelled(counts, layer=layer, relation=name)
-
-    raw = {table: models.raw(table) for table in SOURCE_TABLES}
-    layers = {"raw": raw, "staging": models.staging_models(), "mart": models.marts()}
-    return union_all(summary(layer, name, df) for layer, relations in layers.items() for name, df in relations.items())
