@@ -1,8 +1,9 @@
 """128-bit SimHash fingerprints, and the search for close ones, in Spark's own functions alone."""
 
+import struct
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.corpus import stored, whole_text
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reuse import with_costly
 
 BITS = 128
+_HALVES = "high", "low"
 
 # Frequent words are short, so length stands in for rarity, and a fingerprint needs no knowledge of the corpus.
 _MAX_WEIGHT = 12
@@ -20,6 +23,20 @@ _MAX_WEIGHT = 12
 _TWO_BITS = 1 << 32 | 1
 
 
+class Search(NamedTuple):
+    """A search for all fingerprints at most ``radius`` bits apart, by permuted block tables (Manku et al., 2007).
+
+    The bits are cut into ``radius + key_blocks`` blocks, so a close pair agrees in at least ``key_blocks`` of them.
+    There is one table for each choice of that many blocks, keyed on them. The defaults give 28 tables with keys of 32
+    bits; beyond some billions of documents, raise ``key_blocks``. A crowded bucket is cut into parts of about
+    ``part_rows``, which are searched by different tasks.
+    """
+
+    radius: int = 6
+    key_blocks: int = 2
+    part_rows: int = 200
+
+
 def fingerprints(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns of each document, and its ``fingerprint`` as 32 hexadecimal digits.
 
@@ -54,58 +71,71 @@ def likeness(a: ColumnOrName, b: ColumnOrName) -> Column:
     return 1 - _distance(_halves(a), _halves(b)) / BITS
 
 
-def close_pairs(fingerprinted: DataFrame, radius: int = 6, key_blocks: int = 2, tile_rows: int = 1000) -> DataFrame:
-    """Every pair ``a < b`` of different values of ``fingerprint`` at most ``radius`` bits apart, with its ``distance``.
+def close_pairs(fingerprinted: DataFrame, search: Search = Search()) -> DataFrame:
+    """Every pair ``a < b`` of different values of ``fingerprint`` within the radius, with its ``distance``.
+
+    A large group of near copies has a great many such pairs. Use :func:`with_neighbours` where counts will do.
+    """
+    pairs = _matches(_classes(fingerprinted), search).select("own", F.explode("close").alias("other"))
+    own, other = F.col("own"), F.col("other")
+    named = pairs.select(_digits(own).alias("a"), _digits(other).alias("b"), _distance(own, other).alias("distance"))
+    return named.where("a < b")
+
+
+def with_neighbours(fingerprinted: DataFrame, search: Search = Search()) -> DataFrame:
+    """Add ``n_near``, the number of other rows within the radius, and ``first_near_id``, the smallest such id.
 
-    The bits are cut into ``radius + key_blocks`` blocks, so such a pair agrees in at least ``key_blocks`` of them. There
-    is one table for each choice of that many blocks, keyed on them, and a pair is reported by the first table that has
-    it. The defaults give 28 tables with keys of 32 bits; beyond some billions of documents, raise ``key_blocks``. A
-    crowded bucket is cut into tiles of about ``tile_rows`` by ``tile_rows``, and only close pairs leave a tile.
+    ``first_near_id`` may be the row's own. Equal fingerprints are counted rather than compared, and no pair becomes a
+    row. The input needs ``doc_id`` and ``fingerprint``, and is read twice. A null fingerprint gets nulls.
     """
-    edges = [BITS * number // (radius + key_blocks) for number in range(radius + key_blocks + 1)]
+    classes = _classes(fingerprinted)
+    rows = F.aggregate("close.rows", F.lit(0).cast("bigint"), lambda total, count: total + count)
+    around = _matches(classes, search).select("own.high", "own.low", rows, F.array_min("close.first"))
+    sums = F.sum("rows").alias("rows"), F.min("first").alias("first")
+    totals = classes.union(around).groupBy(*_HALVES).agg(*sums)
+    totals = totals.select(_digits(F.struct("high", "low")), F.col("rows") - 1, "first")
+    plain = fingerprinted.drop("n_near", "first_near_id")
+    found = lookup(plain, totals.toDF("fingerprint", "n_near", "first_near_id"), "fingerprint")
+    return found.select(plain["*"], "n_near", "first_near_id")
+
+
+def _classes(fingerprinted: DataFrame) -> DataFrame:
+    """Each distinct fingerprint as ``high`` and ``low``, with its number of ``rows`` and their ``first`` id."""
+    groups = fingerprinted.where(F.col("fingerprint").isNotNull()).groupBy(_halves("fingerprint").alias("bits"))
+    classes = groups.agg(F.count("*").alias("rows"), F.min("doc_id").alias("first"))
+    return stored(classes.select("bits.*", "rows", "first"), "fingerprints")
+
+
+def _matches(classes: DataFrame, search: Search) -> DataFrame:
+    """Rows of a class, ``own``, and an array of some that are ``close`` to it. Each close class is in exactly one."""
+    block_count = search.radius + search.key_blocks
+    edges = [BITS * number // block_count for number in range(block_count + 1)]
     blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
     tables = [
         F.struct(
             _literal(sum(blocks[block] for block in chosen)).alias("mask"),
-            F.lit(sum(1 << block for block in range(chosen[-1]) if block not in chosen)).cast("bigint").alias("skipped"),
+            F.lit(sum(1 << block for block in set(range(chosen[-1])) - set(chosen))).cast("bigint").alias("skipped"),
         )
-        for chosen in combinations(range(len(blocks)), key_blocks)
+        for chosen in combinations(range(block_count), search.key_blocks)
     ]
-    values = fingerprinted.select("fingerprint").dropna().distinct().select(_halves("fingerprint").alias("bits"))
-    entries = stored(values, "fingerprints").select("bits", F.inline(F.array(*tables)))
-    entries = entries.select("bits", "skipped", F.xxhash64("mask", *_masked(entries.bits, entries.mask)).alias("key"))
+    own = F.col("own")
+    entries = classes.select(F.struct("*").alias("own"), F.inline(F.array(*tables)))
+    entries = entries.select("own", "skipped", F.xxhash64("mask", _masked(own, F.col("mask"))).alias("key"))
     crowded = entries.groupBy("key").count().where("count > 1")
-    parts = crowded.select("key", F.ceil(F.col("count") / tile_rows).alias("parts"))
-    entries = lookup(entries, parts, "key", "inner").withColumn("part", F.pmod(F.xxhash64("bits"), F.col("parts")))
-    entries = stored(entries, "block-tables")
-
-    with_every_part = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    left = with_every_part.selectExpr("key", "skipped", "part AS row", "other AS column", "bits AS a")
-    right = with_every_part.selectExpr("key", "skipped", "other AS row", "part AS column", "bits AS b")
-    a, b = F.col("a"), F.col("b")
-    differs = (F.when(_agree(a, b, mask), 0).otherwise(1 << block) for block, mask in enumerate(blocks))
-    is_first_table = reduce(Column.bitwiseOR, differs).bitwiseAND(F.col("skipped")) == F.col("skipped")
-    pairs = left.join(right, ["key", "skipped", "row", "column"]).where(_distance(a, b) <= radius)
-    ends = _digits(a), _digits(b)
-    return pairs.where((a < b) & is_first_table).select(
-        F.least(*ends).alias("a"), F.greatest(*ends).alias("b"), _distance(a, b).alias("distance")
-    )
-
-
-def with_neighbours(fingerprinted: DataFrame, radius: int = 6, **layout: int) -> DataFrame:
-    """Add ``n_near``, the number of other rows within ``radius`` bits, and ``first_near_id``, the smallest such id.
-
-    ``first_near_id`` may be the row's own. Equal fingerprints are counted, never paired, so copies cost nothing. The
-    input needs ``doc_id`` and ``fingerprint``, and is read several times. A null fingerprint gets nulls.
-    """
-    classes = fingerprinted.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first"))
-    pairs = close_pairs(fingerprinted, radius, **layout)
-    both_ways = pairs.select(F.expr("stack(2, a, b, b, a) AS (centre, fingerprint)"))
-    around = lookup(both_ways, classes, "fingerprint", "inner").select("centre", "rows", "first")
-    totals = classes.union(around).groupBy("fingerprint").agg(F.sum("rows") - 1, F.min("first"))
-    plain = fingerprinted.drop("n_near", "first_near_id")
-    found = lookup(plain, totals.toDF("fingerprint", "n_near", "first_near_id"), "fingerprint")
-    return found.select(plain["*"], "n_near", "first_near_id")
+    parts = crowded.select("key", F.ceil(F.col("count") / search.part_rows).alias("parts"))
+    entries = stored(lookup(entries, parts, "key", "inner"), "block-tables")
+
+    def is_close(other: Column) -> Column:
+        # A pair that also agrees in a block which this table skips belongs to an earlier table.
+        agreements = (_masked(own, mask) == _masked(other, mask) for mask in map(_literal, blocks))
+        equal = (F.when(agrees, 1 << block).otherwise(0) for block, agrees in enumerate(agreements))
+        return _distance(own, other).between(1, search.radius) & (sum(equal).bitwiseAND(F.col("skipped")) == 0)
+
+    part = F.pmod(F.xxhash64("own"), F.col("parts")).alias("part")
+    members = entries.groupBy("key", part).agg(F.collect_list("own").alias("members"))
+    probes = entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    offered = probes.join(members, ["key", "part"])
+    return with_costly(offered, close=F.filter("members", is_close)).select("own", "close")
 
 
 def _halves(fingerprint: ColumnOrName) -> Column:
@@ -114,21 +144,17 @@ def _halves(fingerprint: ColumnOrName) -> Column:
 
 
 def _digits(halves: Column) -> Column:
-    return F.lower(F.concat(*(F.lpad(F.hex(halves[half]), 16, "0") for half in ("high", "low"))))
+    return F.lower(F.concat(*(F.lpad(F.hex(halves[half]), 16, "0") for half in _HALVES)))
 
 
 def _literal(bits: int) -> Column:
-    return _halves(F.lit(f"{bits:032x}"))
-
-
-def _masked(halves: Column, mask: Column) -> list[Column]:
-    return [halves[half].bitwiseAND(mask[half]) for half in ("high", "low")]
+    high, low = struct.unpack(">qq", bits.to_bytes(16))
+    return F.expr(f"struct({high}L AS high, {low}L AS low)")
 
 
-def _agree(a: Column, b: Column, mask: int) -> Column:
-    (a_high, a_low), (b_high, b_low) = _masked(a, _literal(mask)), _masked(b, _literal(mask))
-    return (a_high == b_high) & (a_low == b_low)
+def _masked(halves: Column, mask: Column) -> Column:
+    return F.struct(*(halves[half].bitwiseAND(mask[half]).alias(half) for half in _HALVES))
 
 
 def _distance(a: Column, b: Column) -> Column:
-    return F.bit_count(a["high"].bitwiseXOR(b["high"])) + F.bit_count(a["low"].bitwiseXOR(b["low"]))
+    return sum(F.bit_count(a[half].bitwiseXOR(b[half])) for half in _HALVES)

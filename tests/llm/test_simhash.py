@@ -39,8 +39,10 @@ def test_fingerprints_equal_a_plain_vote_and_need_no_python(spark, capsys):
 
 def test_likeness_falls_as_a_text_is_changed(spark):
     text = prose(0, 400)
-    pairs = [(fingerprint_by_hand(text), fingerprint_by_hand(with_edits(text, edits, 0))) for edits in (0, 10, 150, 400)]
-    found = [row[0] for row in literal_frame(spark, pairs, "a string, b string").select(simhash.likeness("a", "b")).collect()]
+    changed = [fingerprint_by_hand(with_edits(text, edits, 0)) for edits in (0, 10, 150, 400)]
+    pairs = [(fingerprint_by_hand(text), other) for other in changed]
+    likenesses = literal_frame(spark, pairs, "a string, b string").select(simhash.likeness("a", "b"))
+    found = [value for (value,) in likenesses.collect()]
     assert found == [1 - distance(*pair) / 128 for pair in pairs] == sorted(found, reverse=True)
     assert found[0] == 1 and found[1] > 0.85 and found[3] < 0.6
 
@@ -56,9 +58,9 @@ def values():
 
 @pytest.mark.parametrize("radius, key_blocks", [(6, 2), (3, 3), (0, 1)])
 def test_block_tables_find_each_close_pair_exactly_once(spark, spread_out, values, radius, key_blocks):
-    rows = literal_frame(spark, [(value,) for value in [*values, None]], "fingerprint string")
+    rows = literal_frame(spark, enumerate([*values, None]), "doc_id bigint, fingerprint string")
     pairs = [(a, b, distance(a, b)) for a, b in combinations(sorted(set(values)), 2)]
-    found = simhash.close_pairs(rows, radius, key_blocks, tile_rows=20)
+    found = simhash.close_pairs(rows, simhash.Search(radius, key_blocks, part_rows=20))
     assert rows_of(found) == [pair for pair in pairs if pair[2] <= radius]
 
 
