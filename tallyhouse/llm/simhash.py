@@ -47,22 +47,26 @@ def fingerprints(documents: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Dat
     """
     keys = [f"key_{number}" for number in range(len(keep))]
     words = F.array_distinct(F.split(F.lower(whole_text()), r"[\s\p{Punct}]+"))
-    terms = documents.select(*keep, F.xxhash64("text"), F.explode(words)).toDF(*keys, "text_hash", "term")
-    votes = terms.withColumns(
-        {"weight": F.least(F.length("term"), F.lit(_MAX_WEIGHT)), "high": F.xxhash64("term")}
-    ).withColumn("low", F.xxhash64("high"))
+    votes = (
+        documents.select(*keep, F.xxhash64("text"), words)
+        .toDF(*keys, "text_hash", "words")
+        .withColumn("term", F.explode_outer("words"))
+        .withColumns({"weight": F.least(F.length("term"), F.lit(_MAX_WEIGHT)), "high": F.xxhash64("term")})
+        .withColumn("low", F.xxhash64("high"))
+    )
     counters = [
         F.expr(f"sum((shiftrightunsigned({half}, {bit}) & {_TWO_BITS}) * weight) AS {half}_{bit}")
-        for half in ("high", "low")
+        for half in _HALVES
         for bit in range(32)
     ]
     tallies = votes.groupBy(*keys, "text_hash").agg(F.sum("weight").alias("total"), *counters)
 
     def digits(half: str, shift: int) -> Column:
-        wins = (f"IF(2 * (shiftright({half}_{bit}, {shift}) & {2**32 - 1}) > total, {1 << bit}L, 0)" for bit in range(32))
+        in_favour = (f"(shiftright({half}_{bit}, {shift}) & {2**32 - 1})" for bit in range(32))
+        wins = (f"IF(2 * {weight} > total, {1 << bit}L, 0)" for bit, weight in enumerate(in_favour))
         return F.lpad(F.lower(F.hex(F.expr(" | ".join(wins)))), 8, "0")
 
-    fingerprint = F.concat(*(digits(half, shift) for half in ("high", "low") for shift in (32, 0)))
+    fingerprint = F.concat(*(digits(half, shift) for half in _HALVES for shift in (32, 0)))
     return tallies.select(*keys, fingerprint).toDF(*keep, "fingerprint")
 
 
