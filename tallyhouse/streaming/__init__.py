@@ -3,6 +3,6 @@
 Source rows come up to months late and none may be dropped, so there are no watermarks. Aggregates and the memory of
 lines already seen live in Spark's state store. Spark's other stateful operators send all rows of a key to one task and
 cannot retract what they have emitted, so the remaining state lies in Parquet, bucketed by key. Each micro-batch reads
-the buckets it touches and is folded in with the same skew-safe operators as the batch jobs. Either way, each write bears
-its batch's number, so a batch that is replayed after a stop is not applied twice.
+the buckets it touches and is folded in with the same skew-safe operators as the batch jobs. Either way, each write
+bears its batch's number, so a batch that is replayed after a stop is not applied twice.
 """

@@ -15,6 +15,7 @@ from tallyhouse.streaming.buyers import OrderBursts, RepeatBuyers
 from tallyhouse.streaming.deliveries import DeliveryStates
 from tallyhouse.streaming.revenue import DailyCategoryRevenue
 from tallyhouse.streaming.reviews import LatestReviews, ReviewMatches, orders_and_reviews
+from tallyhouse.streaming.runner import STATE_BUCKETS
 from tallyhouse.streaming.statuses import StatusHistory
 
 FILES_PER_BATCH = 10_000
@@ -41,45 +42,65 @@ def stream_latest_review(
 
 
 def stream_order_review_matches(
-    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Match orders with the reviews answered within 60 days, keeping the orders that got none."""
     streams = (_staged_stream(spark, data_dir, table, files_per_batch) for table in ("orders", "order_reviews"))
-    matches = ReviewMatches(spark, target or scratch_folder(spark, "review_matches"))
+    matches = ReviewMatches(spark, target or scratch_folder(spark, "review_matches"), buckets=buckets)
     return matches.catch_up(orders_and_reviews(*streams))
 
 
 def stream_customer_repeat_rate(
-    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Maintain each person's first order, order count and days to their second order."""
     customers = Models.open(spark, data_dir).staged("customers")
-    buyers = RepeatBuyers(spark, target or scratch_folder(spark, "repeat_buyers"), customers)
+    buyers = RepeatBuyers(spark, target or scratch_folder(spark, "repeat_buyers"), customers, buckets)
     return buyers.catch_up(_staged_stream(spark, data_dir, "orders", files_per_batch))
 
 
 def stream_same_day_order_bursts(
-    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Maintain the bursts of orders that a person places within a day of one another."""
     customers = Models.open(spark, data_dir).staged("customers")
-    bursts = OrderBursts(spark, target or scratch_folder(spark, "order_bursts"), customers)
+    bursts = OrderBursts(spark, target or scratch_folder(spark, "order_bursts"), customers, buckets)
     return bursts.catch_up(_staged_stream(spark, data_dir, "orders", files_per_batch))
 
 
 def stream_daily_category_revenue(
-    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Maintain delivered revenue per day and category, counting each order line once."""
     models = Models.open(spark, data_dir)
     root = target or scratch_folder(spark, "daily_category_revenue")
-    revenue = DailyCategoryRevenue(spark, root, models.delivered_orders, models.catalogue)
+    revenue = DailyCategoryRevenue(spark, root, models.delivered_orders, models.catalogue, buckets)
     return revenue.catch_up(_staged_stream(spark, data_dir, "order_items", files_per_batch))
 
 
 def stream_order_status_history(
-    spark: SparkSession, data_dir: str, target: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Maintain the periods that each order spent in each status."""
-    history = StatusHistory(spark, target or scratch_folder(spark, "status_history"))
+    history = StatusHistory(spark, target or scratch_folder(spark, "status_history"), buckets)
     return history.catch_up(_staged_stream(spark, data_dir, "order_updates", files_per_batch))
