@@ -79,13 +79,14 @@ def typed_rows(files: DataFrame, table: str) -> DataFrame:
     records = with_costly(own, header=header).select("delivery_id", "header", F.posexplode(csv_text.records("content")))
     split = with_costly(records.where("pos > 0"), fields=csv_text.fields("col"))
     values = {name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in columns}
-    return split.select("delivery_id", *(csv_text.typed(values[name], kind).alias(name) for name, kind in columns.items()))
+    typed = (csv_text.typed(values[name], kind).alias(name) for name, kind in columns.items())
+    return split.select("delivery_id", *typed)
 
 
 class DeliveryArchive:
     """Nine tables that hold the latest sound load of every delivery.
 
-    Each run writes its tables and its report as one version of the folder, so they become visible together or not at all.
+    Each run writes its tables and its report as one version of the folder, so they appear together or not at all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -98,7 +99,8 @@ class DeliveryArchive:
             report = written(inspect_files(files), f"{path}/report")
             accepted = report.where("delivery_loaded")
             sound = files.join(accepted.select("delivery_id").distinct(), "delivery_id", "semi")
-            tables = run_for_each(self.spark, SOURCE_TABLES, lambda name: written(typed_rows(sound, name), f"{path}/{name}"))
+            rows = {name: typed_rows(sound, name) for name in SOURCE_TABLES}
+            tables = run_for_each(self.spark, rows, lambda name: written(rows[name], f"{path}/{name}"))
             counts = accepted.join(_counts(tables), _FILE_KEY, "left").fillna(0, "loaded_rows")
             mismatches = written(counts.where("source_records != loaded_rows"), f"{path}/mismatches")
             if per_table := mismatches.groupBy("table_name").count().collect():

@@ -24,7 +24,7 @@ _SELLER_PRIOR = 3.0
 def suggest_categories(products: DataFrame, items: DataFrame, folds: int = 5, candidates: int = 32) -> DataFrame:
     """Each product's ``known_category`` and a ``predicted_category`` that was found without looking at it.
 
-    The prediction is the likeliest of the seller's ``candidates`` largest categories and as many of the largest overall.
+    The prediction is the likeliest among the ``candidates`` largest categories of its seller and of the catalogue.
     """
     folder = scratch_folder(products.sparkSession, "categories")
     described = mark_hot_keys(written(_describe(products, items, folds), f"{folder}/products"), "seller_id")
@@ -41,7 +41,8 @@ def suggest_categories(products: DataFrame, items: DataFrame, folds: int = 5, ca
 
     offered = lookup(described, of_seller, ["seller_id", "fold"]).join(F.broadcast(overall), "fold", "left")
     options = F.concat(F.coalesce("of_seller", F.array()), "overall")
-    best = F.array_max(F.transform(options, lambda option: F.struct(_log_chance(option), option["category"].alias("name"))))
+    chances = F.transform(options, lambda option: F.struct(_log_chance(option), option["category"].alias("name")))
+    best = F.array_max(chances)
     predicted = F.coalesce(best["name"], _commonest_among_others(labelled))
     return offered.select("product_id", "known_category", predicted.alias("predicted_category"))
 
@@ -79,7 +80,8 @@ def _profiles(examples: DataFrame) -> DataFrame:
         # Rounded, so that its sum over the categories does not depend on their order.
         deviation = F.round(squares - values**2 / F.greatest(count, F.lit(1)))
         everywhere = F.greatest(F.sum(count), F.lit(1))
-        totals += (F.sum(values) / everywhere).alias(f"{name}_mean"), (F.sum(deviation) / everywhere).alias(f"{name}_var")
+        totals.append((F.sum(values) / everywhere).alias(f"{name}_mean"))
+        totals.append((F.sum(deviation) / everywhere).alias(f"{name}_var"))
         mean = F.coalesce(F.try_divide(values, count), f"{name}_mean")
         variance = (deviation + _VARIANCE_PRIOR * (1 + F.col(f"{name}_var"))) / (count + _VARIANCE_PRIOR)
         shapes.append(F.struct(mean.alias("mean"), variance.alias("variance")).alias(name))
@@ -90,7 +92,7 @@ def _profiles(examples: DataFrame) -> DataFrame:
 
 
 def _likeliest(profiles: DataFrame, group: list[str], count: int, name: str) -> DataFrame:
-    """Per group, an array of the ``count`` profiles with the highest prior. Spark applies the limit before shuffling."""
+    """Per group, an array of the ``count`` profiles with the highest prior. Spark cuts the rest before shuffling."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("prior"), "category"))
     top = profiles.withColumn("place", place).where(F.col("place") <= count)
     return top.groupBy(*group).agg(F.collect_list(F.struct("category", "prior", "shape")).alias(name))

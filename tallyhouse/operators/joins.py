@@ -65,7 +65,8 @@ def lookup(
     own_salt = every_salt = F.xxhash64(first_key.name) % 1
     if hot_keys := first_key.metadata.get(_HOT_KEYS):
         is_hot = F.xxhash64(F.col(first_key.name).try_cast(first_key.dataType.simpleString())).isin(hot_keys)
-        salts = F.when(is_hot, _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)).otherwise(1).cast("bigint")
+        per_hot_key = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+        salts = F.when(is_hot, per_hot_key).otherwise(1).cast("bigint")
         own_salt = F.pmod(F.xxhash64(*(salt_by or facts.columns)), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted = facts.withColumn("_salt", own_salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)

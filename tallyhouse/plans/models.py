@@ -1,6 +1,6 @@
 """How raw tables, staging models, facts and marts depend on one another."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import cache, cached_property, partial, wraps
 from itertools import chain
 
@@ -97,7 +97,7 @@ class Models:
         """The six marts by name."""
         return {name: self.mart(name) for name in MART_NAMES}
 
-    def publish(self, tables: Iterable[str] = SOURCE_TABLES, marts: Iterable[str] = MART_NAMES) -> None:
+    def publish(self, tables: Collection[str] = SOURCE_TABLES, marts: Collection[str] = MART_NAMES) -> None:
         """Show this load in the session: ``raw_<table>``, ``staged_<table>``, and ``marts`` under their own names.
 
         The tables that the marts are made from are published with them. Any other published mart that is made from a

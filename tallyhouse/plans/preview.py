@@ -11,7 +11,7 @@ from tallyhouse.quality.declarations import MART_KEYS
 
 
 def with_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """``orders`` with each updated one replaced by its latest extract, and with the orders that only ``updates`` has."""
+    """``orders`` with each updated one replaced by its latest extract, and with those that only ``updates`` has."""
     newest = updates.groupBy("order_id").agg(F.max(F.struct("extracted_at", *orders.columns)).alias("newest"))
     return orders.join(newest, "order_id", "anti").unionByName(newest.select("newest.*").drop("extracted_at"))
 
@@ -22,14 +22,14 @@ def row_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     A key may occur once on each side. Nulls equal nulls, also in keys.
     """
     values = [name for name in old.columns if name not in key]
-    before, after = (
-        df.select(F.struct(*key).alias("key"), F.struct(*values).alias(side)) for df, side in ((old, "old"), (new, "new"))
-    )
+    before = old.select(F.struct(*key).alias("key"), F.struct(*values).alias("old"))
+    after = new.select(F.struct(*key).alias("key"), F.struct(*values).alias("new"))
     was, now = F.col("old"), F.col("new")
     change = F.when(was.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
     differing = F.concat_ws(",", *(F.when(~was[name].eqNullSafe(now[name]), name) for name in values))
     different = before.join(after, "key", "full").where(~was.eqNullSafe(now))
-    return different.select("key.*", change.alias("change"), F.when(change == "changed", differing).alias("changed_columns"))
+    changed_columns = F.when(change == "changed", differing)
+    return different.select("key.*", change.alias("change"), changed_columns.alias("changed_columns"))
 
 
 def mart_changes(models: Models, orders: DataFrame) -> DataFrame:

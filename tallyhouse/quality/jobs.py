@@ -11,7 +11,13 @@ from tallyhouse.plans import facts
 from tallyhouse.plans.models import Models
 from tallyhouse.quality import declarations, profiles
 from tallyhouse.quality.rules import AcceptedValues, Expression, NotNull, Rule, Unique, evaluate, verdict
-from tallyhouse.quality.violations import broken_rows, offending_rows, offending_values, readable_key, repeated_mart_keys
+from tallyhouse.quality.violations import (
+    broken_rows,
+    offending_rows,
+    offending_values,
+    readable_key,
+    repeated_mart_keys,
+)
 from tallyhouse.schemas import ROW_KEYS
 from tallyhouse.sources.scratch import checkpoint
 

@@ -24,7 +24,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     travels as one narrow row, in the slot for its type, and equal values are counted before the shuffle.
     """
     slots = {kind: f"slot_{number}" for number, kind in enumerate(dict.fromkeys(kind for _, kind in df.dtypes))}
-    summable = [field.dataType.simpleString() for field in df.schema if isinstance(field.dataType, NumericType | BooleanType)]
+    types = (field.dataType for field in df.schema)
+    summable = [kind.simpleString() for kind in types if isinstance(kind, NumericType | BooleanType)]
 
     def cell(name: str, own_kind: str) -> str:
         parts = (f"{f'`{name}`' if kind == own_kind else 'NULL'} AS {slot}" for kind, slot in slots.items())
@@ -35,7 +36,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     is_value = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
     amount = F.coalesce(*(exact(slots[kind]) for kind in dict.fromkeys(summable)), F.lit(0))
     # The added rows keep every column in the result when the table is empty.
-    every_column = df.sparkSession.range(0, len(df.columns), numPartitions=1).select(F.col("id").cast("int").alias("index"))
+    every_column = df.sparkSession.range(0, len(df.columns), numPartitions=1).selectExpr("int(id) AS index")
     names, kinds = (F.get(F.lit(list(part)), "index") for part in zip(*df.dtypes))
     return (
         values.unionByName(every_column, allowMissingColumns=True)

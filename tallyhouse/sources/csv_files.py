@@ -46,7 +46,7 @@ def read_csv_inferred(spark: SparkSession, path: str, preferred: Mapping[str, st
 def read_csv_text(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> CsvInput:
     """Read every field as text, and empty fields as null. Computing the rows fails on a malformed record."""
     lines = _read_lines(spark, path)
-    record_count, fragile_pieces = _survey(lines, path)
+    record_count, fragile_pieces = _first_pass(lines, path)
 
     check_headers = names is None
     options = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": not check_headers}
@@ -106,7 +106,7 @@ def _read_lines(spark: SparkSession, path: str, pieces: Sequence[str] = ()) -> D
     )
 
 
-def _survey(lines: DataFrame, path: str) -> tuple[int, list[str]]:
+def _first_pass(lines: DataFrame, path: str) -> tuple[int, list[str]]:
     """The number of records after the headers, and the pieces that Spark's line-by-line reader would get wrong.
 
     A line ends a record unless it leaves a field open. So the records are counted from the places of the lines that
@@ -123,7 +123,7 @@ def _survey(lines: DataFrame, path: str) -> tuple[int, list[str]]:
     )
     checks = F.bool_and("is_plain").alias("is_plain"), F.bool_and("is_utf8").alias("is_utf8")
 
-    # Supposing that a block starts outside quotes, its odd flips leave all later lines open and its even ones undo that.
+    # If a block starts outside quotes, its odd flips leave all later lines open and its even ones undo that.
     block = Window.partitionBy("file", "block")
     sign = 2 * (F.count("flip").over(block.orderBy("flip")) % 2) - 1
     parts = parts.withColumn("open_lines", sign * (F.max("last_line").over(block) + 1 - F.col("flip")))
@@ -142,7 +142,7 @@ def _survey(lines: DataFrame, path: str) -> tuple[int, list[str]]:
         F.sum("records"),
         F.min(F.when(F.col("is_cut"), F.col("file"))),
         F.bool_and("is_utf8"),
-        # Spark itself keeps the path of every piece on the driver.
+        # Spark holds the path of every piece in memory anyway, to plan the scan.
         F.collect_list(F.when(~F.col("is_plain"), F.col("file"))),
     ).first()
     if record_count is None:
@@ -171,7 +171,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .agg(F.sum("flips").alias("flips"))
         .select("file", "block", (F.sum("flips").over(blocks_of_file) - F.col("flips")).alias("carried"))
     )
-    # There is one row per block, and the driver has already held a larger description of each to plan the scan.
+    # There is one row per block, and Spark has already held a larger description of each to plan the scan.
     placed = lines.join(F.broadcast(blocks), ["file", "block"])
 
     flips_before = F.col("carried") + F.col("within_block")

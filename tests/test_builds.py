@@ -27,7 +27,8 @@ def stored_load(spark, data_dir, root):
 def test_all_six_marts_follow_a_reloaded_table(spark, messy_dir, tmp_path):
     stored_load(spark, messy_dir, tmp_path / "warehouse").rebuild()
     before = {name: rows_of(spark.table(name)) for name in MART_NAMES}
-    reloaded = write_tables(tmp_path / "reloaded", **read_tables(messy_dir) | {"orders": messy_tables(seed=5)["orders"]})
+    other_orders = messy_tables(seed=5)["orders"]
+    reloaded = write_tables(tmp_path / "reloaded", **read_tables(messy_dir) | {"orders": other_orders})
 
     RawTable(spark, str(tmp_path / "orders"), "orders").load(read_raw(spark, reloaded, "orders"))
 
@@ -43,7 +44,8 @@ def test_a_rebuild_describes_the_marts_that_it_stored(spark, messy_dir):
         columns, rows = query(messy_dir, plain_sql(mart))
         for (name, kind), values in zip(columns, zip(*rows)):
             known = [value for value in values if value is not None]
-            total = float(sum(Decimal(str(+value)) for value in known)) if kind in ("BIGINT", "DOUBLE", "BOOLEAN") else None
+            is_summed = kind in ("BIGINT", "DOUBLE", "BOOLEAN")
+            total = float(sum(Decimal(str(+value)) for value in known)) if is_summed else None
             expected.append((mart, name, len(rows), len(known), len(set(known)), total, failed[mart, name]))
 
     found = jobs.marts_rebuild(spark, messy_dir)

@@ -128,9 +128,9 @@ def test_an_empty_file_in_a_delivery_folder_is_seen(spark, tmp_path):
 def test_a_backfill_replaces_a_delivery_only_with_a_sound_one(spark, tmp_path):
     def load(sellers):
         files = [
-            landed(delivery, f"{table}.csv", ",".join(columns) + "\n" + body * (table == "sellers"), 10 * delivery + index)
+            landed(delivery, f"{table}.csv", ",".join(columns) + "\n" + body * (table == "sellers"))
             for delivery, body in sellers.items()
-            for index, (table, columns) in enumerate(SOURCE_TABLES.items())
+            for table, columns in SOURCE_TABLES.items()
         ]
         archive.load(spark.createDataFrame(arrow_table("landing_files", files)))
 

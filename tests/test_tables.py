@@ -35,7 +35,8 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, b
 def test_rows_are_found_by_key_whatever_buckets_they_were_written_with(spark, tmp_path):
     for buckets, rows in [(4, []), (4, [(1, 1), (1, 2), (1, 3)]), (7, [(2, 1), (2, 3)]), (11, [(3, 3), (3, 4)])]:
         table = Table(spark, str(tmp_path), ["key"], bucket_by=["key"], buckets=buckets).add(pairs(spark, rows))
-    assert rows_of(table.rows_for(pairs(spark, [(0, 1), (0, 2), (0, 3), (0, 9)])), "value", "key") == [(1, 2), (2, 1), (3, 3)]
+    wanted = pairs(spark, [(0, 1), (0, 2), (0, 3), (0, 9)])
+    assert rows_of(table.rows_for(wanted), "value", "key") == [(1, 2), (2, 1), (3, 3)]
     assert rows_of(table.rows_for(pairs(spark, []))) == rows_of(table.read(as_of=0)) == []
 
 

@@ -57,7 +57,7 @@ def test_repeat_buying(market):
     expect = market(
         orders=[order(name, at(hours=hour), status="canceled") for name, hour in {**hours, "x": 0, "y": 1}.items()],
         customers=[buyer(name, name[0], states.get(name, "ZZ")) for name in hours],
-        order_reviews=[review("a1", 1, "old", at(9)), review("a1", 5), review("e1", 5), review("b1", 6), review("c2", 2)],
+        order_reviews=[review("a1", 1, "old", at(9)), *map(review, ("a1", "e1", "b1", "c2"), (5, 5, 6, 2))],
     )
     expect("repeat_rate_overall", (5, 4, 0.8))
     expect("repeat_rate_by_state", ("AA", 3, 2, 2 / 3, None), ("BB", 1, 1, 1.0, None), (None, 1, 1, 1.0, None))
@@ -74,11 +74,15 @@ def test_repeat_buying(market):
 
 
 def test_a_skipped_month(market):
-    times = {"a1": datetime(2023, 1, 31, 23), "a2": datetime(2023, 3, 1), "b1": datetime(2023, 1, 1), "c1": datetime(2023, 4, 2)}
+    times = {"a1": datetime(2023, 1, 31, 23), "a2": datetime(2023, 3, 1)}
+    times |= {"b1": datetime(2023, 1, 1), "c1": datetime(2023, 4, 2)}
     expect = market(
         orders=[order(name, time) for name, time in times.items()],
         customers=[buyer(name, name[0]) for name in times],
-        order_items=[line("a1", price=1.0), line("b1", price=2.0), line("a2", price=7.0), line("c1", price=5.0), line("c1", 2, "q", price=5.0)],
+        order_items=[
+            *(line(name, price=price) for name, price in {"a1": 1.0, "b1": 2.0, "a2": 7.0, "c1": 5.0}.items()),
+            line("c1", 2, "q", price=5.0),
+        ],
         products=[product("p", "toys")],
     )
     january, march, april = (date(2023, month, 1) for month in (1, 3, 4))
@@ -117,7 +121,8 @@ def test_all_four_causes_of_a_quick_reorder(market):
 def test_ties_at_the_cut_of_a_top_list_go_to_the_smaller_name(market):
     sales = Sales()
     # Orders and price. The last three all earn 12, and a capital letter sorts before a small one.
-    figures = {"a": (1, 60), "b": (1, 50), "c": (1, 40), "d": (1, 30), "e": (1, 20), "f": (1, 15), "g": (2, 6), "Z": (3, 4), "h": (4, 3)}
+    figures = {"a": (1, 60), "b": (1, 50), "c": (1, 40), "d": (1, 30), "e": (1, 20), "f": (1, 15)}
+    figures |= {"g": (2, 6), "Z": (3, 4), "h": (4, 3)}
     for name, (orders, price) in figures.items():
         sales.add(orders, name, price=float(price))
     expect = market(**sales.tables)
@@ -161,7 +166,7 @@ def test_revenue_outside_the_marts_and_the_catalogue(market):
 
 def test_quartiles_put_the_larger_groups_first(market):
     orders = [order(f"o{number}") for number in range(10)]
-    lines = [line(f"o{number}", seller, seller=f"s{seller}", price=float(seller)) for seller in range(1, 1239) for number in range(10)]
+    lines = [line(f"o{number}", n, seller=f"s{n}", price=float(n)) for n in range(1, 1239) for number in range(10)]
     too_small = [line(f"o{number}", 0, seller="nine orders", price=1e6) for number in range(9)]
     expect = market(orders=orders, order_items=lines + too_small, order_reviews=[review("o0", 4)])
     groups = [(1, 310, 9290.0, 12380.0), (2, 310, 6190.0, 9280.0), (3, 309, 3100.0, 6180.0), (4, 309, 10.0, 3090.0)]
