@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import over_texts, stored, whole_text
+from tallyhouse.llm.corpus import over_texts, row_key, stored, whole_text
 from tallyhouse.llm.minhash import permutations, trials_needed
 from tallyhouse.llm.words import Sets, ranges, split_terms
+from tallyhouse.operators.joins import lookup, union_all
 
 # The most benchmark text in one index. A larger benchmark is searched block by block, with one scan for each.
 INDEX_BYTES = 8 * 2**20
@@ -106,14 +107,20 @@ def find_leaks(
     size = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 256))).first()[0]
     blocks = max(1, math.ceil(size / index_bytes))
 
-    found = documents.select(F.struct("*").alias("document"), F.array().alias("leaks"))
-    for block in range(blocks):
+    def leaks_in(block: int) -> Column:
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = ContainmentIndex(some.toArrow(), shingle_words, percent, max_miss)
-        leaks = over_texts(index.search, "array<struct<item_id: bigint, containment: double>>", "document.text")
-        # Storing between blocks keeps one index at a time in an executor's memory.
-        found = (stored(found, "leaks") if block else found).withColumn("leaks", F.concat("leaks", leaks))
-    return found.withColumn("leaks", F.sort_array("leaks"))
+        return over_texts(index.search, "array<struct<item_id: bigint, containment: double>>")
+
+    found = documents.select(row_key().alias("row"), F.struct("*").alias("document"), leaks_in(0).alias("leaks"))
+    if blocks > 1:
+        # Each further scan stores only its hits, so an executor holds one index at a time.
+        keyed = documents.select(row_key().alias("row"), "text")
+        scans = (keyed.select("row", F.explode(leaks_in(block)).alias("leak")) for block in range(1, blocks))
+        hits = union_all(stored(scan, "leaks") for scan in scans)
+        found = lookup(found, hits.groupBy("row").agg(F.collect_set("leak").alias("more")), "row")
+        found = found.withColumn("leaks", F.concat("leaks", F.coalesce("more", F.array())))
+    return found.select("document", F.sort_array("leaks").alias("leaks"))
 
 
 def is_contaminated() -> Column:
@@ -122,5 +129,5 @@ def is_contaminated() -> Column:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The documents in which :func:`find_leaks` finds nothing, with all their columns. Nothing is shuffled."""
+    """The documents in which :func:`find_leaks` finds nothing, with all their columns."""
     return find_leaks(documents, benchmark, **settings).where(~is_contaminated()).select("document.*")

@@ -6,7 +6,7 @@ from tallyhouse.llm import jobs
 from tallyhouse.llm.decontamination import INDEX_BYTES, drop_contaminated, find_leaks
 from tallyhouse.session import literal_frame
 from tests.llm.support import documents, prose, read_rows, shingles_of, with_edits
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 
 def benchmark(spark, rows):
@@ -18,7 +18,7 @@ def leaks_by_hand(texts, items):
         return [(number, shingles_of(re.findall(r"[^\W_]+", text.lower()), 5)) for number, text in rows]
 
     items = sets(items)
-    shares = ((doc_id, item_id, len(item & text) / len(item)) for doc_id, text in sets(texts) for item_id, item in items)
+    shares = ((doc, item, len(wanted & held) / len(wanted)) for doc, held in sets(texts) for item, wanted in items)
     return [share for share in shares if share[2] >= 0.8]
 
 
@@ -44,7 +44,8 @@ def test_items_of_all_sizes_are_found_near_the_threshold(spark, index_bytes):
 
 def test_odd_rows(spark):
     question = "What is the café called"
-    items = benchmark(spark, [(1, question), (1, question), (2, None), (3, "?!"), (4, "too short"), (None, prose(0, 9))])
+    odd_items = [(2, None), (3, "?!"), (4, "too short"), (None, prose(0, 9))]
+    items = benchmark(spark, [(1, question), (1, question), *odd_items])
     clean = [(0, None), (1, ""), (2, "this is too short to count"), (3, "what is the café"), (None, "?!"), (None, "?!")]
     leaky = [(4, f"{prose(1, 300_000)}\nWHAT is, the CAFÉ called?"), (5, "Too short."), (None, prose(0, 9))]
     given = documents(spark, clean + leaky)
