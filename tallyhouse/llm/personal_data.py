@@ -1,24 +1,25 @@
 """Personal data, and the words that would give it away once it is masked (after Sánchez and Batet's C-sanitisation).
 
 The protected entities are e-mail addresses, IP addresses, card numbers and phone numbers. An entity ``c`` carries the
-information ``-log p(c)``, and a word ``t`` near it tells a reader ``log(p(c | t) / p(c))`` of that. The ratio of the two
-is the word's *disclosure*: 0 for a word that is found anywhere, and 1 for one found only beside that entity. The
+information ``-log p(c)``, and a word ``t`` near it tells a reader ``log(p(c | t) / p(c))`` of that. The ratio of the
+two is the word's *disclosure*: 0 for a word that is found anywhere, and 1 for one found only beside that entity. The
 probabilities are shares of all documents in the corpus.
 """
 
 import hashlib
 import re
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import chunks, lists, over_texts, row_key, stored, structs, whole_text
 from tallyhouse.llm.spans import Detector, apply_edits, detect
-from tallyhouse.llm.words import Sets, Words, offsets_of, owners, ranges, split_terms
+from tallyhouse.llm.words import Sets, Words, owners, ranges, split_terms
 from tallyhouse.operators.joins import lookup
 
 # A word is generalised to this many of its first characters and a star.
@@ -51,18 +52,19 @@ BASE_KINDS = tuple(detector.kind for detector in DETECTORS)
 _MENTIONS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "entity": pa.int64()}))
 _FINDINGS = """struct<
     mentions: array<struct<kind: string, start: int, end: int, entity: bigint>>,
-    context: array<struct<entity: bigint, word: bigint, stem: bigint, start: int, end: int>>>"""
+    context: array<struct<entity: bigint, word: bigint, stem: bigint, start: int, end: int>>,
+    pairs: array<struct<entity: bigint, term: bigint>>>"""
 
 
 def find_personal_data(
-    documents: DataFrame, max_disclosure: float = 0.8, min_documents: int = 3, context_words: int = 20
+    documents: DataFrame, max_disclosure: float = 0.8, min_documents: int = 2, context_words: int = 20
 ) -> DataFrame:
     """One row per document: its ``row`` key, ``doc_id`` and ``spans``, structs of ``kind``, ``start`` and ``end``.
 
     The entities come first, by kind and then by offset. They are followed by the words within ``context_words`` of an
     entity whose disclosure exceeds ``max_disclosure``. Such a word has the kind ``generalised`` if its first characters
-    alone stay within that limit, and ``removed`` otherwise. Once or twice is no evidence, so a word counts only if it
-    stands by the entity in at least ``min_documents`` documents.
+    alone stay within that limit, and ``removed`` otherwise. A reader can only know of a connection that some other
+    document shows, so a word counts only if it stands by the entity in at least ``min_documents`` documents.
 
     A text without entities, null and empty ones included, has no spans. Every row counts as a document, also a repeated
     one or one without an id. An entity that is in every document carries no information, so no word discloses it.
@@ -75,25 +77,27 @@ def find_personal_data(
     risky = lookup(context, revealing.toDF("entity", "word"), ["entity", "word"], "semi")
     risky = lookup(risky, revealing.toDF("entity", "stem").withColumn("reveals", F.lit(True)), ["entity", "stem"])
     has_safe_stem = F.every(F.col("reveals").isNull()) & (F.col("end") - F.col("start") > STEM_CHARS)
-    words = risky.groupBy("row", "start", "end").agg(F.when(has_safe_stem, "generalised").otherwise("removed").alias("kind"))
+    kind = F.when(has_safe_stem, "generalised").otherwise("removed")
+    words = risky.groupBy("row", "start", "end").agg(kind.alias("kind"))
     added = words.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
 
     base = F.transform("mentions", lambda mention: mention.dropFields("entity"))
     spans = F.concat(base, F.coalesce("added", F.array())).alias("spans")
-    return lookup(found.drop("context"), added, "row").select("row", "row.doc_id", spans)
+    return lookup(found.select("row", "mentions"), added, "row").select("row", "row.doc_id", spans)
 
 
 def sanitise(documents: DataFrame, **settings) -> DataFrame:
     """``documents`` with each entity replaced by its kind in brackets, and revealing words generalised or removed."""
 
-    def edit(span):
+    def edit(span: Column) -> Column:
         is_generalised = span["kind"] == "generalised"
         mask = F.when(is_generalised, "*").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
         start = span["start"] + F.when(is_generalised, STEM_CHARS).otherwise(0)
         return F.struct(start.alias("start"), span["end"].alias("end"), mask.alias("replacement"))
 
     found = find_personal_data(documents, **settings).where(F.size("spans") > 0)
-    return apply_edits(documents, stored(found.select("row", F.transform("spans", edit).alias("edits")).distinct(), "edits"))
+    edits = found.select("row", F.transform("spans", edit).alias("edits")).distinct()
+    return apply_edits(documents, stored(edits, "edits"))
 
 
 def _revealing_terms(documents: DataFrame, found: DataFrame, max_disclosure: float, min_documents: int) -> DataFrame:
@@ -101,8 +105,7 @@ def _revealing_terms(documents: DataFrame, found: DataFrame, max_disclosure: flo
     mentioned = found.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
     entities = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"))
 
-    pairs = F.expr("array_distinct(flatten(transform(context, c -> transform(array(c.word, c.stem), t -> (c.entity, t)))))")
-    together = found.select(F.inline(pairs).alias("entity", "term")).groupBy("entity", "term").count()
+    together = found.select(F.inline("pairs")).groupBy("entity", "term").count()
     together = together.where(F.col("count") >= min_documents)
 
     partial_counts = documents.select(whole_text().alias("text")).mapInArrow(_term_counts, "term bigint, count bigint")
@@ -120,7 +123,7 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().view(np.int64), ~words.hashes(STEM_CHARS).view(np.int64)
 
 
-def _term_counts(batches):
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch of texts, in how many of them each term occurs."""
     for batch in batches:
         present = [
@@ -138,7 +141,7 @@ def _entity(kind: str, match: re.Match) -> int:
 
 
 def _findings(context_words: int, texts: pa.Array) -> pa.Array:
-    """The mentions of entities in each text, and the words on both sides of each that are not part of any."""
+    """Per text: the ``mentions`` of entities, the words in their ``context``, and the distinct ``pairs`` of the two."""
     found = [[(kind, *match.span(), _entity(kind, match)) for kind, match in row] for row in detect(texts, DETECTORS)]
     mentions = pa.array(found, _MENTIONS)
     offsets = mentions.offsets.to_numpy()
@@ -147,16 +150,27 @@ def _findings(context_words: int, texts: pa.Array) -> pa.Array:
     word_start, word_end = words.code_points(words.starts), words.code_points(words.ends)
 
     # Offsets within a text, raised by the text's place in the chunk, are in order across the whole chunk.
-    text, word_origin = owners(offsets), words.text_offsets[owners(words.offsets)]
-    first = np.searchsorted(word_origin + word_end, words.text_offsets[text] + start, "right")
-    last = np.searchsorted(word_origin + word_start, words.text_offsets[text] + end)
+    text, text_of_word = owners(offsets), owners(words.offsets)
+    first = np.searchsorted(words.text_offsets[text_of_word] + word_end, words.text_offsets[text] + start, "right")
+    last = np.searchsorted(words.text_offsets[text_of_word] + word_start, words.text_offsets[text] + end)
     is_free = np.ones(len(word_start), dtype=bool)
     is_free[ranges(first, last - first)] = False
 
     first = np.maximum(first - context_words, words.offsets[text])
     counts = np.minimum(last + context_words, words.offsets[text + 1]) - first
     near = ranges(first, counts)
-    kept, (word, stem) = is_free[near], _terms(words)
-    entity, near = np.repeat(entity, counts)[kept], near[kept]
-    context = structs(entity=entity, word=word[near], stem=stem[near], start=word_start[near], end=word_end[near])
-    return structs(mentions=mentions, context=lists(offsets_of(kept)[offsets_of(counts)[offsets]], context))
+    near, entity = _distinct_rows(near[is_free[near]], np.repeat(entity, counts)[is_free[near]])
+    word, stem = (hashes[near] for hashes in _terms(words))
+    context = structs(entity=entity, word=word, stem=stem, start=word_start[near], end=word_end[near])
+    text, entity, term = _distinct_rows(np.tile(text_of_word[near], 2), np.tile(entity, 2), np.append(word, stem))
+    return structs(
+        mentions=mentions,
+        context=lists(np.searchsorted(near, words.offsets), context),
+        pairs=lists(np.searchsorted(text, np.arange(len(texts) + 1)), structs(entity=entity, term=term)),
+    )
+
+
+def _distinct_rows(*columns: np.ndarray) -> np.ndarray:
+    """The columns again, sorted by the first and without repeated rows."""
+    rows = np.array(columns)[:, np.lexsort(columns[::-1])]
+    return np.delete(rows, 1 + np.flatnonzero((rows[:, 1:] == rows[:, :-1]).all(axis=0)), axis=1)

@@ -39,7 +39,8 @@ def entities_by_hand(text):
 @pytest.fixture(scope="module")
 def tangled_dir(tmp_path_factory):
     rng = random.Random(0)
-    parts = [*"@@..  -+(_é\N{PACKAGE}\n", "a", "b.c", "1", "0255", "256", "1.2.3", "+1 555", "4111 1111", "1111-1111", "12345"]
+    numbers = ["1", "0255", "256", "1.2.3", "+1 555", "4111 1111", "1111-1111", "12345"]
+    parts = [*"@@..  -+(_é\N{PACKAGE}\n", "a", "b.c", *numbers]
     texts = ("".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(4000))
     return write_corpus(tmp_path_factory.mktemp("tangled"), documents=enumerate([None, *texts]))
 
@@ -72,13 +73,16 @@ def test_disclosure_equals_counting_by_hand(spark, spread_out):
     for text in texts[:120]:
         ((_, start, end),) = entities_by_hand(text)
         words = list(re.finditer(r"\w+", text))
-        near = [word for word in words if word.end() <= start][-5:] + [word for word in words if word.start() >= end][:5]
+        near = [word for word in words if word.end() <= start][-5:]
+        near += [word for word in words if word.start() >= end][:5]
         contexts.append((text[start:end], near))
     with_term = Counter(term for text in texts for term in set().union(*map(terms, re.findall(r"\w+", text))))
-    together = Counter((entity, term) for entity, near in contexts for term in set().union(*(terms(w[0]) for w in near)))
+    together = Counter()
+    for entity, near in contexts:
+        together.update({(entity, term) for word in near for term in terms(word[0])})
 
     def reveals(entity, term):
-        return together[entity, term] >= 3 and log(together[entity, term] / with_term[term] * 40) > 0.8 * log(40)
+        return together[entity, term] >= 2 and log(together[entity, term] / with_term[term] * 40) > 0.8 * log(40)
 
     expected = [
         (doc_id, "removed" if reveals(entity, (word[0][:3],)) or len(word[0]) <= 3 else "generalised", *word.span())
