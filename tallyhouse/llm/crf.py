@@ -13,6 +13,7 @@ PREFIX_BYTES = (4, 5, 6, 7, 8, 10, 12)
 
 _SLOT_BITS = 21
 _MAX_EVIDENCE = 30
+_WORDS_AT_ONCE = 2**15
 
 
 def word_features(words: Words) -> np.ndarray:
@@ -37,7 +38,12 @@ class Tagger:
 
     def marginals(self, words: Words) -> np.ndarray:
         """For each word, the probability of tag 1 given its whole text."""
-        return forward_backward(self.weights[_slots(words)].sum(axis=0), self.transitions, words.offsets)[:, 1].sum(0)
+        evidence = np.empty(len(words.starts), dtype=np.float32)
+        for start in range(0, len(evidence), _WORDS_AT_ONCE):
+            part = slice(start, start + _WORDS_AT_ONCE)
+            slots = _slots(words._replace(starts=words.starts[part], ends=words.ends[part]))
+            evidence[part] = self.weights[slots].sum(axis=0)
+        return forward_backward(evidence, self.transitions, words.offsets)[:, 1].sum(axis=0)
 
 
 def forward_backward(evidence: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -12,9 +12,11 @@ from tallyhouse.llm.corpus import chunk_slices, chunks, lists, over_texts, struc
 from tallyhouse.llm.crf import Tagger, fit_tagger
 from tallyhouse.llm.labels import labelled_sample
 from tallyhouse.llm.word_labels import find_cues, tags_from_cues
-from tallyhouse.llm.words import Words, owners, split_terms
+from tallyhouse.llm.words import Words, offsets_of, owners, split_terms
 
 _TRAINING_BATCH_BYTES = 2**17
+_PASSAGE_WORDS = 200
+_UNITS_PER_WORD = 2**33
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class ToxicityModel:
         return over_texts(self.assess, "struct<score: double, spans: array<struct<start: int, end: int>>>", text)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, ``score`` from 0 to 1, and the offending ``spans`` of every row. A text without words scores 0."""
+        """``doc_id``, ``score`` from 0 to 1, and offending ``spans`` for every row. A text without words scores 0."""
         return documents.select("doc_id", self.assessment().alias("found")).select("doc_id", "found.*")
 
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
@@ -55,7 +57,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from documents whose ``label`` is 1 if they are toxic, and 0 if not.
 
-    The model is fitted on the driver, on a sample of at most ``sample_per_class`` whole documents and
+    The model is fitted in this process, on a sample of at most ``sample_per_class`` whole documents and
     ``bytes_per_class`` bytes of each class; a text that alone would take a tenth of those bytes is passed over. Unless
     both labels occur, nothing can be learnt and every text scores about 0.
     """
@@ -102,14 +104,18 @@ def calibrate(tagger: Tagger, texts: pa.Array, toxic: np.ndarray, weights: np.nd
 
 
 def _aggregates(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and the logarithms of two rates of toxic words, of which the first is a count if it is short.
+    """Per text: a constant, and the logarithms of the toxic words in its worst passage and per hundred words overall.
 
-    Marginals are squared, so that the faint doubts about every word of a long clean text add up to nothing.
+    Marginals are squared, so that faint doubts about every word of a clean text add up to nothing.
     """
-    sizes = np.diff(words.offsets)
-    toxic = np.bincount(owners(words.offsets), marginals**2, minlength=len(sizes))
-    rates = 1000 * toxic / (sizes + 1000), 100 * toxic / (sizes + 1)
-    return np.column_stack([np.ones(len(sizes)), *np.log1p(rates)])
+    sizes, text = np.diff(words.offsets), owners(words.offsets)
+    # Summed as whole numbers, so that a text's figures do not depend on the texts before it in the chunk.
+    running = offsets_of(np.rint(marginals**2 * _UNITS_PER_WORD))
+    passages = running[np.minimum(np.arange(len(text)) + _PASSAGE_WORDS, words.offsets[text + 1])] - running[:-1]
+    worst = np.zeros(len(sizes))
+    worst[sizes > 0] = np.maximum.reduceat(passages, words.offsets[:-1][sizes > 0])
+    overall = np.diff(running[words.offsets]) / (sizes + 1) * 100
+    return np.column_stack([np.ones(len(sizes)), *np.log1p(np.array([worst, overall]) / _UNITS_PER_WORD)])
 
 
 def _without_copies(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:

@@ -50,7 +50,7 @@ def test_spans_cover_the_insults_even_in_unseen_forms(spark, model):
 def test_odd_rows(spark, model):
     long_text = prose("long", 300_000)
     clean = [(0, None), (1, ""), (2, "?!"), (3, long_text), (None, prose(1, 9)), (None, prose(1, 9))]
-    given = documents(spark, [*clean, (4, long_text + " blorp" * 6000), (None, "blorp blorp")])
+    given = documents(spark, [*clean, (4, long_text + " blorp so blorp" * 4), (None, "blorp blorp")])
     assert rows_of(model.score(given).where("doc_id < 3"), "score", "spans") == [(0.0, [])] * 3
     kept = model.drop_toxic(given, 0.3)
     assert kept.columns == given.columns
