@@ -57,7 +57,7 @@ _CANDIDATES = pa.list_(
 
 
 def scan(documents: DataFrame, repository: ColumnOrName = "doc_id", owner: ColumnOrName = "source") -> DataFrame:
-    """One stored row per document: its ``row`` key, hashes of its ``repository`` and ``owner``, and its ``candidates``."""
+    """One stored row per document: its ``row`` key, hashes of ``repository`` and ``owner``, and its ``candidates``."""
     fields = "kind: string, start: int, end: int, value_start: int, secret: binary, is_random: boolean"
     candidates = over_texts(_candidates, f"array<struct<{fields}>>").alias("candidates")
     places = F.xxhash64(owner, repository).alias("repository"), F.xxhash64(owner).alias("owner")
@@ -67,13 +67,14 @@ def scan(documents: DataFrame, repository: ColumnOrName = "doc_id", owner: Colum
 def ownership(scanned: DataFrame, min_owners: int = 3, min_repositories: int = 5) -> DataFrame:
     """Each ``secret`` (a SHA-256) with its numbers of ``repositories`` and ``owners``, and its ``verdict``.
 
-    A value that reaches both minimums is an ``example``. Any other is ``live`` if it looks generated, and else ``weak``.
+    A value that reaches both minimums is an ``example``. Any other is ``live`` if it looks generated, else ``weak``.
     All null owners count as one, and so do an owner's null repositories.
     """
     places = scanned.select("repository", "owner", F.inline("candidates"))
     places = places.select("secret", "is_random", "owner", "repository").distinct()
     per_owner = places.groupBy("secret", "is_random", "owner").count()
-    spread = per_owner.groupBy("secret", "is_random").agg(F.sum("count").alias("repositories"), F.count("*").alias("owners"))
+    counts = F.sum("count").alias("repositories"), F.count("*").alias("owners")
+    spread = per_owner.groupBy("secret", "is_random").agg(*counts)
     is_example = (F.col("owners") >= min_owners) & (F.col("repositories") >= min_repositories)
     verdict = F.when(is_example, "example").when(F.col("is_random"), "live").otherwise("weak")
     return spread.select("secret", "repositories", "owners", verdict.alias("verdict"))

@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as jobs over a corpus folder.
 
-A corpus folder holds Parquet tables: ``documents`` (doc_id, text, source and more), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+A corpus folder holds the Parquet tables ``documents`` (doc_id, text, source and more), ``benchmark`` (item_id, text),
+``labels`` (doc_id, quality, toxic) and ``pages`` (page_id, url, html).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +57,7 @@ def archived_pages(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, the largest share of one that it holds, and which items they are."""
+    """Whether each document holds benchmark items, the largest share of one that it holds, and which they are."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return find_leaks(documents, read_table(spark, data_dir, "benchmark")).select(
         "document.doc_id",
@@ -79,7 +79,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets, and which look live. A document counts as a repository, its source as the owner."""
+    """Where each document has secrets, and which look live. A document counts as a repository that its source owns."""
     found = credentials.find_secrets(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", *span_summary("spans", credentials.BASE_KINDS))
 
@@ -91,4 +91,5 @@ def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *scored.columns[2:])
+    verdicts = held_out.alias("held_out"), "score", predicted.alias("predicted")
+    return scored.select("doc_id", *verdicts, *scored.drop("doc_id", "score").columns)

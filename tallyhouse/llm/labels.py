@@ -10,7 +10,7 @@ from tallyhouse.operators.joins import union_all
 
 
 class Sample(NamedTuple):
-    """Rows of ``draw`` (a random order), ``label`` and ``text``, and how many documents there are with label 0 and 1."""
+    """Rows of ``draw`` (a random order), ``label`` and ``text``, and how many documents in all have label 0 and 1."""
 
     rows: DataFrame
     totals: tuple[int, int]
@@ -24,8 +24,8 @@ def in_fold(folds: int, fold: int) -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_class: int) -> Sample:
     """At most ``per_class`` documents of each class, drawn by a hash of their id.
 
-    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Nulls and unknown ids are ignored. An id with both labels counts
-    as 1, and an id with several texts brings the smallest of them.
+    ``labels`` has ``doc_id`` and a ``label`` of 0 or 1. Nulls and unknown ids are ignored. An id with both labels
+    counts as 1, and an id with several texts brings the smallest of them.
     """
     marks = labels.select("doc_id", (F.col("label").cast("int") > 0).cast("int").alias("label")).dropna()
     marks = marks.groupBy("doc_id").agg(F.max("label").alias("label"))

@@ -104,8 +104,8 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn from at most ``sample_per_class`` documents of each ``label``, weighted back to their true shares.
 
-    ``penalty`` is the lasso's strength: a higher one keeps fewer rules. Unless both labels occur and the statistics tell
-    some documents apart, the model has no rules and gives every text the smoothed share of label 1.
+    ``penalty`` is the lasso's strength: a higher one keeps fewer rules. Unless both labels occur and the statistics
+    tell some documents apart, the model has no rules and gives every text the smoothed share of label 1.
     """
     sample = labelled_sample(documents, labels, sample_per_class)
     constant = RuleEnsemble(log((sample.totals[1] + 0.5) / (sample.totals[0] + 0.5)), {})

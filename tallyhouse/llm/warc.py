@@ -11,7 +11,7 @@ import gzip
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -83,7 +83,8 @@ def write_archive(
     pages = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"), content)
 
     earliest = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("original")
-    groups = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("content").agg(earliest, F.count("*").alias("n"))
+    eligible = pages.where(F.length("payload") >= min_revisit_bytes)
+    groups = eligible.groupBy("content").agg(earliest, F.count("*").alias("n"))
     originals = stored(groups.where("n > 1").drop("n"), "originals")
     original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original")).alias("original")
     records = lookup(pages, originals, "content").select("page_id", "url", "payload", original)
@@ -106,7 +107,8 @@ def read_records(selection: DataFrame, folder: str, max_gap: int = 2**16) -> Dat
     ``record_type``, ``refers_to``, ``payload_digest``, ``payload_bytes`` and ``payload``, all taken from the files. A
     revisit has the digest and size of the full payload, but a null ``payload``. A damaged record raises an error.
     """
-    located = selection.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / _STRETCH_BYTES))
+    stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
+    located = selection.select("file", "offset", "length").repartition("file", stretch)
     read = partial(_read_ranges, qualified(selection.sparkSession, folder), max_gap)
     in_order = located.sortWithinPartitions("file", "offset")
     return in_order.mapInArrow(partial(_by_rows, read, _RECORDS), from_arrow_schema(_RECORDS))
@@ -118,7 +120,8 @@ def read_pages(selection: DataFrame, folder: str) -> DataFrame:
     first = responses.groupBy("payload_digest").agg(F.min(F.struct("file", "offset", "length")).alias("at"))
     needed = first.join(selection.select("payload_digest").distinct(), "payload_digest").select("at.*")
     payloads = read_records(needed, folder).select("payload_digest", F.col("payload").cast("string").alias("html"))
-    return lookup(selection.select("page_id", "url", "payload_digest"), payloads, "payload_digest").drop("payload_digest")
+    pages = lookup(selection.select("page_id", "url", "payload_digest"), payloads, "payload_digest")
+    return pages.drop("payload_digest")
 
 
 def coalesce_ranges(entries: Iterable[dict], max_gap: int, max_bytes: int = _BATCH_BYTES) -> Iterator[list[dict]]:
@@ -141,7 +144,9 @@ def _end(entry: dict) -> int:
     return entry["offset"] + entry["length"]
 
 
-def _by_rows(step, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_rows(
+    step: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Run a generator from rows to rows over a partition, returning its rows in batches of bounded size."""
     rows, size = [], 0
     for row in step(row for batch in batches for row in batch.to_pylist()):
@@ -217,7 +222,8 @@ def _record(page: dict, digest: str, date: str) -> bytes:
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
         }
-    return _head("WARC/1.1", fields | {"Content-Type": HTTP_RESPONSE, "Content-Length": len(block)}) + block + b"\r\n\r\n"
+    fields |= {"Content-Type": HTTP_RESPONSE, "Content-Length": len(block)}
+    return _head("WARC/1.1", fields) + block + b"\r\n\r\n"
 
 
 def _head(first_line: str, fields: dict) -> bytes:

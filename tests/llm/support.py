@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from tallyhouse.session import literal_frame
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = ("row", "document", "id", "count", "score", "spans", "leaks", "edits", "place", "copy", "rank", "size", "a.b")
+CLASHING = "row document id count score spans leaks edits place copy rank size a.b".split()
 
 SCHEMAS = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},

@@ -80,6 +80,7 @@ def test_tempering_pools_the_smallest_sources(spark):
 
 def test_the_job_uses_every_document(spark, sample_dir):
     stream = jobs.source_mix(spark, sample_dir)
-    assert rows_of(stream.where("epoch = 0"), "doc_id", "text") == sorted(read_rows(sample_dir, "documents", "doc_id", "text"))
+    everything = sorted(read_rows(sample_dir, "documents", "doc_id", "text"))
+    assert rows_of(stream.where("epoch = 0"), "doc_id", "text") == everything
     sizes = Counter(source for (source,) in rows_of(stream, "source")).values()
     assert max(sizes) - min(sizes) <= 8

@@ -41,7 +41,8 @@ def test_odd_rows(spark):
     words = [f"w{number}" for number in range(102)]
     long_text = prose(2, 300_000)
     rows = [
-        *[(0, None), (1, ""), (2, " \n\t"), (3, "Two\twords"), (4, "two  WORDS "), (5, "words two"), (6, "É"), (7, "é")],
+        *[(0, None), (1, ""), (2, " \n\t")],
+        *[(3, "Two\twords"), (4, "two  WORDS "), (5, "words two"), (6, "É"), (7, "é")],
         *[(8, " ".join(words)), (9, " ".join(words[:87])), (10, " ".join(words[16:]))],
         *[(11, long_text), (11, long_text), (12, long_text + " end"), (13, long_text[:1_000_000])],
         *[(None, "two words"), (14, "two words"), (14, "another text")],
@@ -49,7 +50,8 @@ def test_odd_rows(spark):
     found = rows_of(duplicate_groups(documents(spark, rows), Banding(3, 85)), "doc_id", "component_id", "kept")
     # Document 9 has exactly 85 of the 100 shingles of document 8, and document 10 has 84.
     copies = [(4, 3, False), (9, 8, False), (12, 11, False), (14, 3, False)]
-    assert found == in_order([*copies, *((own, own, True) for own in (None, 0, 1, 2, 3, 5, 6, 7, 8, 10, 11, 11, 13, 14))])
+    originals = [(own, own, True) for own in (None, 0, 1, 2, 3, 5, 6, 7, 8, 10, 11, 11, 13, 14)]
+    assert found == in_order(copies + originals)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -63,7 +65,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_signatures_agree_as_often_as_the_sets_are_similar():
     banding = Banding(shingle_words=1)
-    texts = [" ".join(f"{pair}-{word}" for word in range(shift, 90 + shift)) for pair in range(500) for shift in (0, 10)]
+    texts = [" ".join(f"{pair}-{word + shift}" for word in range(90)) for pair in range(500) for shift in (0, 10)]
     signatures = np.frombuffer(b"".join(banding.sketch(pa.array(texts))["signature"].to_pylist()), SIGNATURE_TYPE)
     signatures = signatures.reshape(500, 2, banding.bands, banding.rows)
     agreement = signatures[:, 0] == signatures[:, 1]

@@ -12,7 +12,7 @@ from tests.support import in_order, rows_of
 
 # Made-up pages, some of which imitate the framing of a record.
 PAGES = [
-    *[(5, "http://a.example/5", "<p>é</p>"), (3, "http://a.example/3", "<p>é</p>"), (None, "http://b.example", "<p>é</p>")],
+    *[(page_id, f"http://a.example/{page_id}", "<p>é</p>") for page_id in (5, 3, None)],
     *[(1, None, None), (2, "http://a.example/a b\r\nWARC-Type: x", ""), (7, "http://a.example/7", prose(0, 400_000))],
     *[(4, "http://a.example/4", "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n")] * 2,
 ]
@@ -54,7 +54,8 @@ def test_files_are_plain_warc_without_the_index(spark, tmp_path):
     for file in files:
         with gzip.open(file) as stream:
             while version := stream.readline():
-                fields = dict(re.fullmatch(r"(.+?): (.+)\r\n", line.decode()).groups() for line in iter(stream.readline, b"\r\n"))
+                lines = iter(stream.readline, b"\r\n")
+                fields = dict(re.fullmatch(r"(.+?): (.+)\r\n", line.decode()).groups() for line in lines)
                 assert stream.read(int(fields["Content-Length"])).startswith(b"HTTP/1.1 200 OK\r\n")
                 assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
                 records.append(fields)
