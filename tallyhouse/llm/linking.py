@@ -6,7 +6,8 @@
 3. Neighbourhoods are cut into bounded blocks, each with a copy of the anchor. A task compares a block's members, first
    by signature and then on their full sets, and returns one link per member at most.
 4. In a neighbourhood of several blocks, the members that did not reach the anchor are tried against the other blocks.
-   Those that did are connected already, so no link that matters is lost.
+   Those that did are connected already, and those with too many shingles of their own can be similar to no other, so
+   no link that matters is lost.
 5. The links are closed into components.
 """
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import chunks, row_key, stored
+from tallyhouse.llm.corpus import chunks, lists, over_texts, row_key, stored
 from tallyhouse.llm.minhash import SIGNATURE_TYPE, Banding
 from tallyhouse.llm.spans import excerpts
 from tallyhouse.llm.stars import star_components
@@ -27,8 +28,8 @@ from tallyhouse.llm.words import Sets, offsets_of, ranges, segment_sums, split_o
 from tallyhouse.operators.joins import filter_by_keys, lookup
 
 # A block holds about this many texts, or fewer if they are longer than this many shingles each.
-BLOCK_TEXTS = 1000
-_SHINGLES_PER_TEXT = 500
+BLOCK_TEXTS = 200
+_SHINGLES_PER_TEXT = 2500
 
 
 def place(start: Column, end: Column) -> Column:
@@ -116,6 +117,7 @@ def _links(members: DataFrame, texts: DataFrame, banding: Banding, block_texts:
     divided = links.where((F.col("blocks") > 1) & ~is_anchor)
     is_outsider = F.col("leader") != F.col("anchor")
     if not divided.where(is_outsider).isEmpty():
+        divided = stored(_without_loners(divided, texts, banding), "undecided")
         batches = divided.where(is_outsider).groupBy("anchor").agg(block_count.alias("batches"))
         divided = lookup(divided, batches, "anchor", "inner")
         probes = dealt(divided.where(is_outsider), every("blocks"), own("batches"), probe=True, target=False)
@@ -124,6 +126,29 @@ def _links(members: DataFrame, texts: DataFrame, banding: Banding, block_texts:
     return links.select("id", "leader")
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
+    """Leave out the members that share too few shingles with the rest of their neighbourhood to be similar to any.
+
+    Where copies of a text were each edited in their own way, this settles most of them in linear time.
+    """
+
+    def shingles(some: pa.Array) -> pa.Array:
+        sets = split_on_blanks(some).shingles(banding.shingle_words).distinct()
+        return lists(sets.offsets, pa.array(sets.hashes.view(np.int64)))
+
+    with_text = lookup(members.select("anchor", "id"), texts, "id", "inner")
+    uses = with_text.select("anchor", "id", F.explode(over_texts(shingles, "array<bigint>")).alias("shingle"))
+    users = uses.groupBy("anchor", "shingle").agg(F.min("id").alias("id"), F.count("*").alias("users"))
+    private = users.where("users = 1").groupBy("anchor", "id").agg(F.count("*").alias("private"))
+    smallest = members.groupBy("anchor").agg(F.min("size").alias("smallest"))
+
+    # The best partner there could be has all the member's other shingles, and as few more as the sizes allow.
+    shared = F.col("size") - F.zeroifnull("private")
+    union = F.col("size") + F.greatest("smallest", shared) - shared
+    bounded = lookup(members.join(private, ["anchor", "id"], "left"), smallest, "anchor", "inner")
+    return bounded.where(100 * shared >= banding.percent * union).select(*members.columns)
+
+
 def _compare_tiles(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give the members of a tile that are similar, or had the same ``leader`` before, one common leader."""
     for tiles in _whole_tiles(batches):
