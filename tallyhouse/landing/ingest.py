@@ -40,10 +40,12 @@ def check_delivery(spark: SparkSession, landing_dir: str, manifest: Mapping[str,
     problems = [] if len(inputs) == len(manifest) else [f"expected {len(manifest)} CSV inputs, found {len(inputs)}"]
     problems += [f"{name} is missing" for name in manifest if name not in inputs]
     problems += [f"{name} belongs to no table" for name in inputs if name not in manifest]
+    mapped = [inputs[name] for name in manifest if name in inputs]
+    empty = set(empty_files(spark.read.format("binaryFile").load(mapped))) if mapped else set()
     for name, path in inputs.items():
-        sizes = [piece.size for piece in list_entries(spark, path) if not piece.name.startswith(("_", "."))]
-        if not sizes or 0 in sizes:
-            problems.append(f"{name} is empty" if not any(sizes) else f"{name} has an empty piece")
+        pieces = {piece.path for piece in list_entries(spark, path) if not piece.name.startswith(("_", "."))}
+        if pieces <= empty or pieces & empty:
+            problems.append(f"{name} is empty" if pieces <= empty else f"{name} has an empty piece")
     if problems:
         raise DeliveryError(f"The delivery in {landing_dir} was refused:", problems)
 

@@ -12,7 +12,7 @@ from tallyhouse.plans import facts, marts, places
 from tallyhouse.plans.staging import publish_staging_view, stage
 from tallyhouse.schemas import SOURCE_TABLES
 from tallyhouse.session import configure
-from tallyhouse.sources.files import list_entries
+from tallyhouse.sources.files import input_files, list_entries
 from tallyhouse.sources.raw import latest_build, raw_name, read_raw
 from tallyhouse.sources.scratch import checkpoint
 
@@ -288,4 +288,4 @@ def _is_published(rows: DataFrame, name: str) -> bool:
     if not spark.catalog.tableExists(name):
         return False
     shown = spark.table(name)
-    return shown.sameSemantics(rows) and set(shown.inputFiles()) == set(rows.inputFiles())
+    return shown.sameSemantics(rows) and input_files(shown) == input_files(rows)

@@ -2,16 +2,18 @@
 
 from datetime import UTC, datetime
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import literal_frame
+
 
 class Entry(NamedTuple):
     """A file or folder."""
 
     name: str
     path: str
-    size: int
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -19,13 +21,30 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _as_strings(spark: SparkSession, java_array) -> list[str]:
+    """The elements of a Java array as text, fetched in one call however many there are."""
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     """The entries of a folder by name, a file as its own only entry, or nothing if the path does not exist."""
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return []
-    found = ((status.getPath().toString(), status.getLen()) for status in file_system.listStatus(hadoop_path))
-    return sorted(Entry(full_path.rpartition("/")[2], full_path, size) for full_path, size in found)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    return sorted(Entry(full_path.rpartition("/")[2], full_path) for full_path in _as_strings(spark, paths))
+
+
+def input_files(df: DataFrame) -> set[str]:
+    """The paths of the files behind ``df``, those of length 0 included."""
+    return {unquote(uri).replace(":///", ":/") for uri in _as_strings(df.sparkSession, df._jdf.inputFiles())}
+
+
+def empty_files(files: DataFrame) -> list[str]:
+    """The paths for which a scan of the ``binaryFile`` format gives no row, because their length is 0."""
+    listed = literal_frame(files.sparkSession, ((path,) for path in input_files(files)), "path string")
+    return [path for (path,) in listed.join(files, "path", "anti").collect()]
 
 
 def modified_at(spark: SparkSession, path: str) -> datetime:

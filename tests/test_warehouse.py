@@ -63,6 +63,10 @@ def test_a_bad_delivery_is_refused_before_anything_is_written(tmp_path, warehous
     (landing / "orders.csv").write_text("")
     (landing / "extra.csv").mkdir()
     (landing / "notes.txt").write_text("ignored")
+    (tmp_path / "pieces").mkdir()
+    (tmp_path / "pieces" / "lost part.csv").touch()
+    (landing / "products.csv").rename(tmp_path / "pieces" / "sound.csv")
+    (tmp_path / "pieces").rename(landing / "products.csv")
 
     with pytest.raises(DeliveryError) as refusal:
         warehouse.ingest(str(landing))
@@ -74,6 +78,7 @@ def test_a_bad_delivery_is_refused_before_anything_is_written(tmp_path, warehous
         "extra.csv belongs to no table",
         "extra.csv is empty",
         "orders.csv is empty",
+        "products.csv has an empty piece",
     }
     assert not (tmp_path / "warehouse").exists()
 
