@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.schemas import DECLARED_TABLES, MANIFEST, SOURCE_TABLES
 from tallyhouse.session import run_for_each
 from tallyhouse.sources.csv_files import CsvError, read_csv_text, write_typed
-from tallyhouse.sources.files import list_entries
+from tallyhouse.sources.files import empty_files, list_entries
 from tallyhouse.sources.raw import raw_path
 
 log = logging.getLogger(__name__)
