@@ -1,5 +1,7 @@
 """Toxic spans and document scores from a linear-chain conditional random field."""
 
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +28,18 @@ class ToxicityModel:
     tagger: Tagger
     calibration: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        """The model as a NumPy archive, for keeping it or handing it on."""
+        archive = io.BytesIO()
+        np.savez(archive, self.tagger.weights, self.tagger.transitions, self.calibration)
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> "ToxicityModel":
+        """The reverse of :meth:`to_bytes`."""
+        weights, transitions, calibration = np.load(io.BytesIO(archive)).values()
+        return cls(Tagger(weights, transitions), calibration)
+
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """For each text, its ``score`` and the ``spans`` of neighbouring words that are more likely toxic than not."""
         words = split_terms(texts)
@@ -57,17 +71,24 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from documents whose ``label`` is 1 if they are toxic, and 0 if not.
 
-    The model is fitted in this process, on a sample of at most ``sample_per_class`` whole documents and
-    ``bytes_per_class`` bytes of each class; a text that alone would take a tenth of those bytes is passed over. Unless
-    both labels occur, nothing can be learnt and every text scores about 0.
+    One task fits the model, on a sample of at most ``sample_per_class`` whole documents and ``bytes_per_class`` bytes
+    of each class; a text that alone would take a tenth of those bytes is passed over. Unless both labels occur, nothing
+    can be learnt and every text scores about 0.
     """
-    sample = labelled_sample(documents, labels, sample_per_class)
-    size = F.octet_length("text")
+    rows, totals = labelled_sample(documents, labels, sample_per_class)
+    size = F.octet_length("text").cast("bigint")
     used = F.sum(size).over(Window.partitionBy("label").orderBy("draw"))
-    rows = sample.rows.where(10 * size.cast("bigint") <= bytes_per_class).withColumn("used", used)
-    rows = rows.where(F.col("used") <= bytes_per_class).select(F.xxhash64("draw").alias("order"), "label", "text")
-    table = rows.toArrow().sort_by("order")
-    return fit_on_texts(table["text"].combine_chunks(), table["label"].to_numpy() == 1, sample.totals)
+    rows = rows.where(10 * size <= bytes_per_class).withColumn("used", used).where(F.col("used") <= bytes_per_class)
+    shuffled = rows.repartition(1).sortWithinPartitions(F.xxhash64("draw")).select("text", "label")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            sample = pa.concat_batches(batches)
+            model = fit_on_texts(sample["text"], sample["label"].to_numpy() == 1, totals)
+            yield pa.record_batch({"model": [model.to_bytes()]})
+
+    fitted = shuffled.mapInArrow(fit, "model binary").collect()
+    return ToxicityModel.from_bytes(fitted[0].model) if fitted else _untrained()
 
 
 def fit_on_texts(texts: pa.Array, toxic: np.ndarray, totals: tuple[int, int]) -> ToxicityModel:
@@ -77,7 +98,7 @@ def fit_on_texts(texts: pa.Array, toxic: np.ndarray, totals: tuple[int, int]) ->
     :func:`crf.fit_tagger` and the result to :func:`calibrate` instead.
     """
     if toxic.all() or not toxic.any():
-        return ToxicityModel(fit_tagger([]), np.array([-30.0, 0.0, 0.0]))
+        return _untrained()
     distinct = _without_copies(texts, toxic)
     texts, toxic = texts.take(distinct), toxic[distinct]
     stands_for = np.array(totals) / np.bincount(toxic)
@@ -103,6 +124,10 @@ def calibrate(tagger: Tagger, texts: pa.Array, toxic: np.ndarray, weights: np.nd
     return ToxicityModel(tagger, calibration)
 
 
+def _untrained() -> ToxicityModel:
+    return ToxicityModel(fit_tagger([]), np.array([-30.0, 0.0, 0.0]))
+
+
 def _aggregates(words: Words, marginals: np.ndarray) -> np.ndarray:
     """Per text: a constant, and the logarithms of the toxic words in its worst passage and per hundred words overall.
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from tallyhouse.llm.corpus import chunk_slices
 from tallyhouse.llm.crf import word_features
-from tallyhouse.llm.words import Words, owners, split_terms
+from tallyhouse.llm.words import Sets, Words, owners, split_terms
 
 # A cue must stand in this many marked texts, multiply the odds of a mark by this much, and add this much to the
 # log-likelihood of the labels.
@@ -62,18 +62,20 @@ def tags_from_cues(words: Words, cues: np.ndarray) -> np.ndarray:
 
 def _uses(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of text and word, as two arrays of numbers, and the features of each distinct word."""
-    text_of_use, hash_of_use, vocabulary = [], [], []
+    text_of_use, hash_of_use, vocabulary, known = [], [], [], np.empty(0, dtype=np.uint64)
     for part in chunk_slices(texts):
         words = split_terms(texts[part])
         features = word_features(words)
-        hashes, first, word = np.unique(features[0], return_index=True, return_inverse=True)
-        text, word = np.divmod(np.unique(owners(words.offsets) * len(hashes) + word), max(len(hashes), 1))
-        text_of_use.append(text + part.start)
-        hash_of_use.append(hashes[word])
-        vocabulary.append(features[:, first])
+        used = Sets(features[0], words.offsets).distinct()
+        text_of_use.append((owners(used.offsets) + part.start).astype(np.int32))
+        hash_of_use.append(used.hashes)
+        hashes, first = np.unique(features[0], return_index=True)
+        is_new = np.searchsorted(known, hashes, "left") == np.searchsorted(known, hashes, "right")
+        vocabulary.append(features[:, first[is_new]])
+        known = np.sort(np.append(known, hashes[is_new]))
     vocabulary = np.concatenate(vocabulary, axis=1)
-    hashes, first = np.unique(vocabulary[0], return_index=True)
-    return np.concatenate(text_of_use), np.searchsorted(hashes, np.concatenate(hash_of_use)), vocabulary[:, first]
+    word_of_use = np.argsort(vocabulary[0]).astype(np.int32)[np.searchsorted(known, np.concatenate(hash_of_use))]
+    return np.concatenate(text_of_use), word_of_use, vocabulary
 
 
 def _candidates(
