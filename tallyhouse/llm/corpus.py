@@ -44,8 +44,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def row_key() -> Column:
-    """Names a document row by its id and its text. Unlike ``doc_id``, it joins correctly on null and reused ids."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """Names a document row by its id and its text. Unlike ``doc_id``, it joins correctly on null and reused ids.
+
+    Add it before exploding a document. In the same ``select``, Spark would hash the text once per exploded row.
+    """
+    # The type is the one that comes back from Parquet. A join that had to cast the key could not reuse a shuffle by it.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
