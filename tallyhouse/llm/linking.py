@@ -5,9 +5,8 @@
    neighbourhood, so a text travels once per neighbourhood instead of once per band.
 3. Neighbourhoods are cut into bounded blocks, each with a copy of the anchor. A task compares a block's members, first
    by signature and then on their full sets, and returns one link per member at most.
-4. In a neighbourhood of several blocks, the members that did not reach the anchor are tried against the other blocks.
-   Those that did are connected already, and those with too many shingles of their own can be similar to no other, so
-   no link that matters is lost.
+4. That leaves the pairs across the blocks of a large neighbourhood. Its members are regrouped by their rarest shingles,
+   which loses no similar pair, and those not yet connected with the bulk of a new group are tried against all of it.
 5. The links are closed into components.
 """
 
@@ -17,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import chunks, lists, over_texts, row_key, stored
@@ -88,8 +87,7 @@ def _texts(sets: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, texts: DataFrame, banding: Banding, block_texts: int) -> DataFrame:
     """Pairs of ``id`` and ``leader`` that connect exactly what the similar pairs of each neighbourhood connect."""
-    load = F.least(F.greatest(F.col("size") / _SHINGLES_PER_TEXT, F.lit(1)), F.lit(block_texts))
-    block_count = F.ceil(F.sum(load) / block_texts)
+    load = F.least(F.ceil(F.col("size") / _SHINGLES_PER_TEXT), F.lit(block_texts))
     is_anchor = F.col("id") == F.col("anchor")
 
     def own(count: str) -> Column:
@@ -102,60 +100,66 @@ def _links(members: DataFrame, texts: DataFrame, banding: Banding, block_texts:
         rows = rows.withColumn("block", F.explode(blocks)).withColumn("batch", F.explode(batches))
         tile = F.xxhash64("anchor", "block", "batch").alias("tile")
         roles = F.lit(probe).alias("probe"), F.lit(target).alias("target")
-        return rows.select(tile, "anchor", "id", "size", "blocks", "leader", *roles)
+        return rows.select("id", tile, "anchor", "size", "blocks", *roles, "leader")
 
     def compared(tiles: DataFrame) -> DataFrame:
         ordered = lookup(tiles, texts, "id", "inner").repartition("tile")
         ordered = ordered.sortWithinPartitions("tile", "probe", ~is_anchor, "id")
         return ordered.mapInArrow(partial(_compare_tiles, banding), tiles.schema)
 
-    members = lookup(members, members.groupBy("anchor").agg(block_count.alias("blocks")), "anchor", "inner")
+    sizes = members.groupBy("anchor").agg(F.ceil(F.sum(load) / block_texts).alias("blocks"))
+    members = lookup(members, sizes, "anchor", "inner").withColumn("leader", F.col("id"))
     blocks = F.when(is_anchor, every("blocks")).otherwise(own("blocks"))
-    within = dealt(members.withColumn("leader", F.col("id")), blocks, F.lit([0]), probe=True, target=True)
-    links = stored(compared(within), "links")
-
-    divided = links.where((F.col("blocks") > 1) & ~is_anchor)
-    is_outsider = F.col("leader") != F.col("anchor")
-    if not divided.where(is_outsider).isEmpty():
-        divided = stored(_without_loners(divided, texts, banding), "undecided")
-        batches = divided.where(is_outsider).groupBy("anchor").agg(block_count.alias("batches"))
-        divided = lookup(divided, batches, "anchor", "inner")
-        probes = dealt(divided.where(is_outsider), every("blocks"), own("batches"), probe=True, target=False)
-        targets = dealt(divided, own("blocks"), every("batches"), probe=False, target=True)
+    links = stored(compared(dealt(members, blocks, F.lit([0]), probe=True, target=True)), "links")
+
+    divided = links.where("blocks > 1")
+    if not divided.where("leader != anchor").isEmpty():
+        members = stored(_by_rare_shingles(divided, texts, banding), "regrouped")
+        parties = members.groupBy("anchor", "leader").agg(F.sum(load).alias("load"))
+        sizes = parties.groupBy("anchor").agg(
+            F.max(F.struct("load", "leader"))["leader"].alias("bulk"),
+            F.ceil(F.sum("load") / block_texts).alias("blocks"),
+            F.ceil((F.sum("load") - F.max("load")) / block_texts).alias("batches"),
+        )
+        members = lookup(members, sizes, "anchor", "inner")
+        probes = dealt(members.where("leader != bulk"), every("blocks"), own("batches"), probe=True, target=False)
+        targets = dealt(members, own("blocks"), every("batches"), probe=False, target=True)
         links = links.union(compared(probes.union(targets)))
     return links.select("id", "leader")
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
-    """Leave out the members that share too few shingles with the rest of their neighbourhood to be similar to any.
+def _by_rare_shingles(links: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
+    """New groups (``anchor``, ``id``, ``size``, ``leader``) that hold every similar pair with different leaders.
 
-    Where copies of a text were each edited in their own way, this settles most of them in linear time.
+    This is prefix filtering. With shingles ordered from rare to common, two sets cannot overlap by more than either has
+    left at their first common one. So a text is listed only under the few at which it still has enough left.
     """
 
     def shingles(some: pa.Array) -> pa.Array:
         sets = split_on_blanks(some).shingles(banding.shingle_words).distinct()
         return lists(sets.offsets, pa.array(sets.hashes.view(np.int64)))
 
-    with_text = lookup(members.select("anchor", "id"), texts, "id", "inner")
-    uses = with_text.select("anchor", "id", F.explode(over_texts(shingles, "array<bigint>")).alias("shingle"))
-    users = uses.groupBy("anchor", "shingle").agg(F.min("id").alias("id"), F.count("*").alias("users"))
-    private = users.where("users = 1").groupBy("anchor", "id").agg(F.count("*").alias("private"))
-    smallest = members.groupBy("anchor").agg(F.min("size").alias("smallest"))
+    # Of a text's leaders, the anchor of the largest neighbourhood is the one that most others will have too.
+    best_known = F.max(F.struct(F.col("leader") == F.col("anchor"), "blocks", "leader"))["leader"]
+    members = links.groupBy("id", "size").agg(best_known.alias("leader")).join(texts, "id")
+    uses = members.select("id", "size", "leader", F.explode(over_texts(shingles, "array<bigint>")).alias("shingle"))
+    counts = uses.groupBy("shingle").agg(F.count("*").alias("users"), F.min("size").alias("smallest"))
+    left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("users"), "shingle")).cast("bigint")
+    uses = lookup(uses, counts.where("users > 1"), "shingle", "inner").withColumn("left", left)
 
-    # The best partner there could be has all the member's other shingles, and as few more as the sizes allow.
-    shared = F.col("size") - F.zeroifnull("private")
-    union = F.col("size") + F.greatest("smallest", shared) - shared
-    bounded = lookup(members.join(private, ["anchor", "id"], "left"), smallest, "anchor", "inner")
-    return bounded.where(100 * shared >= banding.percent * union).select(*members.columns)
+    least_union = F.col("size") + F.greatest("smallest", "left") - F.col("left")
+    prefixes = uses.where(100 * F.col("left") >= banding.percent * least_union)
+    prefixes = stored(prefixes.select("shingle", "id", "size", "leader"), "prefixes")
+    is_open = (F.min("leader") != F.max("leader")).alias("is_open")
+    anchors = prefixes.groupBy("shingle").agg(F.min("id").alias("anchor"), is_open).where("is_open")
+    return lookup(prefixes, anchors, "shingle", "inner").select("anchor", "id", "size", "leader").distinct()
 
 
 def _compare_tiles(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give the members of a tile that are similar, or had the same ``leader`` before, one common leader."""
     for tiles in _whole_tiles(batches):
-        rest = tiles.drop_columns(["signature", "text"])
         leaders = tiles["leader"].take(_roots(tiles, banding))
-        result = rest.set_column(rest.column_names.index("leader"), "leader", leaders)
-        yield result.select(["tile", "anchor", "id", "size", "blocks", "leader", "probe", "target"])
+        yield tiles.drop_columns(["leader", "signature", "text"]).append_column("leader", leaders)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
