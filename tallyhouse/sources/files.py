@@ -16,14 +16,19 @@ class Entry(NamedTuple):
     path: str
 
 
+def _java_class(spark: SparkSession, name: str):
+    # Spelling the name out as attributes would search the class path once for every part of it.
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def _as_strings(spark: SparkSession, java_array) -> list[str]:
     """The elements of a Java array as text, fetched in one call however many there are."""
-    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array).mkString("\0")
+    joined = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array).mkString("\0")
     return joined.split("\0") if joined else []
 
 
@@ -32,7 +37,7 @@ def list_entries(spark: SparkSession, path: str) -> list[Entry]:
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return []
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(hadoop_path))
     return sorted(Entry(full_path.rpartition("/")[2], full_path) for full_path in _as_strings(spark, paths))
 
 
