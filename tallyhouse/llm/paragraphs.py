@@ -29,7 +29,7 @@ def repeated_paragraphs(documents: DataFrame, min_words: int = 50, banding: Band
     """
     fields = f"array<struct<start: int, end: int, {SKETCH_FIELDS}>>"
     sketches = over_texts(partial(_sketch_paragraphs, min_words, banding), fields)
-    units = documents.select(row_key().alias("row"), F.inline(sketches))
+    units = documents.select(row_key().alias("row"), "text").select("row", F.inline(sketches))
     units = stored(units.select(place(units.start, units.end), "size", "digest", "signature"), "paragraphs")
     later = first_of_cluster(units, documents, banding).where("place != first")
     return later.select("place.*", F.col("first.row.doc_id").alias("kept_doc_id"))

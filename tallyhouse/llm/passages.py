@@ -1,8 +1,8 @@
 """Verbatim passages that documents share, wherever they begin and end.
 
-Shuffling a hash for every word of the corpus would cost several times its size. So a first pass shuffles only landmarks,
-about one in thirteen positions, chosen by winnowing so that equal runs of words always hold a common one. Only the runs
-around a shared landmark are then compared.
+Shuffling a hash for every word of the corpus would cost several times its size. So a first pass shuffles only
+landmarks, one in about thirteen positions for runs of fifty words. They are chosen by winnowing, so that equal runs
+always hold a common one. Only the runs around a shared landmark are then compared.
 """
 
 from functools import partial
@@ -40,7 +40,7 @@ def repeated_passages(documents: DataFrame, min_words: int) -> DataFrame:
     suspects = stored(suspects, "suspects")
     runs = over_texts(partial(_runs, min_words), "array<struct<hash: bigint, start: int, end: int>>", "text", "suspect")
     wanted = lookup(filter_by_keys(documents, suspects, ["doc_id"]), suspects, "doc_id", "inner")
-    runs = stored(wanted.select("doc_id", row_key().alias("row"), F.inline(runs)), "runs")
+    runs = stored(wanted.withColumn("row", row_key()).select("doc_id", "row", F.inline(runs)), "runs")
     return copies.unionByName(_shared(runs).where("doc_id > first_doc_id").select("row", "start", "end"))
 
 
