@@ -11,6 +11,7 @@ its size does not depend on the corpus. Every document then finds its slot by ar
 import heapq
 import math
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -118,22 +119,26 @@ def _with_streams(documents: DataFrame, names: Sequence[str | None]) -> DataFram
     named = literal_frame(documents.sparkSession, named, "source string, stream int")
     others = F.lit(names.index(None) if None in names else None)
     rows = documents.select(F.struct("*").alias("document"), F.col("source").cast("string").alias("source"))
-    return rows.join(F.broadcast(named), "source", "left").select("document", F.coalesce("stream", others).alias("stream"))
+    rows = rows.join(F.broadcast(named), "source", "left")
+    return rows.select("document", F.coalesce("stream", others).alias("stream"))
 
 
 def _shuffled_ranks(rows: DataFrame, total_rows: int, seed: int) -> DataFrame:
     """Add each row's ``rank`` within its stream, from 0, in the order of a hash of its id.
 
     Hashes are uniform, so equal ranges of them cut even a dominant stream into equal slices. There are no more slices
-    than a fixed number per shuffle partition plus one per stream, which bounds the broadcast of their offsets.
+    than a fixed number per shuffle partition plus one per stream, which bounds the table of their offsets.
     """
     slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     lot = F.shiftrightunsigned(F.xxhash64("document.doc_id", F.lit(seed)), 11)
     slices_of_stream = F.ceil(F.col("size") / max(total_rows, 1) * slices)
     rows = rows.withColumns({"lot": lot, "slice": F.floor(lot / 2**53 * slices_of_stream)})
 
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
-    offsets = rows.groupBy("stream", "slice").count().select("stream", "slice", before.alias("before"))
+    offsets, before = [], Counter()
+    for stream, number, count in sorted(rows.groupBy("stream", "slice").count().collect()):
+        offsets.append((stream, number, before[stream]))
+        before[stream] += count
+    offsets = literal_frame(rows.sparkSession, offsets, "stream int, slice bigint, before bigint")
     in_slice = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("lot", "document.doc_id"))
     ranked = rows.withColumn("in_slice", in_slice).join(F.broadcast(offsets), ["stream", "slice"])
     return ranked.withColumn("rank", F.col("before") + F.col("in_slice") - 1)
