@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
+from tallyhouse.llm.memory import release_freed_memory
 from tallyhouse.session import configure
 from tallyhouse.sources.scratch import scratch_folder, written
 
@@ -33,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder, and let Spark drop the shuffle files that led to it."""
+    """Compute ``df`` once into the shared checkpoint folder, and give up the shuffle files and memory that it took."""
     spark = df.sparkSession
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
@@ -41,6 +42,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
         return written(df, scratch_folder(spark, label))
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        release_freed_memory(spark)
 
 
 def row_key() -> Column:
