@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.schemas import DECLARED_TABLES, MANIFEST, SOURCE_TABLES
 from tallyhouse.session import run_for_each
-from tallyhouse.sources.csv_files import CsvError, read_csv_text, write_typed
+from tallyhouse.sources.csv_files import CsvError, read_csv_text, reporting_faults, write_typed
 from tallyhouse.sources.files import empty_files, list_entries
 from tallyhouse.sources.raw import raw_path
 
@@ -57,10 +57,11 @@ def load_table(spark: SparkSession, path: str, table: str, data_dir: str) -> Tab
     """
     types, target = SOURCE_TABLES[table], raw_path(data_dir, table)
     try:
-        text, record_count = read_csv_text(spark, path, list(types) if table in DECLARED_TABLES else None)
+        with reporting_faults():
+            text, record_count = read_csv_text(spark, path, list(types) if table in DECLARED_TABLES else None)
+            misfits = write_typed(text, {name: kind for name, kind in types.items() if name in text.columns}, target)
     except CsvError as error:
         raise DeliveryError(f"{path} was refused:", [f"{table}: {error}"]) from error
-    misfits = write_typed(text, {name: kind for name, kind in types.items() if name in text.columns}, target)
     load = TableLoad(table, record_count, spark.read.parquet(target).count())
     log.info("%s: %d records, %d rows", *load)
 
@@ -81,7 +82,8 @@ def load_delivery(
 ) -> list[TableLoad]:
     """Load all inputs of a checked delivery into a new data folder, side by side.
 
-    One error names every column that is missing or mistyped, and every table whose rows differ from its records.
+    One error names every column that is missing or mistyped, every table with a malformed record, and every table whose
+    rows differ from its records.
     """
     paths = {table: f"{landing_dir}/{name}" for name, table in manifest.items()}
 

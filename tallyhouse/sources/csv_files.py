@@ -6,9 +6,13 @@ record go to Spark's ordinary CSV reader, unshuffled. Only in the others are lin
 quotes, which works block by block on a file of any size.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,13 @@ from tallyhouse.sources.scratch import scratch_folder, written
 
 _NOTATION = csv_text.FULL_PRECISION_NOTATION
 
+# How this module and Spark's own reader word a fault of the input.
+_INPUT_FAULT = re.compile(
+    r"((?:Malformed record in|Malformed CSV record|CSV header does not conform|Number of column in CSV header).*?)"
+    r"(?: SQLSTATE: \w+)?$",
+    re.MULTILINE,
+)
+
 
 class CsvInput(NamedTuple):
     """The rows of an input, and the records after its headers as counted from the text, empty lines included."""
@@ -30,6 +41,17 @@ class CsvError(ValueError):
     """An input cannot be read as CSV at all."""
 
 
+@contextmanager
+def reporting_faults() -> Iterator[None]:
+    """Raise a :class:`CsvError` where a job fails on a malformed record or header. Other failures pass unchanged."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if fault := _INPUT_FAULT.search(str(error)):
+            raise CsvError(fault[1]) from error
+        raise
+
+
 def read_csv_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> CsvInput:
     """Read fields by position as the given columns and types, skipping the header whatever it says."""
     text = read_csv_text(spark, path, list(columns))
