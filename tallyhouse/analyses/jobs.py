@@ -13,7 +13,7 @@ from tallyhouse.sources.tables import Table
 
 def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for all six business questions."""
-    return findings.findings_report(Models.open(spark, data_dir, share_facts=True))
+    return findings.findings_report(Models.for_all_marts(spark, data_dir))
 
 
 def repeat_rate_overall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from tallyhouse.operators.joins import labelled, union_all
 from tallyhouse.plans import facts, marts, places, preview
 from tallyhouse.plans.builds import build_marts
 from tallyhouse.plans.incremental import StoredCategoryRevenue, StoredOrders
-from tallyhouse.plans.models import MART_NAMES, Models
+from tallyhouse.plans.models import MART_NAMES, MART_SOURCES, Models
 from tallyhouse.plans.staging import staging_name
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.profiles import column_profile, table_profile
 from tallyhouse.schemas import SOURCE_TABLES
+from tallyhouse.session import run_for_each
 from tallyhouse.sources.raw import raw_name, read_raw
 from tallyhouse.sources.scratch import scratch_folder, written
 from tallyhouse.sources.tables import Table
@@ -29,6 +30,7 @@ def _published_model(spark: SparkSession, data_dir: str, table: str) -> DataFram
 
 def _published_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     models = Models.open(spark, data_dir)
+    run_for_each(spark, MART_SOURCES[name], models.staged)
     models.publish(tables=(), marts=[name])
     return models.mart(name)
 

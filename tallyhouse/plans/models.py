@@ -11,7 +11,7 @@ from tallyhouse.operators.reuse import shared
 from tallyhouse.plans import facts, marts, places
 from tallyhouse.plans.staging import publish_staging_view, stage
 from tallyhouse.schemas import SOURCE_TABLES
-from tallyhouse.session import configure
+from tallyhouse.session import configure, run_for_each
 from tallyhouse.sources.files import input_files, list_entries
 from tallyhouse.sources.raw import latest_build, raw_name, read_raw
 from tallyhouse.sources.scratch import checkpoint
@@ -75,6 +75,15 @@ class Models:
         stored = {entry.name: partial(spark.read.parquet, entry.path) for entry in built}
         return cls(partial(read_raw, configure(spark), data_dir), stored, share_facts)
 
+    @classmethod
+    def for_all_marts(cls, spark: SparkSession, data_dir: str) -> "Models":
+        """The models for one query over all marts. Tables are opened, and searched for hot keys, side by side."""
+        models = cls.open(spark, data_dir, share_facts=True)
+        if not models.stored:
+            run_for_each(spark, sorted(set(chain(*MART_SOURCES.values()))), models.staged)
+            run_for_each(spark, STORED_LAYERS[0], partial(getattr, models))
+        return models
+
     def keyed(self, table: str, *keys: str) -> DataFrame:
         """A staging model that is about to be joined on ``keys``, with their dominant values marked for salting."""
         return mark_hot_keys(self.staged(table), *keys)

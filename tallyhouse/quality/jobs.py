@@ -18,7 +18,8 @@ from tallyhouse.quality.violations import (
     readable_key,
     repeated_mart_keys,
 )
-from tallyhouse.schemas import ROW_KEYS
+from tallyhouse.schemas import ROW_KEYS, SOURCE_TABLES
+from tallyhouse.session import run_for_each
 from tallyhouse.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -35,17 +36,18 @@ def _run_suite(models: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rul
 
 def staging_quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Evaluate all 47 rules on the staging models and log one verdict, or raise it if ``strict``."""
-    return _run_suite(Models.open(spark, data_dir).staging_models(), declarations.STAGING_RULES, strict)
+    staging = run_for_each(spark, SOURCE_TABLES, Models.open(spark, data_dir).staged)
+    return _run_suite(staging, declarations.STAGING_RULES, strict)
 
 
 def mart_quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Evaluate all 41 rules on the marts and log one verdict, or raise it if ``strict``."""
-    return _run_suite(Models.open(spark, data_dir, share_facts=True).marts(), declarations.MART_RULES, strict)
+    return _run_suite(Models.for_all_marts(spark, data_dir).marts(), declarations.MART_RULES, strict)
 
 
 def quality_suite(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Evaluate all 88 rules on staging and marts and log one verdict, or raise it if ``strict``."""
-    models = Models.open(spark, data_dir, share_facts=True)
+    models = Models.for_all_marts(spark, data_dir)
     return _run_suite({**models.staging_models(), **models.marts()}, declarations.ALL_RULES, strict)
 
 
