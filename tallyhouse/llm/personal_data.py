@@ -1,15 +1,14 @@
 """Personal data, and the words that would give it away once it is masked (after Sánchez and Batet's C-sanitisation).
 
 The protected entities are e-mail addresses, IP addresses, card numbers and phone numbers. An entity ``c`` carries the
-information ``-log p(c)``, and a word ``t`` near it tells a reader ``log(p(c | t) / p(c))`` of that. The ratio of the
-two is the word's *disclosure*: 0 for a word that is found anywhere, and 1 for one found only beside that entity. The
-probabilities are shares of all documents in the corpus.
+information ``-log p(c)``, and a word ``t`` in the same text tells a reader ``log(p(c | t) / p(c))`` of that. The ratio
+of the two is the word's *disclosure*: 0 for a word that is found anywhere, and 1 for one found only with that entity.
+The probabilities are shares of all documents in the corpus.
 """
 
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import chunks, lists, over_texts, row_key, stored, structs, whole_text
 from tallyhouse.llm.spans import Detector, apply_edits, detect
-from tallyhouse.llm.words import Sets, Words, owners, ranges, split_terms
-from tallyhouse.operators.joins import lookup
+from tallyhouse.llm.words import Sets, Words, offsets_of, owners, ranges, split_terms
+from tallyhouse.operators.joins import filter_by_keys, lookup
 
 # A word is generalised to this many of its first characters and a star.
 STEM_CHARS = 3
@@ -50,40 +49,42 @@ DETECTORS = (
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS)
 
 _MENTIONS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "entity": pa.int64()}))
-_FINDINGS = """struct<
-    mentions: array<struct<kind: string, start: int, end: int, entity: bigint>>,
-    context: array<struct<entity: bigint, word: bigint, stem: bigint, start: int, end: int>>,
-    pairs: array<struct<entity: bigint, term: bigint>>>"""
+_MENTIONS_TYPE = "array<struct<kind: string, start: int, end: int, entity: bigint>>"
+_WORDS_TYPE = "array<struct<word: bigint, stem: bigint, start: int, end: int>>"
 
 
-def find_personal_data(
-    documents: DataFrame, max_disclosure: float = 0.8, min_documents: int = 2, context_words: int = 20
-) -> DataFrame:
+def find_personal_data(documents: DataFrame, max_disclosure: float = 0.8, min_documents: int = 2) -> DataFrame:
     """One row per document: its ``row`` key, ``doc_id`` and ``spans``, structs of ``kind``, ``start`` and ``end``.
 
-    The entities come first, by kind and then by offset. They are followed by the words within ``context_words`` of an
-    entity whose disclosure exceeds ``max_disclosure``. Such a word has the kind ``generalised`` if its first characters
-    alone stay within that limit, and ``removed`` otherwise. A reader can only know of a connection that some other
-    document shows, so a word counts only if it stands by the entity in at least ``min_documents`` documents.
+    The entities come first, by kind and then by offset. They are followed by the words, anywhere in the text, whose
+    disclosure of one of them exceeds ``max_disclosure``. Such a word has the kind ``generalised`` if its first
+    characters alone stay within that limit, and ``removed`` otherwise. A reader can only know of a connection that some
+    other document shows, so a word counts only if it occurs with the entity in at least ``min_documents`` documents.
 
     A text without entities, null and empty ones included, has no spans. Every row counts as a document, also a repeated
     one or one without an id. An entity that is in every document carries no information, so no word discloses it.
     """
-    found = over_texts(partial(_findings, context_words), _FINDINGS).alias("found")
-    found = stored(documents.select(row_key().alias("row"), found).select("row", "found.*"), "mentions")
-    revealing = stored(_revealing_terms(documents, found, max_disclosure, min_documents), "revealing-terms")
-
-    context = found.select("row", F.inline("context"))
-    risky = lookup(context, revealing.toDF("entity", "word"), ["entity", "word"], "semi")
+    found = documents.select(row_key().alias("row"), "text", over_texts(_mentions, _MENTIONS_TYPE).alias("mentions"))
+    found = found.withColumn("text", F.when(F.size("mentions") > 0, F.col("text")))
+    found = stored(found.withColumn("id", F.monotonically_increasing_id()), "mentions")
+    shared = stored(_shared_entities(found, min_documents), "shared-entities")
+    texts = filter_by_keys(found.where(F.col("text").isNotNull()), shared, ["id"])
+    revealing = _revealing_terms(documents, texts, shared, found.count(), max_disclosure, min_documents)
+    revealing = stored(revealing, "revealing-terms")
+
+    risky = texts.select("id", F.inline(over_texts(_free_words, _WORDS_TYPE, "text", "mentions")))
+    risky = lookup(risky, revealing.select(F.col("term").alias("word")).distinct(), "word", "semi")
+    risky = lookup(risky, shared, "id", "inner").select(*risky.columns, F.explode("entities.entity").alias("entity"))
+    risky = lookup(risky, revealing.toDF("entity", "word"), ["entity", "word"], "semi")
     risky = lookup(risky, revealing.toDF("entity", "stem").withColumn("reveals", F.lit(True)), ["entity", "stem"])
     has_safe_stem = F.every(F.col("reveals").isNull()) & (F.col("end") - F.col("start") > STEM_CHARS)
     kind = F.when(has_safe_stem, "generalised").otherwise("removed")
-    words = risky.groupBy("row", "start", "end").agg(kind.alias("kind"))
-    added = words.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
+    words = risky.groupBy("id", "start", "end").agg(kind.alias("kind"))
+    added = words.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added"))
 
     base = F.transform("mentions", lambda mention: mention.dropFields("entity"))
     spans = F.concat(base, F.coalesce("added", F.array())).alias("spans")
-    return lookup(found.select("row", "mentions"), added, "row").select("row", "row.doc_id", spans)
+    return lookup(found.select("id", "row", "mentions"), added, "id").select("row", "row.doc_id", spans)
 
 
 def sanitise(documents: DataFrame, **settings) -> DataFrame:
@@ -100,22 +101,42 @@ def sanitise(documents: DataFrame, **settings) -> DataFrame:
     return apply_edits(documents, stored(edits, "edits"))
 
 
-def _revealing_terms(documents: DataFrame, found: DataFrame, max_disclosure: float, min_documents: int) -> DataFrame:
-    """The pairs of ``entity`` and ``term``, a word or a stem, whose disclosure is too high."""
-    mentioned = found.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    entities = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"))
+def _shared_entities(found: DataFrame, min_documents: int) -> DataFrame:
+    """Per ``id``, its ``entities`` that are in enough documents to be disclosed, with that number as ``with_entity``.
 
-    together = found.select(F.inline("pairs")).groupBy("entity", "term").count()
-    together = together.where(F.col("count") >= min_documents)
+    Entities that are in exactly the same documents are disclosed by the same terms, so one stands for them all. A
+    copied list of addresses therefore costs no more than a single address.
+    """
+    mentioned = found.select("id", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "id")) for half in range(2)))
+    entities = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"), digest.alias("digest"))
+    entities = entities.where(F.col("with_entity") >= min_documents)
+    entities = entities.groupBy("with_entity", "digest").agg(F.min("entity").alias("entity")).drop("digest")
+    listed = F.collect_list(F.struct("entity", "with_entity")).alias("entities")
+    return lookup(mentioned, entities, "entity", "inner").groupBy("id").agg(listed)
 
+
+def _revealing_terms(
+    documents: DataFrame, texts: DataFrame, shared: DataFrame, total: int, max_disclosure: float, min_documents: int
+) -> DataFrame:
+    """The pairs of ``entity`` and ``term``, a word or a stem, whose disclosure is too high."""
     partial_counts = documents.select(whole_text().alias("text")).mapInArrow(_term_counts, "term bigint, count bigint")
     terms = partial_counts.groupBy("term").agg(F.sum("count").alias("with_term"))
     terms = terms.where(F.col("with_term") >= min_documents)
 
-    information = F.log(found.count() / F.col("with_entity"))
-    disclosed = information + F.log(F.col("count") / F.col("with_term"))
-    counted = lookup(lookup(together, entities, "entity", "inner"), terms, "term", "inner")
-    return counted.where(disclosed > max_disclosure * information).select("entity", "term")
+    def discloses(together: Column, with_entity: Column) -> Column:
+        information = F.log(total / with_entity)
+        return information + F.log(together / F.col("with_term")) > max_disclosure * information
+
+    def could_disclose(entity: Column) -> Column:
+        # Two things are never together in more documents than the rarer of them is in.
+        return discloses(F.least(entity["with_entity"], F.col("with_term")), entity["with_entity"])
+
+    present = texts.select("id", F.explode(over_texts(_free_terms, "array<bigint>", "text", "mentions")).alias("term"))
+    present = lookup(lookup(present, terms, "term", "inner"), shared, "id", "inner")
+    pairs = present.select("term", "with_term", F.inline(F.filter("entities", could_disclose)))
+    counted = pairs.groupBy("entity", "term", "with_entity", "with_term").count().where(F.col("count") >= min_documents)
+    return counted.where(discloses(F.col("count"), F.col("with_entity"))).select("entity", "term")
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -140,37 +161,32 @@ def _entity(kind: str, match: re.Match) -> int:
     return int.from_bytes(hashlib.blake2b(f"{kind}:{value}".encode(), digest_size=8).digest(), signed=True)
 
 
-def _findings(context_words: int, texts: pa.Array) -> pa.Array:
-    """Per text: the ``mentions`` of entities, the words in their ``context``, and the distinct ``pairs`` of the two."""
+def _mentions(texts: pa.Array) -> pa.Array:
     found = [[(kind, *match.span(), _entity(kind, match)) for kind, match in row] for row in detect(texts, DETECTORS)]
-    mentions = pa.array(found, _MENTIONS)
-    offsets = mentions.offsets.to_numpy()
-    start, end, entity = (mentions.flatten().field(name).to_numpy() for name in ("start", "end", "entity"))
-    words = split_terms(pc.if_else(np.diff(offsets) > 0, texts, ""))
+    return pa.array(found, _MENTIONS)
+
+
+def _free_words(texts: pa.Array, mentions: pa.Array) -> pa.Array:
+    """Per text, every word that is not part of an entity: the hashes of the ``word`` and its ``stem``, and its span."""
+    start, end = (mentions.flatten().field(name).to_numpy() for name in ("start", "end"))
+    words = split_terms(texts)
     word_start, word_end = words.code_points(words.starts), words.code_points(words.ends)
 
     # Offsets within a text, raised by the text's place in the chunk, are in order across the whole chunk.
-    text, text_of_word = owners(offsets), owners(words.offsets)
+    text, text_of_word = owners(mentions.offsets.to_numpy()), owners(words.offsets)
     first = np.searchsorted(words.text_offsets[text_of_word] + word_end, words.text_offsets[text] + start, "right")
     last = np.searchsorted(words.text_offsets[text_of_word] + word_start, words.text_offsets[text] + end)
     is_free = np.ones(len(word_start), dtype=bool)
     is_free[ranges(first, last - first)] = False
 
-    first = np.maximum(first - context_words, words.offsets[text])
-    counts = np.minimum(last + context_words, words.offsets[text + 1]) - first
-    near = ranges(first, counts)
-    near, entity = _distinct_rows(near[is_free[near]], np.repeat(entity, counts)[is_free[near]])
-    word, stem = (hashes[near] for hashes in _terms(words))
-    context = structs(entity=entity, word=word, stem=stem, start=word_start[near], end=word_end[near])
-    text, entity, term = _distinct_rows(np.tile(text_of_word[near], 2), np.tile(entity, 2), np.append(word, stem))
-    return structs(
-        mentions=mentions,
-        context=lists(np.searchsorted(near, words.offsets), context),
-        pairs=lists(np.searchsorted(text, np.arange(len(texts) + 1)), structs(entity=entity, term=term)),
-    )
-
-
-def _distinct_rows(*columns: np.ndarray) -> np.ndarray:
-    """The columns again, sorted by the first and without repeated rows."""
-    rows = np.array(columns)[:, np.lexsort(columns[::-1])]
-    return np.delete(rows, 1 + np.flatnonzero((rows[:, 1:] == rows[:, :-1]).all(axis=0)), axis=1)
+    word, stem = _terms(words)
+    found = structs(word=word, stem=stem, start=word_start, end=word_end)
+    return lists(offsets_of(is_free)[words.offsets], found.filter(is_free))
+
+
+def _free_terms(texts: pa.Array, mentions: pa.Array) -> pa.Array:
+    """Per text, the distinct words and stems outside its entities."""
+    words = _free_words(texts, mentions)
+    hashes = np.column_stack([words.flatten().field(name).to_numpy() for name in ("word", "stem")]).ravel()
+    terms = Sets(hashes, 2 * words.offsets.to_numpy()).distinct()
+    return lists(terms.offsets, pa.array(terms.hashes))

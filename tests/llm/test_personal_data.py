@@ -72,29 +72,43 @@ def test_disclosure_equals_counting_by_hand(spark, spread_out):
     contexts = []
     for text in texts[:120]:
         ((_, start, end),) = entities_by_hand(text)
-        words = list(re.finditer(r"\w+", text))
-        near = [word for word in words if word.end() <= start][-5:]
-        near += [word for word in words if word.start() >= end][:5]
-        contexts.append((text[start:end], near))
+        others = [word for word in re.finditer(r"\w+", text) if word.end() <= start or word.start() >= end]
+        contexts.append((text[start:end], others))
     with_term = Counter(term for text in texts for term in set().union(*map(terms, re.findall(r"\w+", text))))
     together = Counter()
-    for entity, near in contexts:
-        together.update({(entity, term) for word in near for term in terms(word[0])})
+    for entity, others in contexts:
+        together.update({(entity, term) for word in others for term in terms(word[0])})
 
     def reveals(entity, term):
         return together[entity, term] >= 2 and log(together[entity, term] / with_term[term] * 40) > 0.8 * log(40)
 
     expected = [
         (doc_id, "removed" if reveals(entity, (word[0][:3],)) or len(word[0]) <= 3 else "generalised", *word.span())
-        for doc_id, (entity, near) in enumerate(contexts)
-        for word in near
+        for doc_id, (entity, others) in enumerate(contexts)
+        for word in others
         if reveals(entity, word[0])
     ]
-    found = find_personal_data(documents(spark, texts), context_words=5).selectExpr("doc_id", "inline(spans)")
+    found = find_personal_data(documents(spark, texts)).selectExpr("doc_id", "inline(spans)")
     assert {row[1] for row in expected} == {"removed", "generalised"}
     assert rows_of(found.where("kind != 'email'")) == in_order(expected)
 
 
+def test_a_name_in_the_heading_reveals_the_address_in_the_signature(spark):
+    body = prose(0, 300)
+    letters = [f"Qwyx Hermit {body} jo@mail.example", f"jo@mail.example {body} Hermit Qwyx"]
+    found = sanitise(documents(spark, [*letters, *[f"herd {body}"] * 50])).where("doc_id < 3")
+    expected = [f"[REMOVED] Her* {body} [EMAIL]", f"[EMAIL] {body} Her* [REMOVED]", f"herd {body}"]
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_every_address_of_a_copied_list_is_protected(spark):
+    body, listed = prose(0, 300), " ".join(f"user{number}@mail.example" for number in range(2000))
+    texts = [f"Qwyx {body} {listed}", f"Qwyx Vrok {body} {listed}", f"Vrok {body} user999@mail.example"]
+    found = sanitise(documents(spark, [*texts, *[body] * 50])).where("doc_id < 3")
+    expected = [re.sub(r"\S+@\S+", "[EMAIL]", re.sub("Qwyx|Vrok", "[REMOVED]", text)) for text in texts]
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_sanitising_odd_rows(spark):
     told, masked = "Qwyx the Hermit is at Jo@mail.example now", "[REMOVED] the Her* is at [EMAIL] now"
     runs = "a" * 300_000 + " " + "1" * 300_000 + " @ 1.2.3.4"
