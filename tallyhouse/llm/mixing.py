@@ -6,6 +6,9 @@ deadline. All deadlines are met, so after any number of slots every source is le
 
 With whole-number weights the schedule repeats after their sum. Only that one period is worked out step by step, and
 its size does not depend on the corpus. Every document then finds its slot by arithmetic.
+
+Sources of equal weight can share a stream and take its blocks in turn, which keeps each of them within one block of its
+share too. That is how any number of small sources fit into one period.
 """
 
 import heapq
@@ -13,10 +16,13 @@ import math
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import stored
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import literal_frame, shuffle_partitions
 
 # The longest period, which is the sum of the weights. It bounds what is broadcast.
@@ -24,6 +30,18 @@ MAX_PERIOD = 1_000_000
 
 _SLICES_PER_PARTITION = 16
 
+# Rounding changes a weight of this many parts by a twentieth at most.
+_FEWEST_PARTS = 10
+
+
+class OfSize(NamedTuple):
+    """A key for the weights: the unnamed sources with exactly this many documents, which share its parts equally."""
+
+    documents: int
+
+
+WeightKey = str | OfSize | None
+
 
 def pfair_period(weights: Sequence[int]) -> list[list[int]]:
     """For each source, the slots that its blocks get in one period of ``sum(weights)`` slots."""
@@ -41,31 +59,35 @@ def pfair_period(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def tempered_weights(documents: DataFrame, exponent: float = 0.5, parts: int = 10_000) -> dict[str | None, int]:
+def tempered_weights(documents: DataFrame, exponent: float = 0.5, parts: int = 10_000) -> dict[WeightKey, int]:
     """About ``parts`` parts, shared out by each source's document count raised to ``exponent``.
 
-    An exponent below 1 favours small sources. Those with less than one document in ``parts``, and the documents
-    without a source, are weighed together under the key ``None``, so the result has at most ``parts + 1`` entries.
+    An exponent below 1 favours small sources. The documents without a source count as one source, ``None``. Sources
+    with less than one document in ``parts`` are listed by :class:`OfSize` with the sum of their weights, and ``n``
+    documents allow fewer than ``sqrt(2 * n)`` sizes. If an entry would get under ten parts, all are scaled up as far as
+    ``MAX_PERIOD`` allows.
     """
-    sizes = documents.groupBy(F.col("source").cast("string").alias("source")).count()
-    named = F.when(F.col("count") * parts >= documents.count(), F.col("source"))
-    tempered = {source: count**exponent for source, count in sizes.groupBy(named).sum("count").collect()}
+    is_small = (F.col("count") * parts < documents.count()) & F.col("source").isNotNull()
+    keys = F.when(~is_small, F.col("source")).alias("name"), is_small.alias("is_small"), F.col("count").alias("size")
+    groups = _source_sizes(documents).groupBy(*keys).count().collect()
+    tempered = {OfSize(size) if small else name: sources * size**exponent for name, small, size, sources in groups}
     total = math.fsum(tempered.values())
-    return {source: max(1, round(parts * value / total)) for source, value in tempered.items()}
+    parts = max(parts, min(_FEWEST_PARTS * total / min(tempered.values(), default=1), MAX_PERIOD - len(tempered)))
+    return {key: max(1, round(parts * value / total)) for key, value in tempered.items()}
 
 
 def mix_sources(
     documents: DataFrame,
-    weights: Mapping[str | None, int],
+    weights: Mapping[WeightKey, int],
     block_size: int = 8,
     total_blocks: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """The mixed stream: the rows of ``documents`` with their ``position`` in it, their ``slot`` and their ``epoch``.
 
-    ``weights`` gives each ``source`` a whole number of parts. The key ``None`` stands for all sources that are not
-    named, null included; without it they are left out, as is a source of weight 0. A source without documents leaves
-    its parts to the others.
+    ``weights`` gives each ``source`` a whole number of parts, by name or by :class:`OfSize`. The key ``None`` stands
+    for all other sources as one, null included; without it they are left out, as is a source of weight 0. A source
+    without documents leaves its parts to the others.
 
     A source is read in an order shuffled by ``seed``, and starts its next ``epoch`` when it runs out. The stream has
     ``total_blocks`` slots of ``block_size`` documents, or by default just enough for every document to appear once.
@@ -78,31 +100,36 @@ def mix_sources(
         raise ValueError(f"The weights may add up to {MAX_PERIOD:,} at most; round them.")
 
     spark = documents.sparkSession
-    names = sorted(weights, key=lambda name: (name is None, name))
-    rows = _with_streams(documents, names)
+    names = sorted(weights, key=lambda name: (name is None, isinstance(name, OfSize), name))
+    rows = _with_streams(documents, names, seed)
     counts = dict(rows.groupBy("stream").count().collect())
     streams = [stream for stream, name in enumerate(names) if weights[name] and stream in counts]
     slots = dict(zip(streams, pfair_period([int(weights[names[stream]]) for stream in streams])))
     period = sum(map(len, slots.values()))
+    sizes = counts | {stream: name.documents for stream, name in enumerate(names) if isinstance(name, OfSize)}
+    members = {stream: counts[stream] // sizes[stream] for stream in streams}
 
     def slot_of(stream: int, block: int) -> int:
         periods, turn = divmod(block, len(slots[stream]))
         return periods * period + slots[stream][turn]
 
-    def rows_wanted(stream: int) -> int:
+    def blocks_given(stream: int) -> int:
         periods, rest = divmod(total_blocks, period)
-        return block_size * (periods * len(slots[stream]) + bisect_left(slots[stream], rest))
+        return periods * len(slots[stream]) + bisect_left(slots[stream], rest)
 
     if total_blocks is None:
-        total_blocks = max((slot_of(stream, (counts[stream] - 1) // block_size) + 1 for stream in streams), default=0)
-    plan = [(stream, counts[stream], rows_wanted(stream), len(slots[stream])) for stream in streams]
-    plan = literal_frame(spark, plan, "stream int, size bigint, wanted bigint, weight bigint")
+        needed = {stream: members[stream] * -(-sizes[stream] // block_size) for stream in streams}
+        total_blocks = max((slot_of(stream, needed[stream] - 1) + 1 for stream in streams), default=0)
+    plan = [(stream, sizes[stream], members[stream], blocks_given(stream), len(slots[stream])) for stream in streams]
+    plan = literal_frame(spark, plan, "stream int, size bigint, members bigint, blocks bigint, weight bigint")
     turns = [(stream, turn, slot) for stream in streams for turn, slot in enumerate(slots[stream])]
     turns = literal_frame(spark, turns, "stream int, turn bigint, slot_in_period bigint")
 
-    ranked = _shuffled_ranks(rows.join(F.broadcast(plan), "stream"), sum(counts.values()), seed)
+    ranked = _shuffled_ranks(rows.join(F.broadcast(plan), "stream"), "document.doc_id", sum(counts.values()), seed)
+    ranked = ranked.withColumn("wanted", F.expr("(blocks - member + members - 1) div members") * block_size)
     drawn = ranked.where("rank < wanted").withColumn("draw", F.expr("explode(sequence(rank, wanted - 1, size))"))
-    blocks = drawn.withColumn("block", F.expr(f"draw div {block_size}")).withColumn("turn", F.expr("block % weight"))
+    blocks = drawn.withColumn("block", F.expr(f"(draw div {block_size}) * members + member"))
+    blocks = blocks.withColumn("turn", F.expr("block % weight"))
     slot = F.expr("block div weight") * period + F.col("slot_in_period")
     placed = (
         F.col("document")
@@ -113,25 +140,49 @@ def mix_sources(
     return blocks.join(F.broadcast(turns), ["stream", "turn"]).select(placed.alias("document")).select("document.*")
 
 
-def _with_streams(documents: DataFrame, names: Sequence[str | None]) -> DataFrame:
-    """Each row as a struct ``document``, with the number of its entry in ``names`` as ``stream``."""
-    named = [(name, stream) for stream, name in enumerate(names) if name is not None]
-    named = literal_frame(documents.sparkSession, named, "source string, stream int")
+def _source_sizes(documents: DataFrame) -> DataFrame:
+    return documents.groupBy(F.col("source").cast("string").alias("source")).count()
+
+
+def _with_streams(documents: DataFrame, names: Sequence[WeightKey], seed: int) -> DataFrame:
+    """Each row as a struct ``document``, with its entry in ``names`` as ``stream`` and its source as ``member``."""
+    spark = documents.sparkSession
+    named = [(name, stream) for stream, name in enumerate(names) if isinstance(name, str)]
+    named = literal_frame(spark, named, "source string, stream int")
     others = F.lit(names.index(None) if None in names else None)
     rows = documents.select(F.struct("*").alias("document"), F.col("source").cast("string").alias("source"))
     rows = rows.join(F.broadcast(named), "source", "left")
-    return rows.select("document", F.coalesce("stream", others).alias("stream"))
+    sized = [(name.documents, stream) for stream, name in enumerate(names) if isinstance(name, OfSize)]
+    if not sized:
+        return rows.select("document", F.coalesce("stream", others).alias("stream"), F.lit(0).alias("member"))
+
+    unnamed = _source_sizes(documents).dropna(subset="source").join(F.broadcast(named), "source", "anti")
+    sharing = unnamed.join(F.broadcast(literal_frame(spark, sized, "count bigint, stream int")), "count")
+    rows = lookup(rows, _members(sharing, seed).toDF("source", "shared", "member"), "source")
+    stream = F.coalesce("stream", "shared", others)
+    return rows.select("document", stream.alias("stream"), F.zeroifnull("member").alias("member"))
+
+
+def _members(sources: DataFrame, seed: int) -> DataFrame:
+    """Each ``source`` with its ``stream`` and its ``rank`` among the sources that share it."""
+    sources = stored(sources.select("source", "stream"), "sources")
+    counts = dict(sources.groupBy("stream").count().collect())
+    sizes = literal_frame(sources.sparkSession, counts.items(), "stream int, size bigint")
+    sources = sources.join(F.broadcast(sizes), "stream").withColumns({"member": F.lit(0), "members": F.lit(1)})
+    ranked = _shuffled_ranks(sources, "source", sum(counts.values()), seed)
+    return stored(ranked.select("source", "stream", "rank"), "members")
 
 
-def _shuffled_ranks(rows: DataFrame, total_rows: int, seed: int) -> DataFrame:
-    """Add each row's ``rank`` within its stream, from 0, in the order of a hash of its id.
+def _shuffled_ranks(rows: DataFrame, key: str, total_rows: int, seed: int) -> DataFrame:
+    """Add each row's ``rank`` within its ``member`` of its stream, from 0, in the order of a hash of its ``key``.
 
     Hashes are uniform, so equal ranges of them cut even a dominant stream into equal slices. There are no more slices
     than a fixed number per shuffle partition plus one per stream, which bounds the table of their offsets.
     """
     slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    lot = F.shiftrightunsigned(F.xxhash64("document.doc_id", F.lit(seed)), 11)
-    slices_of_stream = F.ceil(F.col("size") / max(total_rows, 1) * slices)
+    lot = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11)
+    # A shared stream is already cut into its members.
+    slices_of_stream = F.when(F.col("members") > 1, 1).otherwise(F.ceil(F.col("size") / max(total_rows, 1) * slices))
     rows = rows.withColumns({"lot": lot, "slice": F.floor(lot / 2**53 * slices_of_stream)})
 
     offsets, before = [], Counter()
@@ -139,6 +190,6 @@ def _shuffled_ranks(rows: DataFrame, total_rows: int, seed: int) -> DataFrame:
         offsets.append((stream, number, before[stream]))
         before[stream] += count
     offsets = literal_frame(rows.sparkSession, offsets, "stream int, slice bigint, before bigint")
-    in_slice = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("lot", "document.doc_id"))
+    in_slice = F.row_number().over(Window.partitionBy("stream", "member", "slice").orderBy("lot", key))
     ranked = rows.withColumn("in_slice", in_slice).join(F.broadcast(offsets), ["stream", "slice"])
     return ranked.withColumn("rank", F.col("before") + F.col("in_slice") - 1)

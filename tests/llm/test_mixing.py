@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.mixing import mix_sources, pfair_period, tempered_weights
+from tallyhouse.llm.mixing import OfSize, mix_sources, pfair_period, tempered_weights
 from tests.llm.support import documents, read_rows
 from tests.support import rows_of
 
@@ -73,9 +73,24 @@ def test_odd_rows(spark):
         mix_sources(given_rows, {"a": 0.5})
 
 
-def test_tempering_pools_the_smallest_sources(spark):
+def test_tempering_weighs_each_small_source_by_its_own_size(spark):
     sizes = {"large": 400, "medium": 100} | {f"tiny{number}": 5 for number in range(20)}
-    assert tempered_weights(corpus(spark, **sizes), parts=100) == {"large": 50, "medium": 25, None: 25}
+    assert tempered_weights(corpus(spark, **sizes), parts=100) == {"large": 27, "medium": 13, OfSize(5): 60}
+
+
+def test_small_sources_each_stay_within_a_block_of_their_share(spark, spread_out):
+    roots = {"hot": 20, None: 2} | {f"small{number}": 1 + number % 3 for number in range(30)}
+    sources = [source for source, root in roots.items() for _ in range(root**2)]
+    rows = documents(spark, [(number, "text", source) for number, source in enumerate(sources)])
+    stream = sorted(mix_sources(rows, tempered_weights(rows, parts=50), 2).collect(), key=lambda row: row.position)
+
+    assert [row.position for row in stream] == list(range(len(stream)))
+    assert sorted(row.doc_id for row in stream if row.epoch == 0) == list(range(len(sources)))
+    taken, total = Counter(), sum(roots.values())
+    for elapsed, (first, second) in enumerate(zip(stream[::2], stream[1::2]), 1):
+        assert first.source == second.source
+        taken[first.source] += 1
+        assert all(abs(taken[source] * total - elapsed * root) < total for source, root in roots.items())
 
 
 def test_the_job_uses_every_document(spark, sample_dir):
