@@ -13,7 +13,7 @@ from tallyhouse.llm.linking import first_of_cluster, place
 from tallyhouse.llm.minhash import SKETCH_FIELDS, Banding
 from tallyhouse.llm.passages import repeated_passages
 from tallyhouse.llm.spans import rewritten
-from tallyhouse.llm.words import offsets_of, owners, split_on_blanks
+from tallyhouse.llm.words import offsets_of, owners, segment_sums, split_on_blanks
 from tallyhouse.operators.joins import lookup
 
 # Narrow bands buy high recall with few buckets: 14 of them find 99.9% of the pairs that are just at the threshold.
@@ -23,30 +23,32 @@ PARAGRAPH_BANDING = Banding(shingle_words=5, percent=80, rows=4, max_miss=1e-3)
 def repeated_paragraphs(documents: DataFrame, min_words: int = 50, banding: Banding = PARAGRAPH_BANDING) -> DataFrame:
     """Every paragraph but the first of each cluster of similar ones: ``row``, ``start``, ``end``, ``kept_doc_id``.
 
-    A paragraph is a line of at least ``min_words`` words. Clusters are the components of the pairs whose exact Jaccard
-    similarity reaches the threshold, within a document or across documents. The first is the one with the smallest
-    ``doc_id`` and then the smallest offset.
+    A paragraph is a line of at least ``min_words`` words, or all the shorter lines that follow each other, so every
+    word is in exactly one. ``is_long`` says whether it has that many words in all. Clusters are the components of the
+    pairs whose exact Jaccard similarity reaches the threshold, within a document or across documents. The first is the
+    one with the smallest ``doc_id`` and then the smallest offset.
     """
-    fields = f"array<struct<start: int, end: int, {SKETCH_FIELDS}>>"
+    fields = f"array<struct<start: int, end: int, is_long: boolean, {SKETCH_FIELDS}>>"
     sketches = over_texts(partial(_sketch_paragraphs, min_words, banding), fields)
     units = documents.select(row_key().alias("row"), "text").select("row", F.inline(sketches))
-    units = stored(units.select(place(units.start, units.end), "size", "digest", "signature"), "paragraphs")
+    units = stored(units.select(place(units.start, units.end), "is_long", "size", "digest", "signature"), "paragraphs")
     later = first_of_cluster(units, documents, banding).where("place != first")
-    return later.select("place.*", F.col("first.row.doc_id").alias("kept_doc_id"))
+    return later.select("place.*", "is_long", F.col("first.row.doc_id").alias("kept_doc_id"))
 
 
 def remove_repeats(documents: DataFrame, min_words: int = 50, banding: Banding = PARAGRAPH_BANDING) -> DataFrame:
     """One row per document: ``doc_id``, the remaining ``text``, the ``removed`` spans and their ``removed_chars``.
 
     Repeated paragraphs go first. A passage that was pasted into the middle of unrelated paragraphs leaves those far
-    from similar, so an exact pass adds every run of ``min_words`` words that a document with a smaller id also has.
+    from similar, so an exact pass adds every run of ``min_words`` words that occurs earlier in it or in a smaller id.
 
-    Shorter repeats, such as headers and licence lines, stay. So do null and empty texts, and documents without an id.
-    Rows equal in id and text count as one document and get equal results.
+    Only stretches of ``min_words`` words go, so a shorter repeat, such as a header or a licence line, stays unless it
+    adjoins a longer one. Null and empty texts stay, and so do documents without an id. Rows equal in id and text count
+    as one document and get equal results.
     """
     paragraphs = stored(repeated_paragraphs(documents, min_words, banding), "repeated-paragraphs")
-    passages = repeated_passages(documents, min_words)
-    removals = stored(_merged(paragraphs.drop("kept_doc_id").unionByName(passages)), "removals")
+    passages = repeated_passages(documents, min_words).withColumn("is_long", F.lit(True))
+    removals = stored(_merged(_in_long_stretches(paragraphs.drop("kept_doc_id").unionByName(passages))), "removals")
 
     removed = F.coalesce("removed", F.array())
     edits = F.transform("removed", lambda span: span.withField("replacement", F.lit("")))
@@ -64,10 +66,26 @@ def _sketch_paragraphs(min_words: int, banding: Banding, texts: pa.Array) -> pa.
     lengths = pc.utf8_length(lines).to_numpy()
     before = offsets_of(lengths + 1)
     starts = (before[:-1] - before[offsets[owners(offsets)]]).astype(np.int32)
-    is_paragraph = np.diff(split_on_blanks(lines).offsets) >= min_words
     ends = (starts + lengths).astype(np.int32)
-    found = structs(start=starts[is_paragraph], end=ends[is_paragraph], **banding.sketch(lines.filter(is_paragraph)))
-    return lists(offsets_of(is_paragraph)[offsets], found)
+    words = np.diff(split_on_blanks(lines).offsets)
+    opens = (starts == 0) | (words >= min_words) | np.roll(words >= min_words, 1)
+    cuts = np.append(np.flatnonzero(opens), len(lines))
+    joined = pc.binary_join(lists(cuts, lines), pa.scalar("\n", lines.type))
+    sizes = segment_sums(words, cuts)
+    spans = {"start": starts[cuts[:-1]], "end": ends[cuts[1:] - 1], "is_long": sizes >= min_words}
+    found = structs(**spans, **banding.sketch(joined))
+    return lists(offsets_of(sizes > 0)[offsets_of(opens)[offsets]], found.filter(sizes > 0))
+
+
+def _in_long_stretches(spans: DataFrame) -> DataFrame:
+    """The long spans, and the short ones at most a line break away from one. Short paragraphs are never neighbours."""
+    forward, backward = (
+        Window.partitionBy("row").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        for order in (("start", "end"), (F.desc("start"), F.desc("end")))
+    )
+    follows_long = F.max(F.when(F.col("is_long"), F.col("end"))).over(forward) >= F.col("start") - 1
+    precedes_long = F.min(F.when(F.col("is_long"), F.col("start"))).over(backward) <= F.col("end") + 1
+    return spans.withColumn("goes", follows_long | precedes_long).where("goes").select("row", "start", "end")
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Verbatim passages that documents share, wherever they begin and end.
+"""Verbatim passages that recur in one document or across several, wherever they begin and end.
 
 Shuffling a hash for every word of the corpus would cost several times its size. So a first pass shuffles only
 landmarks, one in about thirteen positions for runs of fifty words. They are chosen by winnowing, so that equal runs
@@ -19,9 +19,10 @@ from tallyhouse.operators.joins import filter_by_keys, lookup
 
 
 def repeated_passages(documents: DataFrame, min_words: int) -> DataFrame:
-    """Spans (``row``, ``start``, ``end``) covering each run of ``min_words`` words that a smaller ``doc_id`` has too.
+    """Spans (``row``, ``start``, ``end``) covering each run of ``min_words`` words that also begins earlier.
 
-    The spans may overlap. A text that equals an earlier one is covered whole, if it has that many words.
+    Runs are ordered by ``row``, which sorts by ``doc_id`` first, and then by offset. The spans may overlap. A text that
+    equals an earlier one is covered whole, if it has that many words.
     """
     documents = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     landmarks = over_texts(partial(_landmarks, min_words), "array<struct<hash: bigint, first_run: int, runs: int>>")
@@ -35,19 +36,21 @@ def repeated_passages(documents: DataFrame, min_words: int) -> DataFrame:
     marked = lookup(marked, marked.groupBy("digest").agg(F.min("row.doc_id").alias("original")), "digest", "inner")
     copies = marked.where("row.doc_id > original").select("row", F.lit(0).alias("start"), "end")
 
-    marks = stored(marked.where("row.doc_id = original").select("row.doc_id", F.inline("landmarks")), "marks")
-    suspects = _shared(marks).groupBy("doc_id").agg(F.collect_set(F.struct("first_run", "runs")).alias("suspect"))
+    marks = stored(marked.where("row.doc_id = original").select("row", F.inline("landmarks")), "marks")
+    suspects = _recurring(marks.withColumn("place", F.xxhash64("row", "first_run"))).groupBy("row.doc_id")
+    suspects = suspects.agg(F.collect_set(F.struct("first_run", "runs")).alias("suspect"))
     suspects = stored(suspects, "suspects")
     runs = over_texts(partial(_runs, min_words), "array<struct<hash: bigint, start: int, end: int>>", "text", "suspect")
     wanted = lookup(filter_by_keys(documents, suspects, ["doc_id"]), suspects, "doc_id", "inner")
-    runs = stored(wanted.withColumn("row", row_key()).select("doc_id", "row", F.inline(runs)), "runs")
-    return copies.unionByName(_shared(runs).where("doc_id > first_doc_id").select("row", "start", "end"))
+    runs = stored(wanted.withColumn("row", row_key()).select("row", F.inline(runs)), "runs")
+    later = _recurring(runs.withColumn("place", F.struct("row.*", "start"))).where("place > first")
+    return copies.unionByName(later.select("row", "start", "end"))
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose ``hash`` occurs under several ids, with the smallest of those as ``first_doc_id``."""
-    extent = rows.groupBy("hash").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    return lookup(rows, extent.where("first_doc_id < last_doc_id").drop("last_doc_id"), "hash", "inner")
+def _recurring(rows: DataFrame) -> DataFrame:
+    """The rows whose ``hash`` occurs at more than one ``place``, with the smallest of those as ``first``."""
+    extent = rows.groupBy("hash").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    return lookup(rows, extent.where("first < last").drop("last"), "hash", "inner")
 
 
 def _run_counts(words: Words, min_words: int) -> np.ndarray:
@@ -60,8 +63,10 @@ def _landmarks(min_words: int, texts: pa.Array) -> pa.Array:
     stretches, counts = words.shingles(width), _run_counts(words, min_words)
     per_run = min_words - width + 1
     smallest = sliding_window_view(np.pad(stretches.hashes, (0, per_run)), len(stretches.hashes))[:per_run].min(axis=0)
-    hashes, run = smallest[ranges(stretches.offsets[:-1], counts)], ranges(np.zeros_like(counts), counts)
-    opens = (run == 0) | (hashes != np.roll(hashes, 1))
+    first_stretch, run = ranges(stretches.offsets[:-1], counts), ranges(np.zeros_like(counts), counts)
+    hashes = smallest[first_stretch]
+    # An equal landmark that takes over from the one just passed is listed anew, so that a loop shows as a recurrence.
+    opens = (run == 0) | (hashes != np.roll(hashes, 1)) | (hashes == stretches.hashes[first_stretch - 1])
     lengths = np.diff(np.flatnonzero(opens), append=len(opens))
     found = structs(
         hash=hashes[opens].view(np.int64), first_run=run[opens].astype(np.int32), runs=lengths.astype(np.int32)

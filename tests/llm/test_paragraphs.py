@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import groupby
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.support import in_order, rows_of
 
 
 def passages_by_hand(texts, min_words):
-    """Per text, the offsets of all characters in a run of words that an earlier text has."""
+    """Per text, the offsets of all characters in a run of words that also begins earlier."""
     first_with, covered = {}, [set() for _ in texts]
     for number, text in enumerate(texts):
         matches = word_matches(text)
@@ -19,20 +20,33 @@ def passages_by_hand(texts, min_words):
         if len(words) >= min_words and first_with.setdefault(text, number) < number:
             covered[number].update(range(len(text)))
         for start in range(len(words) - min_words + 1):
-            if first_with.setdefault(hash(tuple(words[start : start + min_words])), number) < number:
+            place = number, start
+            if first_with.setdefault(hash(tuple(words[start : start + min_words])), place) < place:
                 covered[number].update(range(matches[start].start(), matches[start + min_words - 1].end()))
     return covered
 
 
+def paragraphs_by_hand(text):
+    """The spans of the long lines, and of the runs of short lines between them."""
+    lines = re.finditer("^.*$", text, re.MULTILINE)
+    for is_long, group in groupby(lines, lambda line: len(word_matches(line[0])) >= 50):
+        spans = [line.span() for line in group]
+        yield from spans if is_long else [(spans[0][0], spans[-1][1])]
+
+
 def test_the_job_equals_comparing_all_paragraphs_and_runs(spark, sample_dir):
     texts = [text for _, text in sorted(read_rows(sample_dir, "documents", "doc_id", "text"))]
-    lines = [(number, line) for number, text in enumerate(texts) for line in re.finditer("[^\n]+", text)]
-    lines = [(number, line) for number, line in lines if len(word_matches(line[0])) >= 50]
+    places = [(number, *span) for number, text in enumerate(texts) for span in paragraphs_by_hand(text)]
     covered = passages_by_hand(texts, 50)
     verbatim = sum(map(len, covered))
-    for index, first in enumerate(first_reachable([shingle_set(line[0], 5) for _, line in lines], 80)):
-        if first < index:
-            covered[lines[index][0]].update(range(*lines[index][1].span()))
+    firsts = first_reachable([shingle_set(texts[number][start:end], 5) for number, start, end in places], 80)
+    later = [places[index] for index, first in enumerate(firsts) if first < index]
+    for number, start, end in later:
+        if len(word_matches(texts[number][start:end])) >= 50:
+            covered[number].update(range(start, end))
+    for number, start, end in later:
+        if covered[number].intersection(range(start - 2, end + 2)):
+            covered[number].update(range(start, end))
     assert sum(map(len, covered)) > verbatim > 0
 
     found = rows_of(jobs.repeat_removal(spark, sample_dir), "doc_id", "text", "removed_chars")
@@ -51,6 +65,19 @@ def test_landmarks_lose_no_passage(spark, min_words):
     assert covered == passages_by_hand(texts, min_words)
 
 
+def test_long_repeats_made_of_short_lines_go(spark):
+    poem, refrain = ("\n".join(prose(f"{name}{number}", 20) for number in range(5)) for name in ("poem", "refrain"))
+    cases = [
+        (poem, poem),
+        (poem.replace(prose("poem2", 10), prose("poem2", 9) + " changed"), ""),
+        (f"{refrain}\nOnce more\n{refrain}\nEnd", f"{refrain}\nOnce more\n\nEnd"),
+        (" ".join(["tick tock"] * 26), "tick tock "),
+        *((text, text) for text in (f"{prose('header', 20)}\n{prose(number, 60)}" for number in range(2))),
+    ]
+    found = remove_repeats(documents(spark, [text for text, _ in cases]))
+    assert rows_of(found, "doc_id", "text") == list(enumerate(remaining for _, remaining in cases))
+
+
 def test_odd_rows(spark, spread_out):
     paragraph, passage, short, long_text = prose(0, 98), prose(1, 50), prose(2, 49), prose(3, 200_000)
     words = paragraph.split()
