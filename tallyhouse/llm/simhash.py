@@ -1,7 +1,7 @@
 """128-bit SimHash fingerprints, and the search for close ones, in Spark's own functions alone."""
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations, pairwise
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 from tallyhouse.llm.corpus import stored, whole_text
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.reuse import with_costly
 
 BITS = 128
@@ -22,17 +22,20 @@ _MAX_WEIGHT = 12
 # Keeps bits 0 and 32, so that one 64-bit sum counts the votes for two bits of the fingerprint.
 _TWO_BITS = 1 << 32 | 1
 
+# The block tables are searched this many at a time, which bounds the shuffle files on disk.
+_TABLES_PER_PASS = 32
+
 
 class Search(NamedTuple):
     """A search for all fingerprints at most ``radius`` bits apart, by permuted block tables (Manku et al., 2007).
 
     The bits are cut into ``radius + key_blocks`` blocks, so a close pair agrees in at least ``key_blocks`` of them.
-    There is one table for each choice of that many blocks, keyed on them. The defaults give 28 tables with keys of 32
-    bits; beyond some billions of documents, raise ``key_blocks``. A crowded bucket is cut into parts of about
-    ``part_rows``, which are searched by different tasks.
+    There is one table for each choice of that many blocks, keyed on them. Most near copies, though not all, lie
+    within the default radius. That radius gives 91 tables with keys of 18 bits; beyond some millions of documents,
+    raise ``key_blocks``. A crowded bucket is cut into parts of about ``part_rows``, which different tasks search.
     """
 
-    radius: int = 6
+    radius: int = 12
     key_blocks: int = 2
     part_rows: int = 200
 
@@ -80,7 +83,8 @@ def close_pairs(fingerprinted: DataFrame, search: Search = Search()) -> DataFram
 
     A large group of near copies has a great many such pairs. Use :func:`with_neighbours` where counts will do.
     """
-    pairs = _matches(_classes(fingerprinted), search).select("own", F.explode("close").alias("other"))
+    passes = _matches(_classes(fingerprinted), search)
+    pairs = union_all(stored(found.select("own", F.explode("close").alias("other")), "pairs") for found in passes)
     own, other = F.col("own"), F.col("other")
     named = pairs.select(_digits(own).alias("a"), _digits(other).alias("b"), _distance(own, other).alias("distance"))
     return named.where("a < b")
@@ -94,8 +98,10 @@ def with_neighbours(fingerprinted: DataFrame, search: Search = Search()) -> Data
     """
     classes = _classes(fingerprinted)
     rows = F.aggregate("close.rows", F.lit(0).cast("bigint"), lambda total, count: total + count)
-    around = _matches(classes, search).select("own.high", "own.low", rows, F.array_min("close.first"))
     sums = F.sum("rows").alias("rows"), F.min("first").alias("first")
+    counts = "own.high", "own.low", rows.alias("rows"), F.array_min("close.first").alias("first")
+    passes = (found.select(*counts).groupBy(*_HALVES).agg(*sums) for found in _matches(classes, search))
+    around = union_all(stored(counted.where("rows > 0"), "neighbours") for counted in passes)
     totals = classes.union(around).groupBy(*_HALVES).agg(*sums)
     totals = totals.select(_digits(F.struct("high", "low")), F.col("rows") - 1, "first")
     plain = fingerprinted.drop("n_near", "first_near_id")
@@ -110,8 +116,8 @@ def _classes(fingerprinted: DataFrame) -> DataFrame:
     return stored(classes.select("bits.*", "rows", "first"), "fingerprints")
 
 
-def _matches(classes: DataFrame, search: Search) -> DataFrame:
-    """Rows of a class, ``own``, and an array of some that are ``close`` to it. Each close class is in exactly one."""
+def _matches(classes: DataFrame, search: Search) -> Iterator[DataFrame]:
+    """Per pass, rows of a class, ``own``, and some that are ``close`` to it. Each close class is in exactly one row."""
     block_count = search.radius + search.key_blocks
     edges = [BITS * number // block_count for number in range(block_count + 1)]
     blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
@@ -123,11 +129,6 @@ def _matches(classes: DataFrame, search: Search) -> DataFrame:
         for chosen in combinations(range(block_count), search.key_blocks)
     ]
     own = F.col("own")
-    entries = classes.select(F.struct("*").alias("own"), F.inline(F.array(*tables)))
-    entries = entries.select("own", "skipped", F.xxhash64("mask", _masked(own, F.col("mask"))).alias("key"))
-    crowded = entries.groupBy("key").count().where("count > 1")
-    parts = crowded.select("key", F.ceil(F.col("count") / search.part_rows).alias("parts"))
-    entries = stored(lookup(entries, parts, "key", "inner"), "block-tables")
 
     def is_close(other: Column) -> Column:
         # A pair that also agrees in a block which this table skips belongs to an earlier table.
@@ -135,11 +136,26 @@ def _matches(classes: DataFrame, search: Search) -> DataFrame:
         equal = (F.when(agrees, 1 << block).otherwise(0) for block, agrees in enumerate(agreements))
         return _distance(own, other).between(1, search.radius) & (sum(equal).bitwiseAND(F.col("skipped")) == 0)
 
-    part = F.pmod(F.xxhash64("own"), F.col("parts")).alias("part")
-    members = entries.groupBy("key", part).agg(F.collect_list("own").alias("members"))
-    probes = entries.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    offered = probes.join(members, ["key", "part"])
-    return with_costly(offered, close=F.filter("members", is_close)).select("own", "close")
+    for start in range(0, len(tables), _TABLES_PER_PASS):
+        entries = classes.select(F.struct("*").alias("own"), F.inline(F.array(tables[start:][:_TABLES_PER_PASS])))
+        entries = entries.select("own", "skipped", F.xxhash64("mask", _masked(own, F.col("mask"))).alias("key"))
+        offered = _with_members(entries, search.part_rows)
+        yield with_costly(offered, close=F.filter("members", is_close)).select("own", "close")
+
+
+def _with_members(entries: DataFrame, part_rows: int) -> DataFrame:
+    """Each entry with the ``members`` of each part of its bucket. Every two parts meet in a tile of their own."""
+    crowded = entries.groupBy("key").count().where(F.col("count") > part_rows)
+    crowded = stored(crowded.select("key", F.ceil(F.col("count") / part_rows).alias("parts")), "crowded-buckets")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = lookup(entries, crowded, "key").withColumn("part", F.pmod(F.xxhash64("own"), parts))
+    dealt = dealt.withColumn("facing", F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = dealt.withColumn("pair", F.least("part", "facing") * parts + F.greatest("part", "facing"))
+    # Gathering before the shuffle would save nothing, and cost a sort.
+    tiles = dealt.repartition("key", "pair").groupBy("key", "pair", "skipped")
+    tiles = tiles.agg(F.collect_list(F.struct("own", "part", "facing")).alias("tile")).where(F.size("tile") > 1)
+    faced = F.filter("tile", lambda other: other["part"] == F.col("facing"))["own"]
+    return tiles.select("skipped", "tile", F.inline("tile")).select("own", "skipped", faced.alias("members"))
 
 
 def _halves(fingerprint: ColumnOrName) -> Column:

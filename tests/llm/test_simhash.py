@@ -56,7 +56,7 @@ def values():
     return [f"{rng.choice(centres[:1] * 3 + centres) ^ flipped:032x}" for flipped in flips]
 
 
-@pytest.mark.parametrize("radius, key_blocks", [(6, 2), (3, 3), (0, 1)])
+@pytest.mark.parametrize("radius, key_blocks", [(12, 2), (6, 2), (3, 3), (0, 1)])
 def test_block_tables_find_each_close_pair_exactly_once(spark, spread_out, values, radius, key_blocks):
     rows = literal_frame(spark, enumerate([*values, None]), "doc_id bigint, fingerprint string")
     pairs = [(a, b, distance(a, b)) for a, b in combinations(sorted(set(values)), 2)]
@@ -64,9 +64,19 @@ def test_block_tables_find_each_close_pair_exactly_once(spark, spread_out, value
     assert rows_of(found) == [pair for pair in pairs if pair[2] <= radius]
 
 
+def test_edited_copies_up_to_twelve_bits_away_are_neighbours(spark):
+    originals = [prose(seed, 100) for seed in range(40)]
+    texts = [*originals, *(with_edits(text, 2, seed) for seed, text in enumerate(originals))]
+    found = simhash.with_neighbours(simhash.fingerprints(documents(spark, texts)))
+    distances = [distance(*map(fingerprint_by_hand, pair)) for pair in zip(originals, texts[40:])]
+    expected = [(40 + number, number) for number, bits in enumerate(distances) if bits <= 12]
+    assert 12 in distances
+    assert rows_of(found.where("first_near_id < doc_id"), "doc_id", "first_near_id") == expected
+
+
 def test_neighbours_count_copies_too(spark, values):
     rows = literal_frame(spark, [*enumerate(values), (-1, None)], "doc_id bigint, fingerprint string")
-    near = [[other for other, b in enumerate(values) if distance(a, b) <= 6] for a in values]
+    near = [[other for other, b in enumerate(values) if distance(a, b) <= 12] for a in values]
     found = simhash.with_neighbours(rows.selectExpr("*", "'replaced' AS n_near", "0 AS first", "0 AS `a.b`"))
     expected = [(-1, None, None), *((own, len(others) - 1, others[0]) for own, others in enumerate(near))]
     assert rows_of(found, "doc_id", "n_near", "first_near_id") == expected
