@@ -5,19 +5,23 @@ partitioned by size, and for each partition the documents are cut into windows o
 share ``t`` of an item with ``q`` shingles, then under one hash function the item's minimum is also the minimum of one
 of the windows of ``w`` shingles with a chance of at least ``t * q / (q + w)``, however long the document is and however
 the shingles are scattered. That bound fixes the number of hash functions. Every hit is confirmed on the full sets.
+
+An item shorter than one shingle is looked up directly among a document's runs of as many words.
 """
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import over_texts, row_key, stored, whole_text
 from tallyhouse.llm.minhash import permutations, trials_needed
-from tallyhouse.llm.words import Sets, ranges, split_terms
+from tallyhouse.llm.words import Sets, Words, owners, ranges, split_terms
 from tallyhouse.operators.joins import lookup, union_all
 
 # The most benchmark text in one index. A larger benchmark is searched block by block, with one scan for each.
@@ -35,7 +39,17 @@ class ContainmentIndex:
     def __init__(self, items: pa.Table, shingle_words: int, percent: int, max_miss: float):
         self.shingle_words, self.percent = shingle_words, percent
         self.item_ids = items["item_id"].to_pylist()
-        self.sets = split_terms(items["text"].combine_chunks()).shingles(shingle_words).distinct()
+        texts = items["text"].combine_chunks()
+        lengths = np.diff(split_terms(texts).offsets)
+
+        # Per length below one shingle, the hashes of such items in order and the items they belong to.
+        self.short = {}
+        for length in np.unique(lengths[(lengths > 0) & (lengths < shingle_words)]).tolist():
+            chosen = np.flatnonzero(lengths == length)
+            hashes = split_terms(texts.take(chosen)).shingles(length).hashes
+            self.short[length] = np.sort(hashes), chosen[np.argsort(hashes)]
+
+        self.sets = split_terms(pc.if_else(lengths >= shingle_words, texts, "")).shingles(shingle_words).distinct()
         filled = np.flatnonzero(self.sets.sizes)
         self.windows = np.zeros(len(items), dtype=np.int64)
         self.windows[filled] = _WINDOW_FACTOR << np.log2(self.sets.sizes[filled]).astype(np.int64)
@@ -52,8 +66,11 @@ class ContainmentIndex:
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items of which it holds at least ``percent`` of the shingles, with that share."""
-        shingles = split_terms(texts).shingles(self.shingle_words)
+        words = split_terms(texts)
+        shingles = words.shingles(self.shingle_words)
         leaks = [[] for _ in range(len(texts))]
+        for text, item in self._short_items(words):
+            leaks[text].append((self.item_ids[item], 1.0))
         for text, items in self._candidates(shingles).items():
             present = np.unique(shingles.of(text))
             for item in items:
@@ -63,6 +80,13 @@ class ContainmentIndex:
                     leaks[text].append((self.item_ids[item], found / len(wanted)))
         return pa.array(leaks, _LEAKS)
 
+    def _short_items(self, words: Words) -> Iterator[tuple[int, int]]:
+        """Each text with each item below one shingle that it holds."""
+        for length, (hashes, items) in self.short.items():
+            runs = words.shingles(length).distinct()
+            first, last = (np.searchsorted(hashes, runs.hashes, side) for side in ("left", "right"))
+            yield from zip(np.repeat(owners(runs.offsets), last - first), items[ranges(first, last - first)])
+
     def _candidates(self, shingles: Sets) -> dict[int, set[int]]:
         """The items that share a minimum with a window of their own partition, by text."""
         starts = {}
@@ -99,7 +123,7 @@ def find_leaks(
 
     An item (``item_id``, ``text``) has leaked if the document holds at least ``percent`` of its distinct shingles,
     disregarding case and punctuation. Such an item is missed with a chance of at most ``max_miss``. An item shorter
-    than one shingle matches only a document of exactly its words, and one without words matches nothing. Repeated
+    than one shingle matches wherever its words stand in a row, and one without words matches nothing. Repeated
     items are reported once, null ids are kept as they are, and every document row is judged on its own.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()

@@ -42,12 +42,21 @@ def test_items_of_all_sizes_are_found_near_the_threshold(spark, index_bytes):
     assert_same_rows(found.selectExpr("document.doc_id", "inline(leaks)").collect(), expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    items = ["Qwyx", "qwyx vrok", "Qwyx, vrok!", "vrok plim drax", "qwyx vrok plim drax", prose(0, 9)]
+    texts = [f"{prose(0, 50)} Qwyx vrok plim drax {prose(1, 50)} qwyx", "drax plim vrok qwyx", "vrok plim", None]
+    found = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items)))
+    expected = [*((0, item, 1.0) for item in range(len(items))), (1, 0, 1.0)]
+    assert_same_rows(found.selectExpr("document.doc_id", "inline(leaks)").collect(), expected)
+
+
 def test_odd_rows(spark):
     question = "What is the café called"
     odd_items = [(2, None), (3, "?!"), (4, "too short"), (None, prose(0, 9))]
     items = benchmark(spark, [(1, question), (1, question), *odd_items])
-    clean = [(0, None), (1, ""), (2, "this is too short to count"), (3, "what is the café"), (None, "?!"), (None, "?!")]
+    clean = [(0, None), (1, ""), (2, "too long to be short"), (3, "what is the café"), (None, "?!"), (None, "?!")]
     leaky = [(4, f"{prose(1, 300_000)}\nWHAT is, the CAFÉ called?"), (5, "Too short."), (None, prose(0, 9))]
+    leaky.append((6, "this is too short to count"))
     given = documents(spark, clean + leaky)
     kept = drop_contaminated(given, items)
     assert kept.columns == given.columns
