@@ -2,8 +2,8 @@
 
 The model is naive Bayes, held in DataFrames. Products are dealt into folds by a hash of their id, and each is scored by
 a model of the other folds. Suggestions for categorized products are therefore an honest measure of those for the
-uncategorized ones. A product is scored against its seller's main categories and the commonest ones overall, so the work
-per product does not grow with the number of categories.
+uncategorized ones. A product is scored against all of its seller's categories and the commonest ones overall, so the
+work per product grows with its seller's range but not with the catalogue's.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,11 +20,14 @@ MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "produ
 _VARIANCE_PRIOR = 10.0
 _SELLER_PRIOR = 3.0
 
+# A seller's categories are scored this many at a time, which bounds the size of a row.
+_CHUNK_CATEGORIES = 32
+
 
 def suggest_categories(products: DataFrame, items: DataFrame, folds: int = 5, candidates: int = 32) -> DataFrame:
     """Each product's ``known_category`` and a ``predicted_category`` that was found without looking at it.
 
-    The prediction is the likeliest among the ``candidates`` largest categories of its seller and of the catalogue.
+    The prediction is the likeliest among all categories of its seller and the ``candidates`` largest of the catalogue.
     """
     folder = scratch_folder(products.sparkSession, "categories")
     described = mark_hot_keys(written(_describe(products, items, folds), f"{folder}/products"), "seller_id")
@@ -36,15 +39,15 @@ def suggest_categories(products: DataFrame, items: DataFrame, folds: int = 5, ca
     seller_mix = seller_mix.groupBy("seller_id", "fold", "category").agg(F.count("*").alias("own_products"))
     seller_mix = lookup(seller_mix, profiles, ["category", "fold"], "inner")
     seller_mix = seller_mix.withColumn("prior", F.col("prior") + F.col("own_products"))
-    of_seller = _likeliest(seller_mix, ["seller_id", "fold"], candidates, "of_seller")
+    of_seller = _in_chunks(seller_mix, ["seller_id", "fold"], "of_seller")
     overall = _likeliest(profiles, ["fold"], candidates, "overall")
 
     offered = lookup(described, of_seller, ["seller_id", "fold"]).join(F.broadcast(overall), "fold", "left")
     options = F.concat(F.coalesce("of_seller", F.array()), "overall")
     chances = F.transform(options, lambda option: F.struct(_log_chance(option), option["category"].alias("name")))
-    best = F.array_max(chances)
-    predicted = F.coalesce(best["name"], _commonest_among_others(labelled))
-    return offered.select("product_id", "known_category", predicted.alias("predicted_category"))
+    scored = offered.groupBy("product_id", "known_category").agg(F.max(F.array_max(chances)).alias("best"))
+    predicted = F.coalesce("best.name", _commonest_among_others(labelled))
+    return scored.select("product_id", "known_category", predicted.alias("predicted_category"))
 
 
 def _describe(products: DataFrame, items: DataFrame, folds: int) -> DataFrame:
@@ -98,6 +101,13 @@ def _likeliest(profiles: DataFrame, group: list[str], count: int, name: str) ->
     return top.groupBy(*group).agg(F.collect_list(F.struct("category", "prior", "shape")).alias(name))
 
 
+def _in_chunks(profiles: DataFrame, group: list[str], name: str) -> DataFrame:
+    """All profiles of each group, in as many rows of bounded arrays as that takes."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("category"))
+    chunks = profiles.withColumn("chunk", F.ceil(place / _CHUNK_CATEGORIES)).groupBy(*group, "chunk")
+    return chunks.agg(F.collect_list(F.struct("category", "prior", "shape")).alias(name)).drop("chunk")
+
+
 def _log_chance(profile: Column) -> Column:
     def misfit(name: str) -> Column:
         shape = profile["shape"][name]

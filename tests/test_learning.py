@@ -16,6 +16,7 @@ from tallyhouse.sources.tables import Table
 from tests.support import (
     assert_same_rows,
     at,
+    line,
     order,
     point,
     product,
@@ -122,6 +123,15 @@ def test_category_suggestions_beat_the_commonest_name_without_seeing_the_answer(
     assert (target, "only its own", predicted) in relabelled
 
 
+def test_the_rarest_of_a_sellers_many_categories_can_be_suggested(spark, tmp_path):
+    kinds = [(f"common{number}", 100) for number in range(40)] * 20 + [("pianos", 200_000)] * 4 + [(None, 200_000)]
+    products = [product(f"p{number:03}", name, product_weight_g=grams) for number, (name, grams) in enumerate(kinds)]
+    items = [line(f"o{number}", product=row["product_id"]) for number, row in enumerate(products)]
+    data_dir = write_tables(tmp_path, products=products, order_items=items)
+    found = rows_of(jobs.missing_category_prediction(spark, data_dir))
+    assert len(found) == len(products) and found[-1][1:] == (None, "pianos")
+
+
 def test_a_lone_categorized_product_informs_all_others_but_not_itself(spark, tmp_path):
     others = [product(f"p{number:02}", None, product_weight_g=number) for number in range(20)]
     data_dir = write_tables(tmp_path, products=[product("lone", "toys"), *others])
