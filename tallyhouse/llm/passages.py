@@ -2,7 +2,8 @@
 
 Shuffling a hash for every word of the corpus would cost several times its size. So a first pass shuffles only
 landmarks, one in about thirteen positions for runs of fifty words. They are chosen by winnowing, so that equal runs
-always hold a common one. Only the runs around a shared landmark are then compared.
+always hold a common one. The neighbouring runs that have the same landmark form a segment, and only the segments of a
+shared landmark are compared: first as wholes, which settles the inside of a copied passage, and then run by run.
 """
 
 from functools import partial
@@ -14,9 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import lists, over_texts, row_key, stored, structs, whole_text
-from tallyhouse.llm.words import Words, offsets_of, owners, ranges, split_on_blanks
+from tallyhouse.llm.words import Words, mix, offsets_of, owners, ranges, segment_sums, split_on_blanks
 from tallyhouse.operators.joins import filter_by_keys, lookup
 
+_RUN_FIELDS = "hash: bigint, start: int, end: int"
+_SEGMENT_FIELDS = f"landmark: bigint, digest: bigint, start: int, end: int, runs: array<struct<{_RUN_FIELDS}>>"
+
 
 def repeated_passages(documents: DataFrame, min_words: int) -> DataFrame:
     """Spans (``row``, ``start``, ``end``) covering each run of ``min_words`` words that also begins earlier.
@@ -34,16 +38,37 @@ def repeated_passages(documents: DataFrame, min_words: int) -> DataFrame:
     )
     marked = stored(marked, "landmarks").where(F.size("landmarks") > 0)
     marked = lookup(marked, marked.groupBy("digest").agg(F.min("row.doc_id").alias("original")), "digest", "inner")
-    copies = marked.where("row.doc_id > original").select("row", F.lit(0).alias("start"), "end")
+    unless_copy = F.when(F.col("row.doc_id") == F.col("original"), F.col("landmarks"))
+    marked = stored(marked.select("row", "end", unless_copy.alias("landmarks")), "marks")
+    copies = marked.where("landmarks IS NULL").select("row", F.lit(0).alias("start"), "end")
 
-    marks = stored(marked.where("row.doc_id = original").select("row", F.inline("landmarks")), "marks")
-    suspects = _recurring(marks.withColumn("place", F.xxhash64("row", "first_run"))).groupBy("row.doc_id")
-    suspects = suspects.agg(F.collect_set(F.struct("first_run", "runs")).alias("suspect"))
+    marks = marked.select("row", F.inline("landmarks"))
+    suspects = _recurring(marks.withColumn("place", F.xxhash64("row", "first_run"))).groupBy("row")
+    suspects = suspects.agg(F.collect_set(F.struct("hash", "first_run", "runs")).alias("suspect"))
     suspects = stored(suspects, "suspects")
-    runs = over_texts(partial(_runs, min_words), "array<struct<hash: bigint, start: int, end: int>>", "text", "suspect")
-    wanted = lookup(filter_by_keys(documents, suspects, ["doc_id"]), suspects, "doc_id", "inner")
-    runs = stored(wanted.withColumn("row", row_key()).select("row", F.inline(runs)), "runs")
-    later = _recurring(runs.withColumn("place", F.struct("row.*", "start"))).where("place > first")
+    sources = filter_by_keys(documents, suspects.select("row.doc_id"), ["doc_id"])
+    wanted = lookup(sources.select(row_key().alias("row"), "text"), suspects, "row", "inner")
+    segments = over_texts(partial(_segments, min_words), f"array<struct<{_SEGMENT_FIELDS}>>", "text", "suspect")
+    return copies.unionByName(_later_spans(stored(wanted.select("row", F.inline(segments)), "segments")))
+
+
+def _later_spans(segments: DataFrame) -> DataFrame:
+    """Spans covering each run of ``segments`` that also begins earlier.
+
+    A copy of its landmark's first segment is covered whole, and that first one stands in for it among the rest. No run
+    occurs twice in one segment, so single runs need comparing only where the segments of a landmark differ.
+    """
+    place = F.struct("row.*", "start")
+    segments = segments.withColumn("place", place)
+    firsts = segments.groupBy("landmark").agg(
+        F.min(F.struct("place", "digest")).alias("first"), (F.min("digest") < F.max("digest")).alias("differ")
+    )
+    is_copy = (F.col("digest") == F.col("first.digest")) & (F.col("place") > F.col("first.place"))
+    segments = lookup(segments, firsts, "landmark", "inner").where(is_copy | F.col("differ"))
+    segments = stored(segments.select("row", "start", "end", F.when(~is_copy, F.col("runs")).alias("runs")), "runs")
+
+    copies = segments.where("runs IS NULL").drop("runs")
+    later = _recurring(segments.select("row", F.inline("runs")).withColumn("place", place)).where("place > first")
     return copies.unionByName(later.select("row", "start", "end"))
 
 
@@ -74,19 +99,22 @@ def _landmarks(min_words: int, texts: pa.Array) -> pa.Array:
     return lists(offsets_of(opens)[offsets_of(counts)], found)
 
 
-def _runs(min_words: int, texts: pa.Array, suspect: pa.Array) -> pa.Array:
-    """The hash and the span of each suspect run."""
+def _segments(min_words: int, texts: pa.Array, suspect: pa.Array) -> pa.Array:
+    """The landmark, a digest and the span of each suspect segment, with the hash and the span of each of its runs."""
     words, listed = split_on_blanks(texts), suspect.flatten()
-    lengths = listed.field("runs").to_numpy()
-    text = np.repeat(owners(suspect.offsets.to_numpy()), lengths)
+    per_text, lengths = offsets_of(suspect.value_lengths().to_numpy()), listed.field("runs").to_numpy()
+    text, cuts = np.repeat(owners(per_text), lengths), offsets_of(lengths)
     run = ranges(listed.field("first_run").to_numpy(), lengths)
-    # Where an id is used for several texts, each is also offered the runs of the others.
-    exists = run < _run_counts(words, min_words)[text]
-    text, run = text[exists], run[exists]
-    hashes, first_word = words.shingles(min_words), words.offsets[text] + run
+    every_run, first_word = words.shingles(min_words), words.offsets[text] + run
+    hashes = every_run.hashes[every_run.offsets[text] + run]
+    starts = words.code_points(words.starts[first_word])
+    ends = words.code_points(words.ends[first_word + min_words - 1])
+    placed = mix(hashes + ranges(np.zeros_like(lengths), lengths).view(np.uint64))
     found = structs(
-        hash=hashes.hashes[hashes.offsets[text] + run].view(np.int64),
-        start=words.code_points(words.starts[first_word]),
-        end=words.code_points(words.ends[first_word + min_words - 1]),
+        landmark=listed.field("hash"),
+        digest=segment_sums(placed, cuts).view(np.int64),
+        start=starts[cuts[:-1]],
+        end=ends[cuts[1:] - 1],
+        runs=lists(cuts, structs(hash=hashes.view(np.int64), start=starts, end=ends)),
     )
-    return lists(np.searchsorted(text, np.arange(len(texts) + 1)), found)
+    return lists(per_text, found)

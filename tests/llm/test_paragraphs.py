@@ -65,6 +65,19 @@ def test_landmarks_lose_no_passage(spark, min_words):
     assert covered == passages_by_hand(texts, min_words)
 
 
+def test_a_pasted_passage_is_covered_exactly_without_a_row_per_word(spark):
+    # Made-up texts, each with a differently cut and edited copy of one passage in its middle.
+    words = prose("passage", 1500).split()
+    pasted = (with_edits(" ".join(words[20 - number : 1480 + number]), number % 3, number) for number in range(20))
+    texts = [f"{prose(number, 30)} {copy} {prose(100 + number, 30)}" for number, copy in enumerate(pasted)]
+    spans = repeated_passages(documents(spark, texts), 50).collect()
+    covered = [set() for _ in texts]
+    for row, start, end in spans:
+        covered[row.doc_id].update(range(start, end))
+    assert covered == passages_by_hand(texts, 50)
+    assert len(spans) < len(texts) * len(words) / 5
+
+
 def test_long_repeats_made_of_short_lines_go(spark):
     poem, refrain = ("\n".join(prose(f"{name}{number}", 20) for number in range(5)) for name in ("poem", "refrain"))
     cases = [
