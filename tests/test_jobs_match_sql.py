@@ -22,7 +22,8 @@ def run_side_by_side(request, check):
 
     On tables this small a job spends its time planning, on one core, so running several at once is much faster.
     """
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    in_module = [item for item in request.session.items if item.path == request.path]
+    names = [item.callspec.params["name"] for item in in_module if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(check, name) for name in names}
 
